@@ -1,28 +1,77 @@
 import os
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from crewledger.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables
+from tests.support import write_sources
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark():
+def spark() -> SparkSession:
     """A session whose time zone has daylight saving, so that any dependence on it shows."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Change session settings for one test."""
+    before: dict[str, str | None] = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def data_dir() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def odd_records(spark) -> dict[str, list[dict]]:
+    return odd_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(odd_records, tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("odd"), **odd_records)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def source_dir(request) -> str:
+    """Both realistic tables and hostile ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "output")

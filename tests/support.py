@@ -2,18 +2,22 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crewledger.sources.raw import declared_schema
 from crewledger.sources.schemas import SCHEMAS
+from crewledger.sources.stored import StoredTable
 
 Record = Mapping[str, Any]
 
@@ -35,6 +39,28 @@ def write_sources(source_dir: Path, **tables: Iterable[Record]) -> str:
     return str(source_dir)
 
 
+def stored(output_dir: str, *names: str) -> DataFrame:
+    """A stored table, or one of its companions."""
+    return StoredTable(SparkSession.active(), str(Path(output_dir, *names))).read()
+
+
+@contextmanager
+def stopping_at(table_name: str, commit: int = 1, just_after: bool = False) -> Iterator[None]:
+    """Make the code inside die when a table is about to take on newly written files, or just after it has."""
+    real_commit, commits = StoredTable._commit, count(1)
+
+    def commit_or_stop(table: StoredTable, *arguments: Any) -> None:
+        is_due = Path(table.path).name == table_name and next(commits) == commit
+        if just_after or not is_due:
+            real_commit(table, *arguments)
+        if is_due:
+            raise RuntimeError("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(StoredTable, "_commit", commit_or_stop)
+        yield
+
+
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
     """A frame's rows as a multiset of tuples."""
     return Counter(tuple(row) for row in frame.select(*(columns or ["*"])).collect())
@@ -54,9 +80,9 @@ def run_sql(statement: str, source_dir: str) -> tuple[list[tuple[str, str]], lis
 def assert_matches_sql(frame: DataFrame, statement: str, source_dir: str) -> None:
     """Columns, types and rows must agree; floats up to the error that the order of summation can cause."""
     columns, expected = run_sql(statement, source_dir)
-    assert frame.dtypes == columns
+    assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     actual = [tuple(row) for row in frame.collect()]
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=True):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 
