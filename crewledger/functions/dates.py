@@ -21,7 +21,7 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def shift(time: ColumnOrName, amount: int, unit: str) -> Column:
+def shift(time: ColumnOrName, amount: int | Column, unit: str) -> Column:
     """``time`` moved by whole units. A day that the new month lacks becomes its last."""
     return F.timestamp_add(unit.upper(), F.lit(amount), as_column(time).cast("timestamp_ntz"))
 

@@ -7,11 +7,12 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import moment
+from crewledger.functions.dates import boundaries_crossed, moment, shift
+from crewledger.functions.numbers import flag
 from crewledger.operators.series import date_spine
 from crewledger.sources.stored import StoredTable
 
-PERIODS_PER_WRITE = 26
+PERIODS_PER_WRITE = 32
 STOP_MARGIN = timedelta(milliseconds=1)
 
 
@@ -56,34 +57,25 @@ def insert_by_period(
 
     A table that has rows resumes after its latest one, unless ``full_refresh`` starts it afresh. A period excludes
     its start and includes its end. Each write takes several periods, because every write reads the source again;
-    a stop loses at most one write. Returns ``period_start``, ``period_end`` and ``rows_appended`` of the periods
-    that got rows.
+    a stop loses at most one write. Returns ``period_start`` and ``rows_appended`` of the periods that got rows.
     """
     start = (None if full_refresh else table.high_water_mark(column)) or start
     stop -= STOP_MARGIN
     time = F.col(column)
-    edges = [*sorted(edge for (edge,) in date_spine(table.spark, period, start, stop).collect()), stop]
-    cuts = [*edges[:-1:periods_per_write], stop] if start < stop else [start, start]
+    period_starts = sorted(edge for (edge,) in date_spine(table.spark, period, start, stop).collect())
+    cuts = [start, *period_starts[periods_per_write::periods_per_write], stop]
 
     due = rows.where(time < moment(stop))
     for after, until in pairwise(cuts):
         store = table.replace if full_refresh and after == start else table.append
         store(due.where((time > moment(after)) & (time <= moment(until))))
-    return _count_per_period(table.read().where(time > moment(start)), time, edges)
-
-
-def _count_per_period(rows: DataFrame, time: Column, edges: Sequence[datetime]) -> DataFrame:
-    bounds = F.lit([str(edge) for edge in edges]).cast("array<timestamp_ntz>")
-    number = F.array_size(F.filter(bounds, lambda edge: edge < time)).alias("number")
-    return (
-        rows.groupBy(number)
-        .agg(F.count("*").alias("rows_appended"))
-        .select(
-            F.get(bounds, F.col("number") - 1).alias("period_start"),
-            F.get(bounds, F.col("number")).alias("period_end"),
-            "rows_appended",
-        )
-    )
+    return _count_per_period(table.read().where(time > moment(start)), time, moment(start), period)
+
+
+def _count_per_period(rows: DataFrame, time: Column, start: Column, period: str) -> DataFrame:
+    nearest_edge = boundaries_crossed(period, start, time)
+    number = nearest_edge - flag(time <= shift(start, nearest_edge, period))
+    return rows.groupBy(shift(start, number, period).alias("period_start")).agg(F.count("*").alias("rows_appended"))
 
 
 def _high_water_mark(table: StoredTable, column: str) -> Column | None:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.operators.joins import expand
+from crewledger.operators.joins import expand, spread_join
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
+from crewledger.sources.scratch import materialize
 
 QUESTION = ("question_id", "question_text")
 
@@ -21,8 +22,8 @@ def link_questions(projects: DataFrame) -> DataFrame:
     questions = projects.select(F.inline("questions")).where(F.col("question_id").isNotNull())
 
     items = quizzes.select("quiz_id", F.explode("item_ids").alias("item_id")).distinct()
-    by_item = questions.select("item_id", *QUESTION).distinct().join(items, "item_id").drop("item_id")
-    links = questions.select("quiz_id", *QUESTION).unionByName(by_item).distinct()
+    by_item = spread_join(questions.select("item_id", *QUESTION).distinct(), items, "item_id").drop("item_id")
+    links = materialize(questions.select("quiz_id", *QUESTION).unionByName(by_item).distinct(), "quiz_links")
     return expand(quizzes.select("quiz_id", "quiz_title").distinct(), links, "quiz_id")
 
 

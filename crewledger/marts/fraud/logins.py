@@ -16,6 +16,7 @@ from crewledger.operators.ordered import with_previous
 from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null
+from crewledger.sources.scratch import materialize
 from crewledger.vocabulary import DEFAULT_RUN_TIME
 
 REVIEW_DAYS = 45
@@ -47,7 +48,9 @@ def recent_activity(activity_log: DataFrame, lookups: DataFrame, run_time: datet
     return from_unlisted_addresses(recent, lookups).select("log_id", "user_id", "ip_address", "date_created")
 
 
-@model("activity_log", "lookups", current_ratings, RUN_TIME, table="recent_logins", checks=[not_null("log_id", "user_id")])
+@model(
+    "activity_log", "lookups", current_ratings, RUN_TIME, table="recent_logins", checks=[not_null("log_id", "user_id")]
+)
 def rate_logins(activity_log: DataFrame, lookups: DataFrame, ratings: DataFrame, run_time: datetime) -> DataFrame:
     """One row per recent log row and rating of it, or one without a rating."""
     by_login = ratings.select(
@@ -61,7 +64,8 @@ def rate_logins(activity_log: DataFrame, lookups: DataFrame, ratings: DataFrame,
         "is_proxy",
         "bot_status",
     )
-    return expand(recent_activity(activity_log, lookups, run_time).distinct(), by_login, "log_id").select(
+    activity = recent_activity(activity_log, lookups, run_time).distinct()
+    return expand(activity, materialize(by_login, "ratings"), "log_id").select(
         "log_id",
         "quality_id",
         "user_id",

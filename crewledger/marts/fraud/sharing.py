@@ -9,6 +9,7 @@ from crewledger.marts.fraud.logins import recent_activity
 from crewledger.marts.lookups import from_unlisted_addresses
 from crewledger.operators.graph import connected_members, nearest_sources
 from crewledger.operators.joins import enrich, spread_join
+from crewledger.operators.union import union_tables
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
 from crewledger.sources.scratch import materialize
@@ -22,15 +23,12 @@ def pair_by_address(recent: DataFrame, activity_log: DataFrame, contributors: Da
     The result lists every pair, so a popular address is large by nature; its pairs are made by many tasks.
     Where counts are enough, ``contributor_fraud_flags`` and ``shared_ip_rings`` need no pairs at all.
     """
-
-    def matches(log: DataFrame, accounts: DataFrame, status: str) -> DataFrame:
-        users = log.select("user_id", "ip_address").distinct().join(accounts, "user_id", "left_semi")
-        return users.select("ip_address", F.col("user_id").alias("matched_user_id"), F.lit(status).alias("matched_status"))
-
-    live = matches(recent, contributors.where(account_is(*LIVE)), "NOT TERMINATED")
-    malicious = matches(activity_log, contributors.where(is_malicious()), "TERMINATED")
-    users = recent.select("user_id", "ip_address").distinct()
-    pairs = spread_join(users, live.unionByName(malicious), "ip_address", spread_by="user_id")
+    users = materialize(recent.select("ip_address", "user_id").distinct(), "address_users")
+    live = users.join(contributors.where(account_is(*LIVE)), "user_id", "left_semi")
+    malicious = activity_log.join(contributors.where(is_malicious()), "user_id", "left_semi").select(*users.columns)
+    matches = union_tables({"NOT TERMINATED": live, "TERMINATED": malicious.distinct()}, source_column="matched_status")
+    matches = matches.select("ip_address", F.col("user_id").alias("matched_user_id"), "matched_status")
+    pairs = spread_join(users, materialize(matches, "matches"), "ip_address")
     return pairs.where(F.col("user_id") != F.col("matched_user_id"))
 
 

@@ -4,7 +4,6 @@
 never by pairing them, so the work is linear however popular a phone number or an address is.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +16,7 @@ from crewledger.loads.ip_feeds import SIGNALS, current_ratings
 from crewledger.marts.fraud.logins import review_start
 from crewledger.marts.lookups import from_unlisted_addresses
 from crewledger.operators.joins import enrich
+from crewledger.operators.reshape import melt
 from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
 from crewledger.sources.scratch import materialize
@@ -25,6 +25,7 @@ from crewledger.vocabulary import DEFAULT_RUN_TIME, LIVE, account_is, is_malicio
 MATCH_KINDS = ("phone", "payee", "email", "email_stem", "name", "name_sound", "quiz_history")
 MIN_QUIZ_HISTORY = 3
 LONG_DAY_HOURS = 12
+PLACE = ("ip_address", "kind", "detail")
 
 
 def _match_keys() -> dict[str, Column]:
@@ -49,12 +50,16 @@ def _match_keys() -> dict[str, Column]:
 @model("contributors", table="duplicate_accounts")
 def group_duplicates(contributors: DataFrame) -> DataFrame:
     """One row per account and ``match_kind`` on which it equals others; a group goes by its smallest user."""
-    keys = F.create_map(*(item for kind, key in _match_keys().items() for item in (F.lit(kind), key)))
-    traits = contributors.select("user_id", F.explode(keys).alias("match_kind", "key")).where(F.col("key") != "")
-    groups = traits.groupBy("match_kind", "key").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
-    return enrich(traits, groups.where(F.col("group_size") > 1), ["match_kind", "key"], "inner").select(
-        "user_id", "match_kind", "group_id", "group_size"
+    keys = [key.alias(kind) for kind, key in _match_keys().items()]
+    traits = melt(contributors.select("user_id", *keys), ["user_id"], name_column="match_kind", value_column="key")
+    traits = materialize(traits.where(F.col("key") != ""), "traits")
+    groups = (
+        traits.groupBy("match_kind", "key")
+        .agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
+        .where(F.col("group_size") > 1)
     )
+    members = enrich(traits, groups, ["match_kind", "key"], "inner")
+    return members.select("user_id", "match_kind", "group_id", "group_size")
 
 
 @model(current_ratings, "contributors", table="ip_quality_summary")
@@ -76,67 +81,65 @@ def summarise_ratings(ratings: DataFrame, contributors: DataFrame) -> DataFrame:
     )
 
 
-def _with_company(visits: DataFrame, place: Sequence[str], **kinds: Column) -> DataFrame:
-    """Add per kind whether another user of that kind was at the same place. ``visits`` has a user once per place."""
-    totals = visits.groupBy(*place).agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items()))
-    return enrich(visits, totals, place, "inner").withColumns(
-        {name: F.col(name) > flag(kind) for name, kind in kinds.items()}
+@model("activity_log", "lookups", "contributors", RUN_TIME)
+def list_presences(
+    activity_log: DataFrame, lookups: DataFrame, contributors: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Each user once per ``PLACE`` where they were: at an address, there in a recent hour, or there on a project."""
+    is_recent = F.col("date_created") >= review_start(run_time)
+    details = {
+        "address": F.lit(0).cast("bigint"),
+        "hour": F.when(is_recent, period_number("hour", "date_created")),
+        "project": F.when(is_recent, F.col("project_id")),
+    }
+    accounts = contributors.select("user_id", is_malicious().alias("malicious"), account_is(*LIVE).alias("live"))
+    return (
+        from_unlisted_addresses(activity_log, lookups)
+        .withColumns({"recent": is_recent, **details})
+        .unpivot(["user_id", "ip_address", "recent"], list(details), "kind", "detail")
+        .where(F.col("detail").isNotNull())
+        .groupBy("user_id", *PLACE)
+        .agg(F.bool_or("recent").alias("recent"))
+        .join(accounts, "user_id", "left")
+        .withColumns({"malicious": flag("malicious"), "live": flag(F.col("live") & F.col("recent"))})
     )
 
 
-def _percent(condition: str) -> Column:
-    return 100 * F.avg(flag(condition))
+@model(list_presences)
+def count_company(presences: DataFrame) -> DataFrame:
+    """The places with several users, and how many of these are malicious or live."""
+    totals = [F.sum(kind).alias(f"{kind}_users") for kind in ("malicious", "live")]
+    return presences.groupBy(*PLACE).agg(F.count("*").alias("users"), *totals).where(F.col("users") > 1)
 
 
-@model("activity_log", "lookups", "contributors", RUN_TIME, table="shared_ip_exposure")
-def measure_exposure(activity_log: DataFrame, lookups: DataFrame, contributors: DataFrame, run_time: datetime) -> DataFrame:
+@model(list_presences, count_company, table="shared_ip_exposure")
+def measure_exposure(presences: DataFrame, company: DataFrame) -> DataFrame:
     """How much of each user's recent activity happened at an address that others use too.
 
     ``pct_ips_*`` are shares of the user's recent addresses: those that a malicious account ever used, that another
     live account used recently, and from which someone else recently viewed the same project. ``pct_hours_*`` are
     shares of the user's recent hours at an address: those in which anyone else, or a malicious account, was there.
     """
-    is_recent = F.col("date_created") >= review_start(run_time)
-    accounts = contributors.select("user_id", is_malicious().alias("malicious"), account_is(*LIVE).alias("live"))
-    # Of older activity only the address matters, so it collapses to one row per user and address.
-    visits = materialize(
-        from_unlisted_addresses(activity_log, lookups)
-        .select(
-            "user_id",
-            "ip_address",
-            F.when(is_recent, period_number("hour", "date_created")).alias("hour"),
-            F.when(is_recent, F.col("project_id")).alias("project_id"),
-        )
-        .distinct()
-        .join(accounts, "user_id", "left"),
-        "visits",
-    )
-    anyone, malicious = F.lit(True), F.col("malicious")
-
-    addresses = visits.groupBy("user_id", "ip_address", "malicious", "live").agg((F.count("hour") > 0).alias("recent"))
-    addresses = _with_company(addresses, ["ip_address"], with_malicious=malicious, with_live=F.col("live") & F.col("recent"))
-    views = visits.where(F.col("project_id").isNotNull()).select("user_id", "ip_address", "project_id").distinct()
-    views = _with_company(views, ["ip_address", "project_id"], with_colleague=anyone)
-    shared_views = views.where("with_colleague").select("user_id", "ip_address", "with_colleague").distinct()
-    by_address = (
-        addresses.where("recent")
-        .join(shared_views, ["user_id", "ip_address"], "left")
+    address, hour, project = (F.col("kind") == kind for kind in ("address", "hour", "project"))
+    with_anyone = F.col("users").isNotNull()
+    with_malicious, with_live = (F.col(f"{kind}_users") > F.col(kind) for kind in ("malicious", "live"))
+
+    def percent(count: Column, of: Column) -> Column:
+        return 100 * count / F.count_if(of)
+
+    shared_for_a_project = F.count_distinct(F.when(project & with_anyone, F.col("ip_address")))
+    return (
+        enrich(presences.where("recent"), company, PLACE)
         .groupBy("user_id")
         .agg(
-            _percent("with_malicious").alias("pct_ips_malicious"),
-            _percent("with_live").alias("pct_ips_live"),
-            _percent("with_colleague").alias("pct_ips_same_project"),
+            percent(F.count_if(address & with_malicious), of=address).alias("pct_ips_malicious"),
+            percent(F.count_if(address & with_live), of=address).alias("pct_ips_live"),
+            percent(shared_for_a_project, of=address).alias("pct_ips_same_project"),
+            percent(F.count_if(hour & with_anyone), of=hour).alias("pct_hours_shared"),
+            percent(F.count_if(hour & with_malicious), of=hour).alias("pct_hours_malicious"),
         )
     )
 
-    hours = visits.where(F.col("hour").isNotNull()).select("user_id", "ip_address", "hour", "malicious").distinct()
-    by_hour = (
-        _with_company(hours, ["ip_address", "hour"], with_anyone=anyone, with_malicious=malicious)
-        .groupBy("user_id")
-        .agg(_percent("with_anyone").alias("pct_hours_shared"), _percent("with_malicious").alias("pct_hours_malicious"))
-    )
-    return by_address.join(by_hour, "user_id")
-
 
 @model("invoice_lines", "assignments", RUN_TIME)
 def count_long_days(lines: DataFrame, assignments: DataFrame, run_time: datetime) -> DataFrame:

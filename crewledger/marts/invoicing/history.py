@@ -50,10 +50,10 @@ def sequence_projects(lines: DataFrame) -> DataFrame:
 
     pairs = by_locale.groupBy(*USER_PROJECT).agg(F.max("period").alias("period"))
     by_period, carried = F.asc_nulls_last("period"), ["project_id", "period"]
-    pairs = with_previous(pairs, ["user_id"], [by_period, "project_id"], carried, name="own")
-    pairs = with_previous(pairs, [], [by_period, *USER_PROJECT], carried, name="overall")
+    own = with_previous(pairs, ["user_id"], [by_period, "project_id"], carried, name="own")
+    overall = with_previous(pairs, [], [by_period, *USER_PROJECT], carried, name="overall")
 
-    return enrich(by_locale, pairs.drop("period"), USER_PROJECT, "inner").select(
+    return enrich(enrich(by_locale, own, USER_PROJECT), overall, USER_PROJECT).select(
         *USER_PROJECT_LOCALE,
         "first_paid_at",
         "last_paid_at",

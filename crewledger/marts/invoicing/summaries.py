@@ -11,6 +11,7 @@ from crewledger.marts.invoicing.lines import price_lines
 from crewledger.operators.joins import expand
 from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
+from crewledger.sources.scratch import materialize
 from crewledger.vocabulary import (
     DEFAULT_RUN_TIME,
     STAFF,
@@ -47,7 +48,7 @@ def summarise_requests(lines: DataFrame, contributors: DataFrame, projects: Data
         F.max("requested_at").alias("last_request"),
         F.count("*").alias("request_count"),
     )
-    named = summary.join(projects.select("project_id", "project_name"), "project_id", "left")
+    named = materialize(summary.join(projects.select("project_id", "project_name"), "project_id", "left"), "requests")
     return expand(contributors.select("user_id", "country"), named, "user_id").select(
         *grain,
         "country",

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import period_number, shift
 from crewledger.functions.numbers import holds
-from crewledger.operators.joins import enrich, spread_join
+from crewledger.operators.joins import enrich, null_safe_join, spread_join
 from crewledger.operators.ordered import with_previous
 from crewledger.operators.timeline import state_changes
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null
-from crewledger.sources.scratch import materialize
-from crewledger.vocabulary import ACCOUNT_STATUSES, ASSIGNMENT_STATUSES, USER_PROJECT, USER_PROJECT_LOCALE, WORKING
+from crewledger.vocabulary import (
+    ACCOUNT_STATUSES,
+    ASSIGNMENT_STATUSES,
+    LOG_ORDER,
+    USER_PROJECT,
+    USER_PROJECT_LOCALE,
+    WORKING,
+)
 
 GAINS = ("project_on", "account_on")
 LOSSES = ("project_off", "account_off", "project_rejected")
@@ -35,26 +41,38 @@ def find_switches(status_changes: DataFrame) -> DataFrame:
     status, of_account = F.col("new_status"), F.col("project_id").isNull()
     is_known = F.when(of_account, status.isin(*ACCOUNT_STATUSES)).otherwise(status.isin(*ASSIGNMENT_STATUSES))
     is_on = F.when(of_account, status.isin(*WORKING)).otherwise(status == "ACTIVE")
-    log = status_changes.where(is_known).select("change_id", *USER_PROJECT, "new_status", "date_created").distinct()
-    switches = state_changes(log.withColumn("is_on", is_on), USER_PROJECT, "date_created", "change_id", "is_on")
+    log = status_changes.where(is_known).select("change_id", *USER_PROJECT, "new_status", "date_created")
+    switches = state_changes(log.withColumn("is_on", is_on), USER_PROJECT, LOG_ORDER, "is_on")
     action = F.concat(F.when(of_account, "account").otherwise("project"), F.when(is_on, "_on").otherwise("_off"))
     return switches.withColumn("action_type", action).select("change_id", *USER_PROJECT, *DETAILS)
 
 
-def _landmarks(switches: DataFrame, keys: Sequence[str], **first_on_when: Column) -> DataFrame:
-    """A few times per series that answer every question which the other level asks about it.
+def _graced(project_off: Column) -> Column:
+    """Closing an account takes its user off the projects a moment earlier; that must not hide the closing."""
+    return shift(project_off, GRACE_SECONDS, "second")
 
-    These are ``first_on``, ``last_off``, and for each named condition the first switch-on that meets it.
-    The conditions may read ``first_off`` and ``last_off``.
+
+@model(find_switches)
+def mark_series(switches: DataFrame) -> DataFrame:
+    """The few times of each series that answer every question which the other level asks about it.
+
+    The rules ask whether *some* switch lies before or after a time, and an earliest or latest one settles that.
+    So no switch is ever compared with a list of others, however often a series flips.
     """
-    time = F.col("date_created")
-    offs = switches.where(~is_gain()).groupBy(*keys).agg(F.min(time).alias("first_off"), F.max(time).alias("last_off"))
+    time, first_off, last_off = F.col("date_created"), F.col("first_off"), F.col("last_off")
+    offs = (
+        switches.where(~is_gain())
+        .groupBy(*USER_PROJECT)
+        .agg(F.min(time).alias("first_off"), F.max(time).alias("last_off"))
+    )
     return (
-        enrich(switches.where(is_gain()), offs, keys)
-        .groupBy(*keys, "last_off")
+        null_safe_join(switches.where(is_gain()), offs, USER_PROJECT, "left")
+        .groupBy(*USER_PROJECT, "last_off")
         .agg(
             F.min(time).alias("first_on"),
-            *(F.min(F.when(condition, time)).alias(name) for name, condition in first_on_when.items()),
+            F.min(F.when(time > first_off, time)).alias("on_again"),
+            F.min(F.when(time > _graced(first_off), time)).alias("on_after_grace"),
+            F.min(F.when(time >= last_off, time)).alias("on_for_good"),
         )
     )
 
@@ -63,44 +81,35 @@ def _never_or_later(off_time: Column) -> Column:
     return off_time.isNull() | (off_time > F.col("date_created"))
 
 
-@model(find_switches)
-def reconcile_levels(switches: DataFrame) -> DataFrame:
+def _by_action(**conditions: Column) -> Column:
+    return F.coalesce(*(F.when(F.col("action_type") == action, holds(met)) for action, met in conditions.items()))
+
+
+@model(find_switches, mark_series)
+def reconcile_levels(switches: DataFrame, series: DataFrame) -> DataFrame:
     """Keep the switches made while the other level counted as on; an account's apply to each of its projects.
 
     A level counts as on if it had been switched on, and is either switched off never or later, or was on again
-    after an off. The rules ask whether *some* switch lies before or after a time, which an earliest or latest one
-    settles. So each series shrinks to a few landmarks, and no switch is ever compared with a list of others.
+    after an off.
     """
-    switches = materialize(switches, "switches")
-    of_accounts = switches.where(F.col("project_id").isNull()).drop("project_id")
-    of_projects = switches.where(F.col("project_id").isNotNull())
-    time, first_on, on_again = F.col("date_created"), F.col("first_on"), F.col("on_again")
-    first_off, last_off = F.col("first_off"), F.col("last_off")
-
-    accounts = _landmarks(of_accounts, ["user_id"], on_again=time > first_off, on_for_good=time >= last_off)
-    account_was_back = F.when(is_gain(), on_again).otherwise(F.col("on_for_good")) <= time
-    project_events = enrich(of_projects, accounts, "user_id", "inner").where(
-        (first_on <= time) & (_never_or_later(last_off) | account_was_back)
-    )
-
-    projects = _landmarks(of_projects, USER_PROJECT, on_again=time > first_off, on_after_grace=time > _graced(first_off))
-    allows_gain = (first_on < time) & (_never_or_later(last_off) | (on_again < time))
-    allows_loss = (first_on <= time) & (_never_or_later(_graced(last_off)) | (F.col("on_after_grace") <= time))
-    candidates = (
-        enrich(of_accounts, accounts, "user_id", "inner")
-        .where(~is_gain() | (time == first_on) | (time >= on_again))
-        .select(*of_accounts.columns)
+    of_account = F.col("project_id").isNull()
+    time, first_on, last_off, on_again = map(F.col, ["date_created", "first_on", "last_off", "on_again"])
+    project_agrees = _by_action(
+        account_on=(first_on < time) & (_never_or_later(last_off) | (on_again < time)),
+        account_off=(first_on <= time) & (_never_or_later(_graced(last_off)) | (F.col("on_after_grace") <= time)),
     )
-    account_events = spread_join(candidates, projects, "user_id", spread_by="change_id").where(
-        F.when(is_gain(), allows_gain).otherwise(allows_loss)
+    account_agrees = _by_action(
+        project_on=(first_on <= time) & (_never_or_later(last_off) | (on_again <= time)),
+        project_off=(first_on <= time) & (_never_or_later(last_off) | (F.col("on_for_good") <= time)),
+        account_on=(first_on == time) | (on_again <= time),
+        account_off=F.lit(True),
     )
-    columns = ["change_id", "project_id", "user_id", *DETAILS]
-    return project_events.select(*columns).unionByName(account_events.select(*columns))
-
 
-def _graced(project_off: Column) -> Column:
-    """Closing an account takes its user off the projects a moment earlier; that must not hide the closing."""
-    return shift(project_off, GRACE_SECONDS, "second")
+    columns = ["change_id", "project_id", "user_id", *DETAILS]
+    per_project = spread_join(switches.where(of_account).drop("project_id"), series.where(~of_account), "user_id")
+    candidates = per_project.where(project_agrees).select(*columns).unionByName(switches.where(~of_account))
+    accounts = series.where(of_account).drop("project_id")
+    return enrich(candidates, accounts, "user_id", "inner").where(account_agrees).select(*columns)
 
 
 @model(reconcile_levels, "assignments", table="readiness_events", checks=[not_null(*USER_PROJECT)])
@@ -111,7 +120,7 @@ def record_events(reconciled: DataFrame, assignments: DataFrame) -> DataFrame:
     events = with_previous(
         reconciled,
         USER_PROJECT,
-        ["date_created", "change_id"],
+        LOG_ORDER,
         ["action_type"],
         segment=period_number("hour", "date_created"),
         where=~lost_twice,

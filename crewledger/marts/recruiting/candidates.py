@@ -69,7 +69,7 @@ def summarise_recent_earnings(lines: DataFrame, run_time: datetime) -> DataFrame
 @model(find_reachable, stage_enabled_assignments, summarise_recent_earnings, table="candidate_list")
 def list_candidates(reachable: DataFrame, assignments: DataFrame, earnings: DataFrame) -> DataFrame:
     places = assignments.select(*USER_PROJECT_LOCALE, "assignment_status", "project_name").distinct()
-    return expand(reachable, enrich(places, earnings, USER_PROJECT_LOCALE), "user_id").select(
+    return enrich(expand(reachable, places, "user_id"), earnings, USER_PROJECT_LOCALE).select(
         *USER_PROJECT_LOCALE,
         "assignment_status",
         "email",

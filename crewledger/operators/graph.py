@@ -4,11 +4,13 @@ Links are never listed, because a group of n members has n² of them. Every step
 the memberships, and is written to the shared folder, so a lost executor costs one step at most.
 """
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions import ColumnOrName, as_column
 from crewledger.operators.joins import enrich
 from crewledger.operators.union import stack
 from crewledger.sources.scratch import materialize
@@ -22,15 +24,17 @@ THIN_DEGREE = 8
 def connected_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Each linked member with a ``component`` label that it shares with all that it is connected to.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with
-    the lowest hash, which shrinks the graph by a constant factor, so the steps grow with the logarithm of its size.
+    In each step every node merges into its lowest-ranking neighbour. Ranking by id collapses a crowded group at
+    once. Ranking at random shrinks any graph, even a chain, by a constant factor (Bögeholz, Brand and Todor, 2020).
+    The two take turns, so the number of steps grows with the logarithm of the graph's size at worst.
     """
     spokes = _shared(memberships, member, group).select(F.col(member).alias("node"), F.col("_hub").alias("other"))
     edges = _proper_edges(spokes)
     merges: list[DataFrame] = []
-    for seed in count():
-        closer = F.when(_rank("node", seed) < _rank("other", seed), F.col("node")).otherwise(F.col("other"))
-        merge = _both_ways(edges).groupBy("node").agg(F.min_by(closer, _rank(closer, seed)).alias("component"))
+    for step in count():
+        rank = partial(_random_rank, seed=step) if step % 2 else as_column
+        lower = F.when(rank("node") < rank("other"), F.col("node")).otherwise(F.col("other"))
+        merge = _both_ways(edges).groupBy("node").agg(F.min_by(lower, rank(lower)).alias("component"))
         merges.append(merge)
         edges = _proper_edges(_relabel_and_turn(_relabel_and_turn(edges, merge), merge))
         if edges.isEmpty():
@@ -64,7 +68,7 @@ def nearest_sources(memberships: DataFrame, member: str, group: str, sources: Da
         if step >= PLAIN_STEPS and not core.isEmpty():
             core = materialize(_bypass_thin_nodes(core, step), "core")
             edges = edges.unionByName(core.where("is_bypass").drop("is_bypass"))
-        halfway = _extend(routes.where("is_new"), edges)
+        halfway = _shortest(_extend(routes.where("is_new"), edges))
         known = stack([routes, halfway]).withColumn("is_new", F.lit(False))
         found = _extend(halfway, edges).withColumn("is_new", F.lit(True))
         routes = materialize(_shortest(known.unionByName(found), "is_new"), "routes")
@@ -82,7 +86,7 @@ def _shared(memberships: DataFrame, member: str, group: str) -> DataFrame:
     return enrich(distinct, groups.where(F.col("_size") > 1), group, "inner")
 
 
-def _rank(node: Column | str, seed: int) -> Column:
+def _random_rank(node: ColumnOrName, seed: int) -> Column:
     """A new order of the nodes in every step, which a retried task computes alike."""
     return F.xxhash64(F.lit(seed), node)
 
@@ -103,10 +107,9 @@ def _relabel_and_turn(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def _extend(routes: DataFrame, edges: DataFrame) -> DataFrame:
-    onward = enrich(edges, routes, "node", "inner").select(
+    return enrich(edges.where(F.col("other").isNotNull()), routes, "node", "inner").select(
         F.col("other").alias("node"), (F.col("distance") + F.col("length")).alias("distance"), "source"
     )
-    return _shortest(onward)
 
 
 def _shortest(routes: DataFrame, *tie_breaks: str) -> DataFrame:
@@ -121,12 +124,12 @@ def _bypass_thin_nodes(edges: DataFrame, seed: int) -> DataFrame:
     """
     edges = edges.select("node", "other", "length")
     thin = edges.groupBy("node").count().where(F.col("count") <= THIN_DEGREE).select("node")
-    rivals = thin.select(F.col("node").alias("other"), _rank("node", seed).alias("rival_rank"))
+    rivals = thin.select(F.col("node").alias("other"), _random_rank("node", seed).alias("rival_rank"))
     removed = materialize(
         enrich(enrich(edges, thin, "node", "left_semi"), rivals, "other")
         .groupBy("node")
         .agg(F.min("rival_rank").alias("rival_rank"), F.collect_list(F.struct("other", "length")).alias("around"))
-        .where(F.col("rival_rank").isNull() | (_rank("node", seed) < F.col("rival_rank"))),
+        .where(F.col("rival_rank").isNull() | (_random_rank("node", seed) < F.col("rival_rank"))),
         "thin_nodes",
     )
     bypasses = (

@@ -4,13 +4,15 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.hot_keys import KEY_HASH, ROWS_PER_TASK, only_hot, shuffle_partitions, with_key_hash
+
 Keys = str | Sequence[str]
 
 ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
-ROWS_PER_SLICE = 256
+SLICES_PER_PARTITION = 4
 
 
 def enrich(rows: DataFrame, facts: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
@@ -24,55 +26,66 @@ def enrich(rows: DataFrame, facts: DataFrame, keys: Keys, how: str = "left") ->
 
 
 def expand(rows: DataFrame, matches: DataFrame, keys: Keys) -> DataFrame:
-    """A left join for the case that the hot key may be in ``matches``.
+    """A left join for the case that the hot key may be in ``matches``, which is read twice.
 
     Spark cannot split the right side of a left join, but it can split both sides of an inner join. The rows
-    without a match are therefore added separately.
+    without a match are therefore added separately. Null keys are dropped from ``matches`` rather than by the join
+    condition, so both joins see the same ``rows`` and share its shuffle.
     """
     keys = _listed(keys)
-    matched = enrich(_splittable(rows), matches, keys, "inner")
-    unmatched = enrich(rows, matches.select(*keys).distinct(), keys, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    rows = _splittable(rows)
+    matches = matches.where(reduce(operator.and_, (F.col(key).isNotNull() for key in keys)))
+    unmatched = lacking_keys(rows, matches.select(*keys).distinct(), keys)
+    return null_safe_join(rows, matches, keys, "inner").unionByName(unmatched, allowMissingColumns=True)
 
 
-def spread_join(
-    left: DataFrame, right: DataFrame, keys: Keys, spread_by: str, rows_per_slice: int = ROWS_PER_SLICE
-) -> DataFrame:
-    """An inner many-to-many join whose output for one key may dwarf its input.
+def spread_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
+    """An inner many-to-many join whose output for one key may dwarf its input. Both sides are read twice.
 
-    Adaptive execution judges by input size and would leave such a key to one task. Here a crowded key's left rows
-    are salted by ``spread_by`` into slices, and only that key's right rows are copied, once per slice.
+    Adaptive execution judges by input size and would leave such a key to one task. Here keys are weighed by their
+    output. A hot key's larger side is salted into slices, and its smaller side is copied to each of them.
     """
-    keys = _listed(keys)
-    partitions = shuffle_partitions(left)
-    needed = F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(4 * partitions))
-    crowded = left.groupBy(*keys).agg(needed.alias("_slices")).where(F.col("_slices") > 1)
-    slices = F.coalesce("_slices", F.lit(1))
-    salted = enrich(left, crowded, keys).withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices))
-    copied = enrich(right, crowded, keys).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    sliced_keys = [*keys, "_slice"]
-    salted, copied = (side.drop("_slices").repartition(partitions, *sliced_keys) for side in (salted, copied))
-    return salted.join(copied, sliced_keys).drop("_slice")
+    keys, partitions = _listed(keys), shuffle_partitions(left)
+    left, right = with_key_hash(left, keys), with_key_hash(right, keys)
+    on_left, on_right = F.count_if("is_left").cast("double"), F.count_if(~F.col("is_left"))
+    weights = (
+        left.select(KEY_HASH, F.lit(True).alias("is_left"))
+        .union(right.select(KEY_HASH, F.lit(False)))
+        .groupBy(KEY_HASH)
+        .agg((on_left * on_right).alias("_pairs"), (on_left >= on_right).alias("_salt_left"))
+    )
+    hot = only_hot(weights, "_pairs")
+    slices = F.ceil(F.least(F.col("_pairs") / ROWS_PER_TASK, F.lit(SLICES_PER_PARTITION * partitions)))
+
+    def sliced(side: DataFrame, is_salted: Column) -> DataFrame:
+        own_slices = (
+            F.when(F.col("_pairs").isNull(), F.array(F.lit(0)))
+            .when(is_salted, F.array(F.pmod(F.xxhash64(*side.columns), slices)))
+            .otherwise(F.sequence(F.lit(0), slices - 1))
+        )
+        placed = side.join(hot, KEY_HASH, "left").withColumn("_slice", F.explode(own_slices))
+        # A fixed number of partitions keeps the small inputs of large outputs from being merged into one task.
+        return placed.drop(*hot.columns).repartition(partitions, *keys, "_slice")
+
+    salt_left = F.col("_salt_left")
+    return sliced(left, salt_left).join(sliced(right, ~salt_left), [*keys, "_slice"]).drop("_slice")
 
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     """The rows whose keys occur in ``others``, nulls being equal."""
-    return _filter_by_keys(rows, others, _listed(keys), "left_semi")
+    return null_safe_join(rows, others, keys, "left_semi")
 
 
 def lacking_keys(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     """The rows whose keys do not occur in ``others``, nulls being equal."""
-    return _filter_by_keys(rows, others, _listed(keys), "left_anti")
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return null_safe_join(rows, others, keys, "left_anti")
 
 
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
-    other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    equal = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys))
-    return rows.join(_splittable(other_keys), equal, how)
+def null_safe_join(rows: DataFrame, others: DataFrame, keys: Keys, how: str) -> DataFrame:
+    """Like ``enrich``, but null keys match each other. The keys in the result are those of ``rows``."""
+    renamed = {key: f"_other_{key}" for key in _listed(keys)}
+    equal = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
+    return rows.join(_splittable(others.withColumnsRenamed(renamed)), equal, how).drop(*renamed.values())
 
 
 def _splittable(side: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
-"""Physical layout of stored tables."""
+"""Arranging rows in ranges."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions import ColumnOrName
 
-def sorted_layout(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Arrange rows so that each written file holds one sorted range, nulls last, and readers can skip the rest.
 
-    The input partition is the last range key, so a value that holds much of the table fills several files.
-    """
+def range_partitioned(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Evenly sized ranges of the order. The input partition breaks ties, so even a mass of copies is cut apart."""
+    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+
+
+def sorted_layout(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Arrange rows so that each written file holds one sorted range, nulls last, and readers can skip the rest."""
     order = [F.asc_nulls_last(column) for column in columns]
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    return ranges.drop("_origin").sortWithinPartitions(*order)
+    return range_partitioned(rows, order).sortWithinPartitions(*order)

@@ -6,11 +6,14 @@ window, where they find the neighbours across the cuts. A task sees one segment,
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName
+from crewledger.operators.hot_keys import split_off_hot_keys
+from crewledger.operators.layout import range_partitioned
 
 
 def with_previous(
@@ -28,13 +31,13 @@ def with_previous(
     Args:
         keys: what tells the series apart; none for one series over the whole table.
         order: the order within a series. Only identical rows may tie.
-        segment: a value that is equal for runs of consecutive rows only, such as the hour in a series ordered by
-            time. Without it, the cuts come from a range partitioning, which suits any order and any distribution
-            but costs one more shuffle.
+        segment: a value that only runs of consecutive rows share, such as the hour in a series ordered by time.
+            With it, the input is read once and shuffled twice. Without it, only hot series are cut, at sampled
+            bounds. That suits any order and shuffles the other series once, but reads the input several times.
         where: keep only the rows that meet this condition, which may read ``name``. Most of the others are
             dropped before the second shuffle.
     """
-    return _with_neighbour(rows, 1, keys, order, columns, segment, where, name)
+    return _Neighbours(1, keys, order, columns, F.lit(True) if where is None else where, name).add_to(rows, segment)
 
 
 def with_next(
@@ -48,42 +51,53 @@ def with_next(
     name: str = "next",
 ) -> DataFrame:
     """Like ``with_previous``, for the row after."""
-    return _with_neighbour(rows, -1, keys, order, columns, segment, where, name)
+    return _Neighbours(-1, keys, order, columns, F.lit(True) if where is None else where, name).add_to(rows, segment)
 
 
-def _with_neighbour(
-    rows: DataFrame,
-    offset: int,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    columns: Sequence[str],
-    segment: Column | None,
-    where: Column | None,
-    name: str,
-) -> DataFrame:
-    wanted = F.lit(True) if where is None else where
-    neighbour = F.lag(F.struct(*columns), offset)
-    segmented = _range_segments(rows, keys, order) if segment is None else rows.withColumn("_segment", segment)
-
-    inside = Window.partitionBy(*keys, "_segment").orderBy(*order)
-    local = segmented.withColumns(
-        {name: neighbour.over(inside), "_far_end": F.lead(F.lit(True), offset).over(inside).isNull()}
-    )
-
-    unresolved = F.col(name).isNull()
-    at_cut = unresolved | F.col("_far_end")
-    # Rows away from a cut are done; they stay with their segment so that they do not crowd the series' task.
-    across = Window.partitionBy(*keys, F.when(~at_cut, F.struct("_segment"))).orderBy(
-        *order, "_segment", unresolved.desc() if offset > 0 else unresolved.asc()
-    )
-    resolved = local.where(at_cut | wanted).withColumn(name, F.coalesce(name, neighbour.over(across)))
-    return resolved.where(wanted).drop("_segment", "_far_end")
-
-
-def _range_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Cut at sampled bounds. The input partition comes last in the order, so that even copies can be cut apart."""
-    return (
-        rows.withColumn("_segment", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_segment")
-        .withColumn("_segment", F.spark_partition_id())
-    )
+@dataclass(frozen=True, eq=False)
+class _Neighbours:
+    offset: int
+    keys: Sequence[str]
+    order: Sequence[ColumnOrName]
+    columns: Sequence[str]
+    wanted: Column
+    name: str
+
+    def add_to(self, rows: DataFrame, segment: Column | None) -> DataFrame:
+        if segment is not None:
+            return self._by_segment(rows, segment)
+        if not self.keys:
+            return self._by_range(rows)
+        ordinary, hot = split_off_hot_keys(rows, self.keys)
+        return self._by_series(ordinary).unionByName(self._by_range(hot))
+
+    @property
+    def _neighbour(self) -> Column:
+        return F.lag(F.struct(*self.columns), self.offset)
+
+    def _by_series(self, rows: DataFrame) -> DataFrame:
+        series = Window.partitionBy(*self.keys).orderBy(*self.order)
+        return rows.withColumn(self.name, self._neighbour.over(series)).where(self.wanted)
+
+    def _by_range(self, rows: DataFrame) -> DataFrame:
+        return self._by_segment(range_partitioned(rows, [*self.keys, *self.order]), F.spark_partition_id())
+
+    def _by_segment(self, rows: DataFrame, segment: Column) -> DataFrame:
+        inside = Window.partitionBy(*self.keys, "_segment").orderBy(*self.order)
+        is_far_end = F.lead(F.lit(True), self.offset).over(inside).isNull()
+        local = rows.withColumn("_segment", segment).withColumns(
+            {self.name: self._neighbour.over(inside), "_far_end": is_far_end}
+        )
+
+        unresolved = F.col(self.name).isNull()
+        at_cut = unresolved | F.col("_far_end")
+        # Rows away from a cut are done; they stay with their segment so that they do not crowd the series' task.
+        across = Window.partitionBy(*self.keys, F.when(~at_cut, F.struct("_segment"))).orderBy(
+            *self.order, "_segment", unresolved.desc() if self.offset > 0 else unresolved.asc()
+        )
+        return (
+            local.where(at_cut | self.wanted)
+            .withColumn(self.name, F.coalesce(self.name, self._neighbour.over(across)))
+            .where(self.wanted)
+            .drop("_segment", "_far_end")
+        )

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName, as_column
-from crewledger.functions.dates import boundaries_crossed, moment
-from crewledger.operators.joins import shuffle_partitions
+from crewledger.functions.dates import boundaries_crossed, moment, shift
+from crewledger.operators.hot_keys import shuffle_partitions
 
 REPEATS_PER_BLOCK = 4096
 
@@ -22,7 +22,7 @@ def number_series(spark: SparkSession, last: int, name: str = "number") -> DataF
 def date_spine(spark: SparkSession, unit: str, start: datetime, end: datetime, name: str = "period_start") -> DataFrame:
     """One row per unit from ``start`` up to, but not including, ``end``."""
     (steps,) = spark.range(1).select(boundaries_crossed(unit, moment(start), moment(end))).first()
-    periods = spark.range(max(steps + 1, 0)).select(F.timestamp_add(unit.upper(), "id", moment(start)).alias(name))
+    periods = spark.range(max(steps + 1, 0)).select(shift(moment(start), F.col("id"), unit).alias(name))
     return periods.where(F.col(name) < moment(end))
 
 

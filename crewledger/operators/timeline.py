@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import period_number
 from crewledger.functions.numbers import holds, or_zero
 from crewledger.operators.ordered import with_previous
 from crewledger.operators.series import days_between
 
 
-def state_changes(events: DataFrame, keys: Sequence[str], time: str, tie_break: str, state: str) -> DataFrame:
-    """The events that flip the boolean column ``state`` of their series, which starts out false."""
+def state_changes(events: DataFrame, keys: Sequence[str], order: Sequence[str], state: str) -> DataFrame:
+    """The events that flip the boolean column ``state`` of their series, which starts out false.
+
+    A copy of an event follows it directly and flips nothing, so repeated rows need not be removed first.
+    """
     flips = F.col(state) != holds(f"previous.{state}")
-    changes = with_previous(events, keys, [time, tie_break], [state], segment=period_number("hour", time), where=flips)
-    return changes.drop("previous")
+    return with_previous(events, keys, order, [state], where=flips).drop("previous")
 
 
 def running_balance(events: DataFrame, keys: Sequence[str], period: str, is_gain: Column) -> DataFrame:

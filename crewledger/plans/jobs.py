@@ -217,13 +217,17 @@ def warehouse_refresh(
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     hourly_times: Sequence[datetime] = headcount.DEFAULT_HOURLY_RUNS,
+    jobs: Sequence[Job] = REGULAR_JOBS,
+    first: Sequence[Job] = (INVOICING,),
 ) -> DataFrame:
-    """Refresh all regular jobs in two sittings, and return the size of every job's tables.
+    """Refresh all regular jobs, or the chosen ``jobs``, and return the size of every job's tables.
 
-    The first sitting stops as soon as the money tables are out. The second knows nothing of the first but what is
-    recorded in the output folder, as after any stop: it keeps the finished job and runs the rest.
+    Those of them that are also in ``first``, by default the money tables, get a run of their own, which then
+    stops. The second run knows only what is recorded in the output folder, as after any stop: it keeps the
+    finished jobs and runs the rest.
     """
     run = Run(spark, source_dir, output_dir, run_time)
-    Warehouse(run, JOBS.values()).refresh([INVOICING])
+    if urgent := [job for job in jobs if job in first]:
+        Warehouse(run, JOBS.values()).refresh(urgent, hourly_times)
     restarted = open_warehouse(spark, source_dir, run.output_dir, run_time)
-    return restarted.refresh(REGULAR_JOBS, hourly_times).select("job_name", "table_name", "row_count")
+    return restarted.refresh(jobs, hourly_times).select("job_name", "table_name", "row_count")

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.operators.union import union_tables
 from crewledger.plans.concurrency import run_in_order
 from crewledger.plans.model import RUN_TIME, Model
 from crewledger.quality.report import check_report
@@ -19,6 +20,7 @@ from crewledger.vocabulary import DEFAULT_RUN_TIME
 log = logging.getLogger(__name__)
 
 CHECK_REPORT = "check_report"
+FAILING_ROWS = "failing_rows"
 
 
 class Run:
@@ -58,12 +60,17 @@ class Run:
         return stored[targets[0]]
 
     def check(self, target: Model) -> None:
-        """Run a model's checks on its stored table and keep the report beside it."""
+        """Run a model's checks on its stored table, and keep the report and any failing rows beside the table."""
         table = self.table(target.table)
-        report = table.companion(CHECK_REPORT)
-        report.replace(check_report(table.read(), target.checks))
-        for result in report.read().where("NOT passed").collect():
-            log.warning("%s fails %s %s times", target.table, result.check_name, result.failures)
+        rows, report, failing_rows = table.read(), table.companion(CHECK_REPORT), table.companion(FAILING_ROWS)
+        report.replace(check_report(rows, target.checks))
+        failures = dict(report.read().where("NOT passed").select("check_name", "failures").collect())
+        for name, count in failures.items():
+            log.warning("%s fails %s %s times", target.table, name, count)
+        if broken := {rule.name: rule.violations(rows) for rule in target.checks if failures.get(rule.name)}:
+            failing_rows.replace(union_tables(broken, source_column="check_name"))
+        elif failing_rows.exists():
+            failing_rows.replace(failing_rows.read().where("false"))
 
     def _evaluate(
         self, targets: Iterable[Model], tables: dict[Model, StoredTable], current: Collection[str]

@@ -18,7 +18,7 @@ from crewledger.quality import comparisons, rules
 from crewledger.quality.report import broken_rows, check_report, with_verdict
 from crewledger.quality.sequences import GAP_POLICIES, range_violations, sequence_breaks
 from crewledger.sources.raw import Sources, declared_schema
-from crewledger.vocabulary import DEFAULT_RUN_TIME, USER_PROJECT, USER_PROJECT_LOCALE
+from crewledger.vocabulary import DEFAULT_RUN_TIME, LOG_ORDER, USER_PROJECT, USER_PROJECT_LOCALE
 
 
 @dataclass(frozen=True)
@@ -168,7 +168,7 @@ def check_table_equality(spark: SparkSession, source_dir: str, output_dir: str |
     run = Run(spark, source_dir, output_dir)
     current = run.sources.read("assignments").select(*USER_PROJECT, F.col("assignment_status").alias("compared_status"))
     log = run.sources.read("status_changes").where(F.col("project_id").isNotNull())
-    logged = keep_first(log, USER_PROJECT, [F.desc("date_created"), F.desc("change_id")])
+    logged = keep_first(log, USER_PROJECT, [F.desc(column) for column in LOG_ORDER])
 
     differences = run.table("check_table_equality")
     differences.replace(comparisons.table_differences(current, logged.withColumnRenamed("new_status", "compared_status")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.union import stack
-from crewledger.quality.rules import RowRule, Rule
+from crewledger.quality.rules import RowRule, Rule, TableRule
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +19,7 @@ def check_report(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     All rules that are a single aggregate share one scan. A rule that cannot be evaluated, for instance because
     its column is gone, fails with a null count and does not keep the others from running.
     """
-    in_one_scan: list[Column] = []
+    in_one_scan: list[RowRule | TableRule] = []
     results: list[DataFrame] = []
     for rule in rules:
         try:
@@ -28,26 +28,32 @@ def check_report(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             log.warning("Check %s cannot be evaluated: %s", rule.name, error.getCondition())
             results.append(rows.sparkSession.range(1).select(_outcomes(_outcome(rule, F.lit(None)))))
             continue
-        if (count := rule.failure_count()) is None:
-            results.append(violations.agg(_outcomes(_outcome(rule, F.count("*")))))
+        if isinstance(rule, RowRule | TableRule):
+            in_one_scan.append(rule)
         else:
-            in_one_scan.append(_outcome(rule, count))
+            results.append(violations.agg(_outcomes(_outcome(rule, F.count("*")))))
     if in_one_scan:
-        results.append(rows.agg(_outcomes(*in_one_scan)))
+        needs_all_rows = any(isinstance(rule, TableRule) for rule in in_one_scan)
+        scanned = rows if needs_all_rows else _breaking_any(rows, in_one_scan)
+        results.append(scanned.agg(_outcomes(*(_outcome(rule, rule.failure_count()) for rule in in_one_scan))))
     return with_verdict(stack(results).select(F.inline("outcomes")))
 
 
 def broken_rows(rows: DataFrame, rules: Sequence[RowRule], row_id: str) -> DataFrame:
     """``check_name`` and ``row_id`` for every rule that a row breaks, from one scan."""
     broken = F.array_compact(F.array(*(F.when(F.expr(rule.broken), rule.name) for rule in rules)))
-    breaks_any = " OR ".join(f"({rule.broken})" for rule in rules)
-    return rows.where(breaks_any).select(F.explode(broken).alias("check_name"), F.col(row_id).alias("row_id"))
+    return _breaking_any(rows, rules).select(F.explode(broken).alias("check_name"), F.col(row_id).alias("row_id"))
 
 
 def with_verdict(results: DataFrame) -> DataFrame:
     return results.withColumn("passed", F.col("failures").eqNullSafe(0))
 
 
+def _breaking_any(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+    """As a filter, the rules reach the files, whose statistics often show that no row can break them."""
+    return rows.where(" OR ".join(f"({rule.broken})" for rule in rules))
+
+
 def _outcome(rule: Rule, failures: Column) -> Column:
     return F.struct(F.lit(rule.name).alias("check_name"), failures.cast("bigint").alias("failures"))
 

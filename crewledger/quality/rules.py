@@ -28,10 +28,6 @@ class Rule(ABC):
     def violations(self, rows: DataFrame) -> DataFrame:
         """One row per failure."""
 
-    def failure_count(self) -> Column | None:
-        """The number of failures as one aggregate, if it is one; such rules share a scan."""
-        return None
-
 
 @dataclass(frozen=True)
 class RowRule(Rule):

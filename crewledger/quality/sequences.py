@@ -23,16 +23,15 @@ def range_violations(
     partition_by: Sequence[str] = (),
     gap_policies: Sequence[str] = ("allowed",),
     allow_empty: bool = False,
-    segment: Column | None = None,
 ) -> DataFrame:
     """The ranges that are malformed (``bad_range``) or break a ``gap_policy`` toward the next one (``bad_gap``).
 
-    Null bounds fail. All policies are judged from one pass. For ``segment`` see ``with_previous``.
+    Null bounds fail. All policies are judged from one sort.
     """
     if unknown := set(gap_policies) - set(GAP_POLICIES):
         raise ValueError(f"Unknown gap policy {sorted(unknown)}; choose from {list(GAP_POLICIES)}")
     order = [F.asc_nulls_last(lower), F.asc_nulls_last(upper), row_id]
-    ranges = with_next(rows.select(row_id, *partition_by, lower, upper), partition_by, order, [lower], segment=segment)
+    ranges = with_next(rows.select(row_id, *partition_by, lower, upper), partition_by, order, [lower])
 
     start, end, next_start = F.col(lower), F.col(upper), F.col("next")[lower]
     verdicts = [

@@ -7,7 +7,7 @@ from crewledger.functions.lists import bracketed
 from crewledger.operators.joins import enrich
 from crewledger.operators.reshape import pivot_columns
 from crewledger.sources.raw import Sources
-from crewledger.vocabulary import USER_PROJECT
+from crewledger.vocabulary import LOG_ORDER, USER_PROJECT
 
 COUNTED_STATUSES = ("REGISTERED", "QUALIFYING", "REJECTED", "ACTIVE", "REVOKED")
 DETAILED_STATUSES = ("ACTIVE", "REVOKED")
@@ -34,7 +34,7 @@ def status_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     account's log; the project's statuses are the result itself, and are the only thing collected.
     """
     log = Sources(spark, source_dir).read("status_changes").where(F.col("new_status").isNotNull())
-    entry = F.struct("date_created", "change_id", "new_status")
+    entry = F.struct(*LOG_ORDER, "new_status")
     accounts = (
         log.where(F.col("project_id").isNull())
         .groupBy("user_id")

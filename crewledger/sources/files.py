@@ -3,6 +3,8 @@
 import json
 import posixpath
 import uuid
+from bisect import bisect_left
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -65,7 +67,13 @@ class Journal:
         return f"{number:010d}.json"
 
     def __len__(self) -> int:
-        return sum(name.endswith(".json") for name in self._folder.names())
+        """Found by bisection, because a stream adds records for years and listing them would grow slow."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(self._file(number))
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
     def get(self, number: int) -> dict[str, Any]:
         return json.loads(self._folder.read_text(self._file(number)))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from crewledger.operators.dedupe import keep_first
 from crewledger.operators.joins import having_keys, lacking_keys
-from crewledger.sources.files import Journal
+from crewledger.sources.files import Folder, Journal
 
 # A data file lies at <table>/data/<write>/<file>.
 FILE_DEPTH = 3
@@ -106,6 +106,15 @@ class StoredTable:
         current, rows = self.version(), self.read()
         self._commit(current, rows.schema, [self._write(rows.hint("rebalance"))])
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the current version does not use.
+
+        They may be deleted while nothing writes to the table and no reader still has an older version open.
+        """
+        data = Folder(self.spark, posixpath.join(self.path, "data"))
+        in_use = {path.split("/")[1] for path in self.version().paths}
+        return [data.join(name) for name in data.names() if name not in in_use]
+
     def _conform(self, rows: DataFrame, current: Version) -> DataFrame:
         """``rows`` in the stored column order. Files of one version must agree, so other columns are refused."""
         if current.schema is None:
@@ -135,7 +144,8 @@ def _within_table(file: str) -> str:
 
 def _files_holding(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> set[str]:
     located = stored.select(*keys, F.col("_metadata.file_path").alias("_file"))
-    return {_within_table(file) for (file,) in having_keys(located, incoming, keys).select("_file").distinct().collect()}
+    files = having_keys(located, incoming, keys).select("_file").distinct()
+    return {_within_table(file) for (file,) in files.collect()}
 
 
 def _merge(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:

@@ -11,10 +11,9 @@ from crewledger.plans.run import Run
 from crewledger.sources.scratch import materialize
 from crewledger.sources.stored import StoredTable
 from crewledger.streaming.sink import stream_into
-from crewledger.vocabulary import USER_PROJECT, WORKING
+from crewledger.vocabulary import LOG_ORDER, USER_PROJECT, WORKING
 
 CURRENT_STATUSES = "current_statuses"
-LOG_ORDER = ("date_created", "change_id")
 COUNTS = ("members", "active_members", "ready_members")
 
 

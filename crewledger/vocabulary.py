@@ -25,6 +25,9 @@ SCREENED = ("QUALIFYING", "EXAM_SCHEDULED", "EXAM_FAILED", "ACTIVE", "REVOKED")
 APPLIED = (*SCREENED, "APPLICATION_RECEIVED", "REJECTED")
 ASSIGNMENT_STATUSES = (*APPLIED, "REGISTERED")
 
+# The order of the status log. Its times are whole seconds, so they often tie.
+LOG_ORDER = ("date_created", "change_id")
+
 # The two grains that most tables meet at.
 USER_PROJECT = ("user_id", "project_id")
 USER_PROJECT_LOCALE = (*USER_PROJECT, "locale_id")

@@ -62,7 +62,12 @@ def test_neighbours_equal_a_plain_window(spark, operator, plain, keys, segmented
 
 def test_a_long_series_is_not_sorted_by_one_task(skewed):
     by_value = with_previous(skewed, ["key"], ["id"], ["noise"], segment=F.floor(F.col("id") / 500))
+    by_size = with_previous(skewed, ["key"], ["id"], ["noise"])
+    plain = skewed.withColumn("previous", F.lag(F.struct("noise")).over(Window.partitionBy("key").orderBy("id")))
+    assert rows_of(by_value) == rows_of(by_size) == rows_of(plain)
+    assert largest_task_share(plain) >= 0.5
     assert largest_task_share(by_value) < FAIR_SHARE
+    assert largest_task_share(by_size) < FAIR_SHARE
     assert largest_task_share(with_previous(skewed, [], ["id"], ["noise"])) < FAIR_SHARE
     assert largest_task_share(with_previous(skewed.select("key"), [], ["key"], ["key"])) < FAIR_SHARE
 
@@ -79,10 +84,13 @@ def test_expand_is_a_left_join_that_splits_its_right_side(spark, skewed):
     assert largest_task_share(expand(owners, skewed, "key")) < FAIR_SHARE
 
 
-def test_spread_join_shares_out_the_pairs_of_one_key(spark):
-    left = spark.range(400).select(F.when(F.col("id") < 300, 0).otherwise(F.col("id")).alias("key"), "id")
-    right = left.withColumnRenamed("id", "other")
-    pairs = spread_join(left, right, "key", spread_by="id", rows_per_slice=4)
+@pytest.mark.parametrize(("hot_left", "hot_right"), [(500, 400), (2, 100_000), (100_000, 2)])
+def test_spread_join_shares_out_the_pairs_of_one_key(spark, hot_left, hot_right):
+    left, right = (
+        spark.range(-hot, 50).select(F.nullif(F.greatest("id", F.lit(-1)), F.lit(7)).alias("key"), F.col("id").alias(name))
+        for hot, name in ((hot_left, "a"), (hot_right, "b"))
+    )
+    pairs = spread_join(left, right, "key")
     assert rows_of(pairs) == rows_of(left.join(right, "key"))
     assert largest_task_share(pairs) < FAIR_SHARE
 

@@ -62,6 +62,7 @@ def test_a_reader_keeps_the_version_that_it_opened(table, rows):
     opened = table.read()
     table.replace(rows((2, 2)))
     assert (rows_of(opened), rows_of(table.read())) == (Counter([(1, 1)]), Counter([(2, 2)]))
+    assert rows_of(table.spark.read.parquet(*table.superseded_folders())) == rows_of(opened)
 
 
 @pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.append, lambda table, rows: table.upsert(rows, ["key"])])
