@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.loads.modes import insert_by_period
-from crewledger.operators.layout import sorted_layout
+from crewledger.operators.layout import place_in_file, sorted_layout
 from crewledger.plans.run import Run
 
 PERIOD_REPORT = "period_report"
@@ -49,5 +49,5 @@ def source_snapshot_copy(
     """Publish an unchanged snapshot of a raw table, sorted for another access path, and return it."""
     run = Run(spark, source_dir, output_dir)
     snapshot = run.table(f"{source}_snapshot")
-    snapshot.replace(sorted_layout(run.sources.read_as_found(source), sort_by))
+    snapshot.replace(sorted_layout(run.sources.read_as_found(source), sort_by, place_in_file()))
     return snapshot.read()

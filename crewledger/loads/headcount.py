@@ -38,7 +38,7 @@ _upsert_business_date = partial(upsert_from_mark, keys=["unique_key"], column="f
 def find_hired_workers(contributors: DataFrame, lookups: DataFrame, run_time: datetime) -> DataFrame:
     """The working contributors who had started before the run's hour, with their three-letter country."""
     started = F.least("first_hired_at", "job_offer_start_at") < hour_start(moment(run_time))
-    countries = of_kind(lookups, "country").select(F.col("code").alias("country"), F.col("code_3").alias("user_country"))
+    countries = of_kind(lookups, "country").selectExpr("code AS country", "code_3 AS user_country")
     workers = contributors.where(account_is(*WORKING) & started)
     return workers.join(countries, "country", "left").select("user_id", "user_country")
 

@@ -7,6 +7,7 @@ from crewledger.functions.parsing import digits, feed_time
 from crewledger.loads.modes import append_above_mark, pending_deliveries
 from crewledger.operators.dedupe import keep_first
 from crewledger.operators.joins import expand
+from crewledger.operators.merges import newest_wins
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null, unique
@@ -56,7 +57,7 @@ def latest_ratings(screened: DataFrame) -> DataFrame:
 
 def store_ratings(table: StoredTable, screened: DataFrame, delivery: int | None) -> None:
     set_aside_rejects(table, screened, delivery)
-    table.upsert(latest_ratings(screened), ["quality_id"], newest_by=LANDING_ORDER, delivery=delivery)
+    table.upsert(latest_ratings(screened), ["quality_id"], newest_wins(*LANDING_ORDER), delivery)
 
 
 def _load_ratings(table: StoredTable, screened: DataFrame) -> None:

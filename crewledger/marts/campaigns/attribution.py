@@ -48,7 +48,8 @@ def attribute_signups(web_events: DataFrame, lookups: DataFrame) -> DataFrame:
 
 @model("web_events", table="acquisition_channels")
 def classify_channels(web_events: DataFrame) -> DataFrame:
-    channel = F.when(F.col("utm_campaign").like(DIGITAL_CAMPAIGN), "Digital Acquisition").otherwise("Organic Acquisition")
+    is_digital = F.col("utm_campaign").like(DIGITAL_CAMPAIGN)
+    channel = F.when(is_digital, "Digital Acquisition").otherwise("Organic Acquisition")
     first_second = F.unix_date(F.lit(CHANNELS_SINCE)).cast("bigint") * SECONDS_IN["day"]
     tracked = _signups(web_events).where(F.col("epoch_seconds") >= first_second)
     return tracked.select("user_id", channel.alias("acquisition")).distinct()
@@ -80,7 +81,8 @@ def attribute_invoices(lines: DataFrame, contributors: DataFrame, signups: DataF
         .distinct()
         .join(contributors.where(~account_is(*STAFF)), "user_id", "left_semi")
     )
-    return _with_source(billed, signups).select("invoice_id", "project_id", "user_id", "campaign_source", "invoice_month")
+    attributed = _with_source(billed, signups)
+    return attributed.select("invoice_id", "project_id", "user_id", "campaign_source", "invoice_month")
 
 
 def signup_attribution(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

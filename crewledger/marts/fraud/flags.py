@@ -110,7 +110,9 @@ def raise_flags(dimension: DataFrame, measures: DataFrame) -> DataFrame:
     """Add a ``flag_*`` per rule, the percentage of each bucket's flags that are up, their number and a level."""
     flags = {f"flag_{name}": holds(F.expr(rule)) for rules in FLAGS.values() for name, rule in rules.items()}
     raised = {bucket: add_skipping_nulls(*(flag(f"flag_{name}") for name in rules)) for bucket, rules in FLAGS.items()}
-    scores = {f"{bucket}_score_pct": F.round(100 * up / len(FLAGS[bucket])).cast("int") for bucket, up in raised.items()}
+    scores = {
+        f"{bucket}_score_pct": F.round(100 * count / len(FLAGS[bucket])).cast("int") for bucket, count in raised.items()
+    }
     level = F.coalesce(*(F.when(F.col("flag_count") >= fewest, name) for name, fewest in RISK_LEVELS.items()))
     return (
         dimension.join(measures, "user_id")

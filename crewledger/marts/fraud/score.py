@@ -95,7 +95,8 @@ def build_examples(contributors: DataFrame, behaviour: DataFrame, ratings: DataF
 
 
 def _as_instances(examples: DataFrame) -> DataFrame:
-    return examples.withColumns({"features": array_to_vector("features"), "label": F.col("is_malicious").cast("double")})
+    label = F.col("is_malicious").cast("double")
+    return examples.withColumns({"features": array_to_vector("features"), "label": label})
 
 
 def train(examples: DataFrame, model_path: str) -> None:
@@ -104,7 +105,7 @@ def train(examples: DataFrame, model_path: str) -> None:
     One blank example of each class keeps the fit defined while there are no accounts of one kind yet.
     """
     blank = F.array_repeat(F.lit(0.0), len(FEATURES)).alias("features")
-    priors = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("boolean").alias("is_malicious"), blank)
+    priors = examples.sparkSession.range(1).select(F.explode(F.lit([False, True])).alias("is_malicious"), blank)
     training = examples.where(~F.col("held_out")).select(*priors.columns).unionByName(priors)
     LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS).fit(_as_instances(training)).save(model_path)
 

@@ -50,7 +50,7 @@ def list_committed_amounts(invoices: DataFrame, contributors: DataFrame) -> Data
 def _latest_note(keywords: Sequence[str]) -> Column:
     """The latest note with one of the keywords. Null times are oldest and ties go to the greatest text."""
     matching = F.filter("notes", lambda note: contains_any(note.note_text, keywords))
-    return F.array_max(F.transform(matching, lambda note: F.struct(note.date_created.alias("at"), note.note_text.alias("text"))))
+    return F.array_max(F.transform(matching, lambda note: F.struct(note.date_created, note.note_text)))
 
 
 @model("contributors", "activity_log", "lookups", list_committed_amounts, profile_addresses, RUN_TIME)
@@ -84,10 +84,10 @@ def add_risk_indicators(
         .join(labels, "user_id", "left")
         .withColumns(
             {
-                "audit_note": F.col("audit.text"),
-                "audit_at": F.col("audit.at"),
-                "fraud_note": F.col("fraud.text"),
-                "fraud_note_at": F.col("fraud.at"),
+                "audit_note": F.col("audit.note_text"),
+                "audit_at": F.col("audit.date_created"),
+                "fraud_note": F.col("fraud.note_text"),
+                "fraud_note_at": F.col("fraud.date_created"),
             }
         )
     )

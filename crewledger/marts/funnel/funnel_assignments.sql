@@ -4,7 +4,8 @@ SELECT a.*, c.user_status, c.country, a.date_created::DATE AS registration_date,
        user_status = 'CONTRACT_PENDING' AS pending
 FROM assignments a
 JOIN (
-    SELECT user_id, user_status, translate(country, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS country
+    SELECT user_id, user_status,
+           translate(country, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS country
     FROM contributors
 ) c USING (user_id)
 WHERE user_status NOT IN ('INTERNAL', 'PARTNER')

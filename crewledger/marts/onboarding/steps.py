@@ -50,6 +50,7 @@ def _timed_steps(steps: DataFrame, assignments: DataFrame, process_type: str, se
 def time_qualification(steps: DataFrame, assignments: DataFrame, contributors: DataFrame) -> DataFrame:
     document = F.when(F.col("attribute_name") == "document", F.col("attribute_value"))
     signatures = F.col("signature_count")
+    state = F.when(signatures == 0, "NOT_SIGNED").when(signatures == 1, "SIGNED").otherwise("COSIGNED")
     return (
         _timed_steps(steps.withColumn("document_code", document), assignments, "QUALIFICATION", USER_PROJECT)
         .join(contributors.select("user_id", "signatures"), "user_id", "left")
@@ -60,7 +61,7 @@ def time_qualification(steps: DataFrame, assignments: DataFrame, contributors: D
             "duration_seconds",
             "document_code",
             signatures,
-            F.when(signatures == 0, "NOT_SIGNED").when(signatures == 1, "SIGNED").otherwise("COSIGNED").alias("signature_state"),
+            state.alias("signature_state"),
         )
     )
 
@@ -121,16 +122,19 @@ def summarise_registrations(
             F.bool_and(F.col("step_status") == "COMPLETE").alias("is_complete"),
         )
     )
-    registered = enrich(assignments.withColumnRenamed("registration_process_id", "process_id"), processes, PROCESS, "inner")
+    applications = assignments.withColumnRenamed("registration_process_id", "process_id")
+    registered = enrich(applications, processes, PROCESS, "inner")
     paid = enrich(enrich(registered, payments, USER_PROJECT_LOCALE), _two_last_payers(payments), "user_id")
-    elsewhere = F.when(F.col("last_payer") == F.col("project_id"), F.col("paid_by_another")).otherwise(F.col("paid_last"))
+    paid_here_last = F.col("last_payer") == F.col("project_id")
+    elsewhere = F.when(paid_here_last, F.col("paid_by_another")).otherwise(F.col("paid_last"))
+    seconds = F.when(F.col("is_complete"), boundaries_crossed("second", "started_at", "finished_at"))
     return paid.join(contributors.select("user_id", "user_status"), "user_id", "left").select(
         "assignment_id",
         "process_id",
         *USER_PROJECT_LOCALE,
         "started_at",
         "is_complete",
-        F.when(F.col("is_complete"), boundaries_crossed("second", "started_at", "finished_at")).alias("duration_seconds"),
+        seconds.alias("duration_seconds"),
         holds(assignment_is("ACTIVE") & account_is(*WORKING)).alias("is_ready"),
         F.col("last_paid_at").alias("last_paid_here"),
         elsewhere.alias("last_paid_elsewhere"),

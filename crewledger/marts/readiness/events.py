@@ -1,7 +1,5 @@
 """From the raw status log to the fact of who became ready, or no longer ready, on which project."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -13,7 +13,15 @@ from crewledger.marts.lookups import locales
 from crewledger.operators.joins import enrich, expand
 from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
-from crewledger.vocabulary import DEFAULT_RUN_TIME, REACHABLE, USER_PROJECT, USER_PROJECT_LOCALE, account_is, is_enabled, is_paid
+from crewledger.vocabulary import (
+    DEFAULT_RUN_TIME,
+    REACHABLE,
+    USER_PROJECT,
+    USER_PROJECT_LOCALE,
+    account_is,
+    is_enabled,
+    is_paid,
+)
 
 LOGIN_MONTHS = 6
 # Mail of these types is not tied to one project.
@@ -30,8 +38,8 @@ def date_recent_logins(activity_log: DataFrame, run_time: datetime) -> DataFrame
 
 @model("contributors", date_recent_logins)
 def find_reachable(contributors: DataFrame, logins: DataFrame) -> DataFrame:
-    accounts = contributors.where(account_is(*REACHABLE))
-    return accounts.select("user_id", "email", "country", "user_status", "date_updated", "languages").join(logins, "user_id")
+    accounts = contributors.where(account_is(*REACHABLE)).join(logins, "user_id")
+    return accounts.select("user_id", "email", "country", "user_status", "date_updated", "languages", "last_login")
 
 
 @model("assignments", "projects", table="enabled_assignments")

@@ -107,6 +107,7 @@ def _relabel_and_turn(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def _extend(routes: DataFrame, edges: DataFrame) -> DataFrame:
+    # Spark infers this filter for one of a step's two joins; with it on both, they share one shuffle of the edges.
     return enrich(edges.where(F.col("other").isNotNull()), routes, "node", "inner").select(
         F.col("other").alias("node"), (F.col("distance") + F.col("length")).alias("distance"), "source"
     )

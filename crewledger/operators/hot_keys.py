@@ -32,4 +32,5 @@ def split_off_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     """The rows of the ordinary keys and those of the hot ones. If no key is hot, Spark skips work on the second."""
     hashed = with_key_hash(rows, keys)
     hot = only_hot(hashed.groupBy(KEY_HASH).count(), "count")
-    return hashed.join(hot, KEY_HASH, "left_anti").drop(KEY_HASH), hashed.join(hot, KEY_HASH, "left_semi").drop(KEY_HASH)
+    ordinary_rows, hot_rows = (hashed.join(hot, KEY_HASH, how).drop(KEY_HASH) for how in ("left_anti", "left_semi"))
+    return ordinary_rows, hot_rows

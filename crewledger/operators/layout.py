@@ -2,18 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName
 
 
-def range_partitioned(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Evenly sized ranges of the order. The input partition breaks ties, so even a mass of copies is cut apart."""
-    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+def range_partitioned(rows: DataFrame, order: Sequence[ColumnOrName], tie_break: Column) -> DataFrame:
+    """Evenly sized ranges of the order. ``tie_break`` cuts a hot value apart; a retried task must compute it alike."""
+    return rows.withColumn("_tie_break", tie_break).repartitionByRange(*order, "_tie_break").drop("_tie_break")
 
 
-def sorted_layout(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Arrange rows so that each written file holds one sorted range, nulls last, and readers can skip the rest."""
+def sorted_layout(rows: DataFrame, columns: Sequence[str], tie_break: Column | None = None) -> DataFrame:
+    """Arrange rows so that each written file holds one sorted range, nulls last, and readers can skip the rest.
+
+    A hot value is spread over several files by a hash of the whole row. Where whole rows repeat, give a
+    ``tie_break`` that tells the copies apart, such as ``place_in_file()``.
+    """
     order = [F.asc_nulls_last(column) for column in columns]
-    return range_partitioned(rows, order).sortWithinPartitions(*order)
+    ranges = range_partitioned(rows, order, F.xxhash64("*") if tie_break is None else tie_break)
+    return ranges.sortWithinPartitions(*order)
+
+
+def place_in_file() -> Column:
+    """A row's file and position, hashed; for frames that come straight from Parquet files."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName
-from crewledger.operators.hot_keys import split_off_hot_keys
+from crewledger.operators.hot_keys import shuffle_partitions, split_off_hot_keys
 from crewledger.operators.layout import range_partitioned
 
 
@@ -65,7 +65,7 @@ class _Neighbours:
 
     def add_to(self, rows: DataFrame, segment: Column | None) -> DataFrame:
         if segment is not None:
-            return self._by_segment(rows, segment)
+            return self._by_segment(rows.withColumn("_segment", segment))
         if not self.keys:
             return self._by_range(rows)
         ordinary, hot = split_off_hot_keys(rows, self.keys)
@@ -80,14 +80,17 @@ class _Neighbours:
         return rows.withColumn(self.name, self._neighbour.over(series)).where(self.wanted)
 
     def _by_range(self, rows: DataFrame) -> DataFrame:
-        return self._by_segment(range_partitioned(rows, [*self.keys, *self.order]), F.spark_partition_id())
-
-    def _by_segment(self, rows: DataFrame, segment: Column) -> DataFrame:
+        """Row numbers tell copies apart. The sort before them makes a retried task number its rows alike."""
+        order = [*self.keys, *self.order]
+        ranges = range_partitioned(rows.sortWithinPartitions(*order), order, F.monotonically_increasing_id())
+        segmented = ranges.withColumn("_segment", F.spark_partition_id())
+        # The window would hash the segments, and so give several of them to one task and none to others.
+        return self._by_segment(segmented.repartitionById(shuffle_partitions(rows), "_segment"))
+
+    def _by_segment(self, rows: DataFrame) -> DataFrame:
         inside = Window.partitionBy(*self.keys, "_segment").orderBy(*self.order)
         is_far_end = F.lead(F.lit(True), self.offset).over(inside).isNull()
-        local = rows.withColumn("_segment", segment).withColumns(
-            {self.name: self._neighbour.over(inside), "_far_end": is_far_end}
-        )
+        local = rows.withColumns({self.name: self._neighbour.over(inside), "_far_end": is_far_end})
 
         unresolved = F.col(self.name).isNull()
         at_cut = unresolved | F.col("_far_end")

@@ -50,7 +50,8 @@ def model(
         table: the stored table that holds these rows, possibly with further columns. Once that table is current,
             other models read it instead of calling the function.
         checks: the rules to run on the stored table.
-        store: how the rows get into the table; by default they replace its content.
+        store: how the rows get into the table; by default they replace its content. With an incremental store,
+            the function yields only the incoming rows, not all that the table holds.
     """
     return lambda transform: Model(transform, reads, table, tuple(checks), store)
 

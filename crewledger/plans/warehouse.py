@@ -127,9 +127,11 @@ class Warehouse:
     def _measure(self, job: Job) -> DataFrame:
         parts = []
         for model, control in job.reported.items():
-            table, name = self._run.table(model.table), F.lit(job.report_names.get(model, model.table)).alias("table_name")
+            table = self._run.table(model.table)
+            name = F.lit(job.report_names.get(model, model.table)).alias("table_name")
             total = (or_zero(F.expr(control)) if control else F.lit(None)).cast("decimal(38,2)")
-            parts.append(table.read().agg(name, F.count("*").alias("row_count"), total.alias("control_total"), F.lit(0).alias("failures")))
+            measured = table.read().agg(name, F.count("*").alias("row_count"), total.alias("control_total"))
+            parts.append(measured.withColumn("failures", F.lit(0)))
             if model.checks:
                 parts.append(table.companion(CHECK_REPORT).read().select(name, "failures"))
         totals = (F.sum(column).alias(column) for column in ("row_count", "control_total", "failures"))

@@ -125,7 +125,9 @@ def compare_first_year_events(events: DataFrame, contributors: DataFrame, assign
         )
     )
     counts = [(or_zero(action) if action in PROMISED_BY else F.lit(0)).alias(action) for action in (*GAINS, *LOSSES)]
-    expectations = windows.join(promised, "user_id", "left").unpivot(windows.columns, counts, "action_type", "expected_count")
+    expectations = windows.join(promised, "user_id", "left").unpivot(
+        windows.columns, counts, "action_type", "expected_count"
+    )
     mismatches = comparisons.event_count_mismatches(events, expectations, ["user_id", "action_type"], "date_created")
     return mismatches.select("user_id", "action_type", "expected_count", "actual_count")
 
@@ -168,10 +170,11 @@ def check_table_equality(spark: SparkSession, source_dir: str, output_dir: str |
     run = Run(spark, source_dir, output_dir)
     current = run.sources.read("assignments").select(*USER_PROJECT, F.col("assignment_status").alias("compared_status"))
     log = run.sources.read("status_changes").where(F.col("project_id").isNotNull())
-    logged = keep_first(log, USER_PROJECT, [F.desc(column) for column in LOG_ORDER])
+    latest = keep_first(log, USER_PROJECT, [F.desc(column) for column in LOG_ORDER])
+    logged = latest.withColumnRenamed("new_status", "compared_status")
 
     differences = run.table("check_table_equality")
-    differences.replace(comparisons.table_differences(current, logged.withColumnRenamed("new_status", "compared_status")))
+    differences.replace(comparisons.table_differences(current, logged))
     differences.companion(CHECK_REPORT).replace(with_verdict(comparisons.difference_failures(differences.read())))
     return differences.read()
 
@@ -210,10 +213,9 @@ def check_sequential_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gaps and repeats in the activity log's ids, and gaps in its hours."""
     log = Sources(spark, source_dir).read("activity_log")
     hours = log.select(hour_start("date_created").alias("hour")).distinct()
-    found = {
-        "log_id": sequence_breaks(log, "log_id").toDF("previous_id", "log_id"),
-        "hour": sequence_breaks(hours, "hour", unit="hour", segment=F.to_date("value")).toDF("previous_hour", "log_hour"),
-    }
+    in_ids = sequence_breaks(log, "log_id")
+    in_hours = sequence_breaks(hours, "hour", unit="hour", segment=F.to_date("hour"))
+    found = {"log_id": in_ids.toDF("previous_id", "log_id"), "hour": in_hours.toDF("previous_hour", "log_hour")}
     return union_tables(found, source_column="check_name")
 
 

@@ -1,6 +1,7 @@
 SELECT check_name, missing_id, count(*) AS child_rows
 FROM (
-    SELECT 'assignment_user' AS check_name, user_id AS missing_id FROM assignments ANTI JOIN contributors USING (user_id)
+    SELECT 'assignment_user' AS check_name, user_id AS missing_id
+    FROM assignments ANTI JOIN contributors USING (user_id)
     UNION ALL
     SELECT 'active_assignment_project', project_id FROM assignments
     WHERE assignment_status = 'ACTIVE'
@@ -14,7 +15,8 @@ FROM (
     SELECT 'line_invoice', invoice_id FROM invoice_lines ANTI JOIN invoices USING (invoice_id)
     UNION ALL
     SELECT 'line_assignment', assignment_id FROM invoice_lines
-    WHERE NOT is_special AND assignment_id NOT IN (SELECT assignment_id FROM assignments WHERE effective_rate IS NOT NULL)
+    WHERE NOT is_special
+      AND assignment_id NOT IN (SELECT assignment_id FROM assignments WHERE effective_rate IS NOT NULL)
     UNION ALL
     SELECT 'quality_login', login_id FROM ip_feed
     WHERE feed_name = 'quality' AND login_id NOT IN (SELECT log_id FROM activity_log WHERE activity_type = 'LOGIN')

@@ -1,5 +1,6 @@
 WITH results AS (
-    SELECT check_name, left_count, right_count, NULL::TIMESTAMP AS most_recent, abs(left_count - right_count) AS failures
+    SELECT check_name, left_count, right_count, NULL::TIMESTAMP AS most_recent,
+           abs(left_count - right_count) AS failures
     FROM (VALUES
         ('log_delivered_once', (SELECT count(*) FROM activity_log), (SELECT count(DISTINCT log_id) FROM activity_log)),
         ('accounts_logged', (SELECT count(*) FROM contributors),

@@ -37,7 +37,7 @@ def table_differences(
     Both directions come from a single aggregation. Without ``columns``, all of ``a``'s are compared.
     """
     columns = list(columns or a.columns)
-    tagged = stack(rows.select(*columns, F.lit(rows_of_a).alias("_in_a")) for rows, rows_of_a in ((a, True), (b, False)))
+    tagged = stack(rows.select(*columns, F.lit(is_a).alias("_in_a")) for rows, is_a in ((a, True), (b, False)))
     seen = tagged.groupBy(*columns).agg(F.bool_and("_in_a").alias("_only_a"), (~F.bool_or("_in_a")).alias("_only_b"))
     side = F.when(F.col("_only_a"), labels[0]).otherwise(labels[1])
     return seen.where("_only_a OR _only_b").select(side.alias("which_diff"), *columns)

@@ -55,14 +55,14 @@ def range_violations(
 def sequence_breaks(
     rows: DataFrame, column: str, step: int = 1, unit: str | None = None, segment: Column | None = None
 ) -> DataFrame:
-    """Each ``value`` that is not one step after its ``previous_value``, over the whole table.
+    """Each value that is not one step after its ``previous_value``, over the whole table.
 
     A repeated value is a break too. With a time ``unit``, the step counts such units. Nulls and the first value
     pass. For ``segment`` see ``with_previous``.
     """
-    previous = F.col("previous.value")
+    value, previous = F.col(column), F.col("previous")[column]
     expected = shift(previous, step, unit) if unit else F.try_add(previous, F.lit(step))
-    is_break = previous.isNotNull() & ~F.col("value").eqNullSafe(expected)
-    values = rows.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-    breaks = with_previous(values, [], ["value"], ["value"], segment=segment, where=is_break)
-    return breaks.select(previous.alias("previous_value"), "value")
+    is_break = previous.isNotNull() & ~value.eqNullSafe(expected)
+    values = rows.select(value).where(value.isNotNull())
+    breaks = with_previous(values, [], [column], [column], segment=segment, where=is_break)
+    return breaks.select(previous.alias("previous_value"), value)

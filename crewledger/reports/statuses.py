@@ -45,11 +45,12 @@ def status_paths(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(*USER_PROJECT)
         .agg(F.sort_array(F.collect_set(entry)).new_status.alias("statuses"))
     )
+    journey = F.concat(F.array("first_status"), "statuses", F.array("last_status"))
     return enrich(paths, accounts, "user_id").select(
         *USER_PROJECT,
         F.array_join("statuses", ",").alias("status_path"),
         F.array_join(F.slice("statuses", 1, 2), ",").alias("first_two"),
         bracketed(F.sort_array(F.array_distinct("statuses"))).alias("distinct_statuses"),
         F.array_contains("statuses", "ACTIVE").alias("ever_active"),
-        F.array_compact(F.concat(F.array("first_status"), F.array_append("statuses", F.col("last_status")))).alias("journey"),
+        F.array_compact(journey).alias("journey"),
     )

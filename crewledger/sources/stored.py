@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewledger.operators.dedupe import keep_first
-from crewledger.operators.joins import having_keys, lacking_keys
+from crewledger.operators.joins import having_keys
+from crewledger.operators.merges import Merge, incoming_wins
 from crewledger.sources.files import Folder, Journal
 
 # A data file lies at <table>/data/<write>/<file>.
@@ -80,12 +80,11 @@ class StoredTable:
             self._commit(current, rows.schema, [*current.paths, self._write(rows)], delivery)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = (), delivery: int | None = None
+        self, rows: DataFrame, keys: Sequence[str], merge: Merge = incoming_wins, delivery: int | None = None
     ) -> None:
-        """Add ``rows`` in place of the stored rows with equal ``keys``, nulls being equal.
+        """Add ``rows`` in place of the stored rows with equal ``keys``, or ``merge`` them in another way.
 
-        With ``newest_by``, a stored row that is greater in those columns stays instead. Only the files that hold
-        one of the keys are written again; of the others, just the key columns are read.
+        Only the files that hold one of the keys are written again; of the others, just the key columns are read.
         """
         current = self.version()
         if current.contains(delivery):
@@ -96,9 +95,9 @@ class StoredTable:
         if current.paths:
             stored, incoming = self._scan(rows.schema, current.paths), self._scan(rows.schema, [arrival])
             if touched := _files_holding(stored, incoming, keys):
-                merged = _merge(self._scan(rows.schema, sorted(touched)), incoming, keys, newest_by)
+                merged = merge(self._scan(rows.schema, sorted(touched)), incoming, keys)
                 untouched = {_within_table(file) for file in stored.inputFiles()} - touched
-                paths = [*sorted(untouched), self._write(merged)]
+                paths = [*sorted(untouched), self._write(merged.to(stored.schema))]
         self._commit(current, rows.schema, paths, delivery)
 
     def compact(self) -> None:
@@ -146,9 +145,3 @@ def _files_holding(stored: DataFrame, incoming: DataFrame, keys: Sequence[str])
     located = stored.select(*keys, F.col("_metadata.file_path").alias("_file"))
     files = having_keys(located, incoming, keys).select("_file").distinct()
     return {_within_table(file) for (file,) in files.collect()}
-
-
-def _merge(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
-    if newest_by:
-        return keep_first(stored.unionByName(incoming), keys, [F.desc(column) for column in newest_by])
-    return lacking_keys(stored, incoming, keys).unionByName(incoming)

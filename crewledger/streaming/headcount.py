@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.numbers import flag
 from crewledger.operators.dedupe import keep_first
 from crewledger.operators.joins import enrich
-from crewledger.operators.union import stack
+from crewledger.operators.merges import add_up, newest_wins
 from crewledger.plans.run import Run
 from crewledger.sources.scratch import materialize
 from crewledger.sources.stored import StoredTable
@@ -31,10 +31,6 @@ def _contributions(statuses: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _totals(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy("project_id").agg(*(F.sum(name).alias(name) for name in COUNTS))
-
-
 def apply_status_changes(counts: StoredTable, status_changes: DataFrame, number: int | None) -> None:
     """Move the counts by the difference that a batch makes to the users whom it touches.
 
@@ -50,13 +46,12 @@ def apply_status_changes(counts: StoredTable, status_changes: DataFrame, number:
     if statuses.exists():
         touched = enrich(statuses.read(), arrived.select("user_id").distinct(), "user_id", "left_semi")
         before = materialize(touched, "touched_statuses")
-        after = _latest(before.unionByName(arrived))
-        moved = _totals(stack([_contributions(after, 1), _contributions(before, -1)]))
-        updated = _totals(counts.read().join(moved, "project_id", "left_semi").unionByName(moved))
+        changes = _contributions(_latest(before.unionByName(arrived)), 1).unionByName(_contributions(before, -1))
     else:
-        updated = _totals(_contributions(arrived, 1))
-    counts.upsert(updated, ["project_id"], delivery=number)
-    statuses.upsert(arrived, USER_PROJECT, newest_by=LOG_ORDER, delivery=number)
+        changes = _contributions(arrived, 1)
+    totals = changes.groupBy("project_id").agg(*(F.sum(name).alias(name) for name in COUNTS))
+    counts.upsert(totals, ["project_id"], add_up, number)
+    statuses.upsert(arrived, USER_PROJECT, newest_wins(*LOG_ORDER), number)
 
 
 def stream_ready_headcount(

@@ -4,43 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import hour_start, wall_time
+from crewledger.operators.merges import add_up
 from crewledger.plans.run import Run
 from crewledger.sources.stored import StoredTable
 from crewledger.streaming.sink import stream_into
 from crewledger.vocabulary import BUSINESS_ZONE
 
 
-def count_hourly_logins(activity_log: DataFrame) -> DataFrame:
-    """Exact hourly counts from a log with repeats, for a stream or a table.
+def first_sightings(activity_log: DataFrame) -> DataFrame:
+    """Split each sign-in into a sighting of itself and one of its user in its hour, and pass each on only once.
 
-    A stream cannot count distinct values, but it can drop duplicates. So each sign-in is split into two
-    sightings, of the sign-in and of its user, and what is left of them after one deduplication is counted.
-    There is no watermark, because a row must count however late it is; the state therefore grows with the log.
+    A sighting is new if all its rows are from the current micro-batch. Unlike ``dropDuplicates``, an aggregation
+    thins out a mass of copies before the shuffle. There is no watermark, because a row must count however late it
+    is, so the state grows with the log.
     """
     outcome = F.when(F.col("login_result") == "FAILURE", "failed").otherwise("other")
     sightings = activity_log.where(F.col("activity_type") == "LOGIN").select(
         hour_start("date_created").alias("hour_start"),
         F.stack(F.lit(2), outcome, "log_id", F.lit("user"), "user_id").alias("kind", "id"),
+        # In a stream this is the micro-batch's own time, which a replay restores from the checkpoint.
+        F.current_timestamp().alias("batch_time"),
     )
-    kind = F.col("kind")
     return (
         sightings.where(F.col("id").isNotNull())
-        .dropDuplicates()
-        .groupBy("hour_start")
-        .agg(
-            F.to_date(wall_time("hour_start", BUSINESS_ZONE)).alias("business_date"),
-            F.count_if(kind != "user").alias("logins"),
-            F.count_if(kind == "failed").alias("failed_logins"),
-            F.count_if(kind == "user").alias("user_count"),
-        )
+        .groupBy("hour_start", "kind", "id")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
 
 
-def _upsert_hours(table: StoredTable, changed_hours: DataFrame, number: int | None) -> None:
+def add_to_hours(table: StoredTable, sightings: DataFrame, number: int | None) -> None:
+    """Upsert the hours that a batch of first sightings changes."""
     if table.version().contains(number):
         # A replayed batch must still run, or its state would never be committed.
-        changed_hours.write.format("noop").mode("append").save()
-    table.upsert(changed_hours, ["hour_start"], delivery=number)
+        sightings.write.format("noop").mode("append").save()
+    kind = F.col("kind")
+    business_date = F.to_date(wall_time("hour_start", BUSINESS_ZONE)).alias("business_date")
+    changes = sightings.groupBy("hour_start", business_date).agg(
+        F.count_if(kind != "user").alias("logins"),
+        F.count_if(kind == "failed").alias("failed_logins"),
+        F.count_if(kind == "user").alias("user_count"),
+    )
+    table.upsert(changes, ["hour_start", "business_date"], add_up, number)
 
 
 def stream_hourly_logins(
@@ -48,5 +53,5 @@ def stream_hourly_logins(
 ) -> DataFrame:
     """Keep exact counts of sign-ins, failures and users per hour and business date, despite late and repeated rows."""
     run = Run(spark, source_dir, output_dir)
-    counts = count_hourly_logins(run.sources.stream("activity_log"))
-    return stream_into(run.table("stream_hourly_logins"), counts, _upsert_hours, interval, output_mode="update")
+    sightings = first_sightings(run.sources.stream("activity_log"))
+    return stream_into(run.table("stream_hourly_logins"), sightings, add_to_hours, interval, output_mode="update")

@@ -36,14 +36,15 @@ TIMES = [
 STATUS_TIMES = [datetime(2024, 4, 1) + timedelta(seconds=step / 2) for step in range(-6, 7)] * 4 + TIMES
 FEED_TIMES = [f"{time:%Y/%m/%d %H:%M:%S.%f}" for time in TIMES] * 2 + [
     "2024/02/30 10:00:00.000000", "2024/05/18 24:00:00.000000", "2024/05/18 16:44:60.000000", "2024/05/18 16:44:48.038",
-    "2024/5/18 16:44:48.038105", " 2024/05/18 16:44:48.038105", "2024/05/18 16:44:48.038105\n", "2024-05-18 16:44:48", "",
+    "2024/5/18 16:44:48.038105", " 2024/05/18 16:44:48.038105", "2024/05/18 16:44:48.038105\n", "2024-05-18 16:44:48",
+    "",
 ]
 COUNTRIES = ["XA", "XB", "QM", "QN", "QT", "XI", "XS"]
 ODD_COUNTRIES = [*COUNTRIES * 3, "xa", "xı", "xſ", " XA", "", "ZZ"]
 LOCALES = ["qaa_XAA", "qab_QMA", "qa", "qac_X"]
 ADDRESSES = [f"192.0.2.{host}" for host in range(1, 25)] + ["2001:DB8::1", "2001:db8::1", ""]
-CAMPAIGNS = ["Spring_Campaign_1", "spring campaign 1", "Campaign", "Campaign\n", "", "é", "ü", *(f"c{n}" for n in range(18))]
-EMAILS = ["a@example.org", "A@example.org", " a@example.org", "a.1+x@example.org", "b@x@y.test", "nobody", "é😀@test", ""]
+CAMPAIGNS = ["Spring_Campaign_1", "spring campaign 1", "Campaign", "Campaign\n", "", "é", "ü", *"abcdefghijklmnopqr"]
+EMAILS = ["a@example.org", "A@example.org", " a@example.org", "a.1+x@example.org", "b@x@y.test", "b", "é😀@x", ""]
 
 POOLS: dict[str, list[Any]] = {
     "user_id": list(range(-1, 48)),
@@ -59,7 +60,10 @@ POOLS: dict[str, list[Any]] = {
     "step_order": [1, 1, 2, 3, 0],
     "units": [-3, 0, 1, 7, 1000, 1001, 2**31 - 1],
     "millis": [-5_400_000, -1, 0, 3_599_999, 3_600_000, 9_000_000],
-    "epoch_seconds": [-(2**63), -62135596801, -62135596800, -1, 1660521599, 1660521600, 1710037800, 253402300799, 253402300800, 2**63 - 1],
+    "epoch_seconds": [
+        -(2**63), -62135596801, -62135596800, -1, 1660521599, 1660521600, 1710037800, 253402300799, 253402300800,
+        2**63 - 1,
+    ],
     "latitude": [0.0, 10.5, -10.5, 45.0, 45.0, 89.0, 90.5, float("nan")],
     "longitude": [0.0, 179.9, -179.9, 20.25, 20.25, -180.0, 180.5],
     "user_status": [*ACCOUNT_STATUSES, *["ACTIVE", "TERMINATED"] * 4, "CONTRACT_PENDING", "active", ""],
@@ -92,12 +96,17 @@ POOLS: dict[str, list[Any]] = {
     "tenant": ["agency", "Agency", ""],
     "event_name": ["VerifyEmailSuccess", "VerifyEmailSuccess", "PageView"],
     "insert_id": [*(f"e{n}" for n in range(40)), ""],
-    "internal_notes": ["Not Managed, Auditor", "Managed Map Search", "PAID Speech", "not managed  search", "Not  Managed"],
-    "note_text": ["INTEGRITY_Audit", "integrityXaudit", "a integrity_cleared fraud", "\nChEaT", "ſuspicious", "～fraud", "😀fraud"],
+    "internal_notes": [
+        "Not Managed, Auditor", "Managed Map Search", "PAID Speech", "not managed  search", "Not  Managed",
+    ],
+    "note_text": [
+        "INTEGRITY_Audit", "integrityXaudit", "a integrity_cleared fraud", "\nChEaT", "ſuspicious", "～fraud", "😀fraud",
+    ],
     "phone": ["+999 00-12", "(999) 0012", "1-2", " - ", ""],
     "page_url": [
-        "https://a.test:80/x/y?utm_source=s#top", "http://a.test?q=/b&xutm_source=t&utm_source=u", "a.test", "a.test?x", "",
+        "https://a.test:80/x/y?utm_source=s#top", "http://a.test?q=/b&xutm_source=t&utm_source=u", "a.test",
         "android-app://app.test/p", "hthttp://tps://a.test/", "a.test/?utm_source=&b", "/\n?utm_source=autm_source=b",
+        "a.test?x", "",
     ],
     "created_at": FEED_TIMES,
     "login_at": FEED_TIMES,
@@ -162,7 +171,10 @@ def odd_tables(seed: int) -> dict[str, list[dict[str, Any]]]:
 
     def records(table: str, size: int, required: str) -> list[dict[str, Any]]:
         schema, filled = declared_schema(table), required.split()
-        return [{field.name: value(field.name, field.dataType, field.name in filled) for field in schema} for _ in range(size)]
+        return [
+            {field.name: value(field.name, field.dataType, field.name in filled) for field in schema}
+            for _ in range(size)
+        ]
 
     tables = {table: records(table, *shape) for table, shape in SHAPES.items()}
     for table, (size, required) in list(SHAPES.items())[:-2]:

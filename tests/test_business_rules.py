@@ -100,14 +100,14 @@ def paid_specials(*projects_by_day: int) -> dict[str, list[dict]]:
 
 def test_the_run_time_moves_the_window(spark, tmp_path):
     source_dir = write_sources(tmp_path, contributors=[{"user_id": 1}], **paid_specials(1, 1))
-    counts = [invoicing_activity(spark, source_dir, datetime(2024, *day)).first().request_count for day in ((7, 31), (8, 1), (8, 2))]
-    assert counts == [2, 1, 0]
+    run_times = [datetime(2024, 7, 31), datetime(2024, 8, 1), datetime(2024, 8, 2)]
+    assert [invoicing_activity(spark, source_dir, time).first().request_count for time in run_times] == [2, 1, 0]
 
 
 def test_paid_elsewhere_skips_the_assignments_own_project(spark, tmp_path):
     source_dir = write_sources(
         tmp_path,
-        assignments=[{"assignment_id": n, "user_id": 1, "project_id": n, "registration_process_id": 1} for n in (1, 2, 9)],
+        assignments=[{"user_id": 1, "project_id": n, "registration_process_id": 1} for n in (1, 2, 9)],
         process_steps=[{"step_id": 1, "process_id": 1, "user_id": 1, "process_type": "REGISTRATION"}],
         **paid_specials(3, 2, 1, 1),
     )
@@ -117,15 +117,15 @@ def test_paid_elsewhere_skips_the_assignments_own_project(spark, tmp_path):
 
 def test_the_roster_week_begins_on_saturday(spark, tmp_path):
     def sheet(name: str, day: int, hours: int, reported: date = date(2024, 7, 1)) -> dict:
-        return {"external_user": name, "completion_date": date(2024, 6, day), "report_date": reported, "millis": hours * 3_600_000}
+        dates = {"completion_date": date(2024, 6, day), "report_date": reported}
+        return {"external_user": name, "millis": hours * 3_600_000, **dates}
 
     sheets = [sheet("a", 21, 1), sheet("a", 22, 2), sheet("b", 28, 4), sheet("b", 29, 8, reported=date(1970, 1, 1))]
     source_dir = write_sources(
         tmp_path,
         contributors=[{"user_id": 1}],
         projects=[{"project_id": 1}],
-        assignments=[{"assignment_id": 1, "user_id": 1, "project_id": 1, "assignment_status": "ACTIVE", "timesheets": sheets}],
-    )
-    assert rows_of(work_roster(spark, source_dir), "external_user", "week_start", "week_hours", "total_hours") == Counter(
-        [("a", date(2024, 6, 22), 6, 3), ("b", date(2024, 6, 22), 6, 4)]
+        assignments=[{"user_id": 1, "project_id": 1, "assignment_status": "ACTIVE", "timesheets": sheets}],
     )
+    found = rows_of(work_roster(spark, source_dir), "external_user", "week_start", "week_hours", "total_hours")
+    assert found == Counter([("a", date(2024, 6, 22), 6, 3), ("b", date(2024, 6, 22), 6, 4)])

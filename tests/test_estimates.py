@@ -45,7 +45,7 @@ def test_pay_time_quantiles_are_within_half_a_percent_of_their_rank(spark, sourc
     for client, value in run_sql(f"SELECT client_id, days_to_pay {paid} ORDER BY days_to_pay", source_dir)[1]:
         days[client].append(value)
     estimates = approx_days_to_pay(spark, source_dir).collect()
-    assert {row.client_id: row.line_count for row in estimates} == {client: len(found) for client, found in days.items()}
+    assert {row.client_id: row.line_count for row in estimates} == {client: len(days[client]) for client in days}
     for row in estimates:
         for name, share in PAY_TIME_QUANTILES.items():
             lowest, highest = math.floor((share - 0.005) * row.line_count), math.ceil((share + 0.005) * row.line_count)

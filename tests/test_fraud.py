@@ -37,8 +37,8 @@ def test_duplicates_see_through_formatting(spark, tmp_path):
         "payee": (4, 5),
         "quiz_history": (4, 5),
     }
-    found = duplicate_accounts(spark, write_sources(tmp_path, contributors=accounts))
-    assert rows_of(found) == Counter((user, kind, users[0], len(users)) for kind, users in groups.items() for user in users)
+    expected = [(user, kind, users[0], len(users)) for kind, users in groups.items() for user in users]
+    assert rows_of(duplicate_accounts(spark, write_sources(tmp_path, contributors=accounts))) == Counter(expected)
 
 
 def test_one_account_raises_every_flag_and_another_none(spark, tmp_path):
@@ -49,7 +49,8 @@ def test_one_account_raises_every_flag_and_another_none(spark, tmp_path):
     def rating(log_id: int, user_id: int, **columns) -> dict:
         keys = {"arrival_id": log_id, "quality_id": log_id, "login_id": log_id, "user_id": user_id}
         times = dict.fromkeys(["created_at", "login_at"], f"{RECENT:%Y/%m/%d %H:%M:%S.%f}")
-        return {"feed_name": "quality", "batch_no": 1, "latitude": 0.0, "longitude": float(log_id), **keys, **times, **columns}
+        place = {"latitude": 0.0, "longitude": float(log_id)}
+        return {"feed_name": "quality", "batch_no": 1, **keys, **times, **place, **columns}
 
     def work(assignment_id: int, minutes: int) -> dict:
         span = {"work_start": RECENT, "work_end": RECENT + timedelta(minutes=minutes)}
@@ -65,16 +66,17 @@ def test_one_account_raises_every_flag_and_another_none(spark, tmp_path):
         "payee_code": "P1",
         "quiz_attempts": [{"quiz_id": quiz, "score": 90} for quiz in range(3)],
     }
+    languages = [{"locale_code": str(n)} for n in range(10)]
     source_dir = write_sources(
         tmp_path,
         contributors=[
-            account(cheat, **identity, notes=[{"note_text": "Cheats"}], languages=[{"locale_code": str(n)} for n in range(10)]),
+            account(cheat, **identity, notes=[{"note_text": "Cheats"}], languages=languages),
             account(twin, **identity),
             account(terminated, email="ann2@example.org", user_status="TERMINATED", termination_reason="MALICIOUSNESS"),
             account(honest, country="XA"),
         ],
         lookups=[
-            {"lookup_id": rate, "kind": "country", "code": code, "pay_rates": [{"rate_type": "HOURLY", "pay_rate": rate}]}
+            {"kind": "country", "code": code, "pay_rates": [{"rate_type": "HOURLY", "pay_rate": rate}]}
             for code, rate in (("XA", 15), ("QM", 3))
         ],
         activity_log=[
@@ -126,5 +128,5 @@ def test_held_out_labels_change_no_score(spark, odd_records, odd_dir, tmp_path):
 
 
 def test_everyone_gets_a_score_before_anyone_was_terminated(spark, tmp_path):
-    scores = malicious_account_score(spark, write_sources(tmp_path, contributors=[account(n) for n in range(9)])).collect()
-    assert [0 < row.score < 0.5 for row in scores] == [True] * 9
+    scores = malicious_account_score(spark, write_sources(tmp_path, contributors=[account(n) for n in range(9)]))
+    assert [0 < row.score < 0.5 for row in scores.collect()] == [True] * 9

@@ -78,19 +78,22 @@ def test_feed_times_must_fit_exactly(evaluate):
 
 
 def test_digits_are_ascii_and_alone(evaluate):
-    found = evaluate(*(parsing.digits(value, 3, "int") for value in strings("007", "1000", "-1", " 4", "4\n", "٤", "")))
-    assert found == [7, *[None] * 6]
+    texts = strings("007", "1000", "-1", " 4", "4\n", "٤", "")
+    assert evaluate(*(parsing.digits(value, 3, "int") for value in texts)) == [7, *[None] * 6]
 
 
 def test_json_values_come_from_wholly_valid_json_only(evaluate):
-    texts = strings(' [{"id":4},5] ', '[{"id":4}] x', '[{"id":4}]]', '[{"id":4}],1', "[{'id':4}]", '[{"id":4},', "", None)
+    # Made-up corruptions of the good text.
+    bad = ['[{"id":4}] x', '[{"id":4}]]', '[{"id":4}],1', "[{'id':4}]", '[{"id":4},', "", None]
+    texts = strings(' [{"id":4},5] ', *bad)
     assert evaluate(*(parsing.json_value(value, "$[0].id") for value in texts)) == ["4", *[None] * 7]
 
 
 def test_case_folding_is_ascii_only(evaluate):
     assert evaluate(text.ascii_upper(F.lit("xıé"))) == ["Xıé"]
     notes = strings("a FRAUD_x", "fraudAx", "ſcam", "1+1")
-    assert evaluate(*(text.contains_any(note, ["fraud_x", "scam", "1+1"]) for note in notes)) == [True, False, False, True]
+    found = evaluate(*(text.contains_any(note, ["fraud_x", "scam", "1+1"]) for note in notes))
+    assert found == [True, False, False, True]
 
 
 def test_the_keyword_list_decides_not_the_text(evaluate):

@@ -89,7 +89,8 @@ def _graph_of(source_dir: str) -> tuple[dict[int, set[int]], set[int]]:
 
 def test_shared_ip_rings(spark, source_dir):
     neighbours, malicious = _graph_of(source_dir)
-    expected = [(user, min(ring), len(ring), len(ring & malicious)) for ring in components_of(neighbours) for user in ring]
+    rings = components_of(neighbours)
+    expected = [(user, min(ring), len(ring), len(ring & malicious)) for ring in rings for user in ring]
     assert rows_of(shared_ip_rings(spark, source_dir)) == Counter(expected)
 
 

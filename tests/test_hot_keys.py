@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from crewledger.operators.dedupe import keep_first
 from crewledger.operators.joins import enrich, expand, having_keys, lacking_keys, spread_join
-from crewledger.operators.layout import sorted_layout
+from crewledger.operators.layout import place_in_file, sorted_layout
 from crewledger.operators.ordered import with_next, with_previous
 from crewledger.operators.series import repeat_rows
+from crewledger.sources.scratch import materialize
 from tests.support import rows_of
 
 ROWS = 60_000
@@ -69,7 +70,7 @@ def test_a_long_series_is_not_sorted_by_one_task(skewed):
     assert largest_task_share(by_value) < FAIR_SHARE
     assert largest_task_share(by_size) < FAIR_SHARE
     assert largest_task_share(with_previous(skewed, [], ["id"], ["noise"])) < FAIR_SHARE
-    assert largest_task_share(with_previous(skewed.select("key"), [], ["key"], ["key"])) < FAIR_SHARE
+    assert largest_task_share(with_previous(skewed.select("key").coalesce(1), [], ["key"], ["key"])) < FAIR_SHARE
 
 
 def test_enrich_splits_a_hot_key_that_a_plain_join_does_not(skewed):
@@ -79,17 +80,16 @@ def test_enrich_splits_a_hot_key_that_a_plain_join_does_not(skewed):
 
 
 def test_expand_is_a_left_join_that_splits_its_right_side(spark, skewed):
-    owners = spark.createDataFrame([(0, "hot"), (1, "a"), (1, "b"), (2, "none"), (None, "null")], "key bigint, name string")
+    owners = spark.createDataFrame([(0, "a"), (1, "b"), (1, "c"), (2, "d"), (None, "e")], "key bigint, name string")
     assert rows_of(expand(owners, skewed, "key")) == rows_of(owners.join(skewed, "key", "left"))
     assert largest_task_share(expand(owners, skewed, "key")) < FAIR_SHARE
 
 
 @pytest.mark.parametrize(("hot_left", "hot_right"), [(500, 400), (2, 100_000), (100_000, 2)])
 def test_spread_join_shares_out_the_pairs_of_one_key(spark, hot_left, hot_right):
-    left, right = (
-        spark.range(-hot, 50).select(F.nullif(F.greatest("id", F.lit(-1)), F.lit(7)).alias("key"), F.col("id").alias(name))
-        for hot, name in ((hot_left, "a"), (hot_right, "b"))
-    )
+    key = F.nullif(F.greatest("id", F.lit(-1)), F.lit(7)).alias("key")
+    left = spark.range(-hot_left, 50).select(key, F.col("id").alias("a"))
+    right = spark.range(-hot_right, 50).select(key, F.col("id").alias("b"))
     pairs = spread_join(left, right, "key")
     assert rows_of(pairs) == rows_of(left.join(right, "key"))
     assert largest_task_share(pairs) < FAIR_SHARE
@@ -109,8 +109,10 @@ def test_repeats_of_one_row_are_made_by_many_tasks(spark):
     assert largest_task_share(repeated) < FAIR_SHARE
 
 
-def test_a_sorted_layout_splits_a_hot_value(skewed):
+def test_a_sorted_layout_splits_a_hot_value_and_even_copies(skewed):
+    copies_in_one_file = materialize(skewed.select("key").coalesce(1), "copies")
     assert largest_task_share(sorted_layout(skewed, ["key"])) < FAIR_SHARE
+    assert largest_task_share(sorted_layout(copies_in_one_file, ["key"], place_in_file())) < FAIR_SHARE
 
 
 def test_keep_first_thins_out_before_the_shuffle(skewed, capsys):

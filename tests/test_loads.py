@@ -104,9 +104,11 @@ def test_an_hourly_run_leaves_earlier_dates_alone(spark, tmp_path, output_dir):
 
 def test_former_employees_stay_in_the_dimension(spark, tmp_path, output_dir):
     for user_id, month in ((1, 1), (2, 7), (3, 3)):
-        source_dir = write_sources(tmp_path / str(month), contributors=[{"user_id": user_id, "team_types": ["PROJECT_MANAGER"]}])
+        manager = {"user_id": user_id, "team_types": ["PROJECT_MANAGER"]}
+        source_dir = write_sources(tmp_path / str(month), contributors=[manager])
         table = employee_dim_load(spark, source_dir, output_dir, datetime(2024, month, 1), earlier_runs=())
-    assert rows_of(table, "user_id", "loaded_at") == Counter([(1, datetime(2023, 12, 31, 16)), (2, datetime(2024, 6, 30, 17))])
+    stamps = [(1, datetime(2023, 12, 31, 16)), (2, datetime(2024, 6, 30, 17))]
+    assert rows_of(table, "user_id", "loaded_at") == Counter(stamps)
 
 
 def test_periods_exclude_their_start_and_include_their_end(spark, output_dir):

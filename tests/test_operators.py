@@ -116,7 +116,8 @@ def test_child_rows_carry_every_position(spark):
 
 def test_daily_balance_opens_with_the_past_and_ignores_the_future(spark):
     events = spark.createDataFrame(
-        [("a", date(2020, 1, 1), 5), ("a", date(2024, 1, 2), -1), ("b", date(2024, 1, 3), 1)], "k string, day date, n int"
+        [("a", date(2020, 1, 1), 5), ("a", date(2024, 1, 2), -1), ("b", date(2024, 1, 3), 1)],
+        "k string, day date, n int",
     )
     balance = daily_balance(events, ["k"], F.col("day"), F.col("n"), F.lit(date(2024, 1, 1)), F.lit(date(2024, 1, 3)))
     found = rows_of(balance.withColumn("day", F.day("calendar_date")), "k", "day", "net", "balance")

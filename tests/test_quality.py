@@ -8,7 +8,7 @@ from crewledger.plans.run import CHECK_REPORT
 from crewledger.quality import comparisons, rules
 from crewledger.quality.audits import check_column_rules, check_exclusive_ranges, check_table_equality
 from crewledger.quality.report import check_report
-from crewledger.quality.sequences import range_violations, sequence_breaks
+from crewledger.quality.sequences import GAP_POLICIES, range_violations, sequence_breaks
 from crewledger.sources.raw import Sources
 from tests.support import rows_of, stored
 
@@ -85,12 +85,13 @@ def test_table_differences_ignore_repeats_and_match_nulls(spark):
 
 def test_the_equality_audit_stores_its_score(spark, odd_dir, output_dir):
     directions = rows_of(check_table_equality(spark, odd_dir, output_dir), "which_diff")
-    assert rows_of(stored(output_dir, "check_table_equality", CHECK_REPORT)) == {(2 * max(directions.values()), False): 1}
+    report = stored(output_dir, "check_table_equality", CHECK_REPORT)
+    assert rows_of(report) == {(2 * max(directions.values()), False): 1}
 
 
 def test_ranges_under_each_gap_policy(spark):
     ranges = spark.createDataFrame([(1, 0, 2), (2, 2, 5), (3, 4, 6), (4, 8, 8)], "id int, lo int, hi int")
-    found = range_violations(ranges, "lo", "hi", "id", gap_policies=["allowed", "not_allowed", "required"], allow_empty=True)
+    found = range_violations(ranges, "lo", "hi", "id", gap_policies=list(GAP_POLICIES), allow_empty=True)
     assert rows_of(found, "gap_policy", "id") == Counter(
         [("allowed", 2), ("not_allowed", 2), ("not_allowed", 3), ("required", 1), ("required", 2)]
     )

@@ -1,10 +1,12 @@
 from collections import Counter
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from crewledger.operators.merges import add_up, incoming_wins, newest_wins
 from crewledger.sources.files import Journal
 from crewledger.sources.raw import MissingColumnsError, Sources
 from crewledger.sources.scratch import materialize, shared_folder
@@ -65,10 +67,10 @@ def test_a_reader_keeps_the_version_that_it_opened(table, rows):
     assert rows_of(table.spark.read.parquet(*table.superseded_folders())) == rows_of(opened)
 
 
-@pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.append, lambda table, rows: table.upsert(rows, ["key"])])
+@pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.append, partial(StoredTable.upsert, keys=["key"])])
 def test_a_write_that_fails_halfway_changes_nothing(spark, table, rows, write):
     table.replace(rows((1, 1)))
-    failing = spark.range(8, numPartitions=4).selectExpr("int(id) AS key", "if(id = 7, raise_error('stop'), 2) AS version")
+    failing = spark.range(8).selectExpr("int(id) AS key", "if(id = 7, raise_error('stop'), 2) AS version")
     with pytest.raises(Exception, match="stop"):
         write(table, failing)
     assert rows_of(table.read()) == Counter([(1, 1)])
@@ -83,10 +85,13 @@ def test_upsert_rewrites_only_the_files_that_hold_its_keys(table, rows):
     assert first_files < set(table.read().inputFiles())
 
 
-def test_upsert_can_keep_the_newer_stored_row(table, rows):
-    table.upsert(rows((1, 5), (2, 5)), ["key"], newest_by=["version"])
-    table.upsert(rows((1, 4), (2, 6), (3, 1)), ["key"], newest_by=["version"])
-    assert rows_of(table.read()) == Counter([(1, 5), (2, 6), (3, 1)])
+@pytest.mark.parametrize(
+    ("merge", "versions"), [(incoming_wins, [4, 6]), (newest_wins("version"), [5, 6]), (add_up, [9, 11])]
+)
+def test_upsert_merges_rows_with_equal_keys(table, rows, merge, versions):
+    table.upsert(rows((0, 1), (1, 5), (2, 5)), ["key"], merge)
+    table.upsert(rows((1, 4), (2, 6), (3, 1)), ["key"], merge)
+    assert rows_of(table.read()) == Counter(enumerate([1, *versions, 1]))
 
 
 def test_a_replayed_delivery_is_ignored_even_after_compaction(table, rows):
