@@ -17,11 +17,6 @@ def latest_element(
     return F.array_max(ranked)["item"]
 
 
-def count_where(elements: ColumnOrName, where: Callable[[Column], Column]) -> Column:
-    """How many elements meet a condition; a null list has none."""
-    return F.coalesce(F.array_size(F.filter(elements, where)), F.lit(0))
-
-
 def bracketed(elements: ColumnOrName) -> Column:
     """A list as text, like ``[a,b]``."""
     return F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))

@@ -1,6 +1,6 @@
 """The two vendor feeds about IP addresses: ratings of single logins, and checks of workers named by email."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.parsing import digits, feed_time
@@ -8,6 +8,7 @@ from crewledger.loads.modes import append_above_mark, pending_deliveries
 from crewledger.operators.dedupe import keep_first
 from crewledger.operators.joins import expand
 from crewledger.operators.merges import newest_wins
+from crewledger.operators.union import stack
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null, unique
@@ -17,12 +18,16 @@ REJECTED = "rejected"
 # Of two rows with one vendor key, the one that landed later counts, whatever their own times say.
 LANDING_ORDER = ("batch_no", "arrival_id")
 SIGNALS = ("vpn", "active_vpn", "tor", "is_proxy", "bot_status")
+TIMES = ("created_at", "login_at")
+# What a row of each feed must have in order to be loaded.
+REQUIRED = {"quality": (*TIMES, "quality_id", "login_id", "user_id"), "check": ("created_at", "ip_address")}
 
 
-def _screen(feed: DataFrame, feed_name: str, times: list[str], required: list[str]) -> DataFrame:
-    """One feed's raw rows with a ``reject_reason``, which is null for the good ones."""
-    reasons: list[Column] = [F.when(F.col(name).isNull(), f"{name} is missing") for name in (*times, *required)]
-    reasons += [F.when(feed_time(name).isNull(), f"{name} is not a valid time") for name in times]
+def _screen(feed: DataFrame, feed_name: str) -> DataFrame:
+    """One feed's raw rows with the first ``reject_reason`` that applies, which is null for the good ones."""
+    required = REQUIRED[feed_name]
+    reasons = [F.when(F.col(name).isNull(), f"{name} is missing") for name in required]
+    reasons += [F.when(feed_time(name).isNull(), f"{name} is not a valid time") for name in required if name in TIMES]
     return feed.where(F.col("feed_name") == feed_name).withColumn("reject_reason", F.coalesce(*reasons))
 
 
@@ -30,9 +35,13 @@ def _accepted(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reject_reason").isNull())
 
 
+def _rejected(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("reject_reason").isNotNull())
+
+
 def set_aside_rejects(table: StoredTable, screened: DataFrame, delivery: int | None) -> None:
     """Keep the rejected rows as they landed, with their reason. Call this before storing the delivery itself."""
-    table.companion(REJECTED).append(screened.where(F.col("reject_reason").isNotNull()), delivery)
+    table.companion(REJECTED).append(_rejected(screened), delivery)
 
 
 def latest_ratings(screened: DataFrame) -> DataFrame:
@@ -69,11 +78,11 @@ def _load_ratings(table: StoredTable, screened: DataFrame) -> None:
     "ip_feed",
     table="ip_quality_load",
     store=_load_ratings,
-    checks=[unique("quality_id"), not_null("quality_id", "login_id", "user_id", "created_at", "login_at")],
+    checks=[unique("quality_id"), not_null(*REQUIRED["quality"])],
 )
 def screen_ratings(feed: DataFrame) -> DataFrame:
     """The quality feed on its way into the table, delivery by delivery."""
-    return _screen(feed, "quality", ["created_at", "login_at"], ["quality_id", "login_id", "user_id"])
+    return _screen(feed, "quality")
 
 
 @model("ip_feed", table="ip_quality_load")
@@ -104,11 +113,17 @@ def _load_checks(table: StoredTable, screened: DataFrame) -> None:
 @model("ip_feed", "contributors", table="ip_check_load", store=_load_checks)
 def screen_checks(feed: DataFrame, contributors: DataFrame) -> DataFrame:
     """The check feed on its way into the table. An accepted row appears once per account with exactly its email."""
-    screened = _screen(feed, "check", ["created_at"], ["ip_address"]).select(
+    screened = _screen(feed, "check").select(
         "arrival_id", "batch_no", "created_at", "ip_address", "email", "vendor", "check_status", "reject_reason"
     )
     matched = expand(_accepted(screened).drop("reject_reason"), contributors.select("email", "user_id"), "email")
-    return matched.unionByName(screened.where(F.col("reject_reason").isNotNull()), allowMissingColumns=True)
+    return matched.unionByName(_rejected(screened), allowMissingColumns=True)
+
+
+@model("ip_feed")
+def list_rejects(feed: DataFrame) -> DataFrame:
+    screened = stack(_screen(feed, feed_name) for feed_name in REQUIRED)
+    return _rejected(screened).select("arrival_id", "feed_name", "batch_no", "reject_reason")
 
 
 def ip_quality_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,3 +134,8 @@ def ip_quality_load(spark: SparkSession, source_dir: str, output_dir: str | None
 def ip_check_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append every new delivery of the IP-check feed above the table's high-water mark, and return the table."""
     return Run(spark, source_dir, output_dir).publish(screen_checks)
+
+
+def ip_feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows of both feeds that the loads set aside, each with its reason, for sending back to the vendors."""
+    return Run(spark, source_dir).compute(list_rejects)

@@ -19,7 +19,8 @@ STOP_MARGIN = timedelta(milliseconds=1)
 def pending_deliveries(table: StoredTable, feed: DataFrame, column: str) -> Iterator[tuple[int | None, DataFrame]]:
     """The number and rows of each delivery that the table lacks, in ascending order.
 
-    An empty feed for a new table counts as one unnumbered delivery, so that the table comes to exist.
+    A delivery is loaded once, so it must land whole. An empty feed for a new table counts as one unnumbered
+    delivery, so that the table comes to exist.
     """
     last = table.version().delivery
     unseen = feed if last is None else feed.where(F.col(column) > last)

@@ -119,7 +119,7 @@ def employee_dim_load(
     ``earlier_runs`` are caught up on first, each over the accounts that existed at its time.
     """
     run = Run(spark, source_dir, output_dir, run_time)
-    for earlier in earlier_runs:
+    for earlier in sorted(time for time in earlier_runs if time < run_time):
         existing = run.sources.read("contributors").where(F.col("date_created") < moment(earlier))
         list_employees.store(run.table(list_employees.table), list_employees(existing, earlier))
     return run.publish(list_employees)

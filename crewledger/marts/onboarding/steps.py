@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import boundaries_crossed, period_number
-from crewledger.functions.lists import count_where, latest_element
-from crewledger.functions.numbers import holds
+from crewledger.functions.numbers import holds, or_zero
 from crewledger.functions.parsing import digits, json_value
 from crewledger.marts.invoicing.lines import date_payments
 from crewledger.operators.dedupe import keep_first
@@ -19,6 +18,7 @@ from crewledger.quality.rules import not_null
 from crewledger.sources.scratch import materialize
 from crewledger.vocabulary import USER_PROJECT, USER_PROJECT_LOCALE, WORKING, account_is, assignment_is
 
+MAX_ID_DIGITS = 18
 PROCESS = ("user_id", "process_id")
 STEP_COLUMNS = ("step_id", "process_id", *USER_PROJECT_LOCALE, "step_name", "step_order", "step_status")
 
@@ -48,41 +48,45 @@ def _timed_steps(steps: DataFrame, assignments: DataFrame, process_type: str, se
 
 @model("process_steps", "assignments", "contributors", table="qualification_steps")
 def time_qualification(steps: DataFrame, assignments: DataFrame, contributors: DataFrame) -> DataFrame:
+    """Steps follow each other per user and project, so a second process continues where the first one ended."""
     document = F.when(F.col("attribute_name") == "document", F.col("attribute_value"))
-    signatures = F.col("signature_count")
+    timed = _timed_steps(steps.withColumn("document_code", document), assignments, "QUALIFICATION", USER_PROJECT)
+    signed = (
+        contributors.select("user_id", F.explode("signatures").alias("document_code"))
+        .groupBy("user_id", "document_code")
+        .agg(F.count("*").cast("int").alias("signatures"))
+    )
+    signatures = or_zero("signatures")
     state = F.when(signatures == 0, "NOT_SIGNED").when(signatures == 1, "SIGNED").otherwise("COSIGNED")
-    return (
-        _timed_steps(steps.withColumn("document_code", document), assignments, "QUALIFICATION", USER_PROJECT)
-        .join(contributors.select("user_id", "signatures"), "user_id", "left")
-        .withColumn("signature_count", count_where("signatures", lambda code: code == F.col("document_code")))
-        .select(
-            *STEP_COLUMNS,
-            "previous_updated_at",
-            "duration_seconds",
-            "document_code",
-            signatures,
-            state.alias("signature_state"),
-        )
+    return enrich(timed, signed, ["user_id", "document_code"]).select(
+        *STEP_COLUMNS,
+        "previous_updated_at",
+        "duration_seconds",
+        "document_code",
+        signatures.alias("signature_count"),
+        state.alias("signature_state"),
     )
 
 
 @model("process_steps", "assignments", "contributors", table="registration_steps", checks=[not_null(*USER_PROJECT)])
 def time_registration(steps: DataFrame, assignments: DataFrame, contributors: DataFrame) -> DataFrame:
+    """Steps follow each other per process. A quiz step names its quiz in the first element of a JSON array."""
     mapping = F.when(F.col("attribute_name") == "quiz_mapping", F.col("attribute_value"))
-    quiz_id = digits(json_value(mapping, "$[0].quizId"), 18, "bigint")
-    return (
-        _timed_steps(steps.withColumn("quiz_id", quiz_id), assignments, "REGISTRATION", PROCESS)
-        .join(contributors.select("user_id", "quiz_attempts"), "user_id", "left")
-        .withColumn("attempts", F.filter("quiz_attempts", lambda attempt: attempt.quiz_id == F.col("quiz_id")))
-        .withColumn("latest", latest_element("attempts", "date_created"))
-        .select(
-            *STEP_COLUMNS,
-            "duration_seconds",
-            "quiz_id",
-            F.nullifzero(F.array_size("attempts")).alias("attempt_count"),
-            "latest.quiz_result",
-            F.col("latest.score").alias("quiz_score"),
-        )
+    quiz_id = digits(json_value(mapping, "$[0].quizId"), MAX_ID_DIGITS, "bigint")
+    timed = _timed_steps(steps.withColumn("quiz_id", quiz_id), assignments, "REGISTRATION", PROCESS)
+    latest = F.max(F.struct("attempt.date_created", "position", "attempt.quiz_result", "attempt.score"))
+    attempts = (
+        contributors.select("user_id", F.posexplode("quiz_attempts").alias("position", "attempt"))
+        .groupBy("user_id", "attempt.quiz_id")
+        .agg(F.count("*").cast("int").alias("attempt_count"), latest.alias("latest"))
+    )
+    return enrich(timed, attempts, ["user_id", "quiz_id"]).select(
+        *STEP_COLUMNS,
+        "duration_seconds",
+        "quiz_id",
+        "attempt_count",
+        "latest.quiz_result",
+        F.col("latest.score").alias("quiz_score"),
     )
 
 

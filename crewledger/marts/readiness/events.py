@@ -11,6 +11,7 @@ from crewledger.operators.timeline import state_changes
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null
+from crewledger.sources.scratch import materialize
 from crewledger.vocabulary import (
     ACCOUNT_STATUSES,
     ASSIGNMENT_STATUSES,
@@ -90,6 +91,7 @@ def reconcile_levels(switches: DataFrame, series: DataFrame) -> DataFrame:
     A level counts as on if it had been switched on, and is either switched off never or later, or was on again
     after an off.
     """
+    series = materialize(series, "series")
     of_account = F.col("project_id").isNull()
     time, first_on, last_off, on_again = map(F.col, ["date_created", "first_on", "last_off", "on_again"])
     project_agrees = _by_action(

@@ -4,8 +4,9 @@ Links are never listed, because a group of n members has n² of them. Every step
 the memberships, and is written to the shared folder, so a lost executor costs one step at most.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count
+from itertools import count, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,23 +58,20 @@ def nearest_sources(memberships: DataFrame, member: str, group: str, sources: Da
     links = _shared(memberships, member, group).select(
         member_node.alias("node"), group_node.alias("other"), F.lit(1).cast("bigint").alias("length")
     )
-    edges = core = materialize(_both_ways(links), "edges")
-    routes = sources.select(
+    edges = materialize(_both_ways(links), "edges")
+    origins = sources.select(
         member_node.alias("node"),
         F.lit(0).cast("bigint").alias("distance"),
         F.col(member).alias("source"),
         F.lit(True).alias("is_new"),
     )
-    for step in count():
-        if step >= PLAIN_STEPS and not core.isEmpty():
-            core = materialize(_bypass_thin_nodes(core, step), "core")
-            edges = edges.unionByName(core.where("is_bypass").drop("is_bypass"))
-        halfway = _shortest(_extend(routes.where("is_new"), edges))
-        known = stack([routes, halfway]).withColumn("is_new", F.lit(False))
-        found = _extend(halfway, edges).withColumn("is_new", F.lit(True))
-        routes = materialize(_shortest(known.unionByName(found), "is_new"), "routes")
-        if routes.where("is_new").isEmpty():
-            break
+    routes, is_complete = _spread(origins, repeat(edges, PLAIN_STEPS))
+    if not is_complete:
+        # So far every step was one hop, so what has been reached is final and leaves the graph.
+        settled = routes.where("NOT is_new")
+        rest = materialize(_without(edges, settled), "edges")
+        further, _ = _spread(routes.where("is_new"), _with_ever_longer_bypasses(rest))
+        routes = settled.unionByName(further)
     return routes.where(F.col("node")[member].isNotNull()).select(
         F.col("node")[member].alias(member), (F.col("distance") / 2).cast("int").alias("hops"), "source"
     )
@@ -106,6 +104,18 @@ def _relabel_and_turn(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return enrich(edges, merge, "node", "inner").select(F.col("other").alias("node"), F.col("component").alias("other"))
 
 
+def _spread(routes: DataFrame, edges_per_step: Iterable[DataFrame]) -> tuple[DataFrame, bool]:
+    """Extend the new routes by two edges per step. Returns the best routes, and whether none can improve any more."""
+    for edges in edges_per_step:
+        halfway = _shortest(_extend(routes.where("is_new"), edges))
+        known = stack([routes, halfway]).withColumn("is_new", F.lit(False))
+        found = _extend(halfway, edges).withColumn("is_new", F.lit(True))
+        routes = materialize(_shortest(known.unionByName(found), "is_new"), "routes")
+        if routes.where("is_new").isEmpty():
+            return routes, True
+    return routes, False
+
+
 def _extend(routes: DataFrame, edges: DataFrame) -> DataFrame:
     # Spark infers this filter for one of a step's two joins; with it on both, they share one shuffle of the edges.
     return enrich(edges.where(F.col("other").isNotNull()), routes, "node", "inner").select(
@@ -118,6 +128,21 @@ def _shortest(routes: DataFrame, *tie_breaks: str) -> DataFrame:
     return routes.groupBy("node").agg(best.alias("best")).select("node", "best.*")
 
 
+def _without(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end in ("node", "other"):
+        edges = edges.join(nodes.select(F.col("node").alias(end)), end, "left_anti")
+    return edges
+
+
+def _with_ever_longer_bypasses(edges: DataFrame) -> Iterator[DataFrame]:
+    core = edges
+    for seed in count():
+        if not core.isEmpty():
+            core = materialize(_bypass_thin_nodes(core, seed), "core")
+            edges = edges.unionByName(core.where("is_bypass").drop("is_bypass"))
+        yield edges
+
+
 def _bypass_thin_nodes(edges: DataFrame, seed: int) -> DataFrame:
     """Remove some thin nodes, no two of them neighbours, and keep all distances by joining up their neighbours.
 
@@ -139,11 +164,8 @@ def _bypass_thin_nodes(edges: DataFrame, seed: int) -> DataFrame:
         .where("a.other != b.other")
         .selectExpr("a.other AS node", "b.other AS other", "a.length + b.length AS length", "true AS is_bypass")
     )
-    kept = edges.join(removed.select("node"), "node", "left_anti").join(
-        removed.select(F.col("node").alias("other")), "other", "left_anti"
-    )
     return (
-        stack([kept, bypasses])
+        stack([_without(edges, removed), bypasses])
         .groupBy("node", "other")
         .agg(F.min("length").alias("length"), F.bool_or("is_bypass").alias("is_bypass"))
     )

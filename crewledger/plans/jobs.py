@@ -5,6 +5,7 @@ them, and returns one row per table as measured on what was stored.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crewledger.loads import access, headcount, ip_feeds, landing
 from crewledger.marts.campaigns import attribution
-from crewledger.marts.dimensions import contributors, locales, projects, quizzes
+from crewledger.marts.dimensions import contributors, locales, projects, quizzes, teams
 from crewledger.marts.fraud import flags, logins, sharing, signals, summary
 from crewledger.marts.funnel import lifecycle
 from crewledger.marts.funnel import summaries as funnel_summaries
@@ -150,7 +151,18 @@ REGULAR_JOBS = (
     _single(roster.draw_up_roster),
 )
 # Every job by name. Those that are not regular run only when they are asked for.
-JOBS = {job.name: job for job in (*REGULAR_JOBS, FRAUD_FLAGS)}
+JOBS = {job.name: job for job in (*REGULAR_JOBS, FRAUD_FLAGS, _single(teams.describe_teams))}
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """When a refresh runs. Hourly jobs run at each of the ``hourly_times``, or at ``run_time`` if there are none."""
+
+    run_time: datetime
+    hourly_times: Sequence[datetime] = ()
+
+
+DEFAULT_SCHEDULE = Schedule(DEFAULT_RUN_TIME, headcount.DEFAULT_HOURLY_RUNS)
 
 
 def open_warehouse(
@@ -215,8 +227,7 @@ def warehouse_refresh(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
-    hourly_times: Sequence[datetime] = headcount.DEFAULT_HOURLY_RUNS,
+    schedule: Schedule = DEFAULT_SCHEDULE,
     jobs: Sequence[Job] = REGULAR_JOBS,
     first: Sequence[Job] = (INVOICING,),
 ) -> DataFrame:
@@ -226,8 +237,8 @@ def warehouse_refresh(
     stops. The second run knows only what is recorded in the output folder, as after any stop: it keeps the
     finished jobs and runs the rest.
     """
-    run = Run(spark, source_dir, output_dir, run_time)
+    run = Run(spark, source_dir, output_dir, schedule.run_time)
     if urgent := [job for job in jobs if job in first]:
-        Warehouse(run, JOBS.values()).refresh(urgent, hourly_times)
-    restarted = open_warehouse(spark, source_dir, run.output_dir, run_time)
-    return restarted.refresh(jobs, hourly_times).select("job_name", "table_name", "row_count")
+        Warehouse(run, JOBS.values()).refresh(urgent, schedule.hourly_times)
+    restarted = open_warehouse(spark, source_dir, run.output_dir, schedule.run_time)
+    return restarted.refresh(jobs, schedule.hourly_times).select("job_name", "table_name", "row_count")

@@ -2,8 +2,7 @@
 
 import logging
 import posixpath
-from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,17 +46,16 @@ class Run:
 
     def compute(self, target: Model) -> DataFrame:
         """A model's rows, derived from the raw tables. No table is stored."""
-        return self._evaluate([target], {}, ())[target]
+        return _Evaluation(self).rows_of(target)[0]
 
     def publish(self, *targets: Model, current: Collection[str] = ()) -> DataFrame:
         """Store and check the models' tables, each before those that read it, and return the first of them.
 
         ``current`` names other stored tables that are up to date; these are read instead of being derived again.
         """
-        tables = {target: self.table(target.table) for target in targets}
-        stored = self._evaluate(targets, tables, current)
+        stored = _Evaluation(self, writes=targets, current=current).rows_of(*targets)
         run_in_order(self.spark, {target: () for target in targets if target.checks}, self.check)
-        return stored[targets[0]]
+        return stored[0]
 
     def check(self, target: Model) -> None:
         """Run a model's checks on its stored table, and keep the report and any failing rows beside the table."""
@@ -72,41 +70,56 @@ class Run:
         elif failing_rows.exists():
             failing_rows.replace(failing_rows.read().where("false"))
 
-    def _evaluate(
-        self, targets: Iterable[Model], tables: dict[Model, StoredTable], current: Collection[str]
-    ) -> dict[Model, DataFrame]:
-        writers = {writer.table: writer for writer in tables}
-
-        def is_read_back(step: Model) -> bool:
-            return step not in tables and (step.table in writers or step.table in current)
-
-        needs: dict[Model, list[Model]] = {}
-        inputs: dict[Model | str, DataFrame | datetime] = {RUN_TIME: self.run_time}
-        pending = list(targets)
-        while pending:
-            if (step := pending.pop()) in needs:
-                continue
-            if is_read_back(step):
-                needs[step] = [writers[step.table]] if step.table in writers else []
-            else:
-                needs[step] = step.parents
-                # Opening the raw tables now stops on a missing column before anything is written.
-                raw = [read for read in step.reads if isinstance(read, str) and read not in inputs]
-                inputs.update({name: self.sources.read(name) for name in raw})
-            pending += needs[step]
-        readers = Counter(parent for parents in needs.values() for parent in parents)
-
-        def evaluate(step: Model) -> None:
-            if is_read_back(step):
-                rows = self.table(step.table).read()
-            else:
-                rows = step(*(inputs[read] for read in step.reads))
-                if step in tables:
-                    step.store(tables[step], rows)
-                    rows = tables[step].read()
-                elif readers[step] > 1:
-                    rows = materialize(rows, step.transform.__name__)
-            inputs[step] = rows
-
-        run_in_order(self.spark, needs, evaluate)
-        return {step: inputs[step] for step in needs}
+
+class _Evaluation:
+    """One pass over some models and all that they read.
+
+    A model that ``writes`` its table is stored and read back. Any other whose table is written here, or is
+    ``current``, is read from that table. The rest are derived, and written to the shared folder if several read them.
+    """
+
+    def __init__(self, run: Run, writes: Collection[Model] = (), current: Collection[str] = ()):
+        self._run = run
+        self._writer_of = {writer.table: writer for writer in writes}
+        self._stored = {*self._writer_of, *current}
+        self._needs: dict[Model, list[Model]] = {}
+        self._values: dict[Model | str, DataFrame | datetime] = {RUN_TIME: run.run_time}
+
+    def rows_of(self, *targets: Model) -> list[DataFrame]:
+        for target in targets:
+            self._prepare(target)
+        run_in_order(self._run.spark, self._needs, self._evaluate)
+        return [self._values[target] for target in targets]
+
+    def _prepare(self, step: Model) -> None:
+        """Note what a model waits for, and open its raw tables, which stops on a missing column before any write."""
+        if step in self._needs:
+            return
+        if self._is_read_back(step):
+            self._needs[step] = [self._writer_of[step.table]] if step.table in self._writer_of else []
+            return
+        self._needs[step] = step.parents
+        for read in step.reads:
+            if isinstance(read, Model):
+                self._prepare(read)
+            elif read not in self._values:
+                self._values[read] = self._run.sources.read(read)
+
+    def _evaluate(self, step: Model) -> None:
+        if self._writes(step):
+            step.store(self._run.table(step.table), self._derive(step))
+        if step.table in self._stored:
+            self._values[step] = self._run.table(step.table).read()
+        elif sum(parents.count(step) for parents in self._needs.values()) > 1:
+            self._values[step] = materialize(self._derive(step), step.transform.__name__)
+        else:
+            self._values[step] = self._derive(step)
+
+    def _derive(self, step: Model) -> DataFrame:
+        return step(*(self._values[read] for read in step.reads))
+
+    def _writes(self, step: Model) -> bool:
+        return self._writer_of.get(step.table) is step
+
+    def _is_read_back(self, step: Model) -> bool:
+        return step.table in self._stored and not self._writes(step)

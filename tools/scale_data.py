@@ -1,6 +1,6 @@
-"""Make larger and skewed copies of the project's tables, for ``task_balance.py`` and for timing.
+"""Make larger and skewed copies of the raw tables, for ``task_balance`` and for timing.
 
-Usage: scale_data.py SOURCE_DIR TARGET_DIR COPIES [SKEW]
+Usage: python -m tools.scale_data SOURCE_DIR TARGET_DIR COPIES [SKEW]
 
 Each copy gets ids, addresses and emails of its own. A skew then gives one value to a third of the rows.
 """

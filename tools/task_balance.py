@@ -1,6 +1,6 @@
 """Find stages in which one task reads much of a shuffle, from Spark's event log.
 
-Usage: task_balance.py SOURCE_DIR [NAME_REGEX]
+Usage: python -m tools.task_balance SOURCE_DIR [NAME_REGEX]
 
 The thresholds for broadcasts and skew are scaled down with the data, so that the plans are those of a large run:
 only the code lists are small enough to broadcast. Prints each query's time, shuffled rows and worst stage.
@@ -16,16 +16,15 @@ import time
 from collections import defaultdict
 from pathlib import Path
 
+from crewledger.catalog import all_queries
+from crewledger.session import build_session
+
 MIN_TASK_ROWS = 60_000
 MAX_SHARE = 0.12
 QUERY_SECONDS = 150
 
 
 def run_queries(source_dir: str, pattern: str, scratch: Path) -> dict[str, float]:
-    sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-    from crewledger.catalog import all_queries
-    from crewledger.session import build_session
-
     settings = {
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(scratch / "shared"),
