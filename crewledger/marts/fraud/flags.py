@@ -10,7 +10,8 @@ from crewledger.marts.dimensions.contributors import describe_contributors
 from crewledger.marts.fraud.logins import measure_travel, profile_addresses
 from crewledger.marts.fraud.signals import (
     MATCH_KINDS,
-    count_long_days,
+    compare_invoice_sizes,
+    count_implausible_work,
     group_duplicates,
     measure_exposure,
     summarise_ratings,
@@ -40,6 +41,8 @@ FLAGS = {
     },
     "productivity": {
         "long_days": "long_days > 0",
+        "overlapping_work": "overlapping_spans > 0",
+        "excessive_invoice": "top_recent_invoice > 3 * top_earlier_invoice",
     },
     "ip_collusion": {
         "half_ips_malicious": "pct_ips_malicious >= 50",
@@ -70,7 +73,8 @@ RISK_LEVELS = {"HIGH": 6, "MEDIUM": 3, "LOW": 1, "NONE": 0}
     profile_addresses,
     measure_travel,
     summarise_ratings,
-    count_long_days,
+    count_implausible_work,
+    compare_invoice_sizes,
     measure_exposure,
 )
 def gather_measures(
@@ -80,7 +84,8 @@ def gather_measures(
     profile: DataFrame,
     moves: DataFrame,
     ratings: DataFrame,
-    long_days: DataFrame,
+    work: DataFrame,
+    invoice_sizes: DataFrame,
     exposure: DataFrame,
 ) -> DataFrame:
     """One row per contributor with what the flags need beyond the dimension. Counts are 0 where there is nothing."""
@@ -90,7 +95,7 @@ def gather_measures(
         ),
         moves.groupBy("user_id").agg(F.count_if("impossible").alias("impossible_moves")),
         assignments.groupBy("user_id").agg(F.count_distinct("locale_id").alias("locale_count")),
-        long_days,
+        work,
     ]
     addresses = profile.groupBy("user_id").agg(
         F.count_if(F.col("country_match") == "Country Mismatch").alias("mismatched_addresses"),
@@ -98,7 +103,8 @@ def gather_measures(
     )
     languages = F.array_size(F.array_distinct(F.array_compact("languages.locale_code")))
     measures = contributors.select("user_id", languages.cast("bigint").alias("language_count"))
-    for side in (*counts, addresses, ratings.select("user_id", "bot_status_logins", "first_login_vpn"), exposure):
+    verdicts = ratings.select("user_id", "bot_status_logins", "first_login_vpn")
+    for side in (*counts, addresses, verdicts, invoice_sizes, exposure):
         measures = measures.join(side, "user_id", "left")
     return measures.withColumns(
         {name: or_zero(name) for name, data_type in measures.dtypes if data_type == "bigint" and name != "user_id"}

@@ -16,6 +16,7 @@ from crewledger.loads.ip_feeds import SIGNALS, current_ratings
 from crewledger.marts.fraud.logins import review_start
 from crewledger.marts.lookups import from_unlisted_addresses
 from crewledger.operators.joins import enrich
+from crewledger.operators.ordered import with_next
 from crewledger.operators.reshape import melt
 from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
@@ -142,16 +143,40 @@ def measure_exposure(presences: DataFrame, company: DataFrame) -> DataFrame:
 
 
 @model("invoice_lines", "assignments", RUN_TIME)
-def count_long_days(lines: DataFrame, assignments: DataFrame, run_time: datetime) -> DataFrame:
-    """The recent days on which a user began more than twelve hours of billed work, over all their projects."""
+def count_implausible_work(lines: DataFrame, assignments: DataFrame, run_time: datetime) -> DataFrame:
+    """Recent billed work that one person could hardly have done, over all of a user's projects.
+
+    ``long_days`` are days on which more than twelve hours of it began. ``overlapping_spans`` are spans that were
+    still running when the user's next one began.
+    """
     minutes = boundaries_crossed("minute", "work_start", "work_end")
+    recent = lines.where(~F.col("is_special") & (F.col("work_start") >= review_start(run_time)) & (minutes > 0))
+    spans = with_next(
+        recent.join(assignments.select("assignment_id", "user_id"), "assignment_id"),
+        ["user_id"],
+        ["work_start", "line_id"],
+        ["work_start"],
+        segment=period_number("minute", "work_start"),
+    )
+    overlaps_next = F.col("work_end") > F.col("next.work_start")
     return (
-        lines.where(~F.col("is_special") & (F.col("work_start") >= review_start(run_time)) & (minutes > 0))
-        .join(assignments.select("assignment_id", "user_id"), "assignment_id")
-        .groupBy("user_id", F.to_date("work_start"))
-        .agg(F.sum(minutes).alias("minutes"))
+        spans.groupBy("user_id", F.to_date("work_start"))
+        .agg(F.sum(minutes).alias("minutes"), F.count_if(overlaps_next).alias("overlaps"))
         .groupBy("user_id")
-        .agg(F.count_if(F.col("minutes") > LONG_DAY_HOURS * 60).alias("long_days"))
+        .agg(
+            F.count_if(F.col("minutes") > LONG_DAY_HOURS * 60).alias("long_days"),
+            F.sum("overlaps").alias("overlapping_spans"),
+        )
+    )
+
+
+@model("invoices", RUN_TIME)
+def compare_invoice_sizes(invoices: DataFrame, run_time: datetime) -> DataFrame:
+    """Each user's largest recent invoice and their largest one before that."""
+    is_recent, amount = F.col("date_created") >= review_start(run_time), F.col("amount_authorized")
+    return invoices.groupBy("user_id").agg(
+        F.max(F.when(is_recent, amount)).alias("top_recent_invoice"),
+        F.max(F.when(~is_recent & (amount > 0), amount)).alias("top_earlier_invoice"),
     )
 
 

@@ -1,13 +1,16 @@
 """Fraud flags and the learned score. All people, phone numbers, emails and addresses are made up."""
 
+import re
 from collections import Counter
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
 from crewledger.marts.fraud.flags import FLAGS, contributor_fraud_flags
 from crewledger.marts.fraud.score import QUALITY_REPORT, malicious_account_score
 from crewledger.marts.fraud.signals import duplicate_accounts
+from crewledger.sources.scratch import materialize
 from crewledger.specs import spec
 from tests.support import assert_matches_sql, rows_of, run_sql, stored, write_sources
 
@@ -41,6 +44,35 @@ def test_duplicates_see_through_formatting(spark, tmp_path):
     assert rows_of(duplicate_accounts(spark, write_sources(tmp_path, contributors=accounts))) == Counter(expected)
 
 
+def traits_of(person: dict) -> dict[str, object]:
+    """The match keys in plain Python, but for the sound of names."""
+    email = (person["email"] or "").strip(" ").lower()
+    mailbox, domain, *_ = [*email.split("@"), ""]
+    stem = re.sub(r"\+.*|[.0-9]", "", mailbox)
+    names = sorted((person[name] or "").strip(" ").lower() for name in ("first_name", "last_name"))
+    attempts = [(attempt["quiz_id"], attempt["score"]) for attempt in person["quiz_attempts"] or [] if attempt]
+    history = sorted(attempt for attempt in attempts if None not in attempt)
+    return {
+        "phone": re.sub("[^0-9]", "", person["phone"] or ""),
+        "payee": person["payee_code"],
+        "email": email,
+        "email_stem": stem and (stem, domain),
+        "name": all(names) and names,
+        "quiz_history": len(history) >= 3 and history,
+    }
+
+
+def test_duplicates_equal_a_comparison_of_all_pairs(spark, odd_records, odd_dir):
+    people = {person["user_id"]: traits_of(person) for person in odd_records["contributors"]}
+    expected = Counter()
+    for user, traits in people.items():
+        for kind, trait in traits.items():
+            alike = [other for other in people if trait and people[other][kind] == trait]
+            if len(alike) > 1:
+                expected[user, kind, min(alike), len(alike)] += 1
+    assert rows_of(duplicate_accounts(spark, odd_dir).where("match_kind != 'name_sound'")) == expected
+
+
 def test_one_account_raises_every_flag_and_another_none(spark, tmp_path):
     def visit(log_id: int, user_id: int, host: int) -> dict:
         where = {"ip_address": f"192.0.2.{host}", "project_id": 1}
@@ -91,6 +123,11 @@ def test_one_account_raises_every_flag_and_another_none(spark, tmp_path):
             *({"assignment_id": n, "user_id": cheat, "project_id": 1, "locale_id": n} for n in range(10)),
             {"assignment_id": 99, "user_id": honest, "project_id": 1},
         ],
+        invoices=[
+            {"user_id": user_id, "date_created": time, "amount_authorized": Decimal(amount)}
+            for user_id, latest in ((cheat, 301), (honest, 300))
+            for time, amount in ((datetime(2024, 1, 1), 100), (RECENT, latest))
+        ],
         invoice_lines=[work(0, 360), work(1, 361), work(99, 720)],
     )
     rows = {row.user_id: row for row in contributor_fraud_flags(spark, source_dir).collect()}
@@ -102,9 +139,11 @@ def test_one_account_raises_every_flag_and_another_none(spark, tmp_path):
     assert (rows[terminated].ip_collusion_score_pct, rows[terminated].duplicates_score_pct) == (60, 17)
 
 
-def test_flags_leave_the_dimension_as_it_is(spark, odd_dir):
-    columns, _ = run_sql(spec("contributor_dim"), odd_dir)
-    assert_matches_sql(contributor_fraud_flags(spark, odd_dir).select(*dict(columns)), spec("contributor_dim"), odd_dir)
+def test_flags_rest_on_the_dimension_and_the_right_measures(spark, source_dir):
+    flags = materialize(contributor_fraud_flags(spark, source_dir), "flags")
+    for statement in (spec("contributor_dim"), spec("fraud_flag_measures")):
+        columns, _ = run_sql(statement, source_dir)
+        assert_matches_sql(flags.select(*dict(columns)), statement, source_dir)
 
 
 def test_the_score_separates_held_out_accounts(spark, data_dir, output_dir):

@@ -118,3 +118,31 @@ def test_a_sorted_layout_splits_a_hot_value_and_even_copies(skewed):
 def test_keep_first_thins_out_before_the_shuffle(skewed, capsys):
     keep_first(skewed, ["key"], ["noise"]).explain()
     assert "Partial" in capsys.readouterr().out.partition("Exchange")[2]
+
+
+def lose_every_other_shuffle_file(spark, java_rdd) -> None:
+    """Make Spark forget half of the shuffle output in a lineage, as it does when executors die."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, location = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    for dependency in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(java_rdd.dependencies()):
+        if dependency.getClass().getSimpleName() == "ShuffleDependency":
+            shuffle, tasks = dependency.shuffleId(), dependency.rdd().getNumPartitions()
+            for task in range(0, tasks, 2):
+                tracker.unregisterMapOutput(shuffle, task, location)
+            assert tracker.getNumAvailableOutputs(shuffle) == tasks // 2
+        lose_every_other_shuffle_file(spark, dependency.rdd())
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: with_previous(rows.repartition(8).select("key"), ["key"], ["key"], ["key"]),
+        lambda rows: with_previous(rows.repartition(8), [], ["noise"], ["id"]),
+        lambda rows: sorted_layout(rows.repartition(8), ["key"]),
+    ],
+)
+def test_sampled_cuts_survive_the_loss_of_shuffle_files(spark, skewed, operator):
+    planned = operator(skewed).rdd
+    before = Counter(planned.collect())
+    lose_every_other_shuffle_file(spark, planned._jrdd.rdd())
+    assert Counter(planned.collect()) == before
