@@ -15,6 +15,8 @@ def spark() -> SparkSession:
     """A session whose time zone has daylight saving, so that any dependence on it shows."""
     settings = {
         "spark.driver.memory": "4g",
+        # On tables this small, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
     }
