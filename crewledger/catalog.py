@@ -1,4 +1,4 @@
-"""Finding the library's queries: the public functions whose first parameters are a session and a source folder."""
+"""Finding the warehouse queries: the public functions whose first parameters are a session and a source folder."""
 
 import importlib
 import inspect
@@ -8,16 +8,21 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-import crewledger
+from crewledger import loads, marts, plans, quality, reports, streaming
 
 Query = Callable[..., DataFrame]
 
+QUERY_PACKAGES = (loads, marts, plans, quality, reports, streaming)
+
 
 @cache
 def all_queries() -> dict[str, Query]:
     """Every query by name, in the order of their modules."""
-    names = (module.name for module in pkgutil.walk_packages(crewledger.__path__, "crewledger."))
-    modules = [importlib.import_module(name) for name in names if not name.endswith("__main__")]
+    modules = [
+        importlib.import_module(module.name)
+        for package in QUERY_PACKAGES
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: function
         for module in modules

@@ -5,7 +5,7 @@ the memberships, and is written to the shared folder, so a lost executor costs o
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count, repeat
 
 from pyspark.sql import Column, DataFrame
@@ -22,30 +22,37 @@ PLAIN_STEPS = 8
 THIN_DEGREE = 8
 
 
-def connected_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
-    """Each linked member with a ``component`` label that it shares with all that it is connected to.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` that a two-column table links to another, with the smallest node it reaches as ``component``.
 
     In each step every node merges into its lowest-ranking neighbour. Ranking by id collapses a crowded group at
     once. Ranking at random shrinks any graph, even a chain, by a constant factor (Bögeholz, Brand and Todor, 2020).
     The two take turns, so the number of steps grows with the logarithm of the graph's size at worst.
     """
-    spokes = _shared(memberships, member, group).select(F.col(member).alias("node"), F.col("_hub").alias("other"))
-    edges = _proper_edges(spokes)
+    edges = _proper_edges(links.toDF("node", "other"))
     merges: list[DataFrame] = []
     for step in count():
         rank = partial(_random_rank, seed=step) if step % 2 else as_column
         lower = F.when(rank("node") < rank("other"), F.col("node")).otherwise(F.col("other"))
         merge = _both_ways(edges).groupBy("node").agg(F.min_by(lower, rank(lower)).alias("component"))
-        merges.append(merge)
+        merges.append(merge := materialize(merge, "merge"))
         edges = _proper_edges(_relabel_and_turn(_relabel_and_turn(edges, merge), merge))
         if edges.isEmpty():
             break
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = enrich(merge, later, "component").select("node", F.coalesce("final", "component").alias("component"))
-    return labels.withColumnRenamed("node", member)
+    first, *later = merges
+    if not later:
+        return first
+    # A component's smallest node survives the first step, so it can be sought among the few nodes of the second.
+    labels = reduce(_merged_further, later)
+    smallest = labels.groupBy("component").agg(F.min("node"))
+    return _merged_further(first, _merged_further(labels, smallest))
+
+
+def connected_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
+    """Each linked member with the smallest member that it is connected to as its ``component``."""
+    spokes = _shared(memberships, member, group).select(member, "_hub")
+    return connected_components(spokes).withColumnRenamed("node", member)
 
 
 def nearest_sources(memberships: DataFrame, member: str, group: str, sources: DataFrame) -> DataFrame:
@@ -104,6 +111,11 @@ def _relabel_and_turn(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return enrich(edges, merge, "node", "inner").select(F.col("other").alias("node"), F.col("component").alias("other"))
 
 
+def _merged_further(labels: DataFrame, merge: DataFrame) -> DataFrame:
+    merged = enrich(labels, merge.toDF("component", "further"), "component")
+    return merged.select("node", F.coalesce("further", "component").alias("component"))
+
+
 def _spread(routes: DataFrame, edges_per_step: Iterable[DataFrame]) -> tuple[DataFrame, bool]:
     """Extend the new routes by two edges per step. Returns the best routes, and whether none can improve any more."""
     for edges in edges_per_step:

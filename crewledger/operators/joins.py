@@ -13,6 +13,7 @@ Keys = str | Sequence[str]
 
 ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 SLICES_PER_PARTITION = 4
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def enrich(rows: DataFrame, facts: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
@@ -88,6 +89,11 @@ def null_safe_join(rows: DataFrame, others: DataFrame, keys: Keys, how: str) ->
     return rows.join(_splittable(others.withColumnsRenamed(renamed)), equal, how).drop(*renamed.values())
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a table of a few fixed-width columns for broadcast if a count shows it to be small; else it is shuffled."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def _splittable(side: DataFrame) -> DataFrame:
     return side.coalesce(ANY_NUMBER_OF_PARTITIONS)
 

@@ -27,12 +27,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written copy.
 
     Unlike a cache, the copy outlives any executor, and its size and columns are known to the planner.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
