@@ -1,0 +1,53 @@
+"""Comparing the rows of a group with one another without listing pairs or holding the group in one task."""
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from crewledger.operators.hot_keys import shuffle_partitions
+from crewledger.operators.joins import enrich
+from crewledger.operators.union import stack
+
+
+def compare_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    *,
+    row_id: str,
+    block_size: int,
+    row_size: Column | None = None,
+) -> DataFrame:
+    """Call ``compare`` so that each left row meets each right row with equal ``keys`` exactly once.
+
+    A hash of ``row_id`` cuts both sides of a key into blocks of about ``block_size``, counted in rows or in the
+    integer ``row_size``. A tile is one block of each side, and the tiles of a hot key go to different tasks.
+    """
+    rows = stack([left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))])
+    is_left, height, width = F.col("_is_left"), F.col("_height"), F.col("_width")
+    size = F.lit(1) if row_size is None else F.least(row_size, F.lit(block_size))
+    grids = rows.groupBy(*keys).agg(
+        F.ceil(F.sum(F.when(is_left, size)) / block_size).alias("_height"),
+        F.ceil(F.sum(F.when(~is_left, size)) / block_size).alias("_width"),
+    )
+    line, column = F.pmod(F.xxhash64(row_id), height), F.pmod(F.xxhash64(row_id), width)
+    tiles = F.when(is_left, F.sequence(line * width, line * width + width - 1)).otherwise(
+        F.sequence(column, height * width - 1, width)
+    )
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def compare_sides(tile: pa.Table) -> pa.Table:
+        sides = tile.filter(tile["_is_left"]), tile.filter(pc.invert(tile["_is_left"]))
+        return compare(*sides) if all(side.num_rows for side in sides) else nothing
+
+    placed = enrich(rows, grids.dropna(), keys, "inner").withColumn("_tile", F.explode(tiles))
+    # A fixed number of partitions keeps small inputs with much work from being merged into one task.
+    spread = placed.repartition(shuffle_partitions(rows), *keys, "_tile")
+    return spread.groupBy(*keys, "_tile").applyInArrow(compare_sides, schema)
