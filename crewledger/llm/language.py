@@ -22,7 +22,7 @@ BUCKET_BITS = 17
 BUCKETS = 2**BUCKET_BITS
 # Odd multipliers for hashing: one for each n-gram length from 1, and one that rolls a character into the hash.
 ORDER_MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)
-ROLLING_MULTIPLIER = 0x01000193
+ROLLING_MULTIPLIER = 0x2C1B3C6D
 # N-grams without a letter hash to this bucket, which says nothing about the language. Training counts texts in it.
 BLANK = 0
 
