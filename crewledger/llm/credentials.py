@@ -35,7 +35,7 @@ WEAK = {
     "secret": (
         rf"""(?<![A-Za-z])(?i:pwd|pass|passphrase|key|auth|credential){IS}[^\s"',;]{{6,}}"""
         r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})"
-        r"(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]++={0,2}(?![\w\"'])"
+        r"(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]++={0,2}"
     ),
 }
 KINDS = (*STRONG, *WEAK)

@@ -1,5 +1,7 @@
 """Spans of a text: arrays of structs with a ``kind``, a ``start`` and an exclusive ``end``, counted in code points."""
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from crewledger.llm.columns import let
 
 # With four bytes for every code point, a piece is cut out without scanning the text before it.
 FIXED_WIDTH = "UTF-32"
+# The decoder swallows one byte order mark, so each piece is given one lest it lose its own.
+BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
 
 
 def format_spans(spans: Column) -> Column:
@@ -26,10 +30,9 @@ def redact(text: Column, spans: Column, placeholder: str) -> Column:
     gaps = F.zip_with(ends, starts, lambda end, start: F.struct(end.alias("start"), (start - end).alias("length")))
 
     def uncovered(encoded: Column) -> Column:
-        return F.transform(
-            F.filter(gaps, lambda gap: gap.length >= 0),
-            lambda gap: F.decode(F.substring(encoded, gap.start * 4 + 1, gap.length * 4), FIXED_WIDTH),
-        )
+        real_gaps = F.filter(gaps, lambda gap: gap.length >= 0)
+        pieces = F.transform(real_gaps, lambda gap: F.substring(encoded, gap.start * 4 + 1, gap.length * 4))
+        return F.transform(pieces, lambda piece: F.decode(F.concat(F.lit(BYTE_ORDER_MARK), piece), FIXED_WIDTH))
 
     redacted = F.array_join(let(F.encode(text, FIXED_WIDTH), uncovered), placeholder)
     return F.when(F.size(spans) > 0, redacted).otherwise(text)
