@@ -75,11 +75,11 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     repeated = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("original"), F.count("*").alias("size"))
     copies = enrich(linkable, repeated.where("size > 1"), "fingerprint", "inner").where("doc_id != original")
-    copies = materialize(copies.select("doc_id", "original"), "copies")
-    originals = linkable.join(broadcast_if_few(copies), "doc_id", "left_anti")
+    copies = materialize(copies.select("doc_id", "original", "fingerprint"), "copies")
+    originals = linkable.join(broadcast_if_few(copies), ["doc_id", "fingerprint"], "left_anti")
     links = _links(texts, originals.select("doc_id", F.explode("buckets").alias("bucket")), similarity)
 
-    components = connected_components(copies.union(links)).toDF("doc_id", "component_id")
+    components = connected_components(copies.drop("fingerprint").union(links)).toDF("doc_id", "component_id")
     component = F.coalesce("component_id", "doc_id")
     return enrich(sketches, components, "doc_id").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -119,7 +119,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 def min_max_signatures(sets: list[np.ndarray], values: int, seed: int) -> np.ndarray:
     """One column for each set: its minima under ``values / 2`` permutations, then its maxima. Zeros if it is empty."""
     sizes = np.array([len(shingles) for shingles in sets])
-    starts, keys = bounds_of(sizes)[:-1][sizes > 0], scramble(np.concatenate(sets)).astype(np.uint32)
+    # Odd multipliers permute the odd numbers. Among all numbers, 0 would be the minimum under every one of them.
+    starts, keys = bounds_of(sizes)[:-1][sizes > 0], scramble(np.concatenate(sets)).astype(np.uint32) | 1
     multipliers = np.random.default_rng(seed).integers(2**32, size=(values + 1) // 2, dtype=np.uint32) | 1
     signatures = np.zeros((2, len(multipliers), len(sets)), np.uint32)
     for number, multiplier in enumerate(multipliers):
