@@ -57,6 +57,8 @@ CANDIDATE = re.compile(
 MIN_CANDIDATE_LENGTH = 6
 CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 CONTEXT_CHARACTERS = 60
+# The bootstrap ends with a turn that adds less than this to the confidence of all values together.
+MIN_GAIN = 0.01
 
 MENTIONS = "doc_id long, mentions array<struct<kind string, start int, end int, value long, patterns array<long>>>"
 
@@ -98,7 +100,7 @@ def _bootstrap(
     """Each personal ``value`` with its ``confidence``."""
     edges = materialize(mentions.select("value", F.explode("patterns").alias("pattern")).distinct(), "pattern_graph")
     known = mentions.where(F.col("kind") != DISCOVERED).select("value", F.lit(1.0).alias("confidence")).distinct()
-    size = known.count()
+    total = known.count()
     for _ in range(iterations):
         trusted = (
             enrich(edges, known, "value")
@@ -108,8 +110,8 @@ def _bootstrap(
         )
         promoted = enrich(edges, trusted, "pattern", "inner").groupBy("value").agg(damping * _any_holds("trust"))
         known = known.union(promoted).groupBy("value").agg(F.max("confidence").alias("confidence"))
-        known, size_before = materialize(known, "personal_values"), size
-        if (size := known.count()) == size_before:
+        known, total_before = materialize(known, "personal_values"), total
+        if (total := known.agg(F.sum("confidence")).first()[0] or 0) < total_before + MIN_GAIN:
             break
     return known
 
