@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from crewledger.llm.arrays import small_batches
 from crewledger.llm.columns import long_id, whole_text
-from crewledger.llm.tokenizing import TOKEN_ID, encode_texts, read_tokenizer
+from crewledger.llm.tokenizing import TOKEN_ID, TextEncoder, read_tokenizer
 from crewledger.sources.scratch import materialize
 
 ID_BYTES = TOKEN_ID.itemsize
@@ -125,9 +125,9 @@ def pack_documents(
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         # Spark runs one task per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
+        encoder = TextEncoder(Tokenizer.from_str(definition.value))
         for batch in small_batches(batches, TEXT_BATCH_BYTES):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode_texts(tokenizer, batch["text"]), strict=True):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
                 yield Piece(doc_id, 0, len(ids) + 1, ids.tobytes() + end)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,19 +1,20 @@
-"""Token ids from a byte-level BPE tokenizer, with each distinct word of a batch encoded only once."""
+"""Token ids from a ``tokenizers`` tokenizer. A byte-level one encodes each distinct word of a batch only once."""
 
 import os
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from crewledger.llm.arrays import bounds_of, ranges, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
-CALL_BYTES = 2**13
+# The tokenizer has a fixed cost per text, so distinct words are handed to it in runs of this many.
+WORDS_PER_RUN = 64
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -24,52 +25,80 @@ def read_tokenizer(path: str | None = None) -> str:
     return tokenizer.to_str()
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The ids of each text, exactly as ``tokenizer.encode(text, add_special_tokens=False)`` gives them."""
-    words, first_word = _cut_at_spaces(texts) if _splits_at_spaces(tokenizer) else (texts, np.arange(len(texts) + 1))
-    coded = words.dictionary_encode()
-    ids, lengths = _encode_each(tokenizer, coded.dictionary)
-    starts, codes = bounds_of(lengths), coded.indices.to_numpy()
-    for rows in slices(texts):
-        bounds = first_word[rows.start : rows.stop + 1]
-        used = codes[bounds[0] : bounds[-1]]
-        joined = ids[ranges(starts[used], lengths[used])]
-        yield from (joined[start:end] for start, end in pairwise(bounds_of(lengths[used])[bounds - bounds[0]]))
+class TextEncoder:
+    """Gives exactly the ids of ``tokenizer.encode(text, add_special_tokens=False)``."""
 
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._token_bytes = _token_bytes(tokenizer) if _is_plain_byte_level(tokenizer) else None
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        return self._encode_whole(texts) if self._token_bytes is None else self._encode_by_word(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for rows in slices(texts):
+            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+            yield from (np.array(encoding.ids, TOKEN_ID) for encoding in encodings)
+
+    def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        data, text_bounds = _joined(texts)
+        is_cut = _word_starts(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words, first_word = _cut(data, cuts).dictionary_encode(), cuts.searchsorted(text_bounds)
+
+        ids, first_id = self._encode_distinct(words.dictionary)
+        codes, lengths = words.indices.to_numpy(), np.diff(first_id)
+        for rows in slices(texts):
+            bounds = first_word[rows.start : rows.stop + 1]
+            used = codes[bounds[0] : bounds[-1]]
+            joined = ids[ranges(first_id[used], lengths[used])]
+            yield from (joined[start:end] for start, end in pairwise(bounds_of(lengths[used])[bounds - bounds[0]]))
+
+    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and their bounds, which follow from the bytes that each id stands for."""
+        data, bounds = _joined(words)
+        starts_run = ~_word_starts(data)[bounds]
+        starts_run[::WORDS_PER_RUN] = True
+        ids = np.concatenate([np.empty(0, TOKEN_ID), *self._encode_whole(_cut(data, bounds[starts_run]))])
+        return ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds)
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether its tokens spell out the bytes of a text and none crosses one of ``_word_starts``."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and isinstance(model, models.BPE)
         and splitter.use_regex
+        and not (splitter.add_prefix_space or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
         and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
     )
 
 
-def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut into pieces, and the number of each text's first piece.
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
 
-    The byte-level splitter always cuts before a space that follows a visible character, whatever else is around.
-    """
-    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-    text_bounds = bounds_of(pc.binary_length(texts).to_numpy())
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Where, between bytes, a space follows a visible character. The splitter cuts there whatever else is around."""
     is_visible = (data > ord(" ")) & (data <= ord("~"))
     # No character from U+00C0 to U+07FF, which take two bytes, is white space either.
     is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & is_visible[:-1]
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pieces, cuts.searchsorted(text_bounds)
-
-
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids, lengths = [np.empty(0, TOKEN_ID)], np.zeros(len(words), np.int64)
-    for rows in slices(words, CALL_BYTES):
-        encodings = tokenizer.encode_batch_fast(words[rows].to_pylist(), add_special_tokens=False)
-        encoded = [encoding.ids for encoding in encodings]
-        lengths[rows] = list(map(len, encoded))
-        ids.append(np.fromiter(chain.from_iterable(encoded), TOKEN_ID))
-    return np.concatenate(ids), lengths
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = (data[1:] == ord(" ")) & is_visible[:-1]
+    return starts
+
+
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and their bounds."""
+    bounds = bounds_of(pc.binary_length(texts).to_numpy())
+    return np.frombuffer(pa.concat_arrays([texts]).buffers()[2], np.uint8, bounds[-1]), bounds
+
+
+def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
