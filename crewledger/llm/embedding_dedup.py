@@ -7,7 +7,6 @@ by their exact cosine. No pair leaves a task: only counts of links and a spannin
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

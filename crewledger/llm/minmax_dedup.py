@@ -61,7 +61,7 @@ class Similarity:
 
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, the smallest id it is connected to and whether that is its own.
+    """One row per input row: ``doc_id``, ``n_shingles``, the smallest id it reaches and whether that is its own.
 
     Words lie between ASCII white space, with A-Z in lower case. A text's set holds the 64-bit hashes of its distinct
     shingles; a text with fewer words than a shingle is one shingle. A null text or one without words has an empty

@@ -1,4 +1,4 @@
-"""Mixing sources to target weights, with a multivariate hypergeometric splitting tree. Only built-in functions are used.
+"""Mixing sources to target weights by a multivariate hypergeometric splitting tree, with built-in functions only.
 
 Each source's documents are put in a seeded random order, which is read, again and again if need be, until its quota
 of words is met. That stream is cut into blocks. A binary tree over the output shards splits the sources' numbers of

@@ -75,7 +75,7 @@ def fit_toxicity_model(
     examples = texts.join(F.broadcast(weights), "doc_id")
 
     model = _lexicon(examples, max_features, prior, min_log_odds)
-    clean = examples.where("NOT toxic").select("weight", _scan(documents, model).alias("scan")).select("weight", "scan.*")
+    clean = examples.where("NOT toxic").withColumn("scan", _scan(documents, model)).select("weight", "scan.*")
     total_score = F.aggregate("segments.log_odds", F.lit(0.0), lambda total, score: total + score)
     measures = (F.sum(F.col("weight") * measure) for measure in (F.col("tokens"), F.size("segments"), total_score))
     # One imagined segment keeps the fit defined, and leans it to a decay of 1, which holds for true log-odds.

@@ -73,7 +73,8 @@ def test_weak_parts_need_a_complement_in_their_scope():
 
 def test_reach_is_exact_wherever_the_cells_fall():
     placements = [(lead, gap) for lead in range(12) for gap in (1, 9, 10, 11, 30)]
-    texts = [" " * lead + (" " * gap).join(parts) for lead, gap in placements for parts in ([URL, RANDOM], [RANDOM, URL])]
+    orders = ([URL, RANDOM], [RANDOM, URL])
+    texts = [" " * lead + (" " * gap).join(parts) for lead, gap in placements for parts in orders]
     expected = [2 * (gap <= 10) for _, gap in placements for _ in range(2)]
     assert list(map(len, reported(texts, reach=10))) == expected
 

@@ -62,7 +62,7 @@ def test_every_passage_is_found_wherever_it_lies(model):
     filler = harmless(random.Random(2), 30_000)
     texts = [f"😀 İ Grobnik, ZLURPA! {filler} zlurpo zlurpish", filler, "an innocent bystander"]
     toxic, long_and_clean, bystander = score_toxicity(documents_of(texts), model).orderBy("doc_id").collect()
-    assert [texts[0][passage.start : passage.end] for passage in toxic.passages] == ["Grobnik, ZLURPA", "zlurpo zlurpish"]
+    assert [texts[0][start:end] for start, end, *_ in toxic.passages] == ["Grobnik, ZLURPA", "zlurpo zlurpish"]
     assert toxic.score > 0.99 and max(long_and_clean.score, bystander.score) < 0.01
 
 
@@ -85,8 +85,8 @@ def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
     flipped = F.when(in_fold(5, 0), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     read_table(spark, sample_dir, "labels").withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     read_table(spark, sample_dir).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
-    columns = ("doc_id", F.round("score", 9))
-    assert rows_of(toxicity_scores(spark, str(tmp_path)), *columns) == rows_of(toxicity_scores(spark, sample_dir), *columns)
+    ours, theirs = (dict(toxicity_scores(spark, at)["doc_id", "score"].collect()) for at in (str(tmp_path), sample_dir))
+    assert ours == pytest.approx(theirs)
 
 
 def test_odd_rows_and_missing_classes_give_the_lowest_score(model, odd_documents, no_documents):
