@@ -1,9 +1,11 @@
 """The standing audits of the raw tables and of the readiness fact."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from crewledger.quality.sequences import GAP_POLICIES, range_violations, sequenc
 from crewledger.sources.raw import Sources, declared_schema
 from crewledger.vocabulary import DEFAULT_RUN_TIME, LOG_ORDER, USER_PROJECT, USER_PROJECT_LOCALE
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Rows:
@@ -33,8 +37,9 @@ class Rows:
         return sources.read(self.table).where(self.where)
 
     def countable(self, sources: Sources) -> DataFrame:
-        """The rows, or the distinct values if a column is named."""
-        return self.read(sources).select(self.column).distinct() if self.column else self.read(sources)
+        """The rows, or the distinct values if a column is named. Columns that play no part may be missing."""
+        rows = sources.read_intact_columns(self.table).where(self.where)
+        return rows.select(self.column).distinct() if self.column else rows
 
 
 ACTIVE_ACCOUNTS = "user_status = 'ACTIVE'"
@@ -67,6 +72,12 @@ FRESHNESS_RULES = {
     "activity_fresh": Rows("activity_log", "date_created"),
     "projects_fresh": Rows("projects", "date_created"),
 }
+TABLE_RULE_COLUMNS = {
+    "left_count": "bigint",
+    "right_count": "bigint",
+    "most_recent": "timestamp_ntz",
+    "failures": "bigint",
+}
 
 # The rules for the rows of each table, which the named column identifies.
 ROW_RULES = {
@@ -142,18 +153,32 @@ def check_column_rules(spark: SparkSession, source_dir: str, output_dir: str | N
     return report.read()
 
 
+def _apply_table_rule(name: str, sources: Sources, run_time: datetime) -> DataFrame:
+    if name in COUNT_RULES:
+        compare, left, right = COUNT_RULES[name]
+        return compare(left.countable(sources), right.countable(sources))
+    dated = FRESHNESS_RULES[name]
+    rows = sources.read_intact_columns(dated.table).where(dated.where)
+    return comparisons.freshness(rows, dated.column, ago(run_time, MAX_AGE_DAYS, "day"))
+
+
 def check_table_rules(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Check row counts between tables and the freshness of tables, and store each result."""
+    """Check row counts between tables and the freshness of tables, and store each result.
+
+    A rule whose table or column is missing fails with null counts and does not keep the others from running.
+    """
     run = Run(spark, source_dir, output_dir)
-    results = {
-        name: compare(left.countable(run.sources), right.countable(run.sources))
-        for name, (compare, left, right) in COUNT_RULES.items()
-    }
-    for name, rows in FRESHNESS_RULES.items():
-        results[name] = comparisons.freshness(rows.read(run.sources), rows.column, ago(run_time, MAX_AGE_DAYS, "day"))
-    columns = ["check_name", "left_count", "right_count", "most_recent", "failures"]
+    blank = spark.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in TABLE_RULE_COLUMNS.items()))
+    results = {}
+    for name in (*COUNT_RULES, *FRESHNESS_RULES):
+        try:
+            results[name] = _apply_table_rule(name, run.sources, run_time)
+        except (AnalysisException, FileNotFoundError) as error:
+            log.warning("Check %s cannot be evaluated: %s", name, str(error).splitlines()[0])
+            results[name] = blank
+    columns = ["check_name", *TABLE_RULE_COLUMNS]
     report = run.table("check_table_rules")
     report.replace(with_verdict(union_tables(results, source_column="check_name").select(*columns)))
     return report.read()
@@ -169,8 +194,8 @@ def check_table_equality(spark: SparkSession, source_dir: str, output_dir: str |
     """Store where the assignments and the end of their status log disagree, with the failure score beside it."""
     run = Run(spark, source_dir, output_dir)
     current = run.sources.read("assignments").select(*USER_PROJECT, F.col("assignment_status").alias("compared_status"))
-    log = run.sources.read("status_changes").where(F.col("project_id").isNotNull())
-    latest = keep_first(log, USER_PROJECT, [F.desc(column) for column in LOG_ORDER])
+    changes = run.sources.read("status_changes").where(F.col("project_id").isNotNull())
+    latest = keep_first(changes, USER_PROJECT, [F.desc(column) for column in LOG_ORDER])
     logged = latest.withColumnRenamed("new_status", "compared_status")
 
     differences = run.table("check_table_equality")
@@ -211,9 +236,9 @@ def check_exclusive_ranges(
 
 def check_sequential_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gaps and repeats in the activity log's ids, and gaps in its hours."""
-    log = Sources(spark, source_dir).read("activity_log")
-    hours = log.select(hour_start("date_created").alias("hour")).distinct()
-    in_ids = sequence_breaks(log, "log_id")
+    activity = Sources(spark, source_dir).read("activity_log")
+    hours = activity.select(hour_start("date_created").alias("hour")).distinct()
+    in_ids = sequence_breaks(activity, "log_id")
     in_hours = sequence_breaks(hours, "hour", unit="hour", segment=F.to_date("hour"))
     found = {"log_id": in_ids.toDF("previous_id", "log_id"), "hour": in_hours.toDF("previous_hour", "log_hour")}
     return union_tables(found, source_column="check_name")

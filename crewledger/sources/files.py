@@ -34,6 +34,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._entry(name)).isFile()
+
     def modified_at(self, name: str) -> int:
         return self._fs.getFileStatus(self._entry(name)).getModificationTime()
 

@@ -4,10 +4,11 @@ import re
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import StructType
 
 from crewledger.session import tune
 from crewledger.sources.files import Folder
+from crewledger.sources.footers import guarded, missing_in_any_file, missing_in_one_file
 from crewledger.sources.schemas import SCHEMAS
 
 SUFFIX = ".parquet"
@@ -15,7 +16,7 @@ MAX_BYTES_PER_TRIGGER = 64 * 1024**3
 
 
 class MissingColumnsError(ValueError):
-    """A raw table lacks columns that its declared schema has."""
+    """A file of a raw table lacks columns that its declared schema has."""
 
 
 class Sources:
@@ -26,27 +27,30 @@ class Sources:
         self._folder = Folder(spark, source_dir)
 
     def read(self, table: str) -> DataFrame:
-        """A table with its declared schema."""
-        self.verify(table)
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._folder.join(table + SUFFIX))
+        """A table with its declared schema. Stops if any of its files lacks a column."""
+        rows, missing = self._open(table)
+        if missing:
+            raise MissingColumnsError(f"{self._folder.join(table + SUFFIX)} lacks {', '.join(sorted(missing))}")
+        return rows
+
+    def read_intact_columns(self, table: str) -> DataFrame:
+        """A table with those of its declared columns that all of its files have in full."""
+        rows, missing = self._open(table)
+        intact = rows.drop(*{path.partition(".")[0] for path in missing})
+        # A dropped column could still be named in a filter, so it must not be read in the first place.
+        return self.spark.read.schema(intact.schema).parquet(self._folder.join(table + SUFFIX)) if missing else rows
 
     def read_as_found(self, table: str) -> DataFrame:
         """A table with whatever columns its files have."""
-        return self.spark.read.parquet(self._folder.join(table + SUFFIX))
+        return self.spark.read.parquet(self._folder.join(table + SUFFIX), mergeSchema=True)
 
     def stream(self, table: str, max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
-        """A table's files as they arrive, with its declared schema."""
-        self.verify(table)
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes_per_trigger)
+        """A table's files as they arrive, with its declared schema. A file that lacks a column stops the stream."""
+        reader = self.spark.readStream.schema(self.read(table).schema)
         # A plain path must be a folder; a glob may match a folder or a single file.
-        return reader.parquet(self._folder.join("{" + table + SUFFIX + "}"))
-
-    def verify(self, table: str) -> None:
-        """Stop if a declared column is missing, which Spark would silently fill with nulls."""
-        name = table + SUFFIX
-        if not self._folder.has(name):
-            raise FileNotFoundError(self._folder.join(name))
-        _verify_columns(self.spark, table, self._folder.join(name), self._folder.modified_at(name))
+        path = self._folder.join("{" + table + SUFFIX + "}")
+        rows = reader.option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(path)
+        return rows if self._folder.is_file(table + SUFFIX) else guarded(rows)
 
     def matching(self, pattern: str, exclude: str | None = None) -> dict[str, DataFrame]:
         """The tables, by lower-case name, that are ``LIKE pattern`` and not ``LIKE exclude``, ignoring case."""
@@ -57,28 +61,23 @@ class Sources:
             if _like(table, pattern) and not (exclude and _like(table, exclude))
         }
 
+    def _open(self, table: str) -> tuple[DataFrame, set[str]]:
+        name, path = table + SUFFIX, self._folder.join(table + SUFFIX)
+        if not self._folder.has(name):
+            raise FileNotFoundError(path)
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(path)
+        files = len(rows._jdf.inputFiles())
+        return rows, _missing_fields(self.spark, table, path, files, self._folder.modified_at(name))
+
 
 def declared_schema(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
 
 
 @lru_cache(maxsize=256)
-def _verify_columns(spark: SparkSession, table: str, path: str, modified_at: int) -> None:
-    """Compare a file footer with the declared schema, once per ``modified_at`` of the path."""
-    missing = _field_paths(declared_schema(table)) - _field_paths(spark.read.parquet(path).schema)
-    if missing:
-        raise MissingColumnsError(f"{path} lacks {', '.join(sorted(missing))}")
-
-
-def _field_paths(data_type: DataType, prefix: str = "") -> set[str]:
-    if isinstance(data_type, ArrayType):
-        return _field_paths(data_type.elementType, prefix)
-    paths: set[str] = set()
-    if isinstance(data_type, StructType):
-        for field in data_type:
-            path = prefix + field.name.lower()
-            paths |= {path} | _field_paths(field.dataType, path + ".")
-    return paths
+def _missing_fields(spark: SparkSession, table: str, path: str, files: int, modified_at: int) -> set[str]:
+    """Looked up again only when the number of files or the path's ``modified_at`` changes."""
+    return (missing_in_one_file if files == 1 else missing_in_any_file)(spark, path, declared_schema(table))
 
 
 def _like(name: str, pattern: str) -> bool:

@@ -82,4 +82,10 @@ SCHEMAS = {
             phase_name: string,
             rater_scores: array<struct<rater: string, scores: array<struct<metric: string, score: double>>>>>>
     """,
+    "account_details": """
+        user_id bigint, street string, city string, postal_code string, postal_country string, browser_zone string,
+        photo_hash string, resume_hash string, resume_text string
+    """,
+    "support_tickets": "ticket_id bigint, user_id bigint, topic string, body string, date_created timestamp_ntz",
+    "zone_countries": "entry_id bigint, zone_name string, country string",
 }

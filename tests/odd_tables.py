@@ -45,6 +45,18 @@ LOCALES = ["qaa_XAA", "qab_QMA", "qa", "qac_X"]
 ADDRESSES = [f"192.0.2.{host}" for host in range(1, 25)] + ["2001:DB8::1", "2001:db8::1", ""]
 CAMPAIGNS = ["Spring_Campaign_1", "spring campaign 1", "Campaign", "Campaign\n", "", "é", "ü", *"abcdefghijklmnopqr"]
 EMAILS = ["a@example.org", "A@example.org", " a@example.org", "a.1+x@example.org", "b@x@y.test", "b", "é😀@x", ""]
+WORDS = "my pay for task 7 in été did not come so please look at it".split()
+TICKETS = [
+    *(" ".join(WORDS[start:end]) for start in range(4) for end in range(11, 16)),
+    *(separator.join(WORDS).upper() for separator in (", ", "_", "\u00a0")),
+    *(" ".join([*WORDS[::-1][:11], extra]) for extra in "abcdefgh"),
+    "so so " * 6,
+    "",
+]
+STREETS = [
+    "1 Elm Road", "1, ELM road", "Elm Road 1", "1 Elm Rd", "1 Elms Roads", "1 lm Roa", "x1 Elm Road", "1 Élm Röad",
+    "1 élm 😀oad", "12 Elm Road", "1-2 Elm Road", "ab", "a", "xy", "abc", "cab", " - ",
+]
 
 POOLS: dict[str, list[Any]] = {
     "user_id": list(range(-1, 48)),
@@ -119,6 +131,13 @@ POOLS: dict[str, list[Any]] = {
     "utm_campaign": CAMPAIGNS + CAMPAIGNS[:2] * 4,
     "email": EMAILS,
     "owner_email": EMAILS,
+    "body": TICKETS,
+    "street": STREETS,
+    "postal_code": [*["Z1 1", "z11"] * 5, "Z2", "."],
+    "postal_country": [*["XA", "x-a"] * 5, "QM"],
+    "browser_zone": ["North", "South", "East", "north"],
+    "zone_name": ["North", "South", "East", "West"],
+    "resume_text": ["A@EXAMPLE.org +999 00 12", "B é 1 or 2", "É", " ", ""],
 }
 POOLS_BY_TYPE: dict[str, list[Any]] = {
     "bigint": [1, 2, 3, 4],
@@ -143,6 +162,9 @@ SHAPES = {
     "invoices": (150, "invoice_id user_id invoice_status date_created"),
     "invoice_lines": (1200, "line_id invoice_id is_special"),
     "process_steps": (1000, "step_id process_id user_id process_type step_order step_status date_created"),
+    "account_details": (60, "user_id"),
+    "support_tickets": (60, "ticket_id date_created"),
+    "zone_countries": (10, "entry_id zone_name"),
     "web_events": (200, "event_name epoch_seconds"),
     "exam_batches": (30, "exam_id load_no"),
 }
@@ -154,7 +176,7 @@ CODES = {
     "suspicious_ip": ADDRESSES[1:3],
     "paid_campaign": CAMPAIGNS[:1],
 }
-WITH_COPIES = ("status_changes", "activity_log", "web_events", "exam_batches")
+WITH_COPIES = ("status_changes", "activity_log", "web_events", "exam_batches", "support_tickets")
 
 
 def odd_tables(seed: int) -> dict[str, list[dict[str, Any]]]:

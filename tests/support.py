@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from typing import Any
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -32,6 +33,25 @@ def add_file(source_dir: Path, table: str, records: Iterable[Record]) -> None:
     pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
+def add_file_without(source_dir: Path, table: str, column: str) -> None:
+    """Land a file of one row in which a declared column is missing."""
+    add_file(source_dir, table, [{}])
+    newest = max((source_dir / f"{table}.parquet").iterdir())
+    pq.write_table(pq.read_table(newest).drop_columns(column), newest)
+
+
+@contextmanager
+def unreadable(files: Iterable[str]) -> Iterator[None]:
+    """Spoil some of a test's own Parquet files for a while, so that any attempt to read them fails."""
+    contents = {(path := Path(unquote(urlparse(file).path))): path.read_bytes() for file in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def write_sources(source_dir: Path, **tables: Iterable[Record]) -> str:
     """Write the given raw tables, and all others empty."""
     for table in SCHEMAS:
