@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import moment
-from crewledger.plans.model import model
+from crewledger.plans.model import model, upserted_by
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null, unique
-from crewledger.sources.stored import StoredTable
 
 # The stretches of the log that successive runs read, each from its first time up to, not including, its second.
 DEFAULT_LOG_WINDOWS = ((datetime.min, datetime(2024, 6, 1)), (datetime(2024, 5, 1), datetime.max))
@@ -22,7 +20,7 @@ DEFAULT_LOG_WINDOWS = ((datetime.min, datetime(2024, 6, 1)), (datetime(2024, 5,
     "projects",
     "contributors",
     table="last_access_load",
-    store=partial(StoredTable.upsert, keys=["project_id", "user_id"]),
+    store=upserted_by("user_id", "project_id"),
     checks=[not_null("unique_key"), unique("unique_key")],
 )
 def find_last_access(activity_log: DataFrame, projects: DataFrame, contributors: DataFrame) -> DataFrame:

@@ -6,11 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.loads.modes import insert_by_period
+from crewledger.loads.modes import PERIODS_PER_WRITE, insert_by_period
 from crewledger.operators.layout import place_in_file, sorted_layout
 from crewledger.plans.run import Run
 
-PERIOD_REPORT = "period_report"
 DEFAULT_BACKFILL_START = datetime(2022, 7, 1)
 DEFAULT_BACKFILL_STOPS = (datetime(2023, 7, 1), datetime(2024, 7, 1))
 
@@ -23,6 +22,7 @@ def status_backfill_by_period(
     stops: Sequence[datetime] = DEFAULT_BACKFILL_STOPS,
     period: str = "week",
     full_refresh: bool = False,
+    periods_per_write: int = PERIODS_PER_WRITE,
 ) -> DataFrame:
     """Backfill the status log with one run per stop, each resuming from what is stored, and return the table.
 
@@ -30,12 +30,11 @@ def status_backfill_by_period(
     """
     run = Run(spark, source_dir, output_dir)
     table, log = run.table("status_backfill_by_period"), run.sources.read("status_changes")
-    report = table.companion(PERIOD_REPORT)
     for run_no, stop in enumerate(stops, start=1):
-        afresh = full_refresh and run_no == 1
-        rows = log.withColumn("run_no", F.lit(run_no))
-        periods = insert_by_period(table, rows, "date_created", start, stop, period, full_refresh=afresh)
-        (report.replace if afresh else report.append)(periods)
+        rows, afresh = log.withColumn("run_no", F.lit(run_no)), full_refresh and run_no == 1
+        insert_by_period(
+            table, rows, "date_created", start, stop, period, full_refresh=afresh, periods_per_write=periods_per_write
+        )
     return table.read()
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from crewledger.marts.lookups import locales, of_kind
 from crewledger.plans.model import RUN_TIME, Model, model
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null
+from crewledger.sources.stored import StoredTable
 from crewledger.vocabulary import WORKING, account_is, assignment_is, business_time
 
 # The last three runs before the default run time. The second falls just after midnight in the business's zone.
@@ -31,7 +31,9 @@ DESCRIBED_GROUP = (
     "to_locale_lang",
 )
 
-_upsert_business_date = partial(upsert_from_mark, keys=["unique_key"], column="fact_date")
+
+def _upsert_business_date(table: StoredTable, counts: DataFrame) -> None:
+    upsert_from_mark(table, counts, ["unique_key"], F.unix_date("fact_date"), "fact_date")
 
 
 @model("contributors", "lookups", RUN_TIME)

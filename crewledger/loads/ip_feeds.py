@@ -1,5 +1,7 @@
 """The two vendor feeds about IP addresses: ratings of single logins, and checks of workers named by email."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from crewledger.operators.dedupe import keep_first
 from crewledger.operators.joins import expand
 from crewledger.operators.merges import newest_wins
 from crewledger.operators.union import stack
-from crewledger.plans.model import model
+from crewledger.plans.model import Store, model
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null, unique
-from crewledger.sources.stored import StoredTable
+from crewledger.sources.stored import StoredTable, key_range
 
 REJECTED = "rejected"
 # Of two rows with one vendor key, the one that landed later counts, whatever their own times say.
@@ -39,9 +41,17 @@ def _rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reject_reason").isNotNull())
 
 
-def set_aside_rejects(table: StoredTable, screened: DataFrame, delivery: int | None) -> None:
-    """Keep the rejected rows as they landed, with their reason. Call this before storing the delivery itself."""
-    table.companion(REJECTED).append(_rejected(screened), delivery)
+def set_aside_rejects(table: StoredTable, screened: DataFrame) -> None:
+    """Keep the rejected rows as they landed, with their reason, and each of them once."""
+    table.companion(REJECTED).upsert(_rejected(screened), ["arrival_id"], key_range("arrival_id"))
+
+
+def _load_deliveries(table: StoredTable, screened: DataFrame, store: Store) -> None:
+    with pending_deliveries(table, screened, "batch_no") as deliveries:
+        if deliveries:
+            set_aside_rejects(table, stack(deliveries))
+        for delivery in deliveries:
+            store(table, delivery)
 
 
 def latest_ratings(screened: DataFrame) -> DataFrame:
@@ -64,20 +74,15 @@ def latest_ratings(screened: DataFrame) -> DataFrame:
     return keep_first(typed, ["quality_id"], [F.desc(column) for column in LANDING_ORDER])
 
 
-def store_ratings(table: StoredTable, screened: DataFrame, delivery: int | None) -> None:
-    set_aside_rejects(table, screened, delivery)
-    table.upsert(latest_ratings(screened), ["quality_id"], newest_wins(*LANDING_ORDER), delivery)
-
-
-def _load_ratings(table: StoredTable, screened: DataFrame) -> None:
-    for number, delivery in pending_deliveries(table, screened, "batch_no"):
-        store_ratings(table, delivery, number)
+def store_ratings(table: StoredTable, screened: DataFrame) -> None:
+    """The order in which rows are stored does not matter, and neither does storing them twice."""
+    table.upsert(latest_ratings(screened), ["quality_id"], key_range("quality_id"), newest_wins(*LANDING_ORDER))
 
 
 @model(
     "ip_feed",
     table="ip_quality_load",
-    store=_load_ratings,
+    store=partial(_load_deliveries, store=store_ratings),
     checks=[unique("quality_id"), not_null(*REQUIRED["quality"])],
 )
 def screen_ratings(feed: DataFrame) -> DataFrame:
@@ -104,13 +109,11 @@ def typed_checks(screened: DataFrame) -> DataFrame:
     )
 
 
-def _load_checks(table: StoredTable, screened: DataFrame) -> None:
-    for number, delivery in pending_deliveries(table, screened, "batch_no"):
-        set_aside_rejects(table, delivery, number)
-        append_above_mark(table, typed_checks(delivery), "created_at", number)
+def _append_checks(table: StoredTable, screened: DataFrame) -> None:
+    append_above_mark(table, typed_checks(screened), "created_at")
 
 
-@model("ip_feed", "contributors", table="ip_check_load", store=_load_checks)
+@model("ip_feed", "contributors", table="ip_check_load", store=partial(_load_deliveries, store=_append_checks))
 def screen_checks(feed: DataFrame, contributors: DataFrame) -> DataFrame:
     """The check feed on its way into the table. An accepted row appears once per account with exactly its email."""
     screened = _screen(feed, "check").select(
@@ -127,7 +130,7 @@ def list_rejects(feed: DataFrame) -> DataFrame:
 
 
 def ip_quality_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type, validate and upsert every new delivery of the IP-quality feed, and return the table."""
+    """Type, validate and upsert every new or grown delivery of the IP-quality feed, and return the table."""
     return Run(spark, source_dir, output_dir).publish(screen_ratings).drop(*LANDING_ORDER)
 
 

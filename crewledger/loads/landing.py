@@ -11,13 +11,14 @@ from crewledger.functions.dates import ago
 from crewledger.functions.text import surrogate_key
 from crewledger.loads.modes import pending_deliveries
 from crewledger.operators.dedupe import keep_first
+from crewledger.operators.merges import newest_wins
 from crewledger.operators.nested import child_rows, position_columns
 from crewledger.operators.union import stack
 from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
 from crewledger.quality.comparisons import equal_row_count
 from crewledger.quality.report import with_verdict
-from crewledger.sources.stored import StoredTable
+from crewledger.sources.stored import StoredTable, key_range
 from crewledger.vocabulary import DEFAULT_RUN_TIME
 
 STAMP_LOOKBACK_DAYS = 10
@@ -65,8 +66,9 @@ def flatten(level: Level, documents: DataFrame, run_time: datetime) -> DataFrame
 
 
 def _load_master(table: StoredTable, rows: DataFrame) -> None:
-    for number, load in pending_deliveries(table, rows, "load_no"):
-        table.upsert(load, ["unique_key"], delivery=number)
+    with pending_deliveries(table, rows, "load_no") as loads:
+        for load in loads:
+            table.upsert(load, ["unique_key"], key_range("exam_id"), newest_wins("load_no", "stamped_at"))
 
 
 MASTERS = tuple(
@@ -95,7 +97,7 @@ def compare_row_counts(batches: DataFrame, *masters: DataFrame) -> DataFrame:
 def landing_master_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Upsert every new load of documents into the five master tables, check their sizes, and return their rows."""
+    """Upsert every new or grown load of documents into the five masters, check their sizes, and return their rows."""
     run = Run(spark, source_dir, output_dir, run_time)
     run.publish(*MASTERS, compare_row_counts)
     return stack(
@@ -104,8 +106,9 @@ def landing_master_load(
     ).select("table_name", "unique_key", "exam_id", *POSITIONS, "payload", "score", "load_no")
 
 
-def check_landing_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The size check of ``landing_master_load`` without loading: a master ends up with every key ever delivered."""
-    batches = Run(spark, source_dir).sources.read("exam_batches")
-    masters = (child_rows(batches, level.path).select(*level.key_columns).distinct() for level in LEVELS)
-    return compare_row_counts(batches, *masters)
+def check_landing_row_counts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the stored master tables against the current documents. Only a master that is missing is loaded first."""
+    run = Run(spark, source_dir, output_dir)
+    if missing := [master for master in MASTERS if not run.table(master.table).exists()]:
+        run.publish(*missing)
+    return compare_row_counts(run.sources.read("exam_batches"), *(run.table(master.table).read() for master in MASTERS))

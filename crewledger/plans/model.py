@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from crewledger.operators.layout import sorted_layout
 from crewledger.quality.rules import Rule
-from crewledger.sources.stored import StoredTable
+from crewledger.sources.stored import StoredTable, key_range
 
 RUN_TIME = "run_time"
 
@@ -59,3 +59,8 @@ def model(
 def sorted_by(*columns: str) -> Store:
     """Replace the table with files that are sorted for reading by these columns."""
     return lambda table, rows: table.replace(sorted_layout(rows, columns))
+
+
+def upserted_by(*keys: str) -> Store:
+    """Upsert by these keys, in partitions that are ranges of the first."""
+    return lambda table, rows: table.upsert(rows, keys, key_range(keys[0]))

@@ -11,6 +11,7 @@ from crewledger.operators.union import union_tables
 from crewledger.plans.concurrency import run_in_order
 from crewledger.plans.model import RUN_TIME, Model
 from crewledger.quality.report import check_report
+from crewledger.sources.files import Journal
 from crewledger.sources.raw import Sources
 from crewledger.sources.scratch import materialize, new_folder
 from crewledger.sources.stored import StoredTable
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 
 CHECK_REPORT = "check_report"
 FAILING_ROWS = "failing_rows"
+PASSED_CHECKS = "passed_checks"
 
 
 class Run:
@@ -58,17 +60,25 @@ class Run:
         return stored[0]
 
     def check(self, target: Model) -> None:
-        """Run a model's checks on its stored table, and keep the report and any failing rows beside the table."""
+        """Run a model's checks on its stored table, and keep the report and any failing rows beside the table.
+
+        Of an upserted table, only the partitions that have changed since it last passed are checked.
+        """
         table = self.table(target.table)
-        rows, report, failing_rows = table.read(), table.companion(CHECK_REPORT), table.companion(FAILING_ROWS)
+        report, failing_rows = table.companion(CHECK_REPORT), table.companion(FAILING_ROWS)
+        passes = Journal(self.spark, posixpath.join(table.path, PASSED_CHECKS))
+        rows = table.read(changed_after=(passes.last() or {}).get("write", 0))
         report.replace(check_report(rows, target.checks))
         failures = dict(report.read().where("NOT passed").select("check_name", "failures").collect())
         for name, count in failures.items():
             log.warning("%s fails %s %s times", target.table, name, count)
         if broken := {rule.name: rule.violations(rows) for rule in target.checks if failures.get(rule.name)}:
             failing_rows.replace(union_tables(broken, source_column="check_name"))
-        elif failing_rows.exists():
+            return
+        if failing_rows.exists():
             failing_rows.replace(failing_rows.read().where("false"))
+        if (version := table.version()).partitions and not failures:
+            passes.add({"write": version.last_write})
 
 
 class _Evaluation:

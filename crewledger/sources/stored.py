@@ -1,36 +1,55 @@
 """Result tables on plain Parquet that change wholly or not at all.
 
-New rows always go to a new folder. They become part of the table when a small record that lists the table's
-files is added to its journal, so a reader sees the version before a write or the one after it, and a stopped
-job leaves the previous version intact. Nothing is ever overwritten or removed. A table has one writer at a time.
+Every write goes to a new, numbered folder. It becomes part of the table when a small record is added to the table's
+journal, so a reader sees the version before a write or the one after it, and a stopped job leaves the previous
+version intact. Nothing is ever overwritten or removed. A table has one writer at a time.
 """
 
 import posixpath
-import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date, datetime
+from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewledger.operators.joins import having_keys
 from crewledger.operators.merges import Merge, incoming_wins
 from crewledger.sources.files import Folder, Journal
+from crewledger.sources.scratch import materialize
+from crewledger.sources.widening import widened
 
-# A data file lies at <table>/data/<write>/<file>.
-FILE_DEPTH = 3
+PARTITION = "partition_no"
+KEYS_PER_RANGE = 100_000
+MAX_KEY_RANGES = 4096
+MARK_PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "int": int, "bigint": int}
+
+
+def key_range(column: str) -> Column:
+    """Partitions of neighbouring ids. The ranges wrap around, so there are only so many however sparse the ids are."""
+    return F.pmod(F.floor(F.col(column) / KEYS_PER_RANGE), F.lit(MAX_KEY_RANGES))
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders and files, and the last numbered delivery that it contains."""
+    """One state of a table.
+
+    Attributes:
+        writes: the folders of a table that is replaced or appended to, as runs of a first and a last number.
+        partitions: for a table that is upserted, the number of the folder that holds each partition.
+        delivery: the last numbered delivery that the table contains.
+        marks: the greatest value that was ever written to a column, as text, where a load asked to keep it.
+    """
 
     number: int = 0
     schema: dict[str, Any] | None = None
-    paths: list[str] = field(default_factory=list)
+    last_write: int = 0
+    writes: list[list[int]] = field(default_factory=list)
+    partitions: dict[str, int] = field(default_factory=dict)
     delivery: int | None = None
+    marks: dict[str, str] = field(default_factory=dict)
 
     def contains(self, delivery: int | None) -> bool:
         return delivery is not None and self.delivery is not None and delivery <= self.delivery
@@ -40,13 +59,15 @@ class StoredTable:
     """A result table in a folder of its own.
 
     ``append`` and ``upsert`` take an optional ascending ``delivery`` number and ignore one that the table already
-    contains, which makes a replay after a stop harmless.
+    contains, which makes the replay of a stream's batch harmless. With ``mark``, they keep that column's high-water
+    mark in the version record.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
         self._journal = Journal(spark, posixpath.join(self.path, "versions"))
+        self._data = Folder(spark, posixpath.join(self.path, "data"))
 
     def companion(self, name: str) -> "StoredTable":
         """A table that belongs with this one, such as its rejected rows or its check report."""
@@ -58,90 +79,119 @@ class StoredTable:
     def exists(self) -> bool:
         return len(self._journal) > 0
 
-    def read(self) -> DataFrame:
-        """The current version. Later writes do not affect the returned frame."""
+    def read(self, changed_after: int = 0) -> DataFrame:
+        """The current version, but for partitions that no write after the numbered one has touched.
+
+        Later writes do not affect the returned frame.
+        """
         current = self.version()
-        if current.schema is None:
-            raise FileNotFoundError(f"No table is stored at {self.path}")
-        return self._scan(StructType.fromJson(current.schema), current.paths)
+        return self._scan(current, [name for name, write in current.partitions.items() if write > changed_after])
+
+    def read_partitions_of(self, rows: DataFrame, partition: Column) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong in."""
+        return self._scan(self.version(), _partitions_of(rows, partition))
 
     def high_water_mark(self, column: str) -> Any:
-        """The greatest stored value of a column; None while there is none."""
-        return self.read().agg(F.max(column)).first()[0] if self.exists() else None
+        """The greatest value of a column, from the version record if it is kept there; None while there is none."""
+        current = self.version()
+        if column in current.marks:
+            column_type = StructType.fromJson(current.schema)[column].dataType.simpleString()
+            return MARK_PARSERS[column_type](current.marks[column])
+        return self.read().agg(F.max(column)).first()[0] if current.schema else None
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._commit(Version(self.version().number), rows.schema, [self._write(rows)])
+        current = self.version()
+        write = self._write(current, rows)
+        self._commit(Version(current.number, rows.schema.jsonValue(), write, [[write, write]]))
 
-    def append(self, rows: DataFrame, delivery: int | None = None) -> None:
+    def append(self, rows: DataFrame, delivery: int | None = None, mark: str | None = None) -> None:
         current = self.version()
-        if not current.contains(delivery):
-            rows = self._conform(rows, current)
-            self._commit(current, rows.schema, [*current.paths, self._write(rows)], delivery)
+        if current.contains(delivery):
+            return
+        rows = self._conform(rows, current)
+        write = self._write(current, rows)
+        continues = current.writes and current.writes[-1][1] == write - 1
+        writes = [*current.writes[:-1], [current.writes[-1][0], write]] if continues else [*current.writes, [write] * 2]
+        self._commit(replace(self._after(current, write, rows, delivery, mark), writes=writes))
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], merge: Merge = incoming_wins, delivery: int | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partition: Column,
+        merge: Merge = incoming_wins,
+        delivery: int | None = None,
+        *,
+        mark: str | None = None,
+        widen: bool = False,
     ) -> None:
         """Add ``rows`` in place of the stored rows with equal ``keys``, or ``merge`` them in another way.
 
-        Only the files that hold one of the keys are written again; of the others, just the key columns are read.
+        ``partition`` is a whole number that follows from the keys, the same in every upsert of a table. Only the
+        partitions that the rows belong in are read and written. With ``widen``, the rows may bring further columns
+        and wider types; otherwise their columns must be the table's.
         """
         current = self.version()
         if current.contains(delivery):
             return
-        rows = self._conform(rows, current)
-        arrival = self._write(rows)
-        paths = [*current.paths, arrival]
-        if current.paths:
-            stored, incoming = self._scan(rows.schema, current.paths), self._scan(rows.schema, [arrival])
-            if touched := _files_holding(stored, incoming, keys):
-                merged = merge(self._scan(rows.schema, sorted(touched)), incoming, keys)
-                untouched = {_within_table(file) for file in stored.inputFiles()} - touched
-                paths = [*sorted(untouched), self._write(merged.to(stored.schema))]
-        self._commit(current, rows.schema, paths, delivery)
-
-    def compact(self) -> None:
-        """Rewrite the many small files of frequent loads as evenly sized ones."""
-        current, rows = self.version(), self.read()
-        self._commit(current, rows.schema, [self._write(rows.hint("rebalance"))])
-
-    def superseded_folders(self) -> list[str]:
-        """The data folders that the current version does not use.
-
-        They may be deleted while nothing writes to the table and no reader still has an older version open.
-        """
-        data = Folder(self.spark, posixpath.join(self.path, "data"))
-        in_use = {path.split("/")[1] for path in self.version().paths}
-        return [data.join(name) for name in data.names() if name not in in_use]
-
-    def _conform(self, rows: DataFrame, current: Version) -> DataFrame:
-        """``rows`` in the stored column order. Files of one version must agree, so other columns are refused."""
+        rows = self._conform(rows, current, widen)
+        touched: set[str] = set()
+        if current.partitions or current.writes:
+            rows = materialize(rows, "incoming")
+            touched = _partitions_of(rows, partition) & set(current.partitions)
+            if touched or current.writes:
+                stored = self._scan(replace(current, schema=rows.schema.jsonValue()), touched)
+                rows = merge(stored, rows, keys).to(rows.schema)
+        placed = rows.withColumn(PARTITION, _partition_name(partition)).hint("rebalance", PARTITION)
+        write = self._write(current, placed, PARTITION)
+
+        folders = Folder(self.spark, self._data.join(str(write))).names()
+        written = {name.partition("=")[2]: write for name in folders if name.startswith(PARTITION)}
+        kept = {name: older for name, older in current.partitions.items() if name not in touched}
+        self._commit(replace(self._after(current, write, rows, delivery, mark), writes=[], partitions=kept | written))
+
+    def _conform(self, rows: DataFrame, current: Version, widen: bool = False) -> DataFrame:
         if current.schema is None:
             return rows
-        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(current.schema)}
-        if stored != dict(rows.dtypes):
-            raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
-        return rows.select(*stored)
+        stored = StructType.fromJson(current.schema)
+        if widen:
+            return rows.to(widened(stored, rows.schema))
+        types = {column.name: column.dataType.simpleString() for column in stored}
+        if types != dict(rows.dtypes):
+            raise ValueError(f"{self.path} has the columns {types}, not {dict(rows.dtypes)}")
+        return rows.select(*types)
+
+    def _scan(self, version: Version, partitions: Iterable[str]) -> DataFrame:
+        if version.schema is None:
+            raise FileNotFoundError(f"No table is stored at {self.path}")
+        folders = [str(write) for first, last in version.writes for write in range(first, last + 1)]
+        folders += [f"{version.partitions[n]}/{PARTITION}={n}" for n in partitions if n in version.partitions]
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*map(self._data.join, folders))
 
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(posixpath.join(self.path, path) for path in paths))
+    def _write(self, current: Version, rows: DataFrame, partition_by: str | None = None) -> int:
+        """Write to the next free folder, passing over those that stopped jobs left, and return its number."""
+        write = next(number for number in count(current.last_write + 1) if not self._data.has(str(number)))
+        rows.write.parquet(self._data.join(str(write)), partitionBy=partition_by)
+        return write
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(posixpath.join(self.path, folder))
-        return folder
+    def _after(self, current: Version, write: int, rows: DataFrame, delivery: int | None, mark: str | None) -> Version:
+        """What every incremental write changes in the version."""
+        marks = {}
+        if dict(rows.dtypes).get(mark) in MARK_PARSERS:
+            written = self.spark.read.schema(rows.schema).parquet(self._data.join(str(write)))
+            values = {self.high_water_mark(mark), written.agg(F.max(mark)).first()[0]} - {None}
+            marks = {mark: str(max(values))} if values else {}
+        delivery = current.delivery if delivery is None else delivery
+        return replace(current, schema=rows.schema.jsonValue(), last_write=write, delivery=delivery, marks=marks)
 
-    def _commit(self, previous: Version, schema: StructType, paths: list[str], delivery: int | None = None) -> None:
-        delivery = previous.delivery if delivery is None else delivery
-        version = Version(previous.number + 1, schema.jsonValue(), paths, delivery)
-        self._journal.add(asdict(version), version.number)
+    def _commit(self, changed: Version) -> None:
+        self._journal.add(asdict(replace(changed, number=changed.number + 1)), changed.number + 1)
 
 
-def _within_table(file: str) -> str:
-    return "/".join(file.split("/")[-FILE_DEPTH:])
+def _partition_name(partition: Column) -> Column:
+    return F.coalesce(partition.cast("bigint").cast("string"), F.lit("none"))
 
 
-def _files_holding(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> set[str]:
-    located = stored.select(*keys, F.col("_metadata.file_path").alias("_file"))
-    files = having_keys(located, incoming, keys).select("_file").distinct()
-    return {_within_table(file) for (file,) in files.collect()}
+def _partitions_of(rows: DataFrame, partition: Column) -> set[str]:
+    return {name for (name,) in rows.select(_partition_name(partition)).distinct().collect()}

@@ -23,7 +23,7 @@ def stream_ip_check_append(
 
     def append(table: StoredTable, feed: DataFrame, number: int | None) -> None:
         screened = screen_checks(feed, run.sources.read("contributors"))
-        set_aside_rejects(table, screened, number)
+        set_aside_rejects(table, screened)
         table.append(typed_checks(screened).drop("batch_no"), number)
 
     return stream_into(run.table("stream_ip_check_append"), run.sources.stream("ip_feed"), append, interval)
@@ -34,5 +34,10 @@ def stream_ip_quality_upsert(
 ) -> DataFrame:
     """Keep the IP-quality table current from new and corrected rows, in whatever order they are read."""
     run = Run(spark, source_dir, output_dir)
-    screened = screen_ratings(run.sources.stream("ip_feed"))
-    return stream_into(run.table("stream_ip_quality_upsert"), screened, store_ratings, interval).drop(*LANDING_ORDER)
+
+    def upsert(table: StoredTable, screened: DataFrame, _: int | None) -> None:
+        set_aside_rejects(table, screened)
+        store_ratings(table, screened)
+
+    feed = screen_ratings(run.sources.stream("ip_feed"))
+    return stream_into(run.table("stream_ip_quality_upsert"), feed, upsert, interval).drop(*LANDING_ORDER)

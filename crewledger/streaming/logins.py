@@ -3,49 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import hour_start, wall_time
-from crewledger.operators.merges import add_up
+from crewledger.functions.dates import hour_start, period_number, wall_time
+from crewledger.functions.numbers import holds
 from crewledger.plans.run import Run
-from crewledger.sources.stored import StoredTable
+from crewledger.sources.scratch import materialize
+from crewledger.sources.stored import StoredTable, key_range
 from crewledger.streaming.sink import stream_into
 from crewledger.vocabulary import BUSINESS_ZONE
 
+SEEN_LOGINS = "seen_logins"
 
-def first_sightings(activity_log: DataFrame) -> DataFrame:
-    """Split each sign-in into a sighting of itself and one of its user in its hour, and pass each on only once.
 
-    A sighting is new if all its rows are from the current micro-batch. Unlike ``dropDuplicates``, an aggregation
-    thins out a mass of copies before the shuffle. There is no watermark, because a row must count however late it
-    is, so the state grows with the log.
-    """
-    outcome = F.when(F.col("login_result") == "FAILURE", "failed").otherwise("other")
-    sightings = activity_log.where(F.col("activity_type") == "LOGIN").select(
-        hour_start("date_created").alias("hour_start"),
-        F.stack(F.lit(2), outcome, "log_id", F.lit("user"), "user_id").alias("kind", "id"),
-        # In a stream this is the micro-batch's own time, which a replay restores from the checkpoint.
-        F.current_timestamp().alias("batch_time"),
-    )
-    return (
-        sightings.where(F.col("id").isNotNull())
-        .groupBy("hour_start", "kind", "id")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
+def recount_hours(counts: StoredTable, logins: DataFrame, number: int | None) -> None:
+    """Remember a batch of sign-ins, and count the hours that it touches afresh from all that are remembered.
 
+    A row must count however late it is and once however often it comes, so no watermark could bound a stream's
+    state. The sign-ins are kept in a table instead, of which a batch rewrites only its own ranges of ids.
+    """
+    seen, arrived = counts.companion(SEEN_LOGINS), materialize(logins.distinct(), "arrived_logins")
+    seen.upsert(arrived, ["log_id"], key_range("log_id"), delivery=number)
 
-def add_to_hours(table: StoredTable, sightings: DataFrame, number: int | None) -> None:
-    """Upsert the hours that a batch of first sightings changes."""
-    if table.version().contains(number):
-        # A replayed batch must still run, or its state would never be committed.
-        sightings.write.format("noop").mode("append").save()
-    kind = F.col("kind")
+    # The bound lets Spark skip the older files by their statistics.
+    (first_hour,) = arrived.agg(F.min("hour_no")).first()
+    recent = seen.read().where(F.col("hour_no") >= first_hour)
     business_date = F.to_date(wall_time("hour_start", BUSINESS_ZONE)).alias("business_date")
-    changes = sightings.groupBy("hour_start", business_date).agg(
-        F.count_if(kind != "user").alias("logins"),
-        F.count_if(kind == "failed").alias("failed_logins"),
-        F.count_if(kind == "user").alias("user_count"),
+    hours = (
+        recent.join(arrived.select("hour_no").distinct(), "hour_no", "left_semi")
+        .groupBy("hour_start", business_date)
+        .agg(
+            F.count("*").alias("logins"),
+            F.count_if("failed").alias("failed_logins"),
+            F.count_distinct("user_id").alias("user_count"),
+        )
     )
-    table.upsert(changes, ["hour_start", "business_date"], add_up, number)
+    counts.upsert(hours, ["hour_start"], F.year("hour_start"), delivery=number)
 
 
 def stream_hourly_logins(
@@ -53,5 +44,12 @@ def stream_hourly_logins(
 ) -> DataFrame:
     """Keep exact counts of sign-ins, failures and users per hour and business date, despite late and repeated rows."""
     run = Run(spark, source_dir, output_dir)
-    sightings = first_sightings(run.sources.stream("activity_log"))
-    return stream_into(run.table("stream_hourly_logins"), sightings, add_to_hours, interval, output_mode="update")
+    logins = run.sources.stream("activity_log").where(F.col("activity_type") == "LOGIN")
+    logins = logins.select(
+        "log_id",
+        "user_id",
+        hour_start("date_created").alias("hour_start"),
+        period_number("hour", "date_created").alias("hour_no"),
+        holds(F.col("login_result") == "FAILURE").alias("failed"),
+    )
+    return stream_into(run.table("stream_hourly_logins"), logins, recount_hours, interval)

@@ -10,18 +10,15 @@ from crewledger.sources.stored import StoredTable
 BatchWriter = Callable[[StoredTable, DataFrame, int | None], None]
 
 
-def stream_into(
-    table: StoredTable, rows: DataFrame, write: BatchWriter, interval: str | None = None, output_mode: str = "append"
-) -> DataFrame:
+def stream_into(table: StoredTable, rows: DataFrame, write: BatchWriter, interval: str | None = None) -> DataFrame:
     """Pass each micro-batch and its number to ``write``, and return the table when the stream ends.
 
-    Spark replays the last batch after a stop. ``write`` hands the number on as the table's ``delivery``, which
-    makes the replay a no-op. The checkpoint lies in the table's folder, because neither is of use without the other.
+    Spark replays the last batch after a stop. Unless that is harmless anyway, ``write`` hands the number on as the
+    table's ``delivery``. The checkpoint lies in the table's folder, because neither is of use without the other.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", posixpath.join(table.path, "stream_checkpoint"))
+        rows.writeStream.option("checkpointLocation", posixpath.join(table.path, "stream_checkpoint"))
         .foreachBatch(lambda batch, number: write(table, batch, number))
         .trigger(**trigger)
         .start()

@@ -8,16 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from crewledger.loads.access import last_access_load
-from crewledger.loads.copies import PERIOD_REPORT, source_snapshot_copy, status_backfill_by_period
+from crewledger.loads.copies import source_snapshot_copy, status_backfill_by_period
 from crewledger.loads.headcount import active_headcount_hourly
 from crewledger.loads.ip_feeds import REJECTED, ip_check_load, ip_quality_load
-from crewledger.loads.landing import landing_master_load
-from crewledger.loads.modes import insert_by_period
+from crewledger.loads.landing import check_landing_row_counts, landing_master_load
+from crewledger.loads.modes import PERIOD_REPORT, insert_by_period
 from crewledger.marts.dimensions.contributors import employee_dim_load
 from crewledger.plans.run import CHECK_REPORT
 from crewledger.sources.stored import StoredTable
 from crewledger.specs import spec
-from tests.support import add_file, assert_matches_sql, rows_of, stopping_at, stored, write_sources
+from tests.support import add_file, assert_matches_sql, rows_of, stopping_at, stored, unreadable, write_sources
 
 
 def feed_row(arrival_id: int, batch_no: int, feed_name: str, day: int, **columns) -> dict:
@@ -45,6 +45,36 @@ def test_quality_corrections_replace_and_rejects_do_not(spark, tmp_path, output_
     assert rows_of(stored(output_dir, "ip_quality_load", CHECK_REPORT), "passed") == {(True,): 2}
 
 
+@pytest.mark.parametrize(
+    ("load", "source", "delivery", "late_in"),
+    [
+        (ip_quality_load, "ip_feed", "batch_no", 7),
+        (ip_quality_load, "ip_feed", "batch_no", 1),
+        (landing_master_load, "exam_batches", "load_no", 5),
+        (landing_master_load, "exam_batches", "load_no", 1),
+    ],
+)
+def test_a_late_file_of_a_loaded_delivery_counts(
+    spark, odd_records, odd_dir, tmp_path, output_dir, load, source, delivery, late_in
+):
+    late = [row for row in odd_records[source] if row[delivery] == late_in][::2]
+    source_dir = write_sources(tmp_path, **{source: [row for row in odd_records[source] if row not in late]})
+    load(spark, source_dir, output_dir)
+    add_file(tmp_path, source, late)
+    assert_matches_sql(load(spark, source_dir, output_dir), spec(load.__name__), odd_dir)
+    if source == "ip_feed":
+        rejects = f"SELECT arrival_id FROM ({spec('ip_feed_rejects')}) WHERE feed_name = 'quality'"
+        assert_matches_sql(stored(output_dir, "ip_quality_load", REJECTED).select("arrival_id"), rejects, odd_dir)
+
+
+def test_the_row_count_check_notices_a_short_master(spark, tmp_path, output_dir):
+    source_dir = write_sources(tmp_path, exam_batches=[{"exam_id": 1, "load_no": 1}])
+    assert check_landing_row_counts(spark, source_dir, output_dir).where("NOT passed").isEmpty()
+    add_file(tmp_path, "exam_batches", [{"exam_id": 2, "load_no": 1}])
+    failed = check_landing_row_counts(spark, source_dir, output_dir).where("NOT passed")
+    assert rows_of(failed) == {("exam", 1, 2, 1, False): 1}
+
+
 def test_checks_at_or_below_the_mark_are_skipped(spark, tmp_path, output_dir):
     feed = [
         feed_row(1, 1, "check", 5, email="a@example.org"),
@@ -96,9 +126,10 @@ def test_an_hourly_run_leaves_earlier_dates_alone(spark, tmp_path, output_dir):
     worker = {"user_id": 1, "user_status": "ACTIVE", "first_hired_at": datetime(2023, 1, 1)}
     source_dir = write_sources(tmp_path, contributors=[worker], assignments=[assignment(1)])
     after_midnight, next_hour = datetime(2024, 1, 2, 8, 15), datetime(2024, 1, 2, 9, 15)
-    active_headcount_hourly(spark, source_dir, output_dir, [after_midnight])
+    first_date = active_headcount_hourly(spark, source_dir, output_dir, [after_midnight])
     add_file(tmp_path, "assignments", [assignment(2)])
-    table = active_headcount_hourly(spark, source_dir, output_dir, [next_hour, after_midnight])
+    with unreadable(first_date.inputFiles()):
+        table = active_headcount_hourly(spark, source_dir, output_dir, [next_hour, next_hour, after_midnight])
     assert rows_of(table, "fact_date", "headcount") == Counter([(date(2024, 1, 1), 1), (date(2024, 1, 2), 2)])
 
 
@@ -137,6 +168,25 @@ def test_the_backfill_reports_every_row_whatever_the_period(spark, odd_dir, outp
     assert sum(row.rows_appended for row in report.collect()) == table.count()
 
 
+@pytest.mark.parametrize("just_after", [False, True])
+@pytest.mark.parametrize("stopped", ["status_backfill_by_period", PERIOD_REPORT])
+def test_the_backfill_report_survives_a_stop(spark, sample_dir, output_dir, stopped, just_after):
+    def backfill(**options):
+        return status_backfill_by_period(spark, sample_dir, output_dir, periods_per_write=27, **options)
+
+    def assert_all_is_reported(table) -> None:
+        weeks = Counter((row.date_created - datetime(2022, 7, 1, 0, 0, 0, 1)).days // 7 for row in table.collect())
+        reported = Counter()
+        for row in stored(output_dir, "status_backfill_by_period", PERIOD_REPORT).collect():
+            reported[(row.period_start - datetime(2022, 7, 1)).days // 7] += row.rows_appended
+        assert reported == weeks
+
+    for commit, full_refresh in ((2, False), (1, True)):
+        with stopping_at(stopped, commit, just_after):
+            backfill(full_refresh=full_refresh)
+        assert_all_is_reported(backfill())
+
+
 def test_snapshot_files_are_sorted(spark, sample_dir, output_dir, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     source_snapshot_copy(spark, sample_dir, output_dir)

@@ -1,5 +1,4 @@
 from collections import Counter
-from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewledger.operators.merges import add_up, incoming_wins, newest_wins
+from crewledger.plans.model import upserted_by
 from crewledger.sources.files import Journal
 from crewledger.sources.raw import MissingColumnsError, Sources
 from crewledger.sources.scratch import materialize, shared_folder
-from crewledger.sources.stored import StoredTable
-from tests.support import rows_of
+from crewledger.sources.stored import KEYS_PER_RANGE, MAX_KEY_RANGES, StoredTable, key_range
+from tests.support import add_file, add_file_without, rows_of, unreadable
 
 
 @pytest.fixture
@@ -34,6 +34,35 @@ def test_a_missing_column_stops_the_read_even_inside_a_list(spark, sample_dir, t
         Sources(spark, str(tmp_path)).read("projects")
 
 
+@pytest.mark.parametrize("faulty", [0, 1, 2])
+def test_a_column_that_any_one_file_lacks_stops_the_read(spark, tmp_path, faulty):
+    folder = tmp_path / "raw tables 100%"
+    for number in range(3):
+        if number == faulty:
+            add_file_without(folder, "invoice_lines", "work_end")
+        else:
+            add_file(folder, "invoice_lines", [{"line_id": number}])
+            if number < faulty:
+                Sources(spark, str(folder)).read("invoice_lines")
+    with pytest.raises(MissingColumnsError, match="lacks work_end"):
+        Sources(spark, str(folder)).read("invoice_lines")
+    assert "work_end" not in Sources(spark, str(folder)).read_intact_columns("invoice_lines").columns
+
+
+def test_files_in_a_store_that_only_spark_reaches_are_checked_too(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./raw", tmp_path.as_uri())
+    add_file(tmp_path, "invoices", [{"invoice_id": 1}])
+    add_file_without(tmp_path, "invoices", "end_date")
+    with pytest.raises(MissingColumnsError, match="lacks end_date"):
+        Sources(spark, "viewfs://remote/raw").read("invoices")
+
+
+def test_a_column_may_stand_in_the_folder_names(spark, sample_dir, tmp_path):
+    feed = Sources(spark, sample_dir).read("ip_feed")
+    feed.write.parquet(str(tmp_path / "ip_feed.parquet"), partitionBy="batch_no")
+    assert rows_of(Sources(spark, str(tmp_path)).read("ip_feed"), "batch_no") == rows_of(feed, "batch_no")
+
+
 def test_tables_are_found_by_pattern(spark, tmp_path):
     for name in ("Invoices", "invoice_lines", "invoices_BACKUP", "old_invoices"):
         spark.range(1).write.parquet(str(tmp_path / f"{name}.parquet"))
@@ -64,10 +93,9 @@ def test_a_reader_keeps_the_version_that_it_opened(table, rows):
     opened = table.read()
     table.replace(rows((2, 2)))
     assert (rows_of(opened), rows_of(table.read())) == (Counter([(1, 1)]), Counter([(2, 2)]))
-    assert rows_of(table.spark.read.parquet(*table.superseded_folders())) == rows_of(opened)
 
 
-@pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.append, partial(StoredTable.upsert, keys=["key"])])
+@pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.append, upserted_by("key")])
 def test_a_write_that_fails_halfway_changes_nothing(spark, table, rows, write):
     table.replace(rows((1, 1)))
     failing = spark.range(8).selectExpr("int(id) AS key", "if(id = 7, raise_error('stop'), 2) AS version")
@@ -76,32 +104,45 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, table, rows, write):
     assert rows_of(table.read()) == Counter([(1, 1)])
 
 
-def test_upsert_rewrites_only_the_files_that_hold_its_keys(table, rows):
-    table.append(rows((1, 1), (2, 1)))
-    first_files = set(table.read().inputFiles())
-    table.append(rows((3, 1), (4, 1), (None, 1)))
-    table.upsert(rows((3, 2), (5, 2), (None, 2)), ["key"])
-    assert rows_of(table.read()) == Counter([(1, 1), (2, 1), (3, 2), (4, 1), (5, 2), (None, 2)])
-    assert first_files < set(table.read().inputFiles())
+def test_an_upsert_neither_reads_nor_rewrites_other_key_ranges(table, rows):
+    far = KEYS_PER_RANGE
+    table.upsert(rows((1, 1), (2, 1)), ["key"], key_range("key"))
+    with unreadable(table.read().inputFiles()):
+        table.upsert(rows((far, 1), (far + 1, 1), (None, 1)), ["key"], key_range("key"))
+        table.upsert(rows((far, 2), (far + 2, 2), (None, 2)), ["key"], key_range("key"))
+    assert rows_of(table.read()) == Counter([(1, 1), (2, 1), (far, 2), (far + 1, 1), (far + 2, 2), (None, 2)])
+
+
+def test_sparse_ids_fall_into_a_bounded_number_of_ranges(spark):
+    ids = spark.range(100_000).select(F.xxhash64("id").alias("id"))
+    assert ids.select(key_range("id")).distinct().count() == MAX_KEY_RANGES
 
 
 @pytest.mark.parametrize(
     ("merge", "versions"), [(incoming_wins, [4, 6]), (newest_wins("version"), [5, 6]), (add_up, [9, 11])]
 )
 def test_upsert_merges_rows_with_equal_keys(table, rows, merge, versions):
-    table.upsert(rows((0, 1), (1, 5), (2, 5)), ["key"], merge)
-    table.upsert(rows((1, 4), (2, 6), (3, 1)), ["key"], merge)
+    table.upsert(rows((0, 1), (1, 5), (2, 5)), ["key"], F.col("key") % 2, merge)
+    table.upsert(rows((1, 4), (2, 6), (3, 1)), ["key"], F.col("key") % 2, merge)
     assert rows_of(table.read()) == Counter(enumerate([1, *versions, 1]))
 
 
-def test_a_replayed_delivery_is_ignored_even_after_compaction(table, rows):
+def test_a_replayed_delivery_is_ignored(table, rows):
     table.append(rows((1, 1)), delivery=0)
     table.append(rows((2, 1)), delivery=1)
-    table.compact()
     table.append(rows((2, 1)), delivery=1)
-    table.upsert(rows((1, 9)), ["key"], delivery=0)
+    table.upsert(rows((1, 9)), ["key"], key_range("key"), delivery=0)
     assert rows_of(table.read()) == Counter([(1, 1), (2, 1)])
-    assert len(table.read().inputFiles()) == 1
+    table.upsert(rows((1, 9)), ["key"], key_range("key"), delivery=2)
+    assert rows_of(table.read()) == Counter([(1, 9), (2, 1)])
+
+
+def test_appends_keep_their_record_small_and_their_mark_in_it(table, rows):
+    for version in (1, 7, 3, None):
+        table.append(rows((1, version)), mark="version")
+    assert table.version().writes == [[1, 4]]
+    with unreadable(table.read().inputFiles()):
+        assert table.high_water_mark("version") == 7
 
 
 def test_rows_with_other_columns_are_refused(table, rows):

@@ -3,11 +3,14 @@
 import pytest
 
 from crewledger.loads.ip_feeds import REJECTED
+from crewledger.sources.raw import Sources
+from crewledger.sources.stored import StoredTable
 from crewledger.specs import spec
 from crewledger.streaming.headcount import CURRENT_STATUSES, stream_ready_headcount
 from crewledger.streaming.ip_feeds import stream_ip_check_append, stream_ip_quality_upsert
 from crewledger.streaming.logins import stream_hourly_logins
-from tests.support import add_file, assert_matches_sql, rows_of, stopping_at, stored, write_sources
+from crewledger.streaming.sink import stream_into
+from tests.support import add_file, add_file_without, assert_matches_sql, rows_of, stopping_at, stored, write_sources
 
 
 @pytest.mark.parametrize(
@@ -36,3 +39,14 @@ def test_cut_shuffled_and_stopped(spark, odd_records, tmp_path, output_dir, stre
     assert_matches_sql(stream(spark, source_dir, output_dir), spec(stream.__name__), source_dir)
     if source == "ip_feed":
         assert set(rows_of(stored(output_dir, stream.__name__, REJECTED), "arrival_id").values()) == {1}
+
+
+def test_a_file_that_arrives_without_a_column_stops_the_stream(spark, tmp_path, output_dir):
+    source_dir = write_sources(tmp_path, status_changes=[{"change_id": 1}])
+    changes, table = Sources(spark, source_dir).stream("status_changes"), StoredTable(spark, output_dir)
+    known = changes.where("new_status IS NOT NULL")
+    stream_into(table, known, StoredTable.append)
+    add_file_without(tmp_path, "status_changes", "new_status")
+    with pytest.raises(Exception, match="lacks new_status"):
+        stream_into(table, known, StoredTable.append)
+    assert table.version().number == 1
