@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import day_ago, elapsed_hours, period_number
+from crewledger.functions.dates import day_ago, elapsed_hours
 from crewledger.functions.geo import UNITS_PER_MILE, great_circle_distance
 from crewledger.functions.numbers import holds
 from crewledger.loads.ip_feeds import current_ratings
@@ -127,11 +127,10 @@ def measure_travel(ratings: DataFrame) -> DataFrame:
     located = ratings.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
     carried = ["quality_id", "login_at", "latitude", "longitude"]
     moves = with_previous(
-        located.select("user_id", *carried),
+        materialize(located.select("user_id", *carried), "located_logins"),
         ["user_id"],
         ["login_at", "quality_id"],
         carried,
-        segment=period_number("hour", "login_at"),
         where=F.col("previous").isNotNull(),
     )
     miles = great_circle_distance("previous.latitude", "previous.longitude", "latitude", "longitude")

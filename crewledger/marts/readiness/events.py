@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import period_number, shift
+from crewledger.functions.dates import shift
 from crewledger.functions.numbers import holds
 from crewledger.operators.joins import enrich, null_safe_join, spread_join
 from crewledger.operators.ordered import with_previous
@@ -117,14 +117,8 @@ def record_events(reconciled: DataFrame, assignments: DataFrame) -> DataFrame:
     """Count a loss at one level only, tell rejections from revocations, and list each event per locale."""
     action, before = F.col("action_type"), F.col("previous.action_type")
     lost_twice = holds(action.isin(*LOSSES) & before.isin(*LOSSES) & (action != before))
-    events = with_previous(
-        reconciled,
-        USER_PROJECT,
-        LOG_ORDER,
-        ["action_type"],
-        segment=period_number("hour", "date_created"),
-        where=~lost_twice,
-    )
+    reconciled = materialize(reconciled, "reconciled")
+    events = with_previous(reconciled, USER_PROJECT, LOG_ORDER, ["action_type"], where=~lost_twice)
     is_rejection = (action == "project_off") & (F.col("new_status") != "REVOKED")
     labelled = events.withColumn("action_type", F.when(is_rejection, "project_rejected").otherwise(action))
     return enrich(labelled, assignments.select(*USER_PROJECT_LOCALE).distinct(), USER_PROJECT).select(

@@ -6,7 +6,7 @@ hot keys as partitions, whatever the size of the data, and a list of their hashe
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_HASH = "_key_hash"
@@ -23,14 +23,13 @@ def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def only_hot(weights: DataFrame, weight: str) -> DataFrame:
-    """The rows of the hot keys in a table with one row per key, marked for broadcast."""
+    """The rows of the hot keys in a table with one row per key."""
     half_a_partition = weights.agg(F.sum(weight) / (2 * shuffle_partitions(weights))).scalar()
-    return F.broadcast(weights.where(F.col(weight) > F.greatest(half_a_partition, F.lit(ROWS_PER_TASK))))
+    return weights.where(F.col(weight) > F.greatest(half_a_partition, F.lit(ROWS_PER_TASK)))
 
 
-def split_off_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of the ordinary keys and those of the hot ones. If no key is hot, Spark skips work on the second."""
-    hashed = with_key_hash(rows, keys)
-    hot = only_hot(hashed.groupBy(KEY_HASH).count(), "count")
-    ordinary_rows, hot_rows = (hashed.join(hot, KEY_HASH, how).drop(KEY_HASH) for how in ("left_anti", "left_semi"))
-    return ordinary_rows, hot_rows
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition that the rows of the hot keys meet, or None if no key is hot. The keys are counted at once."""
+    hot = only_hot(with_key_hash(rows, keys).groupBy(KEY_HASH).count(), "count")
+    hashes = [key_hash for key_hash, _ in hot.collect()]
+    return F.xxhash64(*keys).isin(hashes) if hashes else None

@@ -55,7 +55,7 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
         .groupBy(KEY_HASH)
         .agg((on_left * on_right).alias("_pairs"), (on_left >= on_right).alias("_salt_left"))
     )
-    hot = only_hot(weights, "_pairs")
+    hot = F.broadcast(only_hot(weights, "_pairs"))
     slices = F.ceil(F.least(F.col("_pairs") / ROWS_PER_TASK, F.lit(SLICES_PER_PARTITION * partitions)))
 
     def sliced(side: DataFrame, is_salted: Column) -> DataFrame:

@@ -1,8 +1,9 @@
 """``lag`` and ``lead`` for series of any length, including one series that spans the whole table.
 
-A plain window sorts each series in a single task. Here a series is cut into segments along its order. A first
-window finds the neighbours inside each segment. Only the first and last row of each segment then meet in a second
-window, where they find the neighbours across the cuts. A task sees one segment, or two rows per segment.
+A plain window sorts each series in a single task, which is right for all but the hot ones. A hot series is cut into
+evenly sized segments along its whole order, so that even a burst at one instant is split. A first window finds the
+neighbours inside each segment. Only the first and last row of each segment then meet in a second window, where they
+find the neighbours across the cuts.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName
-from crewledger.operators.hot_keys import shuffle_partitions, split_off_hot_keys
+from crewledger.operators.hot_keys import has_hot_key, shuffle_partitions
 from crewledger.operators.layout import range_partitioned
+from crewledger.sources.scratch import materialize
 
 
 def with_previous(
@@ -28,14 +30,14 @@ def with_previous(
 ) -> DataFrame:
     """Add the struct ``name`` with ``columns`` of the row before, null for the first row of a series.
 
+    The keys are counted first, so input that is costly to compute should be written out beforehand.
+
     Args:
         keys: what tells the series apart; none for one series over the whole table.
         order: the order within a series. Only identical rows may tie.
-        segment: a value that only runs of consecutive rows share, such as the hour in a series ordered by time.
-            With it, the input is read once and shuffled twice. Without it, only hot series are cut, at sampled
-            bounds. That suits any order and shuffles the other series once, but reads the input several times.
-        where: keep only the rows that meet this condition, which may read ``name``. Most of the others are
-            dropped before the second shuffle.
+        segment: a value that only runs of consecutive rows share, and that is known to be shared by few, such as
+            the day in a series of distinct hours. It spares the count and the sampling of cuts.
+        where: keep only the rows that meet this condition, which may read ``name``.
     """
     return _Neighbours(1, keys, order, columns, F.lit(True) if where is None else where, name).add_to(rows, segment)
 
@@ -68,8 +70,10 @@ class _Neighbours:
             return self._by_segment(rows.withColumn("_segment", segment))
         if not self.keys:
             return self._by_range(rows)
-        ordinary, hot = split_off_hot_keys(rows, self.keys)
-        return self._by_series(ordinary).unionByName(self._by_range(hot))
+        if (is_hot := has_hot_key(rows, self.keys)) is None:
+            return self._by_series(rows)
+        hot = materialize(rows.where(is_hot), "hot_series")
+        return self._by_series(rows.where(~is_hot)).unionByName(self._by_range(hot))
 
     @property
     def _neighbour(self) -> Column:
@@ -90,17 +94,14 @@ class _Neighbours:
     def _by_segment(self, rows: DataFrame) -> DataFrame:
         inside = Window.partitionBy(*self.keys, "_segment").orderBy(*self.order)
         is_far_end = F.lead(F.lit(True), self.offset).over(inside).isNull()
-        local = rows.withColumns({self.name: self._neighbour.over(inside), "_far_end": is_far_end})
-
         unresolved = F.col(self.name).isNull()
-        at_cut = unresolved | F.col("_far_end")
-        # Rows away from a cut are done; they stay with their segment so that they do not crowd the series' task.
-        across = Window.partitionBy(*self.keys, F.when(~at_cut, F.struct("_segment"))).orderBy(
+        local = rows.withColumns({self.name: self._neighbour.over(inside), "_at_cut": is_far_end})
+        local = local.withColumn("_at_cut", unresolved | F.col("_at_cut")).where(F.col("_at_cut") | self.wanted)
+        # Both parts below must see the same cuts, which another sampling would not give.
+        local = materialize(local, "segments")
+
+        across = Window.partitionBy(*self.keys, "_at_cut").orderBy(
             *self.order, "_segment", unresolved.desc() if self.offset > 0 else unresolved.asc()
         )
-        return (
-            local.where(at_cut | self.wanted)
-            .withColumn(self.name, F.coalesce(self.name, self._neighbour.over(across)))
-            .where(self.wanted)
-            .drop("_segment", "_far_end")
-        )
+        ends = local.where("_at_cut").withColumn(self.name, F.coalesce(self.name, self._neighbour.over(across)))
+        return local.where("NOT _at_cut").unionByName(ends.where(self.wanted)).drop("_segment", "_at_cut")

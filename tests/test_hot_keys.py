@@ -2,16 +2,22 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewledger.functions.dates import moment
+from crewledger.marts.fraud.logins import measure_travel
+from crewledger.marts.onboarding.steps import time_qualification, time_registration
+from crewledger.marts.readiness.events import record_events
 from crewledger.operators.dedupe import keep_first
 from crewledger.operators.joins import enrich, expand, having_keys, lacking_keys, spread_join
 from crewledger.operators.layout import place_in_file, sorted_layout
 from crewledger.operators.ordered import with_next, with_previous
 from crewledger.operators.series import repeat_rows
+from crewledger.sources.raw import Sources
 from crewledger.sources.scratch import materialize
 from tests.support import rows_of
 
@@ -24,6 +30,7 @@ def as_on_a_large_cluster(configure):
     configure(
         {
             "spark.sql.shuffle.partitions": "32",
+            "spark.sql.files.minPartitionNum": "32",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
@@ -73,6 +80,32 @@ def test_a_long_series_is_not_sorted_by_one_task(skewed):
     assert largest_task_share(with_previous(skewed.select("key").coalesce(1), [], ["key"], ["key"])) < FAIR_SHARE
 
 
+def test_ordinary_series_pass_through_one_window(skewed):
+    plan = with_previous(skewed.where("key != 0"), ["key"], ["id"], ["noise"])._jdf.queryExecution().executedPlan()
+    assert (plan.toString().count("Window ["), plan.toString().count("Exchange")) == (1, 1)
+
+
+@pytest.mark.parametrize("query", [time_registration, time_qualification, record_events, measure_travel])
+def test_a_burst_at_one_instant_is_not_sorted_by_one_task(spark, empty_dir, monkeypatch, query):
+    user = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    burst = spark.range(ROWS, numPartitions=8).select(
+        *(F.col("id").alias(name) for name in ("step_id", "change_id", "quality_id", "assignment_id", "step_order")),
+        *(user.alias(f"{name}_id") for name in ("user", "project", "locale", "process")),
+        *(user.alias(f"{name}_process_id") for name in ("registration", "qualification")),
+        *(moment(datetime(2024, 1, 1)).alias(name) for name in ("date_created", "date_updated", "login_at")),
+        *(F.lit(0.0).alias(name) for name in ("latitude", "longitude")),
+        *(F.lit("").alias(name) for name in ("step_name", "step_status", "attribute_name", "attribute_value")),
+        *(F.lit("").alias(name) for name in ("action_type", "new_status")),
+        F.lit("REGISTRATION" if query is time_registration else "QUALIFICATION").alias("process_type"),
+    )
+    contributors, steps = Sources(spark, empty_dir).read("contributors"), burst.drop("project_id", "locale_id")
+    ordered, inputs = [], {"contributors": contributors, "process_steps": steps, "assignments": burst}
+    spy = f"{query.transform.__module__}.with_previous"
+    monkeypatch.setattr(spy, lambda *args, **options: ordered.append(with_previous(*args, **options)) or ordered[0])
+    query(*(inputs.get(read, burst.drop("locale_id")) for read in query.reads))
+    assert largest_task_share(ordered[0].select("previous")) < FAIR_SHARE
+
+
 def test_enrich_splits_a_hot_key_that_a_plain_join_does_not(skewed):
     totals = skewed.groupBy("key").agg(F.max("noise").alias("top"))
     assert largest_task_share(skewed.join(totals, "key", "left")) >= 0.5
