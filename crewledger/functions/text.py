@@ -9,12 +9,28 @@ from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName, as_column
 
+# A run of ASCII characters that are neither letters nor digits.
+ASCII_SEPARATORS = r"[\p{ASCII}&&\P{Alnum}]+"
+
 
 def ascii_upper(text: ColumnOrName) -> Column:
     """Upper case for a to z only, so that no other letter turns into one of a code's."""
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def ascii_digits(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, "[^0-9]+", "")
+
+
+def without_separators(text: ColumnOrName) -> Column:
+    """A text without ASCII spaces and punctuation."""
+    return F.regexp_replace(text, ASCII_SEPARATORS, "")
+
+
 def contains_any(text: ColumnOrName, keywords: Iterable[str]) -> Column:
     """Whether a text holds one of the keywords, literally but ignoring ASCII case."""
     patterns = [re.escape(keyword) for keyword in keywords]

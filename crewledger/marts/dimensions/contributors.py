@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +12,40 @@ from crewledger.functions.text import full_name
 from crewledger.loads.modes import upsert_from_mark
 from crewledger.marts.fraud.summary import RISK_COLUMNS, add_risk_indicators
 from crewledger.marts.lookups import hourly_pay_rates, locales
-from crewledger.marts.recruiting.candidates import date_recent_logins
 from crewledger.operators.dedupe import keep_first
 from crewledger.plans.model import RUN_TIME, model, sorted_by
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null, unique
+from crewledger.sources.stored import StoredTable, key_range
 from crewledger.vocabulary import DEFAULT_RUN_TIME, business_time
 
 EMPLOYEE_TEAM = "PROJECT_MANAGER"
 DEFAULT_EARLIER_EMPLOYEE_RUNS = (datetime(2024, 1, 1),)
 
+ACCOUNT_COLUMNS = (
+    "user_id",
+    "contributor_name",
+    "email",
+    "country",
+    "user_status",
+    "tenant",
+    "payee_code",
+    "termination_reason",
+    "date_created",
+    "days_in_status",
+)
+PERSONAL_COLUMNS = (
+    "age",
+    "gender",
+    "primary_locale",
+    "language_code",
+    "dialect",
+    "locale_country",
+    "spoken_fluency",
+    "written_fluency",
+    "is_unsubscribed",
+)
+
 
 @model("assignments")
 def latest_recruitment_opt_outs(assignments: DataFrame) -> DataFrame:
@@ -33,9 +56,40 @@ def latest_recruitment_opt_outs(assignments: DataFrame) -> DataFrame:
     return latest.select("user_id", "choice.is_unsubscribed")
 
 
+def _describe(contributors: DataFrame, opt_outs: DataFrame, lookups: DataFrame, run_time: datetime) -> DataFrame:
+    """Child lists shrink to their latest entry within the row, other inputs before the join."""
+    language = latest_element(
+        "languages", "date_created", lambda entry: (entry.is_primary == 1) & (entry.language_status == "ACTIVE")
+    )
+    primary_locale = F.coalesce("primary_locale", "locale_code")
+    return (
+        contributors.withColumns({"profile": latest_element("profiles", "date_created"), "language": language})
+        .join(opt_outs, "user_id", "left")
+        .join(locales(lookups), F.col("language.locale_code") == F.col("locale_code"), "left")
+        .withColumns(
+            {
+                "contributor_name": full_name(),
+                "days_in_status": F.datediff(moment(run_time), "date_updated"),
+                "age": F.col("profile.age"),
+                "gender": F.col("profile.gender"),
+                "primary_locale": primary_locale,
+                "language_code": F.substring(primary_locale, 1, 3),
+                "dialect": F.substring(primary_locale, 5, 3),
+                "spoken_fluency": F.col("language.spoken_fluency"),
+                "written_fluency": F.col("language.written_fluency"),
+            }
+        )
+    )
+
+
+@model("contributors", latest_recruitment_opt_outs, "lookups", RUN_TIME, table="contributor_dim")
+def describe_persons(contributors: DataFrame, opt_outs: DataFrame, lookups: DataFrame, run_time: datetime) -> DataFrame:
+    """The columns of the dimension that need neither the activity log nor the invoices."""
+    return _describe(contributors, opt_outs, lookups, run_time).select(*ACCOUNT_COLUMNS, *PERSONAL_COLUMNS)
+
+
 @model(
     add_risk_indicators,
-    date_recent_logins,
     latest_recruitment_opt_outs,
     "lookups",
     RUN_TIME,
@@ -44,52 +98,21 @@ def latest_recruitment_opt_outs(assignments: DataFrame) -> DataFrame:
     checks=[not_null("user_id"), unique("user_id")],
 )
 def describe_contributors(
-    contributors: DataFrame, logins: DataFrame, opt_outs: DataFrame, lookups: DataFrame, run_time: datetime
+    contributors: DataFrame, opt_outs: DataFrame, lookups: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """One row per account. Child lists shrink to their latest entry within the row, other inputs before the join."""
-    language = latest_element(
-        "languages", "date_created", lambda entry: (entry.is_primary == 1) & (entry.language_status == "ACTIVE")
-    )
-    primary_locale = F.coalesce("primary_locale", "locale_code")
+    """One row per account."""
     return (
-        contributors.withColumns({"profile": latest_element("profiles", "date_created"), "language": language})
-        .join(logins, "user_id", "left")
-        .join(opt_outs, "user_id", "left")
-        .join(locales(lookups), F.col("language.locale_code") == F.col("locale_code"), "left")
+        _describe(contributors, opt_outs, lookups, run_time)
         .join(hourly_pay_rates(lookups, "country", "country_pay_rate"), "country", "left")
-        .select(
-            "user_id",
-            full_name().alias("contributor_name"),
-            "email",
-            "country",
-            "user_status",
-            "tenant",
-            "payee_code",
-            "termination_reason",
-            "date_created",
-            F.datediff(moment(run_time), "date_updated").alias("days_in_status"),
-            "last_login",
-            "profile.age",
-            "profile.gender",
-            primary_locale.alias("primary_locale"),
-            F.substring(primary_locale, 1, 3).alias("language_code"),
-            F.substring(primary_locale, 5, 3).alias("dialect"),
-            "locale_country",
-            "language.spoken_fluency",
-            "language.written_fluency",
-            "is_unsubscribed",
-            "country_pay_rate",
-            *RISK_COLUMNS,
-        )
+        .select(*ACCOUNT_COLUMNS, "last_login", *PERSONAL_COLUMNS, "country_pay_rate", *RISK_COLUMNS)
     )
 
 
-@model(
-    "contributors",
-    RUN_TIME,
-    table="employee_dim_load",
-    store=partial(upsert_from_mark, keys=["user_id"], column="loaded_at"),
-)
+def _upsert_employees(table: StoredTable, employees: DataFrame) -> None:
+    upsert_from_mark(table, employees, ["user_id"], key_range("user_id"), "loaded_at")
+
+
+@model("contributors", RUN_TIME, table="employee_dim_load", store=_upsert_employees)
 def list_employees(contributors: DataFrame, run_time: datetime) -> DataFrame:
     """The current project managers. The table is upserted, so former ones stay for the facts that name them."""
     return contributors.where(F.array_contains("team_types", EMPLOYEE_TEAM)).select(

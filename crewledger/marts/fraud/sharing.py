@@ -41,17 +41,13 @@ def address_users(activity_log: DataFrame, lookups: DataFrame) -> DataFrame:
 @model(address_users, "contributors")
 def find_rings(uses: DataFrame, contributors: DataFrame) -> DataFrame:
     malicious = contributors.where(is_malicious()).select("user_id", F.lit(True).alias("malicious"))
-    members = materialize(connected_members(uses, "user_id", "ip_address"), "ring_members")
+    members = materialize(connected_members(uses, "user_id", "ip_address").toDF("user_id", "ring_id"), "ring_members")
     rings = (
         members.join(malicious, "user_id", "left")
-        .groupBy("component")
-        .agg(
-            F.min("user_id").alias("ring_id"),
-            F.count("*").alias("ring_size"),
-            F.count("malicious").alias("malicious_members"),
-        )
+        .groupBy("ring_id")
+        .agg(F.count("*").alias("ring_size"), F.count("malicious").alias("malicious_members"))
     )
-    return enrich(members, rings, "component", "inner").drop("component")
+    return enrich(members, rings, "ring_id", "inner").select("user_id", *rings.columns)
 
 
 @model(address_users, "contributors")

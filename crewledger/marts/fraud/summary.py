@@ -6,12 +6,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.numbers import flag
 from crewledger.functions.text import contains_any
 from crewledger.marts.fraud.logins import profile_addresses, review_start
-from crewledger.marts.lookups import from_unlisted_addresses
+from crewledger.marts.lookups import listed_addresses
+from crewledger.marts.recruiting.candidates import is_recent_login
 from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
-from crewledger.vocabulary import DEFAULT_RUN_TIME, is_paid
+from crewledger.vocabulary import DEFAULT_RUN_TIME, account_is, is_paid
 
 # What marks a note as the outcome of an audit, and what marks it as a suspicion.
 AUDIT_KEYWORDS = ("integrity_audit", "integrity_cleared", "integrity_terminated")
@@ -53,6 +55,11 @@ def _latest_note(keywords: Sequence[str]) -> Column:
     return F.array_max(F.transform(matching, lambda note: F.struct(note.date_created, note.note_text)))
 
 
+def is_suspicious() -> Column:
+    """True for an account that is suspended or that a note suspects; never null."""
+    return account_is("SUSPENDED") | _latest_note(FRAUD_KEYWORDS).isNotNull()
+
+
 @model("contributors", "activity_log", "lookups", list_committed_amounts, profile_addresses, RUN_TIME)
 def add_risk_indicators(
     contributors: DataFrame,
@@ -62,12 +69,21 @@ def add_risk_indicators(
     profile: DataFrame,
     run_time: datetime,
 ) -> DataFrame:
-    """The contributors with the ``RISK_COLUMNS``. Each side has one row per user before it is joined."""
-    since = review_start(run_time)
-    addresses = (
-        from_unlisted_addresses(activity_log, lookups)
+    """The contributors with ``last_login`` and the ``RISK_COLUMNS``. Each side is cut to one row per user first."""
+    since, address = review_start(run_time), F.col("ip_address")
+    is_unlisted = address.isNotNull() & F.col("is_listed").isNull()
+    visits = (
+        activity_log.groupBy("user_id", address)
+        .agg(
+            F.max("date_created").alias("last_seen"),
+            F.max(F.when(is_recent_login(run_time), F.col("date_created"))).alias("last_login"),
+        )
+        .join(listed_addresses(lookups).distinct().withColumn("is_listed", F.lit(True)), "ip_address", "left")
         .groupBy("user_id")
-        .agg(F.count_distinct(F.when(F.col("date_created") >= since, F.col("ip_address"))).alias("ips_45d"))
+        .agg(
+            F.sum(F.when(is_unlisted, flag(F.col("last_seen") >= since))).alias("ips_45d"),
+            F.max("last_login").alias("last_login"),
+        )
     )
     money = amounts.where(F.col("invoice_date") >= since).groupBy("user_id").agg(F.sum("amount").alias("amount_45d"))
     # A reason names two countries, so a user has no more reasons than there are countries.
@@ -79,7 +95,7 @@ def add_risk_indicators(
     )
     noted = contributors.withColumns({"audit": _latest_note(AUDIT_KEYWORDS), "fraud": _latest_note(FRAUD_KEYWORDS)})
     return (
-        noted.join(addresses, "user_id", "left")
+        noted.join(visits, "user_id", "left")
         .join(money, "user_id", "left")
         .join(labels, "user_id", "left")
         .withColumns(

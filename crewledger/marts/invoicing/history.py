@@ -53,7 +53,7 @@ def sequence_projects(lines: DataFrame) -> DataFrame:
     own = with_previous(pairs, ["user_id"], [by_period, "project_id"], carried, name="own")
     overall = with_previous(pairs, [], [by_period, *USER_PROJECT], carried, name="overall")
 
-    return enrich(enrich(by_locale, own, USER_PROJECT), overall, USER_PROJECT).select(
+    return by_locale.join(own, list(USER_PROJECT)).join(overall, list(USER_PROJECT)).select(
         *USER_PROJECT_LOCALE,
         "first_paid_at",
         "last_paid_at",

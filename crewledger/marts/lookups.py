@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.lists import latest_element
+from crewledger.functions.text import ascii_upper
 
 # Addresses on these lists say nothing about who a contributor is.
 ADDRESS_LISTS = ("internal_ip", "suspicious_ip")
@@ -13,6 +14,16 @@ def of_kind(lookups: DataFrame, *kinds: str) -> DataFrame:
     return lookups.where(F.col("kind").isin(*kinds))
 
 
+def country_codes(lookups: DataFrame, name: str) -> DataFrame:
+    return of_kind(lookups, "country").select(F.col("code").alias(name))
+
+
+def with_home_country(contributors: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Add ``home_country``: the code that ``country`` stands for despite case and spaces, or null if none."""
+    is_meant = ascii_upper(F.trim("country")) == F.col("home_country")
+    return contributors.join(country_codes(lookups, "home_country"), is_meant, "left")
+
+
 def locales(lookups: DataFrame) -> DataFrame:
     return of_kind(lookups, "locale").select(
         F.col("lookup_id").alias("locale_id"),
@@ -31,8 +42,12 @@ def hourly_pay_rates(lookups: DataFrame, country: str, rate: str) -> DataFrame:
     return of_kind(lookups, "country").select(F.col("code").alias(country), latest.pay_rate.alias(rate))
 
 
+def listed_addresses(lookups: DataFrame) -> DataFrame:
+    """Each ``ip_address`` once for every list that it is on."""
+    return of_kind(lookups, *ADDRESS_LISTS).select(F.col("code").alias("ip_address"))
+
+
 def from_unlisted_addresses(activity_log: DataFrame, lookups: DataFrame) -> DataFrame:
     """The log rows that name a user and an address that is neither internal nor known to be suspicious."""
-    listed = of_kind(lookups, *ADDRESS_LISTS).select(F.col("code").alias("ip_address"))
     named = activity_log.where(F.col("user_id").isNotNull() & F.col("ip_address").isNotNull())
-    return named.join(listed, "ip_address", "left_anti")
+    return named.join(listed_addresses(lookups), "ip_address", "left_anti")

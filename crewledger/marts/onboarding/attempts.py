@@ -1,6 +1,6 @@
 """Attempts at qualification quizzes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import enrich, spread_join
@@ -11,12 +11,14 @@ from crewledger.vocabulary import USER_PROJECT
 
 @model("contributors", "projects", "assignments", table="quiz_attempt_results")
 def number_attempts(contributors: DataFrame, projects: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Attempts are numbered before they are copied to projects; a window holds part of one contributor's list."""
-    in_order = Window.partitionBy("user_id", "attempt.quiz_id").orderBy(
-        F.asc_nulls_first("attempt.date_created"), "position"
+    """Attempts are numbered within their contributor's row, before they are copied to projects."""
+    keyed = F.transform(
+        "quiz_attempts", lambda attempt, n: F.struct(attempt.quiz_id, attempt.date_created, n, attempt.alias("attempt"))
     )
-    attempts = contributors.select("user_id", F.posexplode("quiz_attempts").alias("position", "attempt")).select(
-        "user_id", "attempt.*", F.row_number().over(in_order).alias("attempt_no")
+    in_order = contributors.select("user_id", F.sort_array(keyed).attempt.alias("attempts"))
+    first_of_quiz = F.array_position("attempts.quiz_id", F.col("attempt.quiz_id")) - 1
+    attempts = in_order.select("*", F.posexplode("attempts").alias("place", "attempt")).select(
+        "user_id", "attempt.*", (F.col("place") - first_of_quiz + 1).cast("int").alias("attempt_no")
     )
     uses = (
         projects.select("project_id", F.inline("quizzes"))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import ago
@@ -28,11 +28,14 @@ LOGIN_MONTHS = 6
 GENERAL_MAIL = ("RECRUITMENT", "PROJECT_OPERATIONAL")
 
 
+def is_recent_login(run_time: datetime) -> Column:
+    return (F.col("activity_type") == "LOGIN") & (F.col("date_created") >= ago(run_time, LOGIN_MONTHS, "month"))
+
+
 @model("activity_log", RUN_TIME)
 def date_recent_logins(activity_log: DataFrame, run_time: datetime) -> DataFrame:
     """The latest sign-in, successful or not, of each user who has a recent one."""
-    is_recent = F.col("date_created") >= ago(run_time, LOGIN_MONTHS, "month")
-    logins = activity_log.where((F.col("activity_type") == "LOGIN") & is_recent)
+    logins = activity_log.where(is_recent_login(run_time))
     return logins.groupBy("user_id").agg(F.max("date_created").alias("last_login"))
 
 

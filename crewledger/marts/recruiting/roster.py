@@ -40,7 +40,7 @@ def total_hours(assignments: DataFrame) -> DataFrame:
         .where(F.col("week_start").isNotNull())
     )
     totals = weekly.groupBy(*USER_PROJECT, "external_user").agg(hours.alias("total_hours"))
-    return enrich(totals, latest_week, USER_PROJECT, "inner")
+    return totals.join(latest_week, list(USER_PROJECT))
 
 
 @model(

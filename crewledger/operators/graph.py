@@ -4,9 +4,9 @@ Links are never listed, because a group of n members has n² of them. Every step
 the memberships, and is written to the shared folder, so a lost executor costs one step at most.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count, repeat
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,20 +66,14 @@ def nearest_sources(memberships: DataFrame, member: str, group: str, sources: Da
         member_node.alias("node"), group_node.alias("other"), F.lit(1).cast("bigint").alias("length")
     )
     edges = materialize(_both_ways(links), "edges")
-    origins = sources.select(
-        member_node.alias("node"),
-        F.lit(0).cast("bigint").alias("distance"),
-        F.col(member).alias("source"),
-        F.lit(True).alias("is_new"),
-    )
-    routes, is_complete = _spread(origins, repeat(edges, PLAIN_STEPS))
-    if not is_complete:
+    origins = sources.select(member_node, F.lit(0).cast("bigint"), member).toDF("node", "distance", "source")
+    layers = _layers(materialize(origins.distinct(), "routes"), edges)
+    if not layers[-1].isEmpty():
         # So far every step was one hop, so what has been reached is final and leaves the graph.
-        settled = routes.where("NOT is_new")
-        rest = materialize(_without(edges, settled), "edges")
-        further, _ = _spread(routes.where("is_new"), _with_ever_longer_bypasses(rest))
-        routes = settled.unionByName(further)
-    return routes.where(F.col("node")[member].isNotNull()).select(
+        rest = materialize(_without(edges, stack(layers[:-1])), "edges")
+        layers[-1] = _spread(layers[-1], _with_ever_longer_bypasses(rest))
+    routes = stack(layers).where(F.col("node")[member].isNotNull())
+    return routes.select(
         F.col("node")[member].alias(member), (F.col("distance") / 2).cast("int").alias("hops"), "source"
     )
 
@@ -116,16 +110,27 @@ def _merged_further(labels: DataFrame, merge: DataFrame) -> DataFrame:
     return merged.select("node", F.coalesce("further", "component").alias("component"))
 
 
-def _spread(routes: DataFrame, edges_per_step: Iterable[DataFrame]) -> tuple[DataFrame, bool]:
-    """Extend the new routes by two edges per step. Returns the best routes, and whether none can improve any more."""
-    for edges in edges_per_step:
-        halfway = _shortest(_extend(routes.where("is_new"), edges))
-        known = stack([routes, halfway]).withColumn("is_new", F.lit(False))
-        found = _extend(halfway, edges).withColumn("is_new", F.lit(True))
-        routes = materialize(_shortest(known.unionByName(found), "is_new"), "routes")
-        if routes.where("is_new").isEmpty():
-            return routes, True
-    return routes, False
+def _layers(origins: DataFrame, edges: DataFrame) -> list[DataFrame]:
+    """The members at each of the first few hops. The last layer is empty unless there is more to find."""
+    layers = [origins]
+    while len(layers) <= PLAIN_STEPS and not layers[-1].isEmpty():
+        reached = _shortest(_extend(_shortest(_extend(layers[-1], edges)), edges))
+        # Links go both ways, so a hop can lead back no further than into the layer before.
+        layers.append(materialize(reached.join(stack(layers[-2:]), "node", "left_anti"), "routes"))
+    return layers
+
+
+def _spread(frontier: DataFrame, edges_per_step: Iterator[DataFrame]) -> DataFrame:
+    """The best routes over edges of any length. Each step extends, and writes, only the routes that improved."""
+    improvements = [frontier]
+    while not improvements[-1].isEmpty():
+        edges = next(edges_per_step)
+        halfway = _shortest(_extend(improvements[-1], edges))
+        known = stack(improvements).withColumn("is_new", F.lit(False))
+        found = _extend(halfway, edges).unionByName(halfway).withColumn("is_new", F.lit(True))
+        best = _shortest(known.unionByName(found), "is_new")
+        improvements.append(materialize(best.where("is_new").drop("is_new"), "routes"))
+    return _shortest(stack(improvements))
 
 
 def _extend(routes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -64,6 +64,7 @@ def test_components_are_complete(spark, memberships):
     for member, component in labelled.collect():
         found[component].append(member)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components_of(neighbours_of(memberships))))
+    assert all(component == min(members) for component, members in found.items())
 
 
 def test_a_long_chain_takes_far_fewer_steps_than_hops(spark, memberships, monkeypatch):
@@ -81,6 +82,14 @@ def test_a_long_chain_takes_far_fewer_steps_than_hops(spark, memberships, monkey
     assert labels.count("routes") < max(hops for hops, _ in expected.values()) / 4
 
 
+def test_a_hop_writes_only_its_frontier(spark, monkeypatch):
+    written, write = defaultdict(list), graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda rows, label: written[label].append(rows) or write(rows, label))
+    chain = spark.createDataFrame([(n + end, n) for n in range(4) for end in (0, 1)], "who bigint, place bigint")
+    assert graph.nearest_sources(chain, "who", "place", spark.range(1).toDF("who")).count() == 5
+    assert [routes.count() for routes in written["routes"]] == [1, 1, 1, 1, 1, 0]
+
+
 def _graph_of(source_dir: str) -> tuple[dict[int, set[int]], set[int]]:
     _, uses = run_sql(f"SELECT user_id, ip_address FROM ({spec('unlisted_activity')})", source_dir)
     _, malicious = run_sql(spec("malicious_accounts"), source_dir)
