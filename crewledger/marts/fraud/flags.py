@@ -1,20 +1,23 @@
 """Fraud flags and their bucket scores on the wide contributor dimension."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.numbers import add_skipping_nulls, flag, holds, or_zero
+from crewledger.functions.numbers import add_skipping_nulls, flag, holds
 from crewledger.marts.dimensions.contributors import describe_contributors
+from crewledger.marts.fraud.billing import compare_invoice_sizes, count_overlapping_spans, find_long_days
+from crewledger.marts.fraud.consistency import check_consistency
 from crewledger.marts.fraud.logins import measure_travel, profile_addresses
+from crewledger.marts.fraud.lookalikes import match_addresses, match_tickets
 from crewledger.marts.fraud.signals import (
     MATCH_KINDS,
-    compare_invoice_sizes,
-    count_implausible_work,
     group_duplicates,
     measure_exposure,
     summarise_ratings,
+    time_look_alikes,
 )
 from crewledger.operators.reshape import pivot_columns
 from crewledger.plans.model import model
@@ -29,15 +32,20 @@ FLAGS = {
         "same_payee": "others_with_payee > 0",
         "same_email": "others_with_email > 0",
         "tumbling_email": "others_with_email_stem > others_with_email",
-        "tumbling_name": "others_with_name > 0",
-        "same_sound_and_country": "others_with_name_sound > 0",
+        "tumbling_name": "seconds_to_name <= 7 * 24 * 3600",
+        "same_sound_and_house": "others_with_name_sound > 0",
+        "similar_address": "others_with_similar_address > 0",
+        "same_photo": "others_with_photo > 0",
+        "same_resume": "others_with_resume > 0",
     },
     "geography": {
-        "country_mismatch": "mismatched_addresses > 0",
-        "high_risk_country": "high_risk_rows > 0",
+        "country_mismatch": "ip_mismatch",
+        "high_risk_country": "ip_high_risk",
+        "zone_mismatch": "zone_mismatch",
+        "high_risk_zone": "zone_high_risk",
         "cheaper_country": "lowest_ip_pay_rate < country_pay_rate",
         "impossible_travel": "impossible_moves > 0",
-        "first_login_vpn": "first_login_vpn",
+        "first_login_vpn": "first_ip_vpn",
     },
     "productivity": {
         "long_days": "long_days > 0",
@@ -46,13 +54,16 @@ FLAGS = {
     },
     "ip_collusion": {
         "half_ips_malicious": "pct_ips_malicious >= 50",
+        "half_ips_suspicious": "pct_ips_suspicious >= 50",
         "half_ips_live": "pct_ips_live >= 50",
         "half_ips_same_project": "pct_ips_same_project >= 50",
         "same_hours_as_others": "pct_hours_shared >= 25",
         "same_hours_as_malicious": "pct_hours_malicious >= 10",
+        "same_hours_as_foreigners": "pct_hours_other_country >= 10",
     },
     "other_collusion": {
         "same_quiz_history": "others_with_quiz_history > 0",
+        "similar_tickets": "others_with_similar_ticket > 0",
     },
     "profile": {
         "many_locales": "locale_count >= 10",
@@ -60,6 +71,7 @@ FLAGS = {
         "many_ips": "ips_45d >= 10",
         "bot_logins": "bot_status_logins > 0",
         "fraud_note": "fraud_note IS NOT NULL",
+        "foreign_resume": "NOT greatest(email_in_resume, first_name_in_resume, last_name_in_resume, phone_in_resume)",
     },
 }
 # The fewest flags that earn each level, highest first.
@@ -70,45 +82,57 @@ RISK_LEVELS = {"HIGH": 6, "MEDIUM": 3, "LOW": 1, "NONE": 0}
     "contributors",
     "assignments",
     group_duplicates,
-    profile_addresses,
+    match_addresses,
+    match_tickets,
     measure_travel,
     summarise_ratings,
-    count_implausible_work,
-    compare_invoice_sizes,
-    measure_exposure,
+    find_long_days,
+    count_overlapping_spans,
 )
-def gather_measures(
+def count_findings(
     contributors: DataFrame,
     assignments: DataFrame,
     duplicates: DataFrame,
-    profile: DataFrame,
+    addresses: DataFrame,
+    tickets: DataFrame,
     moves: DataFrame,
     ratings: DataFrame,
-    work: DataFrame,
-    invoice_sizes: DataFrame,
-    exposure: DataFrame,
+    long_days: DataFrame,
+    overlaps: DataFrame,
 ) -> DataFrame:
-    """One row per contributor with what the flags need beyond the dimension. Counts are 0 where there is nothing."""
-    counts = [
-        duplicates.groupBy("user_id").agg(
-            *pivot_columns("match_kind", MATCH_KINDS, F.max, F.col("group_size") - 1, prefix="others_with_")
-        ),
-        moves.groupBy("user_id").agg(F.count_if("impossible").alias("impossible_moves")),
-        assignments.groupBy("user_id").agg(F.count_distinct("locale_id").alias("locale_count")),
-        work,
-    ]
-    addresses = profile.groupBy("user_id").agg(
-        F.count_if(F.col("country_match") == "Country Mismatch").alias("mismatched_addresses"),
-        F.min("ip_pay_rate").alias("lowest_ip_pay_rate"),
-    )
+    """One row per contributor with the counts behind the flags, which are 0 where there is nothing."""
     languages = F.array_size(F.array_distinct(F.array_compact("languages.locale_code")))
-    measures = contributors.select("user_id", languages.cast("bigint").alias("language_count"))
-    verdicts = ratings.select("user_id", "bot_status_logins", "first_login_vpn")
-    for side in (*counts, addresses, verdicts, invoice_sizes, exposure):
-        measures = measures.join(side, "user_id", "left")
-    return measures.withColumns(
-        {name: or_zero(name) for name, data_type in measures.dtypes if data_type == "bigint" and name != "user_id"}
+    others = pivot_columns("match_kind", MATCH_KINDS, F.max, F.col("group_size") - 1, prefix="others_with_")
+    counts = _side_by_side(
+        contributors.select("user_id", languages.cast("bigint").alias("language_count")),
+        assignments.groupBy("user_id").agg(F.count_distinct("locale_id").alias("locale_count")),
+        duplicates.groupBy("user_id").agg(*others),
+        addresses.select("user_id", F.col("other_users").alias("others_with_similar_address")),
+        tickets.select("user_id", F.col("other_users").alias("others_with_similar_ticket")),
+        moves.groupBy("user_id").agg(F.count_if("impossible").alias("impossible_moves")),
+        ratings.select("user_id", "bot_status_logins"),
+        long_days.groupBy("user_id").agg(F.count("*").alias("long_days")),
+        overlaps,
     )
+    return counts.fillna(0)
+
+
+@model(count_findings, check_consistency, measure_exposure, time_look_alikes, compare_invoice_sizes, profile_addresses)
+def gather_measures(
+    counts: DataFrame,
+    consistency: DataFrame,
+    exposure: DataFrame,
+    timing: DataFrame,
+    invoice_sizes: DataFrame,
+    profile: DataFrame,
+) -> DataFrame:
+    """One row per contributor with all that the flags need beyond the dimension."""
+    pay = profile.groupBy("user_id").agg(F.min("ip_pay_rate").alias("lowest_ip_pay_rate"))
+    return _side_by_side(counts, consistency, exposure, timing, invoice_sizes, pay)
+
+
+def _side_by_side(*per_user: DataFrame) -> DataFrame:
+    return reduce(lambda rows, side: rows.join(side, "user_id", "left"), per_user)
 
 
 @model(describe_contributors, gather_measures, table="contributor_fraud_flags", checks=[unique("user_id")])
@@ -119,11 +143,11 @@ def raise_flags(dimension: DataFrame, measures: DataFrame) -> DataFrame:
     scores = {
         f"{bucket}_score_pct": F.round(100 * count / len(FLAGS[bucket])).cast("int") for bucket, count in raised.items()
     }
-    level = F.coalesce(*(F.when(F.col("flag_count") >= fewest, name) for name, fewest in RISK_LEVELS.items()))
+    level = F.coalesce(*(F.when(F.col("num_flags") >= fewest, name) for name, fewest in RISK_LEVELS.items()))
     return (
         dimension.join(measures, "user_id")
         .withColumns(flags)
-        .withColumns({**scores, "flag_count": add_skipping_nulls(*raised.values())})
+        .withColumns({**scores, "num_flags": add_skipping_nulls(*raised.values())})
         .withColumn("risk_level", level)
     )
 

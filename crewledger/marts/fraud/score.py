@@ -100,14 +100,9 @@ def _as_instances(examples: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression on the accounts that are not held out, and store it.
-
-    One blank example of each class keeps the fit defined while there are no accounts of one kind yet.
-    """
-    blank = F.array_repeat(F.lit(0.0), len(FEATURES)).alias("features")
-    priors = examples.sparkSession.range(1).select(F.explode(F.lit([False, True])).alias("is_malicious"), blank)
-    training = examples.where(~F.col("held_out")).select(*priors.columns).unionByName(priors)
-    LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS).fit(_as_instances(training)).save(model_path)
+    """Fit a logistic regression on the accounts that are not held out, and store it."""
+    training = _as_instances(examples.where("NOT held_out"))
+    LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS).fit(training).save(model_path)
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:
@@ -133,13 +128,19 @@ def held_out_quality(scores: DataFrame) -> DataFrame:
 def malicious_account_score(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and store a model, store every contributor's score from it, and return the scores.
 
-    The companion ``quality_report`` lists each stored model's path with its quality on the held-out accounts.
+    The companion ``quality_report`` lists each stored model's path with its quality on the held-out accounts. Until
+    there are training accounts of both kinds there is no model, and everyone gets the smoothed share of malicious ones.
     """
     run = Run(spark, source_dir, output_dir)
     table = run.table("malicious_account_score")
-    model_path = posixpath.join(table.path, "models", uuid.uuid4().hex)
     examples = materialize(run.compute(build_examples), "examples")
-    train(examples, model_path)
-    table.replace(score(examples, model_path))
-    table.companion(QUALITY_REPORT).append(held_out_quality(table.read()).withColumn("model_path", F.lit(model_path)))
+    malicious, accounts = examples.where("NOT held_out").agg(F.count_if("is_malicious"), F.count("*")).first()
+    model_path = posixpath.join(table.path, "models", uuid.uuid4().hex) if 0 < malicious < accounts else None
+    if model_path:
+        train(examples, model_path)
+        table.replace(score(examples, model_path))
+    else:
+        table.replace(examples.drop("features").withColumn("score", F.lit((malicious + 1) / (accounts + 2))))
+    quality = held_out_quality(table.read()).withColumn("model_path", F.lit(model_path).cast("string"))
+    table.companion(QUALITY_REPORT).append(quality)
     return table.read()

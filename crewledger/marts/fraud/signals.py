@@ -11,22 +11,26 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import boundaries_crossed, period_number
 from crewledger.functions.numbers import flag, holds
-from crewledger.functions.text import ascii_upper, part
+from crewledger.functions.text import ascii_digits, ascii_lower, ascii_upper, part
 from crewledger.loads.ip_feeds import SIGNALS, current_ratings
 from crewledger.marts.fraud.logins import review_start
-from crewledger.marts.lookups import from_unlisted_addresses
+from crewledger.marts.fraud.lookalikes import HOUSE, cleaned_address
+from crewledger.marts.fraud.summary import is_suspicious
+from crewledger.marts.lookups import from_unlisted_addresses, with_home_country
 from crewledger.operators.joins import enrich
-from crewledger.operators.ordered import with_next
-from crewledger.operators.reshape import melt
+from crewledger.operators.ordered import with_previous
+from crewledger.operators.reshape import melt, pivot_columns
 from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
 from crewledger.sources.scratch import materialize
 from crewledger.vocabulary import DEFAULT_RUN_TIME, LIVE, account_is, is_malicious
 
-MATCH_KINDS = ("phone", "payee", "email", "email_stem", "name", "name_sound", "quiz_history")
+MATCH_KINDS = ("phone", "payee", "email", "email_stem", "name", "name_sound", "quiz_history", "photo", "resume")
+# The kinds of match for which it matters how quickly the accounts were opened after one another.
+TIMED_KINDS = ("email_stem", "name")
 MIN_QUIZ_HISTORY = 3
-LONG_DAY_HOURS = 12
 PLACE = ("ip_address", "kind", "detail")
+ACCOUNT_KINDS = ("malicious", "suspicious", "live")
 
 
 def _match_keys() -> dict[str, Column]:
@@ -37,22 +41,27 @@ def _match_keys() -> dict[str, Column]:
     first, last = (F.nullif(F.lower(F.trim(name)), F.lit("")) for name in ("first_name", "last_name"))
     taken = F.filter("quiz_attempts", lambda attempt: attempt.quiz_id.isNotNull() & attempt.score.isNotNull())
     results = F.array_sort(F.transform(taken, lambda attempt: F.concat_ws(":", attempt.quiz_id, attempt.score)))
+    # Sounds are few, so in a large table they match by chance unless the house is the same too.
+    house = F.concat(*(F.concat(F.nullif(cleaned_address()[name], F.lit("")), F.lit(" ")) for name in HOUSE))
     return {
-        "phone": F.regexp_replace("phone", "[^0-9]", ""),
+        "phone": ascii_digits("phone"),
         "payee": F.col("payee_code"),
         "email": email,
         "email_stem": F.concat(stem, F.lit("@"), part(email, "@", 2)),
         "name": F.least(F.concat(first, F.lit(" "), last), F.concat(last, F.lit(" "), first)),
-        "name_sound": F.concat(F.soundex(first), F.lit(" "), F.soundex(last), F.lit(" "), ascii_upper("country")),
+        "name_sound": F.concat(house, F.soundex(first), F.lit(" "), F.soundex(last)),
         "quiz_history": F.when(F.array_size(results) >= MIN_QUIZ_HISTORY, F.array_join(results, ",")),
+        "photo": ascii_lower(F.trim("photo_hash")),
+        "resume": ascii_lower(F.trim("resume_hash")),
     }
 
 
-@model("contributors", table="duplicate_accounts")
-def group_duplicates(contributors: DataFrame) -> DataFrame:
+@model("contributors", "account_details", table="duplicate_accounts")
+def group_duplicates(contributors: DataFrame, details: DataFrame) -> DataFrame:
     """One row per account and ``match_kind`` on which it equals others; a group goes by its smallest user."""
     keys = [key.alias(kind) for kind, key in _match_keys().items()]
-    traits = melt(contributors.select("user_id", *keys), ["user_id"], name_column="match_kind", value_column="key")
+    accounts = contributors.join(details, "user_id", "left")
+    traits = melt(accounts.select("user_id", *keys), ["user_id"], name_column="match_kind", value_column="key")
     traits = materialize(traits.where(F.col("key") != ""), "traits")
     groups = (
         traits.groupBy("match_kind", "key")
@@ -63,6 +72,22 @@ def group_duplicates(contributors: DataFrame) -> DataFrame:
     return members.select("user_id", "match_kind", "group_id", "group_size")
 
 
+@model(group_duplicates, "contributors")
+def time_look_alikes(duplicates: DataFrame, contributors: DataFrame) -> DataFrame:
+    """The seconds between the opening of an account and that of the closest one with a look-alike email or name."""
+    members = duplicates.where(F.col("match_kind").isin(*TIMED_KINDS))
+    members = members.join(contributors.select("user_id", "date_created"), "user_id")
+    order = ["date_created", "user_id"]
+    steps = with_previous(members, ["match_kind", "group_id"], order, order, where=F.col("previous").isNotNull())
+    gaps = steps.select(
+        F.explode(F.array("user_id", "previous.user_id")).alias("user_id"),
+        "match_kind",
+        boundaries_crossed("second", "previous.date_created", "date_created").alias("seconds"),
+    )
+    closest = pivot_columns("match_kind", TIMED_KINDS, F.min, F.col("seconds"), prefix="seconds_to_")
+    return gaps.groupBy("user_id").agg(*closest)
+
+
 @model(current_ratings, "contributors", table="ip_quality_summary")
 def summarise_ratings(ratings: DataFrame, contributors: DataFrame) -> DataFrame:
     """The vendor's verdicts on each user's logins of all time. A country mismatch needs both countries known."""
@@ -93,7 +118,8 @@ def list_presences(
         "hour": F.when(is_recent, period_number("hour", "date_created")),
         "project": F.when(is_recent, F.col("project_id")),
     }
-    accounts = contributors.select("user_id", is_malicious().alias("malicious"), account_is(*LIVE).alias("live"))
+    kinds = (is_malicious().alias("malicious"), is_suspicious().alias("suspicious"), account_is(*LIVE).alias("live"))
+    accounts = with_home_country(contributors, lookups).select("user_id", "home_country", *kinds)
     return (
         from_unlisted_addresses(activity_log, lookups)
         .withColumns({"recent": is_recent, **details})
@@ -102,28 +128,32 @@ def list_presences(
         .groupBy("user_id", *PLACE)
         .agg(F.bool_or("recent").alias("recent"))
         .join(accounts, "user_id", "left")
-        .withColumns({"malicious": flag("malicious"), "live": flag(F.col("live") & F.col("recent"))})
+        .withColumn("live", F.col("live") & F.col("recent"))
+        .withColumns({kind: flag(kind) for kind in ACCOUNT_KINDS})
     )
 
 
 @model(list_presences)
 def count_company(presences: DataFrame) -> DataFrame:
-    """The places with several users, and how many of these are malicious or live."""
-    totals = [F.sum(kind).alias(f"{kind}_users") for kind in ("malicious", "live")]
-    return presences.groupBy(*PLACE).agg(F.count("*").alias("users"), *totals).where(F.col("users") > 1)
+    """The places with several users, how many of these are of each kind, and whether their home countries differ."""
+    totals = [F.sum(kind).alias(f"{kind}_users") for kind in ACCOUNT_KINDS]
+    mixed = (F.min("home_country") != F.max("home_country")).alias("countries_differ")
+    return presences.groupBy(*PLACE).agg(F.count("*").alias("users"), *totals, mixed).where(F.col("users") > 1)
 
 
 @model(list_presences, count_company, table="shared_ip_exposure")
 def measure_exposure(presences: DataFrame, company: DataFrame) -> DataFrame:
     """How much of each user's recent activity happened at an address that others use too.
 
-    ``pct_ips_*`` are shares of the user's recent addresses: those that a malicious account ever used, that another
-    live account used recently, and from which someone else recently viewed the same project. ``pct_hours_*`` are
-    shares of the user's recent hours at an address: those in which anyone else, or a malicious account, was there.
+    ``pct_ips_*`` are shares of the user's recent addresses: those that another malicious or suspicious account ever
+    used, that another live account used recently, and from which someone else recently viewed the same project.
+    ``slots`` counts the user's recent hours at an address, and ``pct_hours_*`` are shares of them: those in which
+    anyone else, a malicious account, or an account with another home country was there.
     """
     address, hour, project = (F.col("kind") == kind for kind in ("address", "hour", "project"))
     with_anyone = F.col("users").isNotNull()
-    with_malicious, with_live = (F.col(f"{kind}_users") > F.col(kind) for kind in ("malicious", "live"))
+    with_malicious, with_suspicious, with_live = (F.col(f"{kind}_users") > F.col(kind) for kind in ACCOUNT_KINDS)
+    with_foreigner = F.col("countries_differ") & F.col("home_country").isNotNull()
 
     def percent(count: Column, of: Column) -> Column:
         return 100 * count / F.count_if(of)
@@ -138,50 +168,15 @@ def measure_exposure(presences: DataFrame, company: DataFrame) -> DataFrame:
             percent(shared_for_a_project, of=address).alias("pct_ips_same_project"),
             percent(F.count_if(hour & with_anyone), of=hour).alias("pct_hours_shared"),
             percent(F.count_if(hour & with_malicious), of=hour).alias("pct_hours_malicious"),
+            percent(F.count_if(address & with_suspicious), of=address).alias("pct_ips_suspicious"),
+            percent(F.count_if(hour & with_foreigner), of=hour).alias("pct_hours_other_country"),
+            F.count_if(hour).alias("slots"),
         )
     )
 
 
-@model("invoice_lines", "assignments", RUN_TIME)
-def count_implausible_work(lines: DataFrame, assignments: DataFrame, run_time: datetime) -> DataFrame:
-    """Recent billed work that one person could hardly have done, over all of a user's projects.
-
-    ``long_days`` are days on which more than twelve hours of it began. ``overlapping_spans`` are spans that were
-    still running when the user's next one began.
-    """
-    minutes = boundaries_crossed("minute", "work_start", "work_end")
-    recent = lines.where(~F.col("is_special") & (F.col("work_start") >= review_start(run_time)) & (minutes > 0))
-    spans = with_next(
-        recent.join(assignments.select("assignment_id", "user_id"), "assignment_id"),
-        ["user_id"],
-        ["work_start", "line_id"],
-        ["work_start"],
-        segment=period_number("minute", "work_start"),
-    )
-    overlaps_next = F.col("work_end") > F.col("next.work_start")
-    return (
-        spans.groupBy("user_id", F.to_date("work_start"))
-        .agg(F.sum(minutes).alias("minutes"), F.count_if(overlaps_next).alias("overlaps"))
-        .groupBy("user_id")
-        .agg(
-            F.count_if(F.col("minutes") > LONG_DAY_HOURS * 60).alias("long_days"),
-            F.sum("overlaps").alias("overlapping_spans"),
-        )
-    )
-
-
-@model("invoices", RUN_TIME)
-def compare_invoice_sizes(invoices: DataFrame, run_time: datetime) -> DataFrame:
-    """Each user's largest recent invoice and their largest one before that."""
-    is_recent, amount = F.col("date_created") >= review_start(run_time), F.col("amount_authorized")
-    return invoices.groupBy("user_id").agg(
-        F.max(F.when(is_recent, amount)).alias("top_recent_invoice"),
-        F.max(F.when(~is_recent & (amount > 0), amount)).alias("top_earlier_invoice"),
-    )
-
-
 def duplicate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The accounts that share a phone number, payment account, email, name or quiz history, in groups."""
+    """The groups of accounts that share a phone number, payment account, email, name, quiz history, photo or resume."""
     return Run(spark, source_dir).compute(group_duplicates)
 
 

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from crewledger.loads import access, headcount, ip_feeds, landing
 from crewledger.marts.campaigns import attribution
 from crewledger.marts.dimensions import contributors, locales, projects, quizzes, teams
-from crewledger.marts.fraud import flags, logins, sharing, signals, summary
+from crewledger.marts.fraud import billing, consistency, flags, logins, lookalikes, sharing, signals, summary
 from crewledger.marts.funnel import lifecycle
 from crewledger.marts.funnel import summaries as funnel_summaries
 from crewledger.marts.invoicing import history, lines
 from crewledger.marts.invoicing import summaries as invoicing_summaries
 from crewledger.marts.onboarding import attempts, steps
 from crewledger.marts.readiness import balances, events, removals
-from crewledger.marts.recruiting import candidates, roster, targets
+from crewledger.marts.recruiting import candidates, profiles, roster, targets
+from crewledger.operators.union import union_tables
 from crewledger.plans.model import Model
 from crewledger.plans.run import Run
 from crewledger.plans.warehouse import Job, Warehouse
@@ -120,14 +121,18 @@ LANDING = Job(
     report_names=dict.fromkeys(landing.MASTERS, "landing_master_load"),
 )
 
-FRAUD_FLAGS = Job(
-    "fraud_flag_run",
+SCREENING = Job(
+    "fraud_screening_run",
     {
-        signals.group_duplicates: USERS,
-        signals.summarise_ratings: "sum(rated_logins)",
-        signals.measure_exposure: "count_if(pct_ips_malicious > 0)",
-        flags.raise_flags: "sum(flag_count)",
+        signals.group_duplicates: "sum(group_size)",
+        lookalikes.match_addresses: "sum(other_users)",
+        lookalikes.match_tickets: "sum(other_users)",
+        signals.measure_exposure: "sum(slots)",
+        consistency.check_consistency: "count_if(zone_mismatch)",
+        billing.find_long_days: "sum(billed_minutes)",
+        flags.raise_flags: "sum(num_flags)",
     },
+    unreported=[signals.summarise_ratings],
 )
 
 
@@ -150,8 +155,9 @@ REGULAR_JOBS = (
     _single(access.find_last_access),
     _single(roster.draw_up_roster),
 )
-# Every job by name. Those that are not regular run only when they are asked for.
-JOBS = {job.name: job for job in (*REGULAR_JOBS, FRAUD_FLAGS, _single(teams.describe_teams))}
+# These run only when they are asked for.
+FURTHER_JOBS = (SCREENING, _single(profiles.profile_candidates), _single(teams.describe_teams))
+JOBS = {job.name: job for job in (*REGULAR_JOBS, *FURTHER_JOBS)}
 
 
 @dataclass(frozen=True)
@@ -209,6 +215,18 @@ def fraud_mart_run(
     return open_warehouse(spark, source_dir, output_dir, run_time).run_job(FRAUD)
 
 
+def fraud_screening_run(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Store the evidence from accounts, tickets, sign-ins and invoices, and the fraud flags that follow from it."""
+    run = Run(spark, source_dir, output_dir, run_time)
+    report = Warehouse(run, JOBS.values()).run_job(SCREENING)
+    users = {table: run.table(table).read().selectExpr(f"{USERS} AS user_count") for table in SCREENING.tables}
+    return report.join(union_tables(users, source_column="table_name"), "table_name").select(
+        "table_name", "row_count", "user_count", F.col("control_total").cast("bigint")
+    )
+
+
 def dimension_mart_run(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

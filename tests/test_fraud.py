@@ -21,6 +21,10 @@ def account(user_id: int, **columns) -> dict:
     return {"user_id": user_id, "user_status": "ACTIVE", "date_created": datetime(2023, 1, 1), **columns}
 
 
+def home(user_id: int, street: str, **columns) -> dict:
+    return {"user_id": user_id, "street": street, "postal_code": "Z1", "postal_country": "XA", **columns}
+
+
 def test_duplicates_see_through_formatting(spark, tmp_path):
     history = [{"quiz_id": quiz, "score": 70 + quiz} for quiz in (1, 2, 3)]
     accounts = [
@@ -29,6 +33,7 @@ def test_duplicates_see_through_formatting(spark, tmp_path):
         account(3, email="annlee77+work@example.org", first_name="Anne", last_name="Lea", country="xa"),
         account(4, payee_code="P1", quiz_attempts=history, email="annlee@example.com"),
         account(5, payee_code="P1", quiz_attempts=[None, *reversed(history)]),
+        account(8, first_name="Anna", last_name="Leo", country="XA"),
         *(account(n, phone=" - ", email="", first_name="", last_name="", quiz_attempts=history[:2]) for n in (6, 7)),
     ]
     groups = {
@@ -39,9 +44,23 @@ def test_duplicates_see_through_formatting(spark, tmp_path):
         "name_sound": (1, 3),
         "payee": (4, 5),
         "quiz_history": (4, 5),
+        "photo": (1, 3),
+        "resume": (3, 8),
     }
+    details = [
+        home(1, "7 Elm Road", photo_hash="ABC1", resume_hash=""),
+        home(3, "Elm Rd. 7", photo_hash="abc1", resume_hash="d2"),
+        home(8, "9 Elm Road", photo_hash="", resume_hash="d2"),
+    ]
     expected = [(user, kind, users[0], len(users)) for kind, users in groups.items() for user in users]
-    assert rows_of(duplicate_accounts(spark, write_sources(tmp_path, contributors=accounts))) == Counter(expected)
+    source_dir = write_sources(tmp_path, contributors=accounts, account_details=details)
+    assert rows_of(duplicate_accounts(spark, source_dir)) == Counter(expected)
+
+
+def test_sound_alikes_do_not_grow_more_common_with_the_table(spark, data_dir):
+    for scale, accounts in (("sf0.01", 800), ("sf0.1", 8000)):
+        alike = duplicate_accounts(spark, str(data_dir / scale)).where("match_kind = 'name_sound'")
+        assert alike.count() / accounts < 0.005
 
 
 def traits_of(person: dict) -> dict[str, object]:
@@ -59,11 +78,13 @@ def traits_of(person: dict) -> dict[str, object]:
         "email_stem": stem and (stem, domain),
         "name": all(names) and names,
         "quiz_history": len(history) >= 3 and history,
+        **{kind: (person.get(f"{kind}_hash") or "").strip(" ").lower() for kind in ("photo", "resume")},
     }
 
 
 def test_duplicates_equal_a_comparison_of_all_pairs(spark, odd_records, odd_dir):
-    people = {person["user_id"]: traits_of(person) for person in odd_records["contributors"]}
+    details = {row["user_id"]: row for row in odd_records["account_details"]}
+    people = {row["user_id"]: traits_of(row | details.get(row["user_id"], {})) for row in odd_records["contributors"]}
     expected = Counter()
     for user, traits in people.items():
         for kind, trait in traits.items():
@@ -88,7 +109,8 @@ def test_one_account_raises_every_flag_and_another_none(spark, tmp_path):
         span = {"work_start": RECENT, "work_end": RECENT + timedelta(minutes=minutes)}
         return {"line_id": assignment_id, "invoice_id": 1, "is_special": False, "assignment_id": assignment_id, **span}
 
-    cheat, twin, terminated, honest = 1, 2, 3, 4
+    cheat, twin, terminated, honest, stateless = 1, 2, 3, 4, 5
+    uploads = {"photo_hash": "a1", "resume_hash": "b2", "resume_text": "Someone Else", "browser_zone": "South"}
     identity = {
         "first_name": "Ann",
         "last_name": "Lee",
@@ -98,15 +120,24 @@ def test_one_account_raises_every_flag_and_another_none(spark, tmp_path):
         "payee_code": "P1",
         "quiz_attempts": [{"quiz_id": quiz, "score": 90} for quiz in range(3)],
     }
+    malicious = {"user_status": "TERMINATED", "termination_reason": "MALICIOUSNESS"}
     languages = [{"locale_code": str(n)} for n in range(10)]
     source_dir = write_sources(
         tmp_path,
         contributors=[
             account(cheat, **identity, notes=[{"note_text": "Cheats"}], languages=languages),
-            account(twin, **identity),
-            account(terminated, email="ann2@example.org", user_status="TERMINATED", termination_reason="MALICIOUSNESS"),
-            account(honest, country="XA"),
+            account(twin, **identity, notes=[{"note_text": "fraud?"}], date_created=datetime(2023, 1, 1, 0, 5)),
+            account(terminated, email="ann2@example.org", country="QM", date_created=datetime(2023, 1, 2), **malicious),
+            account(honest, country=" xa", first_name="Lee", last_name="Ann", date_created=datetime(2023, 2, 1, 0, 5)),
+            account(stateless, country="ZZ"),
+        ],
+        account_details=[
+            home(cheat, "7 Elm Road", **uploads),
+            home(twin, "7 Elm Rd", **uploads),
+            home(honest, "8 Elm Road", browser_zone="North", resume_text="Dr. Ann"),
         ],
+        zone_countries=[{"zone_name": "North", "country": "XA"}, {"zone_name": "South", "country": "QM"}],
+        support_tickets=[{"ticket_id": n, "user_id": n, "body": "a b c d e f g h i j"} for n in (cheat, twin)],
         lookups=[
             {"kind": "country", "code": code, "pay_rates": [{"rate_type": "HOURLY", "pay_rate": rate}]}
             for code, rate in (("XA", 15), ("QM", 3))
@@ -114,10 +145,12 @@ def test_one_account_raises_every_flag_and_another_none(spark, tmp_path):
         activity_log=[
             *(visit(10 * user + host, user, host) for user in (cheat, twin, terminated) for host in range(10)),
             visit(99, honest, 99),
+            visit(98, stateless, 98),
         ],
         ip_feed=[
             *(rating(log_id, cheat, country_code="QM", vpn=True, bot_status=True) for log_id in (10, 11)),
             rating(99, honest, country_code="XA"),
+            rating(98, stateless, country_code="XA"),
         ],
         assignments=[
             *({"assignment_id": n, "user_id": cheat, "project_id": 1, "locale_id": n} for n in range(10)),
@@ -128,15 +161,24 @@ def test_one_account_raises_every_flag_and_another_none(spark, tmp_path):
             for user_id, latest in ((cheat, 301), (honest, 300))
             for time, amount in ((datetime(2024, 1, 1), 100), (RECENT, latest))
         ],
-        invoice_lines=[work(0, 360), work(1, 361), work(99, 720)],
+        invoice_lines=[work(0, 360), work(1, 361), work(99, 719)],
     )
     rows = {row.user_id: row for row in contributor_fraud_flags(spark, source_dir).collect()}
     names = [name for rules in FLAGS.values() for name in rules]
     assert [name for name in names if not rows[cheat][f"flag_{name}"]] == []
-    assert [name for name in names if rows[honest][f"flag_{name}"] is not False] == []
-    assert (rows[cheat].flag_count, rows[cheat].risk_level, rows[honest].risk_level) == (len(names), "HIGH", "NONE")
-    # An account is no evidence against itself, so only the three flags about other kinds of account are up.
-    assert (rows[terminated].ip_collusion_score_pct, rows[terminated].duplicates_score_pct) == (60, 17)
+    for user in (honest, stateless):
+        assert [name for name in names if rows[user][f"flag_{name}"] is not False] == []
+    assert (rows[cheat].num_flags, rows[cheat].risk_level, rows[honest].risk_level) == (len(names), "HIGH", "NONE")
+    # An account is no evidence against itself, so only the five flags about other kinds of account are up.
+    assert (rows[terminated].ip_collusion_score_pct, rows[terminated].duplicates_score_pct) == (71, 11)
+    measures = {
+        "seconds_to_email_stem": (300, 86_100, None),
+        "seconds_to_name": (300, None, 31 * 86_400),
+        "pct_ips_suspicious": (100, 100, 0),
+        "pct_hours_other_country": (100, 100, 0),
+        "first_ip_country": ("QM", None, "XA"),
+    }
+    assert {name: tuple(rows[user][name] for user in (cheat, terminated, honest)) for name in measures} == measures
 
 
 def test_flags_rest_on_the_dimension_and_the_right_measures(spark, source_dir):
