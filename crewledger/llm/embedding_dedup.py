@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crewledger.llm.arrays import as_lists, local_components
 from crewledger.llm.columns import long_id
+from crewledger.llm.sampling import bounded_sample
 from crewledger.llm.tiles import compare_in_tiles
 from crewledger.llm.vectors import as_matrix, is_usable, squared_distances, unit_rows
 from crewledger.operators.graph import connected_components
@@ -125,12 +126,11 @@ def _link(distinct: DataFrame, min_cosine: float, sample_size: int, probe_sigmas
     """Rows of a ``node``, a ``root`` that it is connected to, and a share of its number of ``links``."""
     spark, distinct = distinct.sparkSession, distinct.withColumn("dimension", F.size("embedding"))
     groups = distinct.groupBy("label", "dimension").count()
-    total, largest, dimension = groups.agg(F.sum("count"), F.max("count"), F.max("dimension")).first()
-    if not total:
+    largest, dimension = groups.agg(F.max("count"), F.max("dimension")).first()
+    if not largest:
         return spark.createDataFrame([], LINKS)
 
-    lot = F.pmod(F.xxhash64("node"), F.lit(total))
-    sample = distinct.where(lot < 2 * sample_size).orderBy(lot, "node").limit(sample_size).select("embedding")
+    sample = bounded_sample(distinct.select("node", "embedding"), "node", sample_size)
     width = math.ceil(dimension / SUBSPACE_WIDTH) * SUBSPACE_WIDTH
     vectors = unit_rows(as_matrix(sample.toArrow()["embedding"], width))
     lists = max(1, min(math.isqrt(largest), len(vectors) // SAMPLES_PER_CENTROID))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from crewledger.llm.arrays import letters_of, scramble, slices, small_batches
 from crewledger.llm.columns import long_id, whole_text
+from crewledger.llm.sampling import bounded_sample
 from crewledger.operators.joins import enrich
 from crewledger.sources.scratch import materialize
 
@@ -69,7 +70,7 @@ def fit_toxicity_model(
     """
     known = labels.select(long_id(), (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
-    sample = materialize(known.orderBy(F.xxhash64("doc_id")).limit(max_examples), "toxicity_labels")
+    sample = materialize(bounded_sample(known, "doc_id", max_examples), "toxicity_labels")
     texts = documents.select(long_id(), whole_text())
     weights = materialize(_weights(texts.join(F.broadcast(sample), "doc_id")), "toxicity_weights")
     examples = texts.join(F.broadcast(weights), "doc_id")
