@@ -4,14 +4,17 @@ Each stage takes all that the one before it kept, and its result is written to t
 starts. All but the last return the columns that they were given. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.llm.credentials import redact_secrets
 from crewledger.llm.language import fit_language_model, keep_identified
 from crewledger.llm.minmax_dedup import drop_near_duplicates
 from crewledger.llm.mixing import cycled_weights, plan_mix
-from crewledger.llm.packing import pack_documents
+from crewledger.llm.packing import assemble_sequences, pack_documents
 from crewledger.llm.queries import SOURCE_WEIGHTS, read_table, with_checksums
+from crewledger.session import build_session
 from crewledger.sources.scratch import materialize
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a table of documents into packed training sequences.")
+    parser.add_argument("source_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.source_dir)).write.parquet(options.output_dir, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
