@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Split a hot join key even when a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch of long texts is held both outside the heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
