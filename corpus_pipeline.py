@@ -14,7 +14,7 @@ from crewledger.llm.minmax_dedup import drop_near_duplicates
 from crewledger.llm.mixing import cycled_weights, plan_mix
 from crewledger.llm.packing import assemble_sequences, pack_documents
 from crewledger.llm.queries import SOURCE_WEIGHTS, read_table, with_checksums
-from crewledger.session import build_session
+from crewledger.session import build_session, tune
 from crewledger.sources.scratch import materialize
 
 
@@ -24,26 +24,31 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null texts and texts without a letter go. A null ``lang`` only means that a row teaches nothing; if no row does,
     no language can be identified and none is kept. Repeated rows are treated alike.
     """
+    tune(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Texts without words and rows without an id stay."""
+    tune(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets and the parts linked to them, and correct ``n_chars``. Every row stays, the clean ones as is."""
+    tune(spark)
     return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take whole documents up to twice, so that each source, null included, nears its weight. Empty texts go."""
+    tune(spark)
     return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS), whole_documents=True).mixed()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the training sequences. Each copy of a document is packed; a null text is just the end id."""
+    tune(spark)
     return with_checksums(pack_documents(docs))
 
 

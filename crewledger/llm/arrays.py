@@ -20,7 +20,9 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, cut by the size of their ``text``."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], max_bytes))
+    yield from (batch[rows] for batch in batches for rows in slices(batch["text"], max_bytes))
+    # The worker outlives its task, and would sit on this memory while other workers need it.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ from crewledger.llm.tokenizing import TOKEN_ID, TextEncoder, read_tokenizer
 from crewledger.sources.scratch import materialize
 
 ID_BYTES = TOKEN_ID.itemsize
-TEXT_BATCH_BYTES = 2**24
+TEXT_BATCH_BYTES = 2**23
 PIECES_PER_BATCH = 1024
 # The leftovers of this many partitions are merged by one task.
 MERGE_FAN_IN = 64
