@@ -62,7 +62,8 @@ class Mix:
         contents = keep_first(self.documents.select(_key(self.documents), F.struct("*").alias("doc")), ["key"], ["key"])
         head = F.array_join(F.slice(F.split("doc.text", WORD_END), 1, F.col("words").cast("int")), "")
         text = F.when(F.col("words") < F.col("size"), head).otherwise(F.col("doc.text"))
-        drawn = enrich(self.draws, contents, "key", "inner").withColumn("doc", F.col("doc").withField("text", text))
+        # A plain join on a plain key finds the texts where the step before has left them.
+        drawn = self.draws.join(contents, "key").withColumn("doc", F.col("doc").withField("text", text))
         shards = drawn.select("shard", "position", "doc").repartitionById(self.shards, F.col("shard").cast("int"))
         return shards.sortWithinPartitions("position").select("doc.*")
 
@@ -192,7 +193,7 @@ def _key(documents: DataFrame) -> Column:
     """What tells a row from all but its repeats. Casts let columns of any type be hashed, nulls included."""
     values = (F.col(f"`{name.replace('`', '``')}`").cast("string") for name in documents.columns)
     digest = F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
-    return F.struct("doc_id", digest.alias("hash")).alias("key")
+    return F.concat_ws(":", "doc_id", digest).alias("key")
 
 
 def _total_before(value: str, window: WindowSpec) -> Column:
