@@ -23,6 +23,8 @@ KEYS = {
     "process_steps": ("step_id process_id user_id", ""),
     "web_events": ("user_id", "insert_id distinct_id"),
     "exam_batches": ("exam_id", ""),
+    "account_details": ("user_id", "postal_code photo_hash resume_hash"),
+    "support_tickets": ("ticket_id user_id", ""),
 }
 STRIDE = 10_000_000
 NESTED_KEYS = {
@@ -35,6 +37,7 @@ NESTED_KEYS = {
         f"[struct_update(e, quiz_id := e.quiz_id + n * {STRIDE}, item_id := e.item_id + n * {STRIDE})"
         " FOR e IN questions] AS questions",
     ],
+    "support_tickets": ["replace(body, ' ', n || ' ') AS body"],
 }
 # Hot values are placed so that no query's *result* becomes quadratic, which no plan could help.
 SKEWS = {
@@ -54,6 +57,8 @@ SKEWS = {
         "ip_feed": {"quality_id": "1"},
         "invoice_lines": {"invoice_id": "1", "assignment_id": "1"},
         "web_events": {"insert_id": "NULL"},
+        "account_details": {"street": "'1 Hot Road'", "postal_code": "'hot'"},
+        "support_tickets": {"body": "'one two three four five six seven eight nine ten'"},
     },
     "copies": {},
 }
@@ -62,7 +67,8 @@ COPIED = ("status_changes", "activity_log", "web_events", "exam_batches")
 
 def main(source: str, target: str, copies: str, skew: str | None = None) -> None:
     Path(target).mkdir(parents=True)
-    duckdb.sql(f"COPY (FROM '{source}/lookups.parquet') TO '{target}/lookups.parquet'")
+    for table in ("lookups", "zone_countries"):
+        duckdb.sql(f"COPY (FROM '{source}/{table}.parquet') TO '{target}/{table}.parquet'")
     for table, (numbers, texts) in KEYS.items():
         file = f"'{source}/{table}.parquet'"
         shifted = [f"{column} + n * {STRIDE} AS {column}" for column in numbers.split()]
