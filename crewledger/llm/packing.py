@@ -26,7 +26,7 @@ from crewledger.llm.tokenizing import TOKEN_ID, TextEncoder, read_tokenizer
 from crewledger.sources.scratch import materialize
 
 ID_BYTES = TOKEN_ID.itemsize
-TEXT_BATCH_BYTES = 2**23
+TEXT_BATCH_BYTES = 2**22
 PIECES_PER_BATCH = 1024
 # The leftovers of this many partitions are merged by one task.
 MERGE_FAN_IN = 64
@@ -119,13 +119,11 @@ def pack_documents(
         max_padding: a window that is emitted with more room than this is first filled with the head of the
             document that did not fit. Only the last sequence of each merge can be emptier.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_path)})
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        # Spark runs one task per core already.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = TextEncoder(Tokenizer.from_str(definition.value))
+        encoder = _encoder_of(shared.value)
         for batch in small_batches(batches, TEXT_BATCH_BYTES):
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
                 yield Piece(doc_id, 0, len(ids) + 1, ids.tobytes() + end)
@@ -159,6 +157,15 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
     return sequences.select("sequence_id", "length", padded.alias("ids"))
 
 
+def _encoder_of(shared: dict) -> TextEncoder:
+    """A worker keeps its copy of a broadcast value between tasks, and so the words that the encoder has learned."""
+    if "encoder" not in shared:
+        # Spark runs one task per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        shared["encoder"] = TextEncoder(Tokenizer.from_str(shared["definition"]))
+    return shared["encoder"]
+
+
 def _as_batches(sequences: Iterable[tuple[int | None, list[Piece]]]) -> Iterator[pa.RecordBatch]:
     rows = (row for sequence_id, pieces in sequences for row in _as_rows(sequence_id, pieces))
     while batch := list(islice(rows, PIECES_PER_BATCH)):

@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` tokenizer. A byte-level one encodes each distinct word of a batch only once."""
+"""Token ids from a ``tokenizers`` tokenizer. A byte-level one is asked only for the words that are new to it."""
 
 import os
 from collections.abc import Iterator
@@ -15,6 +15,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 # The tokenizer has a fixed cost per text, so distinct words are handed to it in runs of this many.
 WORDS_PER_RUN = 64
+CALL_BYTES = 2**15
+# Words are remembered until they fill this much. The frequent ones come early, so none is ever replaced.
+MAX_KNOWN_BYTES = 10 * 2**20
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -31,12 +34,13 @@ class TextEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._token_bytes = _token_bytes(tokenizer) if _is_plain_byte_level(tokenizer) else None
+        self._known = (pa.array([], pa.large_string()), np.empty(0, TOKEN_ID), np.zeros(1, np.int64))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         return self._encode_whole(texts) if self._token_bytes is None else self._encode_by_word(texts)
 
     def _encode_whole(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for rows in slices(texts):
+        for rows in slices(texts, CALL_BYTES):
             encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
             yield from (np.array(encoding.ids, TOKEN_ID) for encoding in encodings)
 
@@ -47,14 +51,27 @@ class TextEncoder:
         cuts = np.flatnonzero(is_cut)
         words, first_word = _cut(data, cuts).dictionary_encode(), cuts.searchsorted(text_bounds)
 
-        ids, first_id = self._encode_distinct(words.dictionary)
-        codes, lengths = words.indices.to_numpy(), np.diff(first_id)
+        (ids, first_id, lengths), codes = self._look_up(words.dictionary), words.indices.to_numpy()
         for rows in slices(texts):
             bounds = first_word[rows.start : rows.stop + 1]
             used = codes[bounds[0] : bounds[-1]]
             joined = ids[ranges(first_id[used], lengths[used])]
             yield from (joined[start:end] for start, end in pairwise(bounds_of(lengths[used])[bounds - bounds[0]]))
 
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and where in it and how many those of each distinct word are."""
+        known, ids, bounds = self._known
+        places, entries = pc.index_in(known, words), np.full(len(words), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(known) + np.arange(len(new))
+
+        new_ids, new_bounds = self._encode_distinct(new)
+        ids, bounds = np.concatenate([ids, new_ids]), np.concatenate([bounds[:-1], len(ids) + new_bounds])
+        if known.nbytes + new.nbytes <= MAX_KNOWN_BYTES:
+            self._known = (pa.concat_arrays([known, new]), ids, bounds)
+        return ids, bounds[entries], bounds[entries + 1] - bounds[entries]
+
     def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and their bounds, which follow from the bytes that each id stands for."""
         data, bounds = _joined(words)
