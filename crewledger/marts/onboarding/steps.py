@@ -33,11 +33,13 @@ def _timed_steps(steps: DataFrame, assignments: DataFrame, process_type: str, se
         F.min_by("project_id", "assignment_id").alias("project_id"),
         F.min_by("locale_id", "assignment_id").alias("locale_id"),
     )
+    steps = steps.where(F.col("process_type") == process_type)
     ordered = with_previous(
-        enrich(steps.where(F.col("process_type") == process_type), places, PROCESS, "inner"),
+        enrich(steps, places, PROCESS, "inner"),
         series,
         ["date_created", "step_order", "step_id"],
         ["date_updated"],
+        key_source=steps.select("user_id"),
     ).withColumn("previous_updated_at", F.col("previous.date_updated"))
     position = F.col("step_order")
     began = F.when(position == 1, F.col("date_created")).when(position > 1, F.col("previous_updated_at"))

@@ -30,6 +30,8 @@ def only_hot(weights: DataFrame, weight: str) -> DataFrame:
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The condition that the rows of the hot keys meet, or None if no key is hot. The keys are counted at once."""
-    hot = only_hot(with_key_hash(rows, keys).groupBy(KEY_HASH).count(), "count")
-    hashes = [key_hash for key_hash, _ in hot.collect()]
+    most, counts = 2 * shuffle_partitions(rows), with_key_hash(rows, keys).groupBy(KEY_HASH).count()
+    heaviest = counts.where(F.col("count") > ROWS_PER_TASK).orderBy(F.desc("count")).take(most)
+    half_a_partition = rows.count() / most if heaviest else 0
+    hashes = [key_hash for key_hash, count in heaviest if count > half_a_partition]
     return F.xxhash64(*keys).isin(hashes) if hashes else None

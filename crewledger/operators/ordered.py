@@ -25,21 +25,23 @@ def with_previous(
     columns: Sequence[str],
     *,
     segment: Column | None = None,
+    key_source: DataFrame | None = None,
     where: Column | None = None,
     name: str = "previous",
 ) -> DataFrame:
     """Add the struct ``name`` with ``columns`` of the row before, null for the first row of a series.
 
-    The keys are counted first, so input that is costly to compute should be written out beforehand.
-
     Args:
         keys: what tells the series apart; none for one series over the whole table.
         order: the order within a series. Only identical rows may tie.
         segment: a value that only runs of consecutive rows share, and that is known to be shared by few, such as
             the day in a series of distinct hours. It spares the count and the sampling of cuts.
+        key_source: the keys are counted first, which reads ``rows`` once more. Where that is costly, give the
+            table that they come from, reduced to those of the ``keys`` that it has.
         where: keep only the rows that meet this condition, which may read ``name``.
     """
-    return _Neighbours(1, keys, order, columns, F.lit(True) if where is None else where, name).add_to(rows, segment)
+    neighbours = _Neighbours(1, keys, order, columns, F.lit(True) if where is None else where, name)
+    return neighbours.add_to(rows, segment, key_source)
 
 
 def with_next(
@@ -49,11 +51,13 @@ def with_next(
     columns: Sequence[str],
     *,
     segment: Column | None = None,
+    key_source: DataFrame | None = None,
     where: Column | None = None,
     name: str = "next",
 ) -> DataFrame:
     """Like ``with_previous``, for the row after."""
-    return _Neighbours(-1, keys, order, columns, F.lit(True) if where is None else where, name).add_to(rows, segment)
+    neighbours = _Neighbours(-1, keys, order, columns, F.lit(True) if where is None else where, name)
+    return neighbours.add_to(rows, segment, key_source)
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,12 +69,13 @@ class _Neighbours:
     wanted: Column
     name: str
 
-    def add_to(self, rows: DataFrame, segment: Column | None) -> DataFrame:
+    def add_to(self, rows: DataFrame, segment: Column | None, key_source: DataFrame | None) -> DataFrame:
         if segment is not None:
             return self._by_segment(rows.withColumn("_segment", segment))
         if not self.keys:
             return self._by_range(rows)
-        if (is_hot := has_hot_key(rows, self.keys)) is None:
+        counted = rows.select(*self.keys) if key_source is None else key_source
+        if (is_hot := has_hot_key(counted, counted.columns)) is None:
             return self._by_series(rows)
         hot = materialize(rows.where(is_hot), "hot_series")
         return self._by_series(rows.where(~is_hot)).unionByName(self._by_range(hot))
