@@ -22,6 +22,7 @@ from crewledger.vocabulary import DEFAULT_RUN_TIME
 REVIEW_DAYS = 45
 RECENT_DAYS = 6
 MAX_TRAVEL_KMH = 900
+PROFILE_GRAIN = ("user_id", "ip_address", "ip_country", "vpn", "bot_status")
 
 
 @dataclass(frozen=True)
@@ -81,23 +82,19 @@ def rate_logins(activity_log: DataFrame, lookups: DataFrame, ratings: DataFrame,
     )
 
 
-@model(rate_logins, "contributors", "lookups", RUN_TIME, table="ip_risk_profile", checks=[not_null("user_id")])
-def profile_addresses(
-    logins: DataFrame,
-    contributors: DataFrame,
-    lookups: DataFrame,
-    run_time: datetime,
-    rules: CountryRules = DEFAULT_COUNTRY_RULES,
-) -> DataFrame:
-    """Count the uses of each address and label it against the country that the contributor claims."""
-    grain = ["user_id", "ip_address", "ip_country", "vpn", "bot_status"]
-    uses = logins.groupBy(*grain).agg(
+@model(rate_logins, table="ip_risk_profile")
+def count_address_uses(logins: DataFrame) -> DataFrame:
+    """The columns of the profile that need only the logins."""
+    return logins.groupBy(*PROFILE_GRAIN).agg(
         F.count("*").alias("occurrences"),
         F.min("date_created").alias("first_seen"),
         F.max("date_created").alias("last_seen"),
     )
+
+
+def country_labels(rules: CountryRules = DEFAULT_COUNTRY_RULES) -> list[Column]:
+    """What an ``ip_country`` says against the ``country`` that the contributor claims."""
     home, seen_from = F.col("country"), F.col("ip_country")
-    is_recent = F.col("last_seen") >= day_ago(run_time, RECENT_DAYS, "day")
     match = F.when((home == "") | (seen_from == ""), "").when(home == seen_from, "OK").otherwise("Country Mismatch")
     always_reviewed = holds(home.isin(*rules.always_reviewed))
     reason = (
@@ -105,6 +102,24 @@ def profile_addresses(
         .when(always_reviewed, F.concat(F.lit("from "), home))
         .otherwise("")
     )
+    return [
+        match.alias("country_match"),
+        holds(home.isin(*rules.high_pay) & seen_from.isin(*rules.low_pay)).alias("high_risk"),
+        ((match != "OK") | always_reviewed).alias("needs_review"),
+        reason.alias("review_reason"),
+    ]
+
+
+@model(rate_logins, "contributors", "lookups", RUN_TIME, table="ip_risk_profile", checks=[not_null("user_id")])
+def profile_addresses(
+    logins: DataFrame,
+    contributors: DataFrame,
+    lookups: DataFrame,
+    run_time: datetime,
+    rules: CountryRules = DEFAULT_COUNTRY_RULES,
+) -> DataFrame:
+    """Count the uses of each address and label it against the country that the contributor claims."""
+    uses, is_recent = count_address_uses(logins), F.col("last_seen") >= day_ago(run_time, RECENT_DAYS, "day")
     return (
         uses.join(contributors.select("user_id", "country"), "user_id", "left")
         .join(hourly_pay_rates(lookups, "ip_country", "ip_pay_rate"), "ip_country", "left")
@@ -112,10 +127,7 @@ def profile_addresses(
             *uses.columns,
             F.when(is_recent, "Recent").otherwise("Stale").alias("recency"),
             (is_recent & F.col("bot_status")).alias("recent_bot"),
-            match.alias("country_match"),
-            holds(home.isin(*rules.high_pay) & seen_from.isin(*rules.low_pay)).alias("high_risk"),
-            ((match != "OK") | always_reviewed).alias("needs_review"),
-            reason.alias("review_reason"),
+            *country_labels(rules),
             "ip_pay_rate",
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.numbers import flag
 from crewledger.functions.text import contains_any
-from crewledger.marts.fraud.logins import profile_addresses, review_start
+from crewledger.marts.fraud.logins import count_address_uses, country_labels, review_start
 from crewledger.marts.lookups import listed_addresses
 from crewledger.marts.recruiting.candidates import is_recent_login
 from crewledger.plans.model import RUN_TIME, model
@@ -60,13 +60,13 @@ def is_suspicious() -> Column:
     return account_is("SUSPENDED") | _latest_note(FRAUD_KEYWORDS).isNotNull()
 
 
-@model("contributors", "activity_log", "lookups", list_committed_amounts, profile_addresses, RUN_TIME)
+@model("contributors", "activity_log", "lookups", list_committed_amounts, count_address_uses, RUN_TIME)
 def add_risk_indicators(
     contributors: DataFrame,
     activity_log: DataFrame,
     lookups: DataFrame,
     amounts: DataFrame,
-    profile: DataFrame,
+    uses: DataFrame,
     run_time: datetime,
 ) -> DataFrame:
     """The contributors with ``last_login`` and the ``RISK_COLUMNS``. Each side is cut to one row per user first."""
@@ -88,10 +88,17 @@ def add_risk_indicators(
     money = amounts.where(F.col("invoice_date") >= since).groupBy("user_id").agg(F.sum("amount").alias("amount_45d"))
     # A reason names two countries, so a user has no more reasons than there are countries.
     reasons = F.array_sort(F.collect_set("review_reason"))
-    labels = profile.groupBy("user_id").agg(
-        F.count_if("high_risk").alias("high_risk_rows"),
-        F.count_if("needs_review").alias("review_rows"),
-        F.when(F.count("review_reason") > 0, F.array_join(reasons, ",")).alias("review_reasons"),
+    labels = (
+        uses.groupBy("user_id", "ip_country")
+        .count()
+        .join(contributors.select("user_id", "country"), "user_id")
+        .select("user_id", "count", *country_labels())
+        .groupBy("user_id")
+        .agg(
+            F.sum(flag("high_risk") * F.col("count")).alias("high_risk_rows"),
+            F.sum(flag("needs_review") * F.col("count")).alias("review_rows"),
+            F.when(F.count("review_reason") > 0, F.array_join(reasons, ",")).alias("review_reasons"),
+        )
     )
     noted = contributors.withColumns({"audit": _latest_note(AUDIT_KEYWORDS), "fraud": _latest_note(FRAUD_KEYWORDS)})
     return (

@@ -1,6 +1,7 @@
 """The operators for hot keys must return what their plain forms do, and must really spread the work."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import moment
+from crewledger.marts.dimensions.contributors import describe_contributors
 from crewledger.marts.fraud.logins import measure_travel
 from crewledger.marts.onboarding.steps import time_qualification, time_registration
 from crewledger.marts.readiness.events import record_events
@@ -17,9 +19,10 @@ from crewledger.operators.joins import enrich, expand, having_keys, lacking_keys
 from crewledger.operators.layout import place_in_file, sorted_layout
 from crewledger.operators.ordered import with_next, with_previous
 from crewledger.operators.series import repeat_rows
+from crewledger.plans.run import Run
 from crewledger.sources.raw import Sources
 from crewledger.sources.scratch import materialize
-from tests.support import rows_of
+from tests.support import lose_every_other_shuffle_file, rows_of
 
 ROWS = 60_000
 FAIR_SHARE = 0.2
@@ -153,17 +156,11 @@ def test_keep_first_thins_out_before_the_shuffle(skewed, capsys):
     assert "Partial" in capsys.readouterr().out.partition("Exchange")[2]
 
 
-def lose_every_other_shuffle_file(spark, java_rdd) -> None:
-    """Make Spark forget half of the shuffle output in a lineage, as it does when executors die."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    tracker, location = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
-    for dependency in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(java_rdd.dependencies()):
-        if dependency.getClass().getSimpleName() == "ShuffleDependency":
-            shuffle, tasks = dependency.shuffleId(), dependency.rdd().getNumPartitions()
-            for task in range(0, tasks, 2):
-                tracker.unregisterMapOutput(shuffle, task, location)
-            assert tracker.getNumAvailableOutputs(shuffle) == tasks // 2
-        lose_every_other_shuffle_file(spark, dependency.rdd())
+def test_the_dimension_reads_the_log_twice(spark, sample_dir):
+    dimension = Run(spark, sample_dir).compute(describe_contributors)
+    dimension.collect()
+    as_run = dimension._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[\S*ip_address\S*date_created", as_run)) == 2
 
 
 @pytest.mark.parametrize(
