@@ -55,7 +55,7 @@ def load_masters(run: Run, sources: Mapping[SourceTable, DataFrame], lookback_da
         master, rows = table.master(run), sources[table]
         newest_first = [F.desc_nulls_last(table.changed_at)] if table.changed_at else table.keys
         stamps = {"unique_key": surrogate_key(*table.keys), "stamped_at": ago(run.run_time, lookback_days, "day")}
-        due = keep_first(rows.where(_is_due(table, master, lookback_days)), table.keys, newest_first)
+        due = keep_first(rows.where(_is_due(table, master, rows, lookback_days)), table.keys, newest_first)
         master.upsert(due.withColumns(stamps), table.keys, _partition(table, rows), mark=table.changed_at, widen=True)
         sizes = equal_row_count(master.read(), rows.select(*table.keys).distinct())
         master.companion(CHECK_REPORT).replace(with_verdict(sizes.toDF("master_rows", "source_keys", "failures")))
@@ -65,12 +65,13 @@ def load_masters(run: Run, sources: Mapping[SourceTable, DataFrame], lookback_da
     return union_tables(reports, source_column="table_name")
 
 
-def _is_due(table: SourceTable, master: StoredTable, lookback_days: int) -> Column:
+def _is_due(table: SourceTable, master: StoredTable, rows: DataFrame, lookback_days: int) -> Column:
     latest = master.high_water_mark(table.changed_at) if table.changed_at else None
     if latest is None:
         return F.lit(True)
-    changed_at = F.col(table.changed_at)
-    return changed_at.isNull() | (changed_at >= shift(F.lit(str(latest)), -lookback_days, "day"))
+    changed_at, has_zone = F.col(table.changed_at), dict(rows.dtypes)[table.changed_at] == "timestamp"
+    limit = shift(F.lit(latest if has_zone else str(latest)), -lookback_days, "day")
+    return changed_at.isNull() | (changed_at >= limit)
 
 
 def _partition(table: SourceTable, rows: DataFrame) -> Column:
