@@ -18,6 +18,8 @@ from crewledger.llm.arrays import letters_of, slices
 from crewledger.llm.columns import whole_text
 
 UNDETERMINED = "und"
+# Each language adds half a megabyte to the model.
+MAX_LANGUAGES = 400
 BUCKET_BITS = 17
 BUCKETS = 2**BUCKET_BITS
 # Odd multipliers for hashing: one for each n-gram length from 1, and one that rolls a character into the hash.
@@ -38,6 +40,8 @@ class LanguageModel:
 
 def fit_language_model(labelled: DataFrame, smoothing: float = 0.1) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or a letter are skipped; repeated rows count again."""
+    if (distinct := labelled.agg(F.count_distinct("lang")).first()[0]) > MAX_LANGUAGES:
+        raise ValueError(f"lang has {distinct} values, but a model holds at most {MAX_LANGUAGES} languages")
     counts = (
         labelled.where(F.col("lang").isNotNull())
         .select(F.col("lang").cast("string"), whole_text())

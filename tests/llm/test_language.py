@@ -72,3 +72,8 @@ def test_without_training_rows_everything_is_undetermined(odd_documents, no_docu
     model = fit_language_model(no_documents)
     assert rows_of(identify_languages(odd_documents, model), "lang_pred", "score") == {("und", 0): len(ODD_DOCUMENTS)}
     assert identify_languages(no_documents, fit_language_model(odd_documents)).isEmpty()
+
+
+def test_a_model_too_large_to_broadcast_is_refused(spark):
+    with pytest.raises(ValueError, match="at most 400 languages"):
+        fit_language_model(spark.range(401).selectExpr("id AS lang", "'a' AS text"))

@@ -75,7 +75,9 @@ def test_minima_and_maxima_both_estimate_the_similarity():
     assert (agree[:2000] & agree[2000:]).mean() == pytest.approx(0.75**2, abs=0.03)
 
 
-def test_odd_rows(odd_documents, no_documents):
+def test_odd_rows_also_where_nothing_may_be_broadcast(odd_documents, no_documents, monkeypatch, configure):
+    monkeypatch.setattr("crewledger.operators.joins.MAX_BROADCAST_KEYS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     dropped = {6: 5, 12: 11}
     assert rows_of(find_near_duplicates(odd_documents)) == Counter(
         (row.doc_id, len(shingles_of(row.text)), dropped.get(row.doc_id, row.doc_id), row.doc_id not in dropped)
