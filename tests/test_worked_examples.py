@@ -1,20 +1,29 @@
 """Small, made-up stories with their results worked out by hand. Times are days of June 2024 unless they are spelled."""
 
+import math
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
-from crewledger.marts.fraud.logins import ip_risk_profile
+from crewledger.marts.fraud.logins import ip_risk_profile, login_travel_speed, recent_logins
 from crewledger.marts.fraud.sharing import shared_ip_pairs
+from crewledger.marts.fraud.summary import contributor_risk_summary, paid_or_approved_amounts
 from crewledger.marts.funnel.lifecycle import lifecycle_fact, lifecycle_snapshot
 from crewledger.marts.funnel.stages import MILESTONES, funnel_milestones, funnel_stage_flags
+from crewledger.marts.funnel.summaries import funnel_totals, snapshot_funnel_totals, stage_durations
+from crewledger.marts.invoicing.history import project_activity, user_project_history
+from crewledger.marts.onboarding.attempts import quiz_attempt_results
 from crewledger.marts.onboarding.steps import qualification_steps, registration_steps
-from crewledger.marts.readiness.events import readiness_reconciliation
+from crewledger.marts.readiness.events import readiness_reconciliation, status_transitions
 from crewledger.marts.readiness.removals import removals_after_active, removals_never_active
 from crewledger.marts.recruiting.candidates import candidate_list
 from crewledger.marts.recruiting.profiles import candidate_profiles
+from crewledger.quality.audits import check_sequential_values
+from crewledger.reports.invoices import monthly_invoicer_overlap
+from crewledger.reports.statuses import status_paths
+from crewledger.reports.traffic import deduplicate_web_events
 from tests.support import rows_of, write_sources
 
 TICK = timedelta(microseconds=1)
@@ -128,6 +137,35 @@ def test_lifecycle_snapshot(spark, funnel_dir):
     )
 
 
+def test_funnel_summaries(spark, funnel_dir):
+    assert rows_of(funnel_totals(spark, funnel_dir)) == Counter(
+        [
+            (7, 5, date(2024, 6, 1), "XA", 1, 1, 1, 1, 1, 1),
+            (7, None, date(2024, 6, 5), "XA", 4, 2, 2, 2, 1, 0),
+            (8, None, date(2024, 6, 6), "XA", 1, 1, 1, 0, 0, 0),
+        ]
+    )
+    assert rows_of(snapshot_funnel_totals(spark, funnel_dir), "project_id", "locale_id", *STAGES) == Counter(
+        [(7, 5, 0, 0, 0, 0, 1), (7, None, 1, 0, 0, 0, 0), (8, None, 0, 0, 0, 0, 0)]
+    )
+    assert rows_of(stage_durations(spark, funnel_dir)) == Counter(
+        [(7, 5, 9, None, None, 0, 8), (7, None, 8, None, None, 0, None), (8, None, None, None, None, 0, None)]
+    )
+
+
+def test_transitions_and_paths_break_ties_by_id(spark, tmp_path):
+    statuses = ["REVOKED", "ACTIVE", "ACTIVE", "active", None, "REJECTED", "REVOKED"]
+    log = status_log(*((n, 1, 7, status, day(1)) for n, status in enumerate(statuses)), (9, 1, None, "ACTIVE", day(2)))
+    source_dir = write_sources(tmp_path, status_changes=reversed(log))
+    assert rows_of(status_transitions(spark, source_dir), "change_id", "action_type") == Counter(
+        [(1, "project_on"), (5, "project_off"), (9, "account_on")]
+    )
+    known = [status for status in statuses if status]
+    assert status_paths(spark, source_dir).collect() == [
+        (1, 7, ",".join(known), "REVOKED,ACTIVE", "[ACTIVE,REJECTED,REVOKED,active]", 1, ["ACTIVE", *known, "ACTIVE"])
+    ]
+
+
 def test_reconciliation(spark, tmp_path):
     log = status_log(
         # Both levels switch on at one instant, so only the project's switch counts.
@@ -228,6 +266,32 @@ def test_ip_risk_profile(spark, logins_dir):
     )
 
 
+def test_recent_logins_and_their_summary(spark, logins_dir):
+    assert rows_of(recent_logins(spark, logins_dir), "log_id", "quality_id", "ip_country", "bot_status") == Counter(
+        [(1, 1, "QM", True), (2, 2, "QM", True), (3, 3, "QT", True), (4, 4, "XA", True), (5, None, "", False)]
+    )
+    columns = ("user_id", "ips_45d", "high_risk_rows", "review_rows", "review_reasons")
+    assert rows_of(contributor_risk_summary(spark, logins_dir), *columns) == Counter(
+        [(1, 2, 1, 2, "/XA,QM/XA"), (2, 1, 0, 1, "from QT"), (3, 0, None, None, None), (4, 0, None, None, None)]
+    )
+
+
+def test_travel_across_the_date_line(spark, tmp_path):
+    places = [(0, 179.5), (1, -179.5), (1, -179.5), (1, 181.0), (1, -179.0)]
+    times = [f"2024/06/01 0{hour}:00:00.000000" for hour, _ in places]
+    feed = table(
+        "feed_name batch_no user_id latitude arrival_id quality_id login_id created_at login_at longitude",
+        *(("quality", 1, 1, 0.0, n, n, n, times[n], times[n], longitude) for n, (_, longitude) in enumerate(places)),
+    )
+    moves = login_travel_speed(spark, write_sources(tmp_path, ip_feed=feed)).orderBy("quality_id")
+    degree = math.radians(3961)
+    assert moves.select("previous_quality_id", "miles", "elapsed_hours", "impossible").collect() == [
+        (0, pytest.approx(degree), 1, False),
+        (1, 0, 0, False),
+        (2, pytest.approx(degree / 2), 0, True),
+    ]
+
+
 def test_shared_ip_pairs(spark, logins_dir):
     assert rows_of(shared_ip_pairs(spark, logins_dir)) == Counter(
         [
@@ -321,3 +385,68 @@ def test_qualification_steps(spark, tmp_path):
             (4, 7, day(1, 50), 20, "NOT_SIGNED"),
         ]
     )
+
+
+def test_quiz_attempts_are_numbered_per_quiz(spark, tmp_path):
+    attempts = table("quiz_id score date_created", (1, 30, day(2)), (2, 9, day(1)), (1, 20, day(2)), (1, 40), (None, 5))
+    quizzes = table("quiz_id usage_type", (1, "QUALIFICATION"), (1, "QUALIFICATION"), (2, "REGISTRATION"))
+    source_dir = write_sources(
+        tmp_path,
+        contributors=table("user_id quiz_attempts", (1, [*attempts, None])),
+        projects=table("project_id quizzes", (7, quizzes)),
+        assignments=table("assignment_id user_id project_id locale_id", (2, 1, 7, 5), (1, 1, 7, None)),
+    )
+    assert rows_of(quiz_attempt_results(spark, source_dir), "attempt_no", "score", "locale_id") == Counter(
+        [(1, 40, None), (2, 30, None), (3, 20, None)]
+    )
+
+
+def test_invoice_histories(spark, tmp_path):
+    january, february, april = (date(2024, month, 1) for month in (1, 2, 4))
+    source_dir = write_sources(
+        tmp_path,
+        contributors=table("user_id payee_code", (1, "P1")),
+        assignments=table("assignment_id user_id project_id", (1, 1, 7), (2, 1, 8), (3, 2, 7), (4, 3, 7)),
+        status_changes=status_log((1, 3, 7, "REVOKED", day(1)), (2, 3, 7, "REVOKED", day(2))),
+        invoices=table(
+            "invoice_id user_id invoice_status start_date date_created amount_paid",
+            (1, 1, "PAID", january, day(1), Decimal(5)),
+            (2, 1, "PAID", january, day(2), Decimal(5)),
+            (3, 1, "APPROVED", None, day(3), Decimal(9)),
+            (4, 2, "PAID", february, day(4), Decimal(5)),
+            (5, 1, "PAID", april, day(5), None),
+        ),
+        invoice_lines=table("is_special invoice_id assignment_id", *((False, n, max(n - 1, 1)) for n in (1, 2, 3, 4))),
+    )
+    history = user_project_history(spark, source_dir)
+    assert rows_of(history, "assignment_id", "last_invoice", "last_revoked_at") == Counter(
+        [(1, january, None), (2, None, None), (3, february, None), (4, None, day(2))]
+    )
+    assert rows_of(project_activity(spark, source_dir).drop("locale_id")) == Counter(
+        [
+            (1, 7, day(1), day(2), january, None, None, None, None),
+            (2, 7, day(4), day(4), february, None, None, 7, january),
+            (1, 8, None, None, None, 7, january, 7, february),
+        ]
+    )
+    assert rows_of(paid_or_approved_amounts(spark, source_dir)) == Counter(
+        [(1, "PAID", january, 5, "P1"), (1, "APPROVED", None, None, "P1")]
+    )
+    assert rows_of(monthly_invoicer_overlap(spark, source_dir)) == Counter(
+        [(january, 1, 0, 1, 0), (february, 1, 0, 1, 1), (april, 1, 0, 1, 0)]
+    )
+
+
+def test_the_latest_copy_of_a_web_event_stays(spark, tmp_path):
+    sent = [("a", 1, "A"), ("a", 2, "B", None), ("a", 2, "B", "z"), ("A", 1, "A"), (None, 1, "B"), (None, 1, "A")]
+    source_dir = write_sources(tmp_path, web_events=table("insert_id epoch_seconds event_name distinct_id", *sent * 2))
+    assert rows_of(deduplicate_web_events(spark, source_dir), "insert_id", "event_name", "distinct_id") == Counter(
+        [("a", "B", "z"), ("A", "A", None), (None, "A", None)]
+    )
+
+
+def test_gaps_and_repeats_in_the_log(spark, tmp_path):
+    log = table("log_id date_created", (1, day(2) - TICK), *[(2, day(2))] * 3, (5, day(2, 7200)))
+    assert rows_of(check_sequential_values(spark, write_sources(tmp_path, activity_log=log))) == Counter(
+        [*[("log_id", 2, 2, None, None)] * 2, ("log_id", 2, 5, None, None), ("hour", None, None, day(2), day(2, 7200))]
+    )
