@@ -14,6 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ RANK_OFFSET = 10
 PRIOR_PIECES = 1000
 WORD_BATCH_BYTES = 2**23
 MAX_BROADCAST_WORD_BYTES = 64
+# Longer words are cut into runs of about this length wherever that changes no probability.
+RUN_BYTES = 256
 LOG10_E = math.log10(math.e)
 
 
@@ -133,16 +136,26 @@ class PieceTrie:
             yield ends[pieces >= 0], pieces[pieces >= 0]
             ends, nodes = ends + 1, edges + 1
 
+    def independent_runs(self, word: bytes) -> list[bytes]:
+        """Cut a word at places that no piece spans. Every segmentation has them, so probabilities multiply."""
+        is_free = np.ones(len(word), bool)
+        for length, (ends, _) in enumerate(self.matches(np.frombuffer(word + b"\n", np.uint8)), 1):
+            for inside in range(length - 1):
+                is_free[ends - inside] = False
+        free = np.flatnonzero(is_free)
+        cuts = free[np.diff(free // RUN_BYTES, prepend=-1) > 0]
+        return [word[start:end] for start, end in pairwise([*cuts.tolist(), len(word)])]
+
 
 class Lattices:
-    """The lattices of some words, side by side. Each recursion step advances all of them by one byte.
+    """The lattices of some runs of bytes, side by side. Each recursion step advances all of them by one byte.
 
-    A line break, which no piece holds, stands before each word as the state in which nothing is read yet.
+    A line break, which no piece holds, stands before each run as the state in which nothing is read yet.
     """
 
-    def __init__(self, words: pa.Array, trie: PieceTrie, log_weights: np.ndarray):
-        data = np.frombuffer(b"\n ".join([b"", *words.cast(pa.binary()).to_pylist()]) + b"\n", np.uint8)
-        self._widths = pc.binary_length(words).to_numpy() + 2
+    def __init__(self, runs: pa.Array, trie: PieceTrie, log_weights: np.ndarray):
+        data = np.frombuffer(b"\n".join([b"", *runs.to_pylist(), b""]), np.uint8)
+        self._widths = pc.binary_length(runs).to_numpy() + 1
         self._bounds = bounds_of(self._widths)
         self._log_weights, self._arcs = log_weights, list(trie.matches(data))
         self._lengths = np.arange(1, len(self._arcs) + 1)[:, None]
@@ -156,7 +169,7 @@ class Lattices:
         self.log_probabilities = self._forward[self._bounds[1:] - 1]
 
     def expected_pieces(self, counts: np.ndarray) -> np.ndarray:
-        """How often each piece is used if each word occurs ``counts`` times."""
+        """How often each piece is used if each run occurs ``counts`` times."""
         backward = np.zeros_like(self._forward)
         for at in self._steps(self._bounds[1:] - 1, -1):
             ends = at + self._lengths
@@ -175,6 +188,32 @@ class Lattices:
             yield origins[finished:] + direction * step
 
 
+def word_log_probabilities(words: pa.Array, trie: PieceTrie, log_weights: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each word's probability, summed over its segmentations."""
+    totals = np.zeros(len(words))
+    for owners, lattices in _word_lattices(words, trie, log_weights):
+        np.add.at(totals, owners, lattices.log_probabilities)
+    return totals
+
+
+def piece_uses(words: pa.Array, counts: np.ndarray, trie: PieceTrie, log_weights: np.ndarray) -> np.ndarray:
+    """How often each piece is expected to be used if each word occurs ``counts`` times."""
+    sliced = _word_lattices(words, trie, log_weights)
+    return sum(lattices.expected_pieces(counts[owners]) for owners, lattices in sliced)
+
+
+def _word_lattices(words: pa.Array, trie: PieceTrie, log_weights: np.ndarray) -> Iterator[tuple[np.ndarray, Lattices]]:
+    """The words' runs in slices, with the word that each belongs to. Text without spaces thus takes few steps."""
+    spaced = [b" " + word for word in words.cast(pa.binary()).to_pylist()]
+    is_long = pc.binary_length(words).to_numpy() > RUN_BYTES
+    runs, owners = list(compress(spaced, (~is_long).tolist())), np.flatnonzero(~is_long).tolist()
+    for number in np.flatnonzero(is_long).tolist():
+        runs += trie.independent_runs(spaced[number])
+        owners += [number] * (len(runs) - len(owners))
+    all_runs = pa.array(runs, pa.binary())
+    return ((np.array(owners[rows]), Lattices(all_runs[rows], trie, log_weights)) for rows in slices(all_runs))
+
+
 def _fit(words: DataFrame, ends: int, piece_weights: Mapping[bytes, float], em_steps: int) -> tuple[Column, float]:
     """The log10 probability of the word in ``text``, and that of the end, which is one more piece after the others."""
     fallback = {bytes([byte]): min(piece_weights.values()) for byte in range(256)}
@@ -189,8 +228,7 @@ def _fit(words: DataFrame, ends: int, piece_weights: Mapping[bytes, float], em_s
 
     @F.arrow_udf("double")
     def lattice_score(texts: pa.Array) -> pa.Array:
-        scores = [Lattices(texts[rows], trie, log_weights).log_probabilities for rows in slices(texts)]
-        return pa.array(np.concatenate(scores) * LOG10_E)
+        return pa.array(word_log_probabilities(texts, trie, log_weights) * LOG10_E)
 
     return lattice_score("text"), float(log_weights[-1] * LOG10_E)
 
@@ -199,7 +237,7 @@ def _expected_pieces(words: DataFrame, trie: PieceTrie, log_weights: np.ndarray)
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(log_weights))
         for batch in small_batches(batches):
-            uses += Lattices(batch["text"], trie, log_weights).expected_pieces(batch["count"].to_numpy())
+            uses += piece_uses(batch["text"], batch["count"].to_numpy(), trie, log_weights)
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
     totals = words.mapInArrow(expect, "piece long, uses double").groupBy("piece").sum("uses").toArrow()

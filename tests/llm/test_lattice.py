@@ -1,4 +1,6 @@
+import base64
 import math
+import random
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -8,8 +10,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from crewledger.llm import lattice
 from crewledger.llm.columns import in_fold
-from crewledger.llm.lattice import Lattices, PieceTrie, read_piece_weights, score_documents
+from crewledger.llm.lattice import PieceTrie, piece_uses, read_piece_weights, score_documents, word_log_probabilities
 from crewledger.llm.queries import document_likelihoods, read_table
 from tests.llm.corpora import ODD_DOCUMENTS, documents_of, words_of
 
@@ -24,8 +27,10 @@ def segmentations(word: bytes, pieces: dict) -> Iterator[list[bytes]]:
             yield from ([piece, *rest] for rest in segmentations(word[len(piece) :], pieces))
 
 
-def test_the_recursions_equal_a_sum_over_all_segmentations():
-    words, counts = ["abab", "a", "babaababa", "éab", "bb"], np.array([3, 1, 2, 5, 1])
+@pytest.mark.parametrize("run_bytes", [1, 3, 256])
+def test_the_recursions_equal_a_sum_over_all_segmentations(run_bytes, monkeypatch):
+    monkeypatch.setattr(lattice, "RUN_BYTES", run_bytes)
+    words, counts = ["abab", "a", "babaababa", "éab", "bb", "ababbéabaaéébab"], np.array([3, 1, 2, 5, 1, 4])
     probabilities, uses = [], Counter()
     for word, count in zip(words, counts, strict=True):
         ways = [(math.prod(map(WEIGHTS.get, way)), way) for way in segmentations(f" {word}".encode(), WEIGHTS)]
@@ -33,9 +38,17 @@ def test_the_recursions_equal_a_sum_over_all_segmentations():
         for probability, way in ways:
             for piece in way:
                 uses[piece] += count * probability / probabilities[-1]
-    lattices = Lattices(pa.array(words), PieceTrie.of(list(WEIGHTS)), np.log(list(WEIGHTS.values())))
-    assert np.exp(lattices.log_probabilities) == pytest.approx(probabilities)
-    assert lattices.expected_pieces(counts) == pytest.approx([uses[piece] for piece in WEIGHTS])
+    model = PieceTrie.of(list(WEIGHTS)), np.log(list(WEIGHTS.values()))
+    assert word_log_probabilities(pa.array(words), *model) == pytest.approx(np.log(probabilities))
+    assert piece_uses(pa.array(words), counts, *model) == pytest.approx([uses[piece] for piece in WEIGHTS])
+
+
+def test_text_without_spaces_falls_into_short_runs():
+    trie, chance = PieceTrie.of([piece for piece in read_piece_weights() if b"\n" not in piece]), random.Random(0)
+    ideographs = "".join(chr(0x4E00 + chance.randrange(3000)) for _ in range(100_000))
+    for word in (base64.b64encode(chance.randbytes(300_000)), ideographs.encode()):
+        runs = trie.independent_runs(word)
+        assert b"".join(runs) == word and max(map(len, runs)) < 2 * lattice.RUN_BYTES
 
 
 def test_a_text_is_as_likely_as_its_words_and_its_end():
