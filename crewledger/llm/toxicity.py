@@ -30,6 +30,7 @@ HASH_BASE = 0x9E3779B97F4A7C15
 COPY_HASHES = 4
 COUNT_BATCH_BYTES = 2**21
 
+COUNTS = ["feature", "toxic", "clean"]
 PASSAGE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("log_odds", pa.float64()), ("p_value", pa.float64())])
 SCAN = "tokens long, segments array<struct<start int, end int, log_odds double, p_value double>>"
 
@@ -59,8 +60,9 @@ def fit_toxicity_model(
     """Learn from the whole texts of the documents for which ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
     Null labels and ids are skipped, and an id with several labels is toxic if one says so. Copies and near copies
-    share the weight of one example, and a word counts once per text, so repetition makes no word toxic. Without
-    examples of both classes the model is empty and finds nothing.
+    share the weight of one example, and a word counts once per text, so repetition makes no word toxic. A stem pools
+    the counts of its words, so rare forms are learned together. Without examples of both classes the model is empty
+    and finds nothing.
 
     Args:
         max_examples: the most labels that are used; beyond it, a sample by a hash of the id.
@@ -166,15 +168,19 @@ def _weights(examples: DataFrame) -> DataFrame:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The weight of the toxic and of the clean texts that hold each word and stem."""
+    """The weight of the toxic and of the clean texts that hold each word. A stem gets the sum of its words'."""
     for batch in small_batches(batches, COUNT_BATCH_BYTES):
         tokens, weights = _Tokens.of(batch["text"]), batch["weight"].to_numpy()
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        coded = pa.array(np.concatenate([tokens.words, tokens.stems])).dictionary_encode()
-        pairs = np.sort(coded.indices.to_numpy().astype(np.int64) * len(batch) + np.tile(tokens.rows, 2))
+        words = pa.array(tokens.words).dictionary_encode()
+        codes, stems = words.indices.to_numpy().astype(np.int64), np.empty(len(words.dictionary), np.int64)
+        stems[codes] = tokens.stems
+        pairs = np.sort(codes * len(batch) + tokens.rows)
         codes, rows = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(batch))
-        counts = (np.bincount(codes, (weights * member)[rows]).astype(np.float64) for member in (toxic, ~toxic))
-        yield pa.record_batch([coded.dictionary, *counts], ["feature", "toxic", "clean"])
+        counts = [np.bincount(codes, (weights * member)[rows]).astype(np.float64) for member in (toxic, ~toxic)]
+        yield pa.record_batch([words.dictionary, *counts], COUNTS)
+        stems, stem_of_word = np.unique(stems, return_inverse=True)
+        yield pa.record_batch([stems, *(np.bincount(stem_of_word, each).astype(np.float64) for each in counts)], COUNTS)
 
 
 def _lexicon(examples: DataFrame, max_features: int, prior: float, min_log_odds: float) -> ToxicityModel:

@@ -72,6 +72,15 @@ def test_the_same_passage_is_less_surprising_in_a_longer_text(model):
     assert short.log_odds == long.log_odds and long.p_value == pytest.approx(100 * short.p_value, rel=0.01)
 
 
+def test_a_few_texts_with_many_forms_of_an_insult_teach_its_stem():
+    chance, endings = random.Random(4), iter(prose(5, 30).split())
+    clean = [harmless(chance, 100) for _ in range(100)]
+    plain = [f"{harmless(chance, 100)} zlurpa" for _ in range(30)]
+    inflected = [" ".join(f"{harmless(chance, 20)} grobn{next(endings)}" for _ in range(5)) for _ in range(3)]
+    model = fit_toxicity_model(documents_of(clean + plain + inflected), labels_of([*enumerate([0] * 100 + [1] * 33)]))
+    assert score_toxicity(documents_of([f"grobnum {harmless(chance, 20)} grobnuz"]), model).first().score > 0.5
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     rows = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").collect()
