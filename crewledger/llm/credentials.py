@@ -5,6 +5,8 @@ a random-looking token, a user name, a URL. Such a weak part is reported only if
 the same scope, which ends at an empty line or a ``[section]`` header. Secrets complement identifiers and endpoints.
 """
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ WEAK = {
 }
 KINDS = (*STRONG, *WEAK)
 SECRET_KINDS = ("assign", "hex", "secret")
-SCOPE_END = r"\n[\x20\t\r]*+(?=\n|\[[\w .-]{1,80}\][\x20\t\r]*+\n)"
+SCOPE_END = r"\n[\x20\t\r]*+(?:\n[\x20\t\r\n]*+|(?=\[[\w .-]{1,80}\][\x20\t\r]*+\n))"
 
 
 def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
@@ -98,9 +100,12 @@ def _parts(texts: DataFrame) -> DataFrame:
     """One row per match: ``key``, ``scope``, ``kind``, ``start`` and ``end``.
 
     Spark does not tell where matches lie, so the lengths of the matches and of the gaps between them are added up.
+    Scopes matter only to weak parts, so a text without any is not searched for them.
     """
-    scans = [_matches(kind, pattern) for kind, pattern in {**STRONG, **WEAK, "scope_end": SCOPE_END}.items()]
-    matches = texts.select("key", F.inline(F.concat(*scans))).distinct()
+    strong, weak = (F.concat(*starmap(_matches, patterns.items())) for patterns in (STRONG, WEAK))
+    scope_ends = _matches("scope_end", SCOPE_END)
+    scoped_weak = let(weak, lambda found: F.when(F.size(found) > 0, F.concat(found, scope_ends)).otherwise(found))
+    matches = texts.select("key", F.inline(F.concat(strong, scoped_weak))).distinct()
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("key", "kind").orderBy("number")).cast("int")
     placed = matches.repartition("key").withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
     is_scope_end = F.col("kind") == "scope_end"

@@ -84,6 +84,13 @@ def test_a_text_full_of_parts_is_linked_and_redacted_whole():
     assert redact_secrets(documents_of([text]), "_").first().text == "_ _ é\n" * 20_000
 
 
+def test_a_run_of_empty_lines_ends_one_scope():
+    gap = "\r\n \n" * 300_000
+    assert reported([f"{URL}{gap}{RANDOM}{gap}[db]\nuid=alice\npwd=swordfish"], reach=10**7) == [
+        ["uid=alice", "pwd=swordfish"]
+    ]
+
+
 def test_odd_rows(odd_documents, no_documents):
     found = find_secrets(odd_documents)
     assert sorted(found.columns) == sorted(odd_documents.columns)
