@@ -11,7 +11,8 @@ A bucket may hold a third of the corpus, so its pairs are never listed:
    copies of any size in linear time. A bucket stays open only if its documents ended up with different labels.
 3. A document leaves the open buckets if too few of its shingles occur under other labels for it to be linked to one.
    That exact test removes, again in linear time, the many documents that only share a passage.
-4. The rest are compared in tiles, which report a spanning forest of their links.
+4. The rest are compared in tiles, which report a spanning forest of their links. Buckets that hold much the same
+   documents are pooled for this. Those that only form a long chain are not, which keeps the work on chains linear.
 """
 
 from collections.abc import Iterator
@@ -39,6 +40,8 @@ TEXT_BATCH_BYTES = 2**20
 BLOCK_SHINGLES = 2**18
 SHINGLES_PER_ROW = 256
 SHINGLES_PER_PRODUCT = 4096
+# Sending a set to one more tile costs about as much as comparing it with this many others.
+PAIRS_PER_TRANSFER = 256.0
 
 
 @dataclass(frozen=True)
@@ -155,19 +158,18 @@ def _links_between_labels(unsettled: DataFrame, sets: DataFrame, similarity: Sim
     shingles = sets.select("doc_id", "label", "size", F.explode("shingles").alias("shingle"))
     foreign = _under_several_labels(shingles, "shingle").groupBy("doc_id", "label", "size").count()
     contenders = foreign.where(similarity.holds(F.col("count"), F.col("size"), F.col("count")))
-    contenders = materialize(contenders.select("doc_id", "label").distinct(), "contenders")
+    contenders = materialize(contenders.select("doc_id").distinct(), "contenders")
 
-    groups = connected_members(unsettled.join(contenders, "doc_id", "left_semi"), "label", "bucket")
-    grouped = materialize(enrich(contenders, groups, "label", "inner"), "contender_groups")
-    sizes = grouped.groupBy("component", "label").count()
-    largest = sizes.groupBy("component").agg(F.max(F.struct("count", "label")).label.alias("largest"))
-    rows = enrich(grouped, largest, "component", "inner").join(sets.drop("label"), "doc_id")
+    pooled = materialize(_pools(unsettled.join(contenders, "doc_id", "left_semi")), "contender_pools")
+    sizes = pooled.groupBy("pool", "label").count()
+    largest = sizes.groupBy("pool").agg(F.max(F.struct("count", "label")).label.alias("largest"))
+    rows = enrich(pooled, largest, "pool", "inner").join(sets.drop("label"), "doc_id")
     rows = materialize(rows, "contender_sets")
-    # The documents of a group's largest label are connected already, so they need not meet one another.
+    # The documents of a pool's largest label are connected already, so they need not meet one another.
     return compare_in_tiles(
         rows.where("label != largest"),
         rows,
-        ["component"],
+        ["pool"],
         partial(_link_tile, similarity=similarity),
         "label long, root long",
         row_id="doc_id",
@@ -176,6 +178,21 @@ def _links_between_labels(unsettled: DataFrame, sets: DataFrame, similarity: Sim
     )
 
 
+def _pools(entries: DataFrame) -> DataFrame:
+    """Rows of ``doc_id``, ``label`` and ``pool``, such that each bucket with several labels lies within one pool.
+
+    Connected buckets form one pool if comparing all their documents once costs less than doing so bucket by bucket.
+    """
+    entries = materialize(_under_several_labels(entries, "bucket"), "contested_buckets")
+    entries = enrich(entries, connected_members(entries, "label", "bucket"), "label", "inner")
+    bucket_cost, documents = F.col("count") * (F.col("count") + PAIRS_PER_TRANSFER), F.count_distinct("doc_id")
+    apart = entries.groupBy("component", "bucket").count().groupBy("component").agg(F.sum(bucket_cost).alias("apart"))
+    together = entries.groupBy("component").agg((documents * (documents + PAIRS_PER_TRANSFER)).alias("together"))
+    costed = enrich(entries, apart.join(together, "component"), "component", "inner")
+    pool = F.when(F.col("together") <= F.col("apart"), F.col("component")).otherwise(F.col("bucket"))
+    return costed.select("doc_id", "label", pool.alias("pool")).distinct()
+
+
 def _under_several_labels(rows: DataFrame, key: str) -> DataFrame:
     mixed = rows.groupBy(key).agg((F.min("label") != F.max("label")).alias("is_mixed")).where("is_mixed")
     return enrich(rows, mixed.select(key), key, "left_semi")

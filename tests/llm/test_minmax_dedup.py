@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -68,6 +68,18 @@ def test_crowds_of_copies_and_shared_passages_never_reach_the_tiles(monkeypatch)
     assert tiled == [0]
 
 
+def test_a_long_chain_is_compared_bucket_by_bucket(monkeypatch):
+    tiled, compare = [], minmax_dedup.compare_in_tiles
+    monkeypatch.setattr(minmax_dedup, "PAIRS_PER_TRANSFER", 0.0)
+    monkeypatch.setattr(minmax_dedup, "compare_in_tiles", lambda *a, **k: tiled.append(a[1]) or compare(*a, **k))
+    chance, stream = random.Random(3), prose(0, 6000).split()
+    starts = accumulate(chance.choices([3, 8, 13, 14], weights=[8, 8, 3, 1], k=600))
+    texts = [" ".join(stream[start : start + 100]) for start in starts]
+    chance.shuffle(texts)
+    assert rows_of(find_near_duplicates(documents_of(texts))) == by_all_pairs(dict(enumerate(texts)))
+    assert 1 < max(rows_of(tiled[0], "pool").values()) < 30
+
+
 def test_minima_and_maxima_both_estimate_the_similarity():
     sets = [np.arange(start, start + 350, dtype=np.uint64) for start in (0, 50)]
     agree = np.equal(*min_max_signatures(sets, 4000, seed=0).T)
