@@ -24,11 +24,13 @@ def compare_in_tiles(
     row_id: str,
     block_size: int,
     row_size: Column | None = None,
+    few_keys: bool = False,
 ) -> DataFrame:
     """Call ``compare`` so that each left row meets each right row with equal ``keys`` exactly once.
 
     A hash of ``row_id`` cuts both sides of a key into blocks of about ``block_size``, counted in rows or in the
     integer ``row_size``. A tile is one block of each side, and the tiles of a hot key go to different tasks.
+    ``few_keys`` promises that the number of keys has a fixed bound, which saves one shuffle of the rows.
     """
     rows = stack([left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))])
     is_left, height, width = F.col("_is_left"), F.col("_height"), F.col("_width")
@@ -47,7 +49,8 @@ def compare_in_tiles(
         sides = tile.filter(tile["_is_left"]), tile.filter(pc.invert(tile["_is_left"]))
         return compare(*sides) if all(side.num_rows for side in sides) else nothing
 
-    placed = enrich(rows, grids.dropna(), keys, "inner").withColumn("_tile", F.explode(tiles))
+    grids = F.broadcast(grids.dropna()) if few_keys else grids.dropna()
+    placed = enrich(rows, grids, keys, "inner").withColumn("_tile", F.explode(tiles))
     # A fixed number of partitions keeps small inputs with much work from being merged into one task.
     spread = placed.repartition(shuffle_partitions(rows), *keys, "_tile")
     return spread.groupBy(*keys, "_tile").applyInArrow(compare_sides, schema)
