@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.llm import credentials, personal_data
+from crewledger.llm.alignment import link_tokens
 from crewledger.llm.columns import in_fold
 from crewledger.llm.embedding_dedup import find_duplicate_vectors
 from crewledger.llm.language import fit_language_model, identify_languages
@@ -15,12 +16,16 @@ from crewledger.llm.minmax_dedup import find_near_duplicates
 from crewledger.llm.mixing import cycled_weights, plan_mix
 from crewledger.llm.neighbours import nearest_neighbours
 from crewledger.llm.packing import pack_documents
+from crewledger.llm.sharding import ShardTree, assign_shards
 from crewledger.llm.spans import count_kind, format_spans
 from crewledger.llm.toxicity import fit_toxicity_model, score_toxicity
 from crewledger.session import tune
 
 SOURCE_WEIGHTS = (5, 2, 1)
 QUERY_EVERY = 20
+SHARDS = 40
+# What a stored document takes beside its text.
+RECORD_BYTES = 16
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str = "documents") -> DataFrame:
@@ -92,6 +97,21 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return usage.withColumn("shards", F.array_join(F.col("shards").cast("array<string>"), ","))
 
 
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's shard and slot, which its key decides, and the shard that it would get if there were one more."""
+    stored = F.coalesce("text", F.lit("")).cast("binary")
+    size, checksum = F.length(stored).cast("long") + RECORD_BYTES, F.crc32(stored)
+    records = read_table(spark, source_dir).select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
+    placed = assign_shards(records, ShardTree.regular(SHARDS), ties=["size", "text_crc32"])
+    grown = ShardTree.regular(SHARDS + 1).shard_of("doc_id")
+    return placed.select(*records.columns, F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"))
+
+
+def token_alignment_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the two tokenizers' tokens of each document line up, and how usual its links are in the corpus."""
+    return link_tokens(read_table(spark, source_dir)).scores()
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")

@@ -1,17 +1,23 @@
-"""Token ids from a ``tokenizers`` tokenizer. A byte-level one is asked only for the words that are new to it."""
+"""Token ids of texts. A tokenizer whose tokens never cross words is asked only for the words that are new to it."""
 
 import os
+import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from crewledger.llm.arrays import bounds_of, ranges, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
+# How SentencePiece writes a space.
+SPACE_MARK = "\u2581"
 TOKEN_ID = np.dtype("<u4")
 # The tokenizer has a fixed cost per text, so distinct words are handed to it in runs of this many.
 WORDS_PER_RUN = 64
@@ -28,21 +34,33 @@ def read_tokenizer(path: str | None = None) -> str:
     return tokenizer.to_str()
 
 
-class TextEncoder:
-    """Gives exactly the ids of ``tokenizer.encode(text, add_special_tokens=False)``."""
+def read_piece_model(path: str | None = None) -> bytes:
+    """A SentencePiece model, by default the one in ``$TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_MODEL), "rb") as file:
+        return file.read()
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._token_bytes = _token_bytes(tokenizer) if _is_plain_byte_level(tokenizer) else None
+
+class WordwiseEncoder(ABC):
+    """Encodes each distinct word once if it is told the ``token_bytes``, which is each token's length."""
+
+    def __init__(self, token_bytes: np.ndarray | None):
+        self._token_bytes = token_bytes
         self._known = (pa.array([], pa.large_string()), np.empty(0, TOKEN_ID), np.zeros(1, np.int64))
 
+    @property
+    def cuts_at_words(self) -> bool:
+        return self._token_bytes is not None
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        return self._encode_whole(texts) if self._token_bytes is None else self._encode_by_word(texts)
+        return self._encode_by_word(texts) if self.cuts_at_words else self._encode_whole(texts)
 
+    @abstractmethod
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+
+    @abstractmethod
     def _encode_whole(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for rows in slices(texts, CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            yield from (np.array(encoding.ids, TOKEN_ID) for encoding in encodings)
+        """Ask the tokenizer itself."""
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         data, text_bounds = _joined(texts)
@@ -81,6 +99,79 @@ class TextEncoder:
         return ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds)
 
 
+class TextEncoder(WordwiseEncoder):
+    """Gives exactly the ids of ``tokenizer.encode(text, add_special_tokens=False)``."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(_token_bytes(tokenizer) if _is_plain_byte_level(tokenizer) else None)
+        self._tokenizer = tokenizer
+
+    def spellings(self) -> list[bytes]:
+        """In a byte-level entry, visible Latin-1 characters are themselves, and the other bytes follow from U+0100."""
+        alphabet = sorted(map(ord, pre_tokenizers.ByteLevel.alphabet()))
+        visible = [point for point in alphabet if point < 256]
+        meant = [*visible, *sorted(set(range(256)).difference(visible))]
+        byte_of = {chr(point): bytes([byte]) for point, byte in zip(alphabet, meant, strict=True)}
+        entries = {number: entry for entry, number in self._tokenizer.get_vocab().items()}
+        return [
+            b"".join(byte_of.get(char) or char.encode() for char in entries.get(number, ""))
+            for number in range(max(entries) + 1)
+        ]
+
+    def _encode_whole(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for rows in slices(texts, CALL_BYTES):
+            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+            yield from (np.array(encoding.ids, TOKEN_ID) for encoding in encodings)
+
+
+class PieceEncoder(WordwiseEncoder):
+    """For a space and a filled text, gives the ids of SentencePiece's ``encode(text)``, which adds that space."""
+
+    def __init__(self, model: bytes):
+        self._processor = SentencePieceProcessor(model_proto=model)
+        spellings = self.spellings()
+        is_plain = _keeps_every_character(self._processor) and not any(map(re.compile(rb"[^ ] ").search, spellings))
+        super().__init__(np.array(list(map(len, spellings))) if is_plain else None)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        # A mark in the text is read as a space, so that the lengths of the tokens no longer tell the words apart.
+        is_marked = pc.match_substring_regex(texts, SPACE_MARK)
+        marked, plain = self._encode_whole(texts.filter(is_marked)), super().encode(texts.filter(pc.invert(is_marked)))
+        return (next(marked if has_mark else plain) for has_mark in is_marked.to_pylist())
+
+    def spellings(self) -> list[bytes]:
+        numbers = list(range(self._processor.get_piece_size()))
+        pieces = zip(self._processor.id_to_piece(numbers), self._processor.is_byte(numbers), strict=True)
+        return [
+            bytes.fromhex(piece[len("<0x") : -1]) if is_byte else piece.replace(SPACE_MARK, " ").encode()
+            for piece, is_byte in pieces
+        ]
+
+    def _encode_whole(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        # A text may end in a lone space, but the model adds none to the empty rest.
+        lone_space = [self._processor.piece_to_id(SPACE_MARK)]
+        return (np.array(self._processor.encode(text[1:]) or lone_space, TOKEN_ID) for text in texts.to_pylist())
+
+
+def cut_between_words(text: bytes, size: int) -> Iterator[bytes]:
+    """Stretches of about ``size`` bytes that an encoder which ``cuts_at_words`` may take one by one."""
+    start = 0
+    for offset in range(size, len(text), size):
+        window = _word_starts(np.frombuffer(text[offset : offset + size], np.uint8))
+        if window.any():
+            end = offset + int(window.argmax())
+            yield text[start:end]
+            start = end
+    yield text[start:]
+
+
+def _keeps_every_character(processor: SentencePieceProcessor) -> bool:
+    """Whether the model only adds a space, and has bytes for the characters that it lacks."""
+    probe = "  " + "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)])) + "  "
+    has_bytes = processor.is_byte(processor.piece_to_id("<0xFF>"))
+    return has_bytes and processor.normalize(probe) == (" " + probe).replace(" ", SPACE_MARK)
+
+
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether its tokens spell out the bytes of a text and none crosses one of ``_word_starts``."""
     splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
