@@ -89,9 +89,9 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
 def run_sql(statement: str, source_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a DuckDB statement over the raw tables."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(source_dir, f"{table}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(source_dir).glob("*.parquet"):
+            files = str(path / "*.parquet" if path.is_dir() else path)
+            database.read_parquet(files, union_by_name=True).create_view(path.stem)
         result = database.sql(statement)
         types = [SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
