@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions import ColumnOrName, as_column
+from crewledger.functions import ColumnOrName, as_column, column_named
 from crewledger.llm.arrays import scramble
 from crewledger.operators.hot_keys import has_hot_key, shuffle_partitions
 from crewledger.operators.layout import place_in_file
@@ -82,7 +82,8 @@ class ShardTree:
         def place(hashes: pa.Array) -> pa.Array:
             return pa.array(self.place(hashes.to_numpy().view(np.uint64)))
 
-        return place(_hash_of(key))
+        # Unless the shard is known to be filled, a join on it tests it for null in a second Python worker per task.
+        return F.coalesce(place(_hash_of(key)), F.lit(REFUSED))
 
     def place(self, hashes: np.ndarray) -> np.ndarray:
         """The shards of some unsigned 64-bit hashes."""
@@ -149,7 +150,7 @@ def assign_shards(
     order of the columns ``ties``, unless they are too many for one task. No other column is looked at, so null, empty
     and long texts pass unchanged. No rows give no rows.
     """
-    row = F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in documents.drop("shard", "slot").columns))
+    row = F.struct(*map(column_named, documents.drop("shard", "slot").columns))
     placed = documents.select(row.alias("row"), _hash_of(key).alias("hash"), tree.shard_of(key).alias("shard"))
     position = F.col("hash")
     if (is_hot := has_hot_key(placed, ["hash"])) is not None:
