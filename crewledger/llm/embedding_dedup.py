@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from crewledger.llm.arrays import as_lists, local_components
 from crewledger.llm.columns import long_id
 from crewledger.llm.sampling import bounded_sample
-from crewledger.llm.tiles import compare_in_tiles
 from crewledger.llm.vectors import as_matrix, is_usable, squared_distances, unit_rows
 from crewledger.operators.graph import connected_components
 from crewledger.operators.joins import enrich
+from crewledger.operators.tiles import compare_in_tiles
 from crewledger.sources.scratch import materialize
 
 SUBSPACE_WIDTH = 4

@@ -26,9 +26,9 @@ from crewledger.llm.arrays import as_lists
 from crewledger.llm.columns import long_id
 from crewledger.llm.directions import angles, cluster_directions, directions_of, nearest_direction, row_blocks
 from crewledger.llm.sampling import bounded_sample
-from crewledger.llm.tiles import compare_in_tiles
 from crewledger.llm.vectors import as_matrix
 from crewledger.operators.dedupe import keep_first
+from crewledger.operators.tiles import compare_in_tiles
 from crewledger.sources.scratch import materialize
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.llm.columns import long_id
-from crewledger.llm.tiles import compare_in_tiles
 from crewledger.llm.vectors import as_matrix, is_usable, squared_distances, unit_rows
+from crewledger.operators.tiles import compare_in_tiles
 
 PROJECTED_DIMENSIONS = 8
 LEAF_SIZE = 128

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crewledger.llm.arrays import letters_of, local_components, slices, split_words
 from crewledger.llm.spans import redact
-from crewledger.llm.tiles import compare_in_tiles
+from crewledger.operators.tiles import compare_in_tiles
 from tests.llm.corpora import smallest_connected, words_of
 from tests.support import rows_of
 
