@@ -11,7 +11,7 @@ from crewledger.marts.dimensions.contributors import describe_contributors
 from crewledger.marts.fraud.billing import compare_invoice_sizes, count_overlapping_spans, find_long_days
 from crewledger.marts.fraud.consistency import check_consistency
 from crewledger.marts.fraud.logins import measure_travel, profile_addresses
-from crewledger.marts.fraud.lookalikes import match_addresses, match_tickets
+from crewledger.marts.fraud.lookalikes import match_addresses, match_quiz_histories, match_tickets
 from crewledger.marts.fraud.signals import (
     MATCH_KINDS,
     group_duplicates,
@@ -63,6 +63,7 @@ FLAGS = {
     },
     "other_collusion": {
         "same_quiz_history": "others_with_quiz_history > 0",
+        "similar_quiz_history": "others_with_similar_quizzes > 0",
         "similar_tickets": "others_with_similar_ticket > 0",
     },
     "profile": {
@@ -84,6 +85,7 @@ RISK_LEVELS = {"HIGH": 6, "MEDIUM": 3, "LOW": 1, "NONE": 0}
     group_duplicates,
     match_addresses,
     match_tickets,
+    match_quiz_histories,
     measure_travel,
     summarise_ratings,
     find_long_days,
@@ -95,6 +97,7 @@ def count_findings(
     duplicates: DataFrame,
     addresses: DataFrame,
     tickets: DataFrame,
+    quizzes: DataFrame,
     moves: DataFrame,
     ratings: DataFrame,
     long_days: DataFrame,
@@ -109,6 +112,7 @@ def count_findings(
         duplicates.groupBy("user_id").agg(*others),
         addresses.select("user_id", F.col("other_users").alias("others_with_similar_address")),
         tickets.select("user_id", F.col("other_users").alias("others_with_similar_ticket")),
+        quizzes.select("user_id", F.col("other_users").alias("others_with_similar_quizzes"), "shared_quizzes"),
         moves.groupBy("user_id").agg(F.count_if("impossible").alias("impossible_moves")),
         ratings.select("user_id", "bot_status_logins"),
         long_days.groupBy("user_id").agg(F.count("*").alias("long_days")),

@@ -1,5 +1,5 @@
 -- uses: ip_risk_profile, login_travel_speed, ip_quality_summary, shared_ip_exposure
--- uses: account_consistency, overbilled_days, similar_postal_addresses, similar_tickets
+-- uses: account_consistency, overbilled_days, similar_postal_addresses, similar_tickets, similar_quiz_histories
 -- The measures of contributor_fraud_flags, without the counts of duplicate accounts.
 WITH spans AS (
     SELECT user_id,
@@ -14,6 +14,7 @@ SELECT user_id,
        (SELECT count(*) FROM login_travel_speed x WHERE x.user_id = c.user_id AND impossible) AS impossible_moves,
        coalesce(a.other_users, 0) AS others_with_similar_address,
        coalesce(t.other_users, 0) AS others_with_similar_ticket,
+       coalesce(h.other_users, 0) AS others_with_similar_quizzes, coalesce(h.shared_quizzes, 0) AS shared_quizzes,
        (SELECT min(ip_pay_rate) FROM ip_risk_profile x WHERE x.user_id = c.user_id) AS lowest_ip_pay_rate,
        (SELECT count(*) FROM overbilled_days x WHERE x.user_id = c.user_id) AS long_days,
        (SELECT count(*) FROM spans x WHERE x.user_id = c.user_id AND runs_into_next) AS overlapping_spans,
@@ -29,3 +30,4 @@ LEFT JOIN shared_ip_exposure e USING (user_id)
 LEFT JOIN account_consistency k USING (user_id)
 LEFT JOIN similar_postal_addresses a USING (user_id)
 LEFT JOIN similar_tickets t USING (user_id)
+LEFT JOIN similar_quiz_histories h USING (user_id)

@@ -1,7 +1,7 @@
-"""Accounts that write nearly the same support tickets, or give nearly the same postal address, as others do.
+"""Accounts whose support tickets, quiz results or postal address are nearly those of others.
 
-Equal texts are merged before any are compared, and users are counted per text and never paired, so a text that a
-third of all accounts have sent costs no more than a join.
+Users are counted and never paired, so a text, a history or an address that a third of all accounts have, or a template
+that each of them fills with their own details, costs no more than a few joins.
 """
 
 from fractions import Fraction
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.numbers import or_zero
 from crewledger.functions.text import ASCII_SEPARATORS, ascii_digits, ascii_lower, without_separators
-from crewledger.operators.dedupe import keep_first
+from crewledger.operators.edits import similar_strings
 from crewledger.operators.joins import enrich
-from crewledger.operators.similarity import similar_sets, similar_strings
+from crewledger.operators.similarity import match_scores, match_sets
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
 from crewledger.sources.scratch import materialize
@@ -21,6 +21,9 @@ from crewledger.sources.scratch import materialize
 MIN_TICKET_WORDS = 10
 PHRASE_WORDS = 3
 MIN_TICKET_SIMILARITY = Fraction(7, 10)
+MAX_SCORE_GAP = 3
+MIN_SHARED_QUIZZES = 2
+MIN_QUIZ_SHARE = Fraction(1, 2)
 MAX_STREET_EDITS = 2
 HOUSE = ("postal_country", "postal_code", "house_digits")
 
@@ -29,65 +32,33 @@ HOUSE = ("postal_country", "postal_code", "house_digits")
 def match_tickets(tickets: DataFrame) -> DataFrame:
     """Two users' tickets match if they have most of their three-word phrases in common."""
     words = F.array_remove(F.split(ascii_lower("body"), ASCII_SEPARATORS), "").alias("words")
-    worded = tickets.where(F.col("user_id").isNotNull()).select("ticket_id", "user_id", words)
-    text_id = F.unhex(F.md5(F.array_join("words", " ")))
-    worded = materialize(worded.where(F.size("words") >= MIN_TICKET_WORDS).withColumn("id", text_id), "ticket_words")
-
+    worded = tickets.select("ticket_id", "user_id", words).where(F.size("words") >= MIN_TICKET_WORDS)
     starts = F.sequence(F.lit(1), F.size("words") - PHRASE_WORDS + 1)
     phrases = F.transform(starts, lambda start: F.array_join(F.slice("words", start, PHRASE_WORDS), " "))
-    texts = worded.select("id", "words").distinct().select("id", F.array_distinct(phrases).alias("items"))
-    between_texts = materialize(similar_sets(materialize(texts, "phrases"), MIN_TICKET_SIMILARITY), "similar_texts")
-
-    senders = worded.groupBy("id", "user_id").agg(F.count_distinct("ticket_id").alias("tickets"))
-    passed_around = senders.groupBy("id").count().where("count > 1").select("id")
-    involved = passed_around.union(between_texts.select("id")).distinct()
-    senders = materialize(enrich(senders, involved, "id", "left_semi"), "senders")
-    links = between_texts.union(senders.select("id").distinct().select("id", "id", F.lit(1.0)))
-    return _closest_senders(senders, links).join(_count_other_senders(senders, links), "user_id").select(
-        "user_id", "matched_tickets", "other_users", "best_similarity", "closest_user_id"
+    records = worded.select("ticket_id", "user_id", phrases).toDF("record", "owner", "items")
+    return match_sets(records, MIN_TICKET_SIMILARITY).select(
+        F.col("owner").alias("user_id"),
+        F.col("matched").alias("matched_tickets"),
+        F.col("others").alias("other_users"),
+        F.col("similarity").alias("best_similarity"),
+        F.col("closest").alias("closest_user_id"),
     )
 
 
-def _closest_senders(senders: DataFrame, links: DataFrame) -> DataFrame:
-    """A text's two closest senders are enough, because at most one of them is the user who asks."""
-    first_two = keep_first(senders, ["id"], ["user_id"], count=2).select("id", "user_id").toDF("other_id", "other_user")
-    reached = enrich(links, first_two, "other_id", "inner").groupBy("id", "other_user")
-    reached = reached.agg(F.max("similarity").alias("similarity"))
-    closest = keep_first(reached, ["id"], [F.desc("similarity"), "other_user"], count=2)
-    return (
-        enrich(senders, closest, "id", "inner")
-        .where("user_id != other_user")
-        .groupBy("user_id", "id", "tickets")
-        .agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "other_user")).alias("best"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("tickets").alias("matched_tickets"),
-            (-F.min("best").distance).alias("best_similarity"),
-            F.min("best").other_user.alias("closest_user_id"),
-        )
+@model("contributors", table="similar_quiz_histories")
+def match_quiz_histories(contributors: DataFrame) -> DataFrame:
+    """Two users match if they once scored nearly alike on half of the quizzes that either took, and on two at least."""
+    attempts = contributors.select("user_id", F.inline("quiz_attempts"))
+    results = attempts.select("user_id", "quiz_id", "score").toDF("owner", "item", "score")
+    return match_scores(results, MAX_SCORE_GAP, MIN_SHARED_QUIZZES, MIN_QUIZ_SHARE).select(
+        F.col("owner").alias("user_id"),
+        F.col("others").alias("other_users"),
+        F.col("items").alias("shared_quizzes"),
+        F.col("closest").alias("closest_user_id"),
+        "most_shared",
     )
 
 
-def _count_other_senders(senders: DataFrame, links: DataFrame) -> DataFrame:
-    """The size of the union of the senders of all texts that a user's texts are linked to, less the user.
-
-    Users who sent the same texts share one count. The senders of the most common linked text are not listed but
-    taken as a number, to which those of the other texts add if they did not send that one too.
-    """
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "id")).alias(f"half_{seed}") for seed in (1, 2)))
-    profiles = materialize(senders.groupBy("user_id").agg(digest.alias("profile")), "sender_profiles")
-    sent = senders.join(profiles, "user_id").select("profile", "id").distinct()
-    linked = enrich(sent, links, "id", "inner").select("profile", F.col("other_id").alias("id")).distinct()
-    linked = materialize(enrich(linked, senders.groupBy("id").count(), "id", "inner"), "linked_texts")
-
-    commonest = linked.groupBy("profile").agg(F.max(F.struct("count", "id")).alias("top"))
-    others = enrich(linked, commonest, "profile", "inner").where("id != top.id")
-    listed = enrich(others, senders, "id", "inner").select("profile", "top.id", "user_id").distinct()
-    further = listed.join(senders, ["id", "user_id"], "left_anti").groupBy("profile").count()
-    counts = commonest.join(further, "profile", "left")
-    return enrich(profiles, counts, "profile").withColumn("other_users", F.col("top.count") + or_zero("count") - 1)
-
-
 def cleaned_address() -> dict[str, Column]:
     """The ``HOUSE`` and ``street`` of an account without case and punctuation."""
     cleaned = {name: without_separators(ascii_lower(name)) for name in ("postal_country", "postal_code", "street")}
@@ -125,6 +96,11 @@ def similar_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     return Run(spark, source_dir).compute(match_tickets)
 
 
+def similar_quiz_histories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The accounts whose quiz results nearly repeat those of others, despite extra attempts, and the quizzes shared."""
+    return Run(spark, source_dir).compute(match_quiz_histories)
+
+
 def similar_postal_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The accounts that give nearly the same postal address as others, despite typos, case and punctuation."""
     return Run(spark, source_dir).compute(match_addresses)

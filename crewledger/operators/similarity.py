@@ -1,87 +1,237 @@
-"""Exact similarity self-joins. Equal values should be merged beforehand, because every match is listed.
+"""Exact counts of the owners of similar sets, and of similar lists of scores.
 
-Both joins derive keys from each value such that any two similar values have one in common, join on these, and
-confirm the candidates. The result has each matching pair of ``id`` and ``other_id`` in both directions.
+Both joins order everybody's items from the rarest to the most common. Two that have enough items in common then share
+one of their first few (Chaudhuri, Ganti and Kaushik, 2006), so an item that everyone has brings nobody together.
 """
 
-from collections.abc import Sequence
+import sys
 from fractions import Fraction
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.numbers import whole_divide
-from crewledger.operators.joins import enrich, spread_join
+from crewledger.functions.numbers import floor_divide, whole_divide
+from crewledger.operators.joins import enrich
+from crewledger.operators.matching import (
+    POOL_LOAD,
+    Comparison,
+    Matches,
+    count_matches,
+    digest_of,
+    merge_alike,
+    overlaps,
+    places_between,
+    rows_of_values,
+)
 from crewledger.sources.scratch import materialize
 
+# Task code travels with the job, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def similar_sets(sets: DataFrame, min_similarity: Fraction) -> DataFrame:
-    """Of a table of ``id`` and distinct ``items``, the pairs with at least this Jaccard ``similarity``.
+# This many items weigh on a tile as much as one more set does.
+ITEMS_PER_LOAD = 64
+# Sets meet only those of a similar size. Each band of sizes ends at this multiple of its start.
+BAND_RATIO = 4.0
+# A key is crowded if more sets than this have it.
+CROWD = 512
+HOLDING = ["owner", "element"]
 
-    With the items of every set ordered from the rarest to the most common, two similar sets must share one of their
-    first few, and enough must follow it in both (Xiao, Wang, Lin and Yu, 2008). Common items thus pair up nothing.
+
+def match_sets(records: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """Count whose sets have at least this Jaccard similarity with a set of each owner.
+
+    A row of ``records`` is a ``record`` id, its whole-numbered ``owner``, and ``items`` that are compared by 64-bit
+    hashes. Repeated rows count once, and empty sets match nothing. Returns each ``owner`` with a match, their
+    ``matched`` records, the number of ``others``, the best ``similarity`` and the smallest owner that is ``closest``.
+
+    An item that nobody else has only adds to the size of its set. Sets are therefore reduced to their size and their
+    other items, which makes one class of all copies of a template that differ in a private number or name. Sets with
+    a crowded key are matched first and on their own, so that their owners are alike whatever else they have.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("The least similarity must be above 0 and at most 1")
+    holdings = _shared_parts(records, min_similarity).withColumn("keys", _set_keys(min_similarity))
+    holdings = materialize(holdings, "holdings")
+    keyed = holdings.select(*HOLDING, F.explode("keys").alias("key"))
+    crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > CROWD), "crowded_keys")
+    if crowded.isEmpty():
+        matches = _match_holdings(_unmatched(holdings), min_similarity)
+    else:
+        crowds, rest = _crowds_apart(holdings, enrich(keyed, crowded, "key", "left_semi"))
+        matches = _match_holdings(crowds, min_similarity) + _match_holdings(rest, min_similarity)
+    matched = holdings.join(matches.evidence, HOLDING).groupBy("owner").agg(F.sum("count").alias("matched"))
+    return matched.join(matches.totals, "owner").withColumnRenamed("score", "similarity")
 
-    def suffices(common: Column, size: Column, other_size: Column) -> Column:
-        return common * min_similarity.denominator >= (size + other_size - common) * min_similarity.numerator
 
-    size, rest = F.col("size"), F.col("rest")
-    items = sets.select("id", F.size("items").cast("bigint").alias("size"), F.explode("items").alias("item"))
-    items = items.withColumn("item", F.xxhash64("item"))
-    shared = enrich(items, items.groupBy("item").count().where("count > 1"), "item", "inner")
-    from_the_end = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), F.desc("item")))
-    firsts = shared.withColumn("rest", from_the_end).where(suffices(rest, size, rest))
-    firsts = materialize(firsts.select("item", "id", "size", "rest"), "first_items")
+def _set_keys(min_similarity: Fraction) -> Column:
+    least = _least_common(F.col("size"), min_similarity)
+    firsts = F.slice("items", 1, (F.size("items") - least + 1).cast("int"))
+    bands = F.sequence(F.floor(F.log(BAND_RATIO, least)), F.floor(F.log(BAND_RATIO, "size")))
+    return F.flatten(F.transform(bands, lambda band: F.transform(firsts, lambda item: F.xxhash64(item, band))))
 
-    candidates = spread_join(firsts, firsts.toDF("item", "other_id", "other_size", "other_rest"), "item").where(
-        (F.col("id") < F.col("other_id")) & suffices(F.least(rest, "other_rest"), size, F.col("other_size"))
-    )
-    counted = _with_values(candidates, sets.select("id", "items")).select(
-        "id",
-        "other_id",
-        F.size("value").alias("size"),
-        F.size("other_value").alias("other_size"),
-        F.size(F.array_intersect("value", "other_value")).alias("common"),
-    )
-    common, other_size = F.col("common"), F.col("other_size")
-    matches = counted.where(suffices(common, size, other_size))
-    return _both_ways(matches, (common / (size + other_size - common)).alias("similarity"))
+
+def _unmatched(holdings: DataFrame) -> DataFrame:
+    return holdings.withColumns({"was_matched": F.lit(False), "part_keys": F.array().cast("array<bigint>")})
 
 
-def similar_strings(strings: DataFrame, within: Sequence[str], max_edits: int) -> DataFrame:
-    """Of a table of ``id`` and ``text``, the pairs that agree ``within`` some columns and are few ``edits`` apart.
+def _crowds_apart(holdings: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sets with a crowded key, and all sets of the owners who may match in any other way.
 
-    Cut into one more part than there may be edits, a text keeps one part intact, and the other text has that part
-    at nearly the same place (Li, Deng, Wang and Feng, 2011).
+    An owner who comes in parts stays out of the crowds, and meets their members by ``part_keys`` instead.
     """
+    crowded = enrich(crowded, holdings.groupBy("owner").agg(_parts()), "owner")
+    crowded = enrich(crowded, crowded.groupBy("key").agg((F.max("parts") > 1).alias("for_parts")), "key")
+    own = crowded.groupBy(*HOLDING, (F.col("parts") == 1).alias("was_matched")).agg(
+        F.collect_list("key").alias("crowded_keys"),
+        F.collect_list(F.when(F.col("for_parts"), F.col("key"))).alias("part_keys"),
+    )
+    marked = holdings.join(materialize(own, "crowds"), HOLDING, "left").fillna({"was_matched": False})
+    rest = marked.withColumn("keys", F.coalesce(F.array_except("keys", "crowded_keys"), "keys"))
+    unsettled = rest.where((F.size("keys") > 0) | (F.size("part_keys") > 0)).select("owner").distinct()
+    return _unmatched(marked.where("was_matched")), enrich(rest, unsettled, "owner", "left_semi")
+
+
+def _parts() -> Column:
+    return F.ceil(F.sum("load") / POOL_LOAD).alias("parts")
+
+
+def _match_holdings(holdings: DataFrame, min_similarity: Fraction) -> Matches:
+    """Two owners are not counted again if they match by sets that were both matched before."""
+    members = merge_alike(holdings.groupBy("owner").agg(digest_of("size", "items").alias("digest"), _parts()))
+    element = F.struct(F.col("element").alias("id"), "size", "items", "was_matched")
+    profiles = (
+        enrich(holdings, members.where("owner = id"), "owner", "inner")
+        .groupBy("id", "weight", (F.col("parts") > 1).alias("is_part"), F.pmod("element", "parts").alias("part"))
+        .agg(
+            F.sum("load").alias("load"),
+            *(F.array_distinct(F.flatten(F.collect_list(keys))).alias(keys) for keys in ("keys", "part_keys")),
+            F.sort_array(F.collect_list(element)).alias("elements"),
+        )
+    )
+    return count_matches(profiles.drop("part"), members, partial(_compare_sets, min_similarity=min_similarity))
+
+
+def _shared_parts(records: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """Each owner's sets as a ``size`` and the ``items`` that others have too, rarest first, if these are enough."""
+    hashes = F.array_distinct(F.transform("items", lambda item: F.xxhash64(item))).alias("items")
+    sets = records.select("record", F.col("owner").cast("bigint"), hashes).dropna(subset="owner").distinct()
+    sets = materialize(sets, "sets")
+    items = sets.select("record", "owner", F.size("items").alias("size"), F.explode("items").alias("item"))
+    is_shared = F.min("owner") != F.max("owner")
+    counts = items.groupBy("item").agg(F.count("*").alias("sets"), is_shared.alias("is_shared"))
+    return (
+        enrich(items, counts.where("is_shared"), "item", "inner")
+        .groupBy("record", "owner", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("sets", "item"))).item.alias("items"))
+        .where(F.size("items") >= _least_common(F.col("size"), min_similarity))
+        .groupBy("owner", "size", "items")
+        .count()
+        .withColumn("element", F.xxhash64("size", "items"))
+        .withColumn("load", 1 + whole_divide(F.size("items"), ITEMS_PER_LOAD))
+    )
 
-    def key(length: Column, part: int, shift: int = 0) -> Column:
-        start, end = (whole_divide(length * edge, max_edits + 1).cast("int") for edge in (part, part + 1))
-        return F.xxhash64(*within, length, F.lit(part), F.substring("text", start + shift + 1, end - start))
 
-    def keyed(name: str, keys: list[Column]) -> DataFrame:
-        return strings.select(F.col("id").alias(name), F.explode(F.array_distinct(F.array(*keys))).alias("key"))
+def _compare_sets(left: pa.ListArray, right: pa.ListArray, is_open: np.ndarray, min_similarity: Fraction) -> Comparison:
+    def by_profile(by_set: np.ndarray) -> np.ndarray:
+        for axis, side in enumerate((left, right)):
+            if len(side) < by_set.shape[axis]:
+                by_set = np.maximum.reduceat(by_set, rows_of_values(side).searchsorted(np.arange(len(side))), axis)
+        return by_set
 
-    length, parts = F.length("text"), range(max_edits + 1)
-    # Some intact part has no more edits before it than parts, and no more after it than parts either.
-    sought = [
-        key(length - shorter_by, part, shift)
-        for shorter_by in range(max_edits + 1)
-        for part in parts
-        for shift in range(-part, part + 1)
-        if abs(shorter_by - shift) <= max_edits - part
-    ]
-    met = spread_join(keyed("a", [key(length, part) for part in parts]), keyed("b", sought), "key").where("a != b")
-    candidates = met.select(F.least("a", "b").alias("id"), F.greatest("a", "b").alias("other_id"))
-    compared = _with_values(candidates, strings.select("id", "text"))
-    return _both_ways(compared, F.levenshtein("value", "other_value").alias("edits")).where(F.col("edits") <= max_edits)
+    def of_both(field: str) -> tuple[np.ndarray, np.ndarray]:
+        rows, columns = (side.flatten().field(field).to_numpy(zero_copy_only=False) for side in (left, right))
+        return rows[:, None], columns
 
+    common = overlaps(left.flatten().field("items"), right.flatten().field("items"))
+    similarities = common / (np.add(*of_both("size")) - common)
+    # Division rounds equal fractions alike, and unequal ones of these sizes lie too far apart to meet.
+    is_match = (similarities >= float(min_similarity)) & is_open[rows_of_values(left)][:, rows_of_values(right)]
+    scores = by_profile(similarities * is_match)
+    was_counted = by_profile(is_match & np.logical_and(*of_both("was_matched")))
+    return Comparison(scores, (scores > 0) & ~was_counted, is_match.any(axis=1))
 
-def _with_values(candidates: DataFrame, values: DataFrame) -> DataFrame:
-    pairs = enrich(candidates.select("id", "other_id").distinct(), values.toDF("id", "value"), "id", "inner")
-    return enrich(pairs, values.toDF("other_id", "other_value"), "other_id", "inner")
 
+def match_scores(histories: DataFrame, tolerance: int, min_shared: int, min_share: Fraction) -> DataFrame:
+    """Count who has nearly the same scores as each owner on most of the same items.
 
-def _both_ways(pairs: DataFrame, measure: Column) -> DataFrame:
-    ends = F.array(F.struct("id", "other_id"), F.struct(F.col("other_id").alias("id"), F.col("id").alias("other_id")))
-    return pairs.select(F.inline(ends), measure)
+    A row of ``histories`` is an ``owner``, an ``item`` and a ``score``, all whole numbers; rows with a null are
+    skipped. Two owners share an item if some scores of theirs on it are at most ``tolerance`` apart. They match if they
+    share ``min_shared`` items and ``min_share`` of those that either has. Returns each ``owner`` with a match, the
+    number of ``others``, the ``items`` shared with any of them, and the smallest owner that is ``closest`` by
+    ``most_shared``. One owner's history must fit into a row.
+    """
+    if min_shared < 1:
+        raise ValueError("A match takes at least one shared item")
+    results = histories.select(*(F.col(name).cast("bigint") for name in ("owner", "item", "score"))).dropna().distinct()
+    results = materialize(results, "results")
+    owners = results.groupBy("owner").agg(
+        digest_of("item", "score").alias("digest"), F.size(F.collect_set("item")).alias("size")
+    )
+    members = merge_alike(owners.where(F.col("size") >= min_shared))
+
+    # Each score stands for the interval up to the tolerance above it. Intervals that overlap have a cell in common.
+    cells = (floor_divide(F.col("score") + reach, tolerance + 1) for reach in (0, tolerance))
+    rarity = F.dense_rank().over(Window.partitionBy("id").orderBy("count", "item"))
+    spare = F.col("size") - F.greatest(_least_common(F.col("size"), min_share), F.lit(min_shared))
+    profiles = (
+        enrich(results.join(members.where("owner = id"), "owner"), results.groupBy("item").count(), "item", "inner")
+        .withColumn("keys", F.when(rarity <= spare + 1, F.array(*(F.xxhash64("item", cell) for cell in cells))))
+        .groupBy("id", "weight", F.lit(False).alias("is_part"))
+        .agg(
+            F.count("*").alias("load"),
+            F.array().cast("array<bigint>").alias("part_keys"),
+            F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys"),
+            F.sort_array(F.collect_list(F.struct(F.col("item").alias("id"), "score"))).alias("elements"),
+        )
+    )
+    compare = partial(_compare_scores, tolerance=tolerance, min_shared=min_shared, min_share=min_share)
+    matches = count_matches(profiles, members, compare)
+    shared = matches.evidence.groupBy("owner").agg(F.count("*").alias("items"))
+    most_shared = F.col("score").cast("bigint").alias("most_shared")
+    return matches.totals.join(shared, "owner").select("owner", "others", "items", "closest", most_shared)
+
+
+def _compare_scores(
+    left: pa.ListArray, right: pa.ListArray, is_open: np.ndarray, tolerance: int, min_shared: int, min_share: Fraction
+) -> Comparison:
+    (items, item_of_result), (other_items, _) = _distinct_items(left), _distinct_items(right)
+    own, near = _near_results(left.flatten(), right.flatten(), tolerance)
+    is_shared = np.zeros((len(items.flatten()), len(right)), bool)
+    is_shared[item_of_result[own], rows_of_values(right)[near]] = True
+
+    shared = np.add.reduceat(is_shared, items.offsets.to_numpy()[:-1], dtype=np.int64)
+    sizes, other_sizes = items.value_lengths().to_numpy(), other_items.value_lengths().to_numpy()
+    either = sizes[:, None].astype(np.int64) + other_sizes - overlaps(items, other_items)
+    is_match = is_open & (shared >= min_shared) & (shared * min_share.denominator >= either * min_share.numerator)
+    has_share = (is_shared & is_match[rows_of_values(items)]).any(axis=1)
+    return Comparison(shared * is_match, is_match, has_share[item_of_result])
+
+
+def _distinct_items(histories: pa.ListArray) -> tuple[pa.ListArray, np.ndarray]:
+    """The items of each sorted history without repeats, and for each result the place of its item among all these."""
+    items, rows = histories.flatten().field("id").to_numpy(), rows_of_values(histories)
+    is_new = np.append(True, (items[1:] != items[:-1]) | (rows[1:] != rows[:-1]))
+    offsets = rows[is_new].searchsorted(np.arange(len(histories) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, items[is_new]), is_new.cumsum() - 1
+
+
+def _near_results(results: pa.StructArray, others: pa.StructArray, tolerance: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the left and right results that have one item and scores within the tolerance."""
+    items, scores, other_items, other_scores = map(np.asarray, (*results.flatten(), *others.flatten()))
+    known_items, known_scores = np.union1d(items, other_items), np.unique(other_scores)
+    # Ranks make one ascending number of an item and a score, however large either is.
+    firsts, other_firsts = (known_items.searchsorted(side) * len(known_scores) for side in (items, other_items))
+    codes = other_firsts + known_scores.searchsorted(other_scores)
+    lows = firsts + known_scores.searchsorted(scores - tolerance)
+    highs = firsts + known_scores.searchsorted(scores + tolerance, side="right") - 1
+    order = np.argsort(codes)
+    own, places = places_between(codes[order], lows, highs)
+    return own, order[places]
+
+
+def _least_common(size: Column, share: Fraction) -> Column:
+    return -floor_divide(-size.cast("bigint") * share.numerator, share.denominator)

@@ -18,7 +18,7 @@ def compare_in_tiles(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    compare: Callable[[pa.Table, pa.Table], pa.Table | None],
     schema: str,
     *,
     row_id: str,
@@ -47,7 +47,8 @@ def compare_in_tiles(
 
     def compare_sides(tile: pa.Table) -> pa.Table:
         sides = tile.filter(tile["_is_left"]), tile.filter(pc.invert(tile["_is_left"]))
-        return compare(*sides) if all(side.num_rows for side in sides) else nothing
+        found = compare(*sides) if all(side.num_rows for side in sides) else None
+        return nothing if found is None else found
 
     grids = F.broadcast(grids.dropna()) if few_keys else grids.dropna()
     placed = enrich(rows, grids, keys, "inner").withColumn("_tile", F.explode(tiles))

@@ -132,7 +132,7 @@ SCREENING = Job(
         billing.find_long_days: "sum(billed_minutes)",
         flags.raise_flags: "sum(num_flags)",
     },
-    unreported=[signals.summarise_ratings],
+    unreported=[signals.summarise_ratings, lookalikes.match_quiz_histories],
 )
 
 

@@ -1,8 +1,9 @@
 """Helpers for building small raw tables and comparing results."""
 
 import math
+import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -15,9 +16,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from crewledger.sources.raw import declared_schema
 from crewledger.sources.schemas import SCHEMAS
+from crewledger.sources.scratch import new_folder
 from crewledger.sources.stored import StoredTable
 
 Record = Mapping[str, Any]
@@ -25,11 +27,11 @@ Record = Mapping[str, Any]
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
 
 
-def add_file(source_dir: Path, table: str, records: Iterable[Record]) -> None:
+def add_file(source_dir: Path, table: str, records: Iterable[Record], schema: str | None = None) -> None:
     """Land one more file of a raw table. Columns that a record leaves out are null."""
     folder = source_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    rows = pa.Table.from_pylist(list(records), to_arrow_schema(declared_schema(table)))
+    rows = pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(schema or SCHEMAS[table])))
     pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
@@ -42,14 +44,21 @@ def add_file_without(source_dir: Path, table: str, column: str) -> None:
 
 @contextmanager
 def unreadable(files: Iterable[str]) -> Iterator[None]:
-    """Spoil some of a test's own Parquet files for a while, so that any attempt to read them fails."""
+    """Spoil the rows in some of a test's own Parquet files for a while, but not their footers, sizes or times."""
+
+    def overwrite(path: Path, content: bytes) -> None:
+        status = path.stat()
+        path.write_bytes(content)
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
     contents = {(path := Path(unquote(urlparse(file).path))): path.read_bytes() for file in files}
     assert contents
     for path, content in contents.items():
-        path.write_bytes(bytes(len(content)))
+        footer = pq.read_metadata(path).serialized_size + len(b"sizePAR1")
+        overwrite(path, content[-footer:].rjust(len(content), b"\0"))
     yield
     for path, content in contents.items():
-        path.write_bytes(content)
+        overwrite(path, content)
 
 
 def write_sources(source_dir: Path, **tables: Iterable[Record]) -> str:
@@ -86,6 +95,15 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in frame.select(*(columns or ["*"])).collect())
 
 
+def with_rows_written(work: Callable[[], Any]) -> tuple[Any, int]:
+    """The result of some work, and the number of rows in the working copies that it has made."""
+    folder = Path(urlparse(new_folder(SparkSession.active(), "unused")).path).parent
+    before = set(folder.glob("*"))
+    result = work()
+    files = (file for copy in set(folder.glob("*")) - before for file in copy.rglob("*.parquet"))
+    return result, sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def run_sql(statement: str, source_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a DuckDB statement over the raw tables."""
     with duckdb.connect() as database:

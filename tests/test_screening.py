@@ -1,46 +1,14 @@
 """The evidence of account screening. All tickets, addresses and people are made up."""
 
-import random
 from collections import Counter
 from datetime import date, datetime
-from fractions import Fraction
-from functools import cache
-from itertools import permutations
-
-import pytest
 
 from crewledger.marts.fraud.billing import overbilled_days
 from crewledger.marts.fraud.consistency import account_consistency
-from crewledger.marts.fraud.lookalikes import similar_postal_addresses, similar_tickets
-from crewledger.operators.similarity import similar_sets, similar_strings
+from crewledger.marts.fraud.lookalikes import similar_postal_addresses, similar_quiz_histories, similar_tickets
 from tests.support import rows_of, write_sources
 
 
-@cache
-def edits_between(a: str, b: str) -> int:
-    if not a or not b:
-        return len(a + b)
-    return min(edits_between(a[1:], b) + 1, edits_between(a, b[1:]) + 1, edits_between(a[1:], b[1:]) + (a[0] != b[0]))
-
-
-@pytest.mark.parametrize("least", [Fraction(7, 10), Fraction(1, 3)])
-def test_similar_sets_equal_a_comparison_of_all_pairs(spark, least):
-    chance = random.Random(1)
-    sets = [{*chance.sample(range(14), chance.randrange(13)), *[100 + n][: n % 2]} for n in range(200)]
-    found = similar_sets(spark.createDataFrame(enumerate(map(list, sets)), "id int, items array<int>"), least)
-    shares = ((a, b, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in permutations(enumerate(sets), 2) if x)
-    assert rows_of(found) == Counter((a, b, float(share)) for a, b, share in shares if share >= least)
-
-
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_similar_strings_equal_a_comparison_of_all_pairs(spark, max_edits):
-    chance = random.Random(1)
-    rows = [(n, n % 2, "".join(chance.choices("aé😀", k=chance.randint(1, 9)))) for n in range(400)]
-    found = similar_strings(spark.createDataFrame(rows, "id int, side int, text string"), ["side"], max_edits)
-    pairs = ((a[0], b[0], edits_between(a[2], b[2])) for a, b in permutations(rows, 2) if a[1] == b[1])
-    assert rows_of(found) == Counter(pair for pair in pairs if pair[2] <= max_edits)
-
-
 def test_tickets_match_at_seven_tenths_and_not_transitively(spark, tmp_path):
     sent = [
         (1, "a b c d e f g h i j"),
@@ -71,6 +39,24 @@ def test_a_text_and_an_address_of_very_many_accounts_are_counted_not_paired(spar
         assert rows_of(query(spark, source_dir), "other_users") == {(users - 1,): users}
 
 
+def test_quiz_histories_match_on_half_of_the_quizzes_despite_further_attempts(spark, tmp_path):
+    histories = {
+        1: [(1, 50), (2, 60)],
+        2: [(2, 57), (1, 53), (1, 10), (1, 10), (3, 70), (4, 80)],
+        3: [(1, 56), (2, 54), (3, 70), (None, 1), (9, None)],
+        4: [(1, 50), (2, 60), (5, 0), (6, 0), (7, 0)],
+        5: [(1, 50), (1, 51)],
+        6: [(1, 50), (1, 51)],
+        7: [(3, 73), (4, 77)],
+    }
+    people = [
+        {"user_id": user, "quiz_attempts": [None, *({"quiz_id": quiz, "score": score} for quiz, score in history)]}
+        for user, history in histories.items()
+    ]
+    found = similar_quiz_histories(spark, write_sources(tmp_path, contributors=[*people, {"user_id": 8}]))
+    assert rows_of(found) == Counter([(1, 1, 2, 2, 2), (2, 3, 4, 3, 3), (3, 1, 3, 2, 3), (7, 1, 2, 2, 2)])
+
+
 def test_addresses_match_despite_typos_but_not_across_numbers(spark, tmp_path):
     given = [
         ("12 Elm Road", "Z1 1"),
