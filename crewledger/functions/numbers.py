@@ -1,10 +1,12 @@
 """Arithmetic and truth values with explicit rules for nulls and remainders."""
 
 import operator
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from crewledger.functions import ColumnOrName, as_column
 
@@ -19,6 +21,14 @@ def floor_divide(value: ColumnOrName, divisor: int) -> Column:
     return whole_divide(as_column(value) - F.pmod(value, F.lit(divisor)), divisor)
 
 
+def rounded_mean(value: ColumnOrName, data_type: DecimalType) -> Column:
+    """The exact mean of decimals of this type, rounded half away from zero. A cast of ``avg`` would round twice."""
+    total, count = (F.sum(value) * 10**data_type.scale).cast("decimal(36,0)"), F.nullifzero(F.count(value))
+    raised = 2 * F.abs(total) + count
+    steps = ((raised - raised % (2 * count)) / (2 * count)).cast(DecimalType(data_type.precision, 0))
+    return (F.when(total < 0, -steps).otherwise(steps) * Decimal(1).scaleb(-data_type.scale)).cast(data_type)
+
+
 def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.loads.modes import PERIODS_PER_WRITE, insert_by_period
+from crewledger.loads.periods import PERIODS_PER_WRITE, Periods, insert_by_period
 from crewledger.operators.layout import place_in_file, sorted_layout
 from crewledger.plans.run import Run
+from crewledger.sources.raw import declared_schema
 
 DEFAULT_BACKFILL_START = datetime(2022, 7, 1)
 DEFAULT_BACKFILL_STOPS = (datetime(2023, 7, 1), datetime(2024, 7, 1))
@@ -29,12 +30,11 @@ def status_backfill_by_period(
     Rows carry the ``run_no`` that appended them. The counts per period are kept in the companion ``period_report``.
     """
     run = Run(spark, source_dir, output_dir)
-    table, log = run.table("status_backfill_by_period"), run.sources.read("status_changes")
+    table = run.table("status_backfill_by_period")
+    log = run.sources.read_as_found("status_changes", declared_schema("status_changes").names)
     for run_no, stop in enumerate(stops, start=1):
-        rows, afresh = log.withColumn("run_no", F.lit(run_no)), full_refresh and run_no == 1
-        insert_by_period(
-            table, rows, "date_created", start, stop, period, full_refresh=afresh, periods_per_write=periods_per_write
-        )
+        periods = Periods("date_created", start, stop, period, periods_per_write)
+        insert_by_period(table, log.withColumn("run_no", F.lit(run_no)), periods, full_refresh and run_no == 1)
     return table.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.parsing import digits, feed_time
-from crewledger.loads.modes import append_above_mark, pending_deliveries
+from crewledger.loads.modes import append_above_mark, deliveries
 from crewledger.operators.dedupe import keep_first
 from crewledger.operators.joins import expand
 from crewledger.operators.merges import newest_wins
@@ -14,7 +14,8 @@ from crewledger.operators.union import stack
 from crewledger.plans.model import Store, model
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null, unique
-from crewledger.sources.stored import StoredTable, key_range
+from crewledger.sources.ranges import KeyRanges
+from crewledger.sources.stored import StoredTable
 
 REJECTED = "rejected"
 # Of two rows with one vendor key, the one that landed later counts, whatever their own times say.
@@ -43,15 +44,13 @@ def _rejected(screened: DataFrame) -> DataFrame:
 
 def set_aside_rejects(table: StoredTable, screened: DataFrame) -> None:
     """Keep the rejected rows as they landed, with their reason, and each of them once."""
-    table.companion(REJECTED).upsert(_rejected(screened), ["arrival_id"], key_range("arrival_id"))
+    table.companion(REJECTED).upsert(_rejected(screened), ["arrival_id"], KeyRanges("arrival_id"))
 
 
 def _load_deliveries(table: StoredTable, screened: DataFrame, store: Store) -> None:
-    with pending_deliveries(table, screened, "batch_no") as deliveries:
-        if deliveries:
-            set_aside_rejects(table, stack(deliveries))
-        for delivery in deliveries:
-            store(table, delivery)
+    set_aside_rejects(table, screened)
+    for delivery in deliveries(screened, "batch_no"):
+        store(table, delivery)
 
 
 def latest_ratings(screened: DataFrame) -> DataFrame:
@@ -76,13 +75,14 @@ def latest_ratings(screened: DataFrame) -> DataFrame:
 
 def store_ratings(table: StoredTable, screened: DataFrame) -> None:
     """The order in which rows are stored does not matter, and neither does storing them twice."""
-    table.upsert(latest_ratings(screened), ["quality_id"], key_range("quality_id"), newest_wins(*LANDING_ORDER))
+    table.upsert(latest_ratings(screened), ["quality_id"], KeyRanges("quality_id"), newest_wins(*LANDING_ORDER))
 
 
 @model(
     "ip_feed",
     table="ip_quality_load",
     store=partial(_load_deliveries, store=store_ratings),
+    follows="ip_feed",
     checks=[unique("quality_id"), not_null(*REQUIRED["quality"])],
 )
 def screen_ratings(feed: DataFrame) -> DataFrame:
@@ -113,7 +113,13 @@ def _append_checks(table: StoredTable, screened: DataFrame) -> None:
     append_above_mark(table, typed_checks(screened), "created_at")
 
 
-@model("ip_feed", "contributors", table="ip_check_load", store=partial(_load_deliveries, store=_append_checks))
+@model(
+    "ip_feed",
+    "contributors",
+    table="ip_check_load",
+    store=partial(_load_deliveries, store=_append_checks),
+    follows="ip_feed",
+)
 def screen_checks(feed: DataFrame, contributors: DataFrame) -> DataFrame:
     """The check feed on its way into the table. An accepted row appears once per account with exactly its email."""
     screened = _screen(feed, "check").select(
@@ -130,7 +136,7 @@ def list_rejects(feed: DataFrame) -> DataFrame:
 
 
 def ip_quality_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type, validate and upsert every new or grown delivery of the IP-quality feed, and return the table."""
+    """Type, validate and upsert the IP-quality feed's new files, delivery by delivery, and return the table."""
     return Run(spark, source_dir, output_dir).publish(screen_ratings).drop(*LANDING_ORDER)
 
 

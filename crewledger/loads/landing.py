@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import ago
 from crewledger.functions.text import surrogate_key
-from crewledger.loads.modes import pending_deliveries
+from crewledger.loads.modes import deliveries
 from crewledger.operators.dedupe import keep_first
 from crewledger.operators.merges import newest_wins
 from crewledger.operators.nested import child_rows, position_columns
@@ -18,7 +18,9 @@ from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
 from crewledger.quality.comparisons import equal_row_count
 from crewledger.quality.report import with_verdict
-from crewledger.sources.stored import StoredTable, key_range
+from crewledger.sources.ranges import KeyRanges
+from crewledger.sources.scratch import materialize
+from crewledger.sources.stored import StoredTable
 from crewledger.vocabulary import DEFAULT_RUN_TIME
 
 STAMP_LOOKBACK_DAYS = 10
@@ -48,14 +50,9 @@ LEVELS = (
 POSITIONS = position_columns(max(len(level.path) for level in LEVELS))
 
 
-@model("exam_batches")
-def distinct_documents(batches: DataFrame) -> DataFrame:
-    return batches.dropDuplicates(["exam_id", "load_no"])
-
-
 def flatten(level: Level, documents: DataFrame, run_time: datetime) -> DataFrame:
     """One level's rows, keyed by a hash of the document's id and their list positions."""
-    return child_rows(documents, level.path).select(
+    return child_rows(documents.dropDuplicates(["exam_id", "load_no"]), level.path).select(
         surrogate_key(*level.key_columns).alias("unique_key"),
         *level.key_columns,
         F.expr(level.payload).alias("payload"),
@@ -66,18 +63,15 @@ def flatten(level: Level, documents: DataFrame, run_time: datetime) -> DataFrame
 
 
 def _load_master(table: StoredTable, rows: DataFrame) -> None:
-    with pending_deliveries(table, rows, "load_no") as loads:
-        for load in loads:
-            table.upsert(load, ["unique_key"], key_range("exam_id"), newest_wins("load_no", "stamped_at"))
+    for load in deliveries(materialize(rows, "master_rows"), "load_no"):
+        table.upsert(load, ["unique_key"], KeyRanges("exam_id"), newest_wins("load_no", "stamped_at"))
 
 
-MASTERS = tuple(
-    model(distinct_documents, RUN_TIME, table=f"{level.name}_master", store=_load_master)(partial(flatten, level))
-    for level in LEVELS
-)
+_master = partial(model, "exam_batches", RUN_TIME, store=_load_master, follows="exam_batches")
+MASTERS = tuple(_master(table=f"{level.name}_master")(partial(flatten, level)) for level in LEVELS)
 
 
-@model("exam_batches", *MASTERS, table="landing_row_counts")
+@model("exam_batches", *MASTERS, table="landing_row_counts", follows="exam_batches")
 def compare_row_counts(batches: DataFrame, *masters: DataFrame) -> DataFrame:
     """Count each master against the current documents. Upserts delete nothing, so a shrunken list shows here."""
     current = keep_first(batches, ["exam_id"], [F.desc("load_no")])
@@ -97,7 +91,7 @@ def compare_row_counts(batches: DataFrame, *masters: DataFrame) -> DataFrame:
 def landing_master_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Upsert every new or grown load of documents into the five masters, check their sizes, and return their rows."""
+    """Upsert the documents of all new files into the five masters, check their sizes, and return their rows."""
     run = Run(spark, source_dir, output_dir, run_time)
     run.publish(*MASTERS, compare_row_counts)
     return stack(

@@ -16,12 +16,11 @@ from crewledger.plans.concurrency import run_in_order
 from crewledger.plans.run import CHECK_REPORT, Run
 from crewledger.quality.comparisons import equal_row_count
 from crewledger.quality.report import with_verdict
-from crewledger.sources.stored import StoredTable, key_range
+from crewledger.sources.ranges import KeyRanges
+from crewledger.sources.stored import StoredTable
 from crewledger.vocabulary import DEFAULT_RUN_TIME
 
 LOOKBACK_DAYS = 10
-# A master whose first key column is no whole number is spread over this many partitions by a hash.
-HASH_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
@@ -53,6 +52,7 @@ def load_masters(run: Run, sources: Mapping[SourceTable, DataFrame], lookback_da
 
     def load(table: SourceTable) -> None:
         master, rows = table.master(run), sources[table]
+        _check_keys(table, master, rows)
         newest_first = [F.desc_nulls_last(table.changed_at)] if table.changed_at else table.keys
         stamps = {"unique_key": surrogate_key(*table.keys), "stamped_at": ago(run.run_time, lookback_days, "day")}
         due = keep_first(rows.where(_is_due(table, master, rows, lookback_days)), table.keys, newest_first)
@@ -74,10 +74,18 @@ def _is_due(table: SourceTable, master: StoredTable, rows: DataFrame, lookback_d
     return changed_at.isNull() | (changed_at >= limit)
 
 
-def _partition(table: SourceTable, rows: DataFrame) -> Column:
-    if isinstance(rows.schema[table.keys[0]].dataType, IntegralType):
-        return key_range(table.keys[0])
-    return F.pmod(F.xxhash64(surrogate_key(*table.keys)), F.lit(HASH_PARTITIONS))
+def _check_keys(table: SourceTable, master: StoredTable, rows: DataFrame) -> None:
+    """Only whole numbers are written alike in all their widths, so only they keep their ``unique_key``."""
+    stored = master.read().schema if master.exists() else rows.schema
+    for key in table.keys:
+        old, new = stored[key].dataType, rows.schema[key].dataType
+        if old != new and not (isinstance(old, IntegralType) and isinstance(new, IntegralType)):
+            raise ValueError(f"The key {key} of {table.name} is {new.simpleString()}, but was {old.simpleString()}")
+
+
+def _partition(table: SourceTable, rows: DataFrame) -> KeyRanges:
+    is_number = isinstance(rows.schema[table.keys[0]].dataType, IntegralType)
+    return KeyRanges(table.keys[0] if is_number else F.xxhash64(surrogate_key(*table.keys)))
 
 
 def master_table_load(

@@ -1,39 +1,19 @@
 """Ways to bring new rows into a stored table. Each can be run again after a stop."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from datetime import datetime, timedelta
-from itertools import pairwise
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import boundaries_crossed, moment, shift
-from crewledger.functions.numbers import flag
-from crewledger.operators.series import date_spine
-from crewledger.sources.scratch import materialize
-from crewledger.sources.stored import StoredTable
+from crewledger.functions.dates import moment
+from crewledger.sources.stored import Partitioning, StoredTable
 
-LOADED_DELIVERIES = "loaded_deliveries"
-PERIOD_REPORT = "period_report"
-PERIODS_PER_WRITE = 32
-STOP_MARGIN = timedelta(milliseconds=1)
 
-
-@contextmanager
-def pending_deliveries(table: StoredTable, feed: DataFrame, column: str) -> Iterator[list[DataFrame]]:
-    """The rows of each delivery that is new or has grown since it was loaded, in ascending order.
-
-    A delivery may land in many files and at any time, so it is known by its number of rows. These numbers are stored
-    once the block has finished; loading a delivery again must therefore be harmless. An empty feed for a new table
-    counts as one delivery, so that the table comes to exist.
-    """
-    loaded, landed = table.companion(LOADED_DELIVERIES), materialize(feed.groupBy(column).count(), "deliveries")
-    changed = landed.subtract(loaded.read()) if loaded.exists() else landed
-    deliveries = [feed.where(F.col(column) == number) for number, _ in sorted(changed.collect())]
-    yield deliveries if deliveries or table.exists() else [feed]
-    if deliveries:
-        loaded.replace(landed)
+def deliveries(feed: DataFrame, column: str) -> list[DataFrame]:
+    """The rows of each numbered delivery, in ascending order. An empty feed is one, so its table comes to exist."""
+    numbers = sorted(feed.select(column).dropna().distinct().collect())
+    return [feed.where(F.col(column) == number) for (number,) in numbers] or [feed]
 
 
 def append_above_mark(table: StoredTable, rows: DataFrame, column: str) -> None:
@@ -42,57 +22,14 @@ def append_above_mark(table: StoredTable, rows: DataFrame, column: str) -> None:
     table.append(rows if mark is None else rows.where(F.col(column) > mark), mark=column)
 
 
-def upsert_from_mark(table: StoredTable, rows: DataFrame, keys: Sequence[str], partition: Column, column: str) -> None:
+def upsert_from_mark(
+    table: StoredTable, rows: DataFrame, keys: Sequence[str], partition: Partitioning, column: str
+) -> None:
     """Upsert the rows that are not older than the latest stored one, so only the newest period is rewritten."""
     mark = _high_water_mark(table, column)
     table.upsert(rows if mark is None else rows.where(F.col(column) >= mark), keys, partition, mark=column)
 
 
-def insert_by_period(
-    table: StoredTable,
-    rows: DataFrame,
-    column: str,
-    start: datetime,
-    stop: datetime,
-    period: str = "week",
-    *,
-    full_refresh: bool = False,
-    periods_per_write: int = PERIODS_PER_WRITE,
-) -> DataFrame:
-    """Backfill the rows between ``start`` and ``stop`` less a millisecond, both excluded, in whole periods.
-
-    A table that has rows resumes after its latest one, unless ``full_refresh`` starts it afresh. Periods are counted
-    from ``start``; each excludes its start and includes its end. A write takes ``periods_per_write`` of them: every
-    write reads the source again, and a stop loses at most one. The companion ``period_report`` follows each write,
-    and catches up after a stop. Returns ``period_start`` and ``rows_appended`` of the periods that this call filled.
-    """
-    time, report = F.col(column), table.companion(PERIOD_REPORT)
-
-    def counts_after(after: datetime | None) -> DataFrame:
-        stored = table.read() if after is None else table.read().where(time > moment(after))
-        return _count_per_period(stored, time, moment(start), period)
-
-    if full_refresh and table.exists():
-        report.replace(counts_after(None).where("false"))
-        table.replace(rows.where("false"))
-    resume, stop = table.high_water_mark(column) or start, stop - STOP_MARGIN
-    edges = sorted(edge for (edge,) in date_spine(table.spark, period, start, stop).collect() if edge > resume)
-    cuts = [resume, *edges[periods_per_write - 1 :: periods_per_write], stop]
-
-    due = rows.where(time < moment(stop))
-    for after, until in pairwise(cuts):
-        table.append(due.where((time > moment(after)) & (time <= moment(until))), mark=column)
-        report.append(counts_after(report.high_water_mark("last_row_at")), mark="last_row_at")
-    return counts_after(resume).drop("last_row_at")
-
-
-def _count_per_period(rows: DataFrame, time: Column, start: Column, period: str) -> DataFrame:
-    nearest_edge = boundaries_crossed(period, start, time)
-    number = nearest_edge - flag(time <= shift(start, nearest_edge, period))
-    periods = rows.groupBy(shift(start, number, period).alias("period_start"))
-    return periods.agg(F.count("*").alias("rows_appended"), F.max(time).alias("last_row_at"))
-
-
 def _high_water_mark(table: StoredTable, column: str) -> Column | None:
     """The mark as a literal, which a filter can push down to the source's files."""
     mark = table.high_water_mark(column)

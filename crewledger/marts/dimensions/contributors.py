@@ -16,7 +16,8 @@ from crewledger.operators.dedupe import keep_first
 from crewledger.plans.model import RUN_TIME, model, sorted_by
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null, unique
-from crewledger.sources.stored import StoredTable, key_range
+from crewledger.sources.ranges import KeyRanges
+from crewledger.sources.stored import StoredTable
 from crewledger.vocabulary import DEFAULT_RUN_TIME, business_time
 
 EMPLOYEE_TEAM = "PROJECT_MANAGER"
@@ -109,7 +110,7 @@ def describe_contributors(
 
 
 def _upsert_employees(table: StoredTable, employees: DataFrame) -> None:
-    upsert_from_mark(table, employees, ["user_id"], key_range("user_id"), "loaded_at")
+    upsert_from_mark(table, employees, ["user_id"], KeyRanges("user_id"), "loaded_at")
 
 
 @model("contributors", RUN_TIME, table="employee_dim_load", store=_upsert_employees)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from crewledger.operators.layout import sorted_layout
 from crewledger.quality.rules import Rule
-from crewledger.sources.stored import StoredTable, key_range
+from crewledger.sources.ranges import KeyRanges
+from crewledger.sources.stored import StoredTable
 
 RUN_TIME = "run_time"
 
@@ -25,6 +26,7 @@ class Model:
     table: str | None
     checks: tuple[Rule, ...]
     store: Store
+    follows: str | None
 
     def __call__(self, *args: Any, **kwargs: Any) -> DataFrame:
         """Apply the transformation to frames of one's own."""
@@ -41,7 +43,11 @@ class Model:
 
 
 def model(
-    *reads: Model | str, table: str | None = None, checks: Sequence[Rule] = (), store: Store = StoredTable.replace
+    *reads: Model | str,
+    table: str | None = None,
+    checks: Sequence[Rule] = (),
+    store: Store = StoredTable.replace,
+    follows: str | None = None,
 ) -> Callable[[Transform], Model]:
     """Declare a function from frames to a frame as a model.
 
@@ -52,8 +58,10 @@ def model(
         checks: the rules to run on the stored table.
         store: how the rows get into the table; by default they replace its content. With an incremental store,
             the function yields only the incoming rows, not all that the table holds.
+        follows: a raw table of which the stored table remembers the files. It is left alone while none is new, and
+            unless it is simply replaced, the function is given only the rows of the new ones.
     """
-    return lambda transform: Model(transform, reads, table, tuple(checks), store)
+    return lambda transform: Model(transform, reads, table, tuple(checks), store, follows)
 
 
 def sorted_by(*columns: str) -> Store:
@@ -63,4 +71,4 @@ def sorted_by(*columns: str) -> Store:
 
 def upserted_by(*keys: str) -> Store:
     """Upsert by these keys, in partitions that are ranges of the first."""
-    return lambda table, rows: table.upsert(rows, keys, key_range(keys[0]))
+    return lambda table, rows: table.upsert(rows, keys, KeyRanges(keys[0]))

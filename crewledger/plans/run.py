@@ -2,7 +2,7 @@
 
 import logging
 import posixpath
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from crewledger.plans.concurrency import run_in_order
 from crewledger.plans.model import RUN_TIME, Model
 from crewledger.quality.report import check_report
 from crewledger.sources.files import Journal
+from crewledger.sources.inbox import Inbox
 from crewledger.sources.raw import Sources
 from crewledger.sources.scratch import materialize, new_folder
 from crewledger.sources.stored import StoredTable
@@ -23,6 +24,8 @@ CHECK_REPORT = "check_report"
 FAILING_ROWS = "failing_rows"
 PASSED_CHECKS = "passed_checks"
 
+Inputs = Mapping[Model | str, DataFrame]
+
 
 class Run:
     """The raw tables, the output folder and the run time that a piece of work uses.
@@ -50,12 +53,13 @@ class Run:
         """A model's rows, derived from the raw tables. No table is stored."""
         return _Evaluation(self).rows_of(target)[0]
 
-    def publish(self, *targets: Model, current: Collection[str] = ()) -> DataFrame:
+    def publish(self, *targets: Model, current: Collection[str] = (), given: Inputs | None = None) -> DataFrame:
         """Store and check the models' tables, each before those that read it, and return the first of them.
 
         ``current`` names other stored tables that are up to date; these are read instead of being derived again.
+        ``given`` has frames that stand in for raw tables or models.
         """
-        stored = _Evaluation(self, writes=targets, current=current).rows_of(*targets)
+        stored = _Evaluation(self, targets, current, given).rows_of(*targets)
         run_in_order(self.spark, {target: () for target in targets if target.checks}, self.check)
         return stored[0]
 
@@ -88,12 +92,15 @@ class _Evaluation:
     ``current``, is read from that table. The rest are derived, and written to the shared folder if several read them.
     """
 
-    def __init__(self, run: Run, writes: Collection[Model] = (), current: Collection[str] = ()):
+    def __init__(
+        self, run: Run, writes: Collection[Model] = (), current: Collection[str] = (), given: Inputs | None = None
+    ):
         self._run = run
         self._writer_of = {writer.table: writer for writer in writes}
         self._stored = {*self._writer_of, *current}
         self._needs: dict[Model, list[Model]] = {}
-        self._values: dict[Model | str, DataFrame | datetime] = {RUN_TIME: run.run_time}
+        self._values: dict[Model | str, DataFrame | datetime] = {RUN_TIME: run.run_time, **(given or {})}
+        self._inboxes: dict[str, Inbox] = {}
 
     def rows_of(self, *targets: Model) -> list[DataFrame]:
         for target in targets:
@@ -103,12 +110,14 @@ class _Evaluation:
 
     def _prepare(self, step: Model) -> None:
         """Note what a model waits for, and open its raw tables, which stops on a missing column before any write."""
-        if step in self._needs:
+        if step in self._needs or step in self._values:
             return
         if self._is_read_back(step):
             self._needs[step] = [self._writer_of[step.table]] if step.table in self._writer_of else []
             return
-        self._needs[step] = step.parents
+        self._needs[step] = [parent for parent in step.parents if parent not in self._values]
+        if step.follows and self._writes(step) and step.follows not in self._inboxes:
+            self._inboxes[step.follows] = self._run.sources.inbox(step.follows)
         for read in step.reads:
             if isinstance(read, Model):
                 self._prepare(read)
@@ -117,7 +126,7 @@ class _Evaluation:
 
     def _evaluate(self, step: Model) -> None:
         if self._writes(step):
-            step.store(self._run.table(step.table), self._derive(step))
+            self._store(step, self._run.table(step.table))
         if step.table in self._stored:
             self._values[step] = self._run.table(step.table).read()
         elif sum(parents.count(step) for parents in self._needs.values()) > 1:
@@ -125,8 +134,18 @@ class _Evaluation:
         else:
             self._values[step] = self._derive(step)
 
-    def _derive(self, step: Model) -> DataFrame:
-        return step(*(self._values[read] for read in step.reads))
+    def _store(self, step: Model, table: StoredTable) -> None:
+        if step.follows is None:
+            step.store(table, self._derive(step))
+            return
+        inbox = self._inboxes[step.follows]
+        if (arrived := inbox.new_for(table)) is not None:
+            step.store(table, self._derive(step, inbox.rows if step.store is StoredTable.replace else arrived))
+            inbox.mark_loaded(table)
+
+    def _derive(self, step: Model, followed: DataFrame | None = None) -> DataFrame:
+        values = self._values if followed is None else {**self._values, step.follows: followed}
+        return step(*(values[read] for read in step.reads))
 
     def _writes(self, step: Model) -> bool:
         return self._writer_of.get(step.table) is step

@@ -22,6 +22,9 @@ class Folder:
     def join(self, name: str) -> str:
         return posixpath.join(self.path, name)
 
+    def uri(self, name: str) -> str:
+        return self._fs.makeQualified(self._entry(name)).toUri().toString()
+
     def _entry(self, name: str) -> Any:
         return self._hadoop_path(self.join(name))
 
@@ -47,12 +50,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file appear with its whole content at once. An existing file is never replaced."""
         draft = self._entry(f".{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._entry(name)):
@@ -87,4 +90,4 @@ class Journal:
 
     def add(self, record: dict[str, Any], number: int | None = None) -> None:
         """Add a record. Give the ``number`` it should get to fail if another writer came first."""
-        self._folder.create_text(self._file(number or len(self) + 1), json.dumps(record))
+        self._folder.create(self._file(number or len(self) + 1), json.dumps(record).encode())

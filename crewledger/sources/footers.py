@@ -1,79 +1,102 @@
-"""Finding the columns that single files of a table lack, which Spark would silently fill with nulls."""
+"""The schemas of a table's single files.
 
+Spark's reader offers only the union of these, fails where their types differ, and fills a column that a file lacks
+with nulls. A small Java function therefore reads each footer on the executors. It uses the file systems and credentials
+that the scan will use, so it reaches every store that Spark does.
+"""
+
+import io
+import json
 import re
 import sys
+import zipfile
 from collections.abc import Iterator
-from urllib.parse import unquote
+from functools import cache
+from pathlib import Path
+from threading import Lock
+from typing import Any
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark import SparkContext, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from crewledger.sources.files import Folder
+from crewledger.sources.scratch import new_folder
 
-PARTITION_FOLDER = re.compile(r"([^/=]+)=[^/]*/")
+PARTITION_FOLDER = r"([^/=]+)=[^/]*/"
+JAVA_SOURCE = Path(__file__).with_name("FileSchema.java")
+_COMPILING = Lock()
 
 # Task code travels with the job, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def missing_in_one_file(spark: SparkSession, path: str, declared: StructType) -> set[str]:
-    """The declared fields, also those inside lists, that a file lacks."""
-    return _field_paths(to_arrow_schema(declared)) - _field_paths(to_arrow_schema(spark.read.parquet(path).schema))
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path``, ``file_size`` and ``file_modification_time`` of the files that a table has now."""
+    return spark.read.format("binaryFile").load(path).select(*file_metadata())
 
 
-def missing_in_any_file(spark: SparkSession, folder: str, declared: StructType) -> set[str]:
-    """The same for all files of a folder, whose footers the executors read.
+def file_metadata() -> list[Column]:
+    return [F.col(f"_metadata.{name}") for name in ("file_path", "file_size", "file_modification_time")]
 
-    Files in a store that Arrow cannot open are read through Spark instead, one at a time.
-    """
-    wanted = _field_paths(to_arrow_schema(declared))
-    findings = pa.schema({"unopened": pa.string(), "missing": pa.list_(pa.string())})
 
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri, fields in _fields_of_files(batches):
-            finding = [[uri], [[]]] if fields is None else [[None], [sorted(wanted - fields)]]
-            yield pa.record_batch(finding, schema=findings)
+def distinct_schemas(spark: SparkSession, path: str) -> list[tuple[StructType, list[str]]]:
+    """Each schema that some files of a table have, with the columns in their folders' names, in the order of paths."""
+    in_folders = F.regexp_extract_all(F.lower("file_path"), F.lit(PARTITION_FOLDER)).alias("in_folders")
+    kinds = list_files(spark, path).groupBy(_schema_of_file(spark), in_folders).agg(F.min("file_path").alias("first"))
+    ordered = sorted(kinds.collect(), key=lambda kind: kind.first)
+    return [(StructType.fromJson(json.loads(kind.file_schema)), kind.in_folders) for kind in ordered]
 
-    files, missing = spark.read.format("binaryFile").load(folder).select("_metadata.file_path"), set()
-    for unopened, fields in files.mapInArrow(inspect, from_arrow_schema(findings)).distinct().collect():
-        missing |= missing_in_one_file(spark, unquote(unopened), declared) if unopened else set(fields)
-    return missing
+
+def missing_fields(declared: StructType, found: StructType, in_folders: list[str]) -> set[str]:
+    """The declared fields, also those inside lists, that a file lacks."""
+    return _field_paths(declared).difference(_field_paths(found), in_folders)
 
 
 def guarded(stream: DataFrame) -> DataFrame:
-    """A stream of Parquet files that fails the micro-batch in which a file that Arrow can open lacks a column."""
-    wanted = _field_paths(to_arrow_schema(stream.schema))
+    """A stream of Parquet files that fails the micro-batch in which a file lacks a column."""
+    declared = stream.schema
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri, fields in _fields_of_files(batches):
-            if fields is not None and wanted - fields:
-                raise ValueError(f"{uri} lacks {', '.join(sorted(wanted - fields))}")
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            found, path = StructType.fromJson(json.loads(file["file_schema"])), file["file_path"]
+            if missing := missing_fields(declared, found, re.findall(PARTITION_FOLDER, path.lower())):
+                raise ValueError(f"{path} lacks {', '.join(sorted(missing))}")
         yield from ()
 
     files = stream.where("_metadata.row_index = 0").select("_metadata.file_path")
-    return stream.union(files.mapInArrow(inspect, stream.schema))
+    return stream.union(files.select("*", _schema_of_file(stream.sparkSession)).mapInArrow(inspect, declared))
+
+
+def _schema_of_file(spark: SparkSession) -> Column:
+    with _COMPILING:
+        constructor = _shipped_function(spark.sparkContext)
+    arguments = spark._jvm.java.util.ArrayList([spark._jsparkSession.sessionState().newHadoopConf()]).toArray()
+    return Column(constructor.newInstance(arguments).of(F.col("file_path")._jc)).alias("file_schema")
 
 
-def _fields_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, set[str] | None]]:
-    """Each file with the fields in its footer and in its folders' names, or None if Arrow does not reach it."""
-    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
-        try:
-            store, path = FileSystem.from_uri(uri)
-            stored = _field_paths(pq.read_schema(path, filesystem=store))
-        except (OSError, pa.ArrowException):
-            yield uri, None
-        else:
-            yield uri, stored | set(PARTITION_FOLDER.findall(path.lower()))
+@cache
+def _shipped_function(context: SparkContext) -> Any:
+    """Compile the Java function, send it to the executors through the shared folder, and return its constructor."""
+    compiler, jar = context._jvm.org.codehaus.janino.SimpleCompiler(), io.BytesIO()
+    compiler.cook(JAVA_SOURCE.read_text(encoding="utf-8"))
+    ((name, bytecode),) = compiler.getBytecodes().items()
+    with zipfile.ZipFile(jar, "w") as archive:
+        archive.writestr(name.replace(".", "/") + ".class", bytecode)
+    spark = SparkSession.active()
+    folder = Folder(spark, new_folder(spark, "java"))
+    folder.create(f"{name}.jar", jar.getvalue())
+    context._jsc.addJar(folder.uri(f"{name}.jar"))
+    return compiler.getClassLoader().loadClass(name).getConstructors()[0]
 
 
-def _field_paths(fields: pa.Schema | pa.StructType, prefix: str = "") -> set[str]:
+def _field_paths(fields: StructType, prefix: str = "") -> set[str]:
     paths: set[str] = set()
     for field in fields:
-        path, content = prefix + field.name.lower(), field.type
-        while hasattr(content, "value_field"):
-            content = content.value_type
-        paths |= {path} | (_field_paths(content, path + ".") if pa.types.is_struct(content) else set())
+        path, content = prefix + field.name.lower(), field.dataType
+        while isinstance(content, ArrayType):
+            content = content.elementType
+        paths |= {path} | (_field_paths(content, path + ".") if isinstance(content, StructType) else set())
     return paths

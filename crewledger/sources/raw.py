@@ -1,22 +1,25 @@
 """The raw tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 import re
-from functools import lru_cache
+from collections.abc import Sequence
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StructField, StructType
 
 from crewledger.session import tune
 from crewledger.sources.files import Folder
-from crewledger.sources.footers import guarded, missing_in_any_file, missing_in_one_file
+from crewledger.sources.footers import distinct_schemas, guarded, list_files, missing_fields
+from crewledger.sources.inbox import Inbox
 from crewledger.sources.schemas import SCHEMAS
+from crewledger.sources.widening import widened
 
 SUFFIX = ".parquet"
 MAX_BYTES_PER_TRIGGER = 64 * 1024**3
 
 
 class MissingColumnsError(ValueError):
-    """A file of a raw table lacks columns that its declared schema has."""
+    """A file of a raw table lacks columns that a job needs."""
 
 
 class Sources:
@@ -28,21 +31,28 @@ class Sources:
 
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema. Stops if any of its files lacks a column."""
-        rows, missing = self._open(table)
-        if missing:
-            raise MissingColumnsError(f"{self._folder.join(table + SUFFIX)} lacks {', '.join(sorted(missing))}")
-        return rows
+        self._require(table, declared_schema(table))
+        return self._scan(table, declared_schema(table))
 
     def read_intact_columns(self, table: str) -> DataFrame:
         """A table with those of its declared columns that all of its files have in full."""
-        rows, missing = self._open(table)
-        intact = rows.drop(*{path.partition(".")[0] for path in missing})
-        # A dropped column could still be named in a filter, so it must not be read in the first place.
-        return self.spark.read.schema(intact.schema).parquet(self._folder.join(table + SUFFIX)) if missing else rows
+        declared = declared_schema(table)
+        broken = {path.partition(".")[0] for path in self._missing(table, declared)}
+        return self._scan(table, StructType([field for field in declared if field.name not in broken]))
+
+    def read_as_found(self, table: str, columns: Sequence[str] = ()) -> DataFrame:
+        """A table with every column that any of its files has, each in a type that holds the values of all.
 
-    def read_as_found(self, table: str) -> DataFrame:
-        """A table with whatever columns its files have."""
-        return self.spark.read.parquet(self._folder.join(table + SUFFIX), mergeSchema=True)
+        If ``columns`` are named, only these are read, and every file must have them.
+        """
+        self._require(table, StructType([StructField(name, NullType()) for name in columns]))
+        schema = reduce(widened, (schema for schema, _ in self._schemas(table)), StructType())
+        return self._scan(table, schema).select(*columns or "*")
+
+    def inbox(self, table: str) -> Inbox:
+        """A table's files and rows. The files are listed first, so none can count as loaded without being read."""
+        self._require(table, declared_schema(table))
+        return Inbox(list_files(self.spark, self._folder.join(table + SUFFIX)), self.read(table))
 
     def stream(self, table: str, max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
         """A table's files as they arrive, with its declared schema. A file that lacks a column stops the stream."""
@@ -61,23 +71,33 @@ class Sources:
             if _like(table, pattern) and not (exclude and _like(table, exclude))
         }
 
-    def _open(self, table: str) -> tuple[DataFrame, set[str]]:
+    def _scan(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._folder.join(table + SUFFIX))
+
+    def _require(self, table: str, fields: StructType) -> None:
+        if missing := self._missing(table, fields):
+            raise MissingColumnsError(f"{self._folder.join(table + SUFFIX)} lacks {', '.join(sorted(missing))}")
+
+    def _missing(self, table: str, fields: StructType) -> set[str]:
+        return set().union(*(missing_fields(fields, *found) for found in self._schemas(table)))
+
+    def _schemas(self, table: str) -> list[tuple[StructType, list[str]]]:
         name, path = table + SUFFIX, self._folder.join(table + SUFFIX)
         if not self._folder.has(name):
             raise FileNotFoundError(path)
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(path)
-        files = len(rows._jdf.inputFiles())
-        return rows, _missing_fields(self.spark, table, path, files, self._folder.modified_at(name))
+        files = None if self._folder.is_file(name) else len(self._scan(table, StructType())._jdf.inputFiles())
+        return _schemas_at(self.spark, path, files, self._folder.modified_at(name))
 
 
+@lru_cache
 def declared_schema(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
 
 
 @lru_cache(maxsize=256)
-def _missing_fields(spark: SparkSession, table: str, path: str, files: int, modified_at: int) -> set[str]:
-    """Looked up again only when the number of files or the path's ``modified_at`` changes."""
-    return (missing_in_one_file if files == 1 else missing_in_any_file)(spark, path, declared_schema(table))
+def _schemas_at(spark: SparkSession, path: str, files: int | None, modified_at: int) -> list[tuple[StructType, list]]:
+    """Looked up again only when a folder's number of ``files`` or the path's ``modified_at`` changes."""
+    return [(spark.read.parquet(path).schema, [])] if files is None else distinct_schemas(spark, path)
 
 
 def _like(name: str, pattern: str) -> bool:

@@ -6,6 +6,7 @@ version intact. Nothing is ever overwritten or removed. A table has one writer a
 """
 
 import posixpath
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
@@ -18,18 +19,14 @@ from pyspark.sql.types import StructType
 
 from crewledger.operators.merges import Merge, incoming_wins
 from crewledger.sources.files import Folder, Journal
+from crewledger.sources.ranges import KeyRanges
 from crewledger.sources.scratch import materialize
 from crewledger.sources.widening import widened
 
 PARTITION = "partition_no"
-KEYS_PER_RANGE = 100_000
-MAX_KEY_RANGES = 4096
 MARK_PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "int": int, "bigint": int}
 
-
-def key_range(column: str) -> Column:
-    """Partitions of neighbouring ids. The ranges wrap around, so there are only so many however sparse the ids are."""
-    return F.pmod(F.floor(F.col(column) / KEYS_PER_RANGE), F.lit(MAX_KEY_RANGES))
+Partitioning = Column | KeyRanges
 
 
 @dataclass(frozen=True)
@@ -39,6 +36,7 @@ class Version:
     Attributes:
         writes: the folders of a table that is replaced or appended to, as runs of a first and a last number.
         partitions: for a table that is upserted, the number of the folder that holds each partition.
+        ranges: if its partitions are ranges of a key, where each starts and about the most rows that it can hold.
         delivery: the last numbered delivery that the table contains.
         marks: the greatest value that was ever written to a column, as text, where a load asked to keep it.
     """
@@ -48,6 +46,7 @@ class Version:
     last_write: int = 0
     writes: list[list[int]] = field(default_factory=list)
     partitions: dict[str, int] = field(default_factory=dict)
+    ranges: dict[str, int] = field(default_factory=dict)
     delivery: int | None = None
     marks: dict[str, str] = field(default_factory=dict)
 
@@ -60,7 +59,8 @@ class StoredTable:
 
     ``append`` and ``upsert`` take an optional ascending ``delivery`` number and ignore one that the table already
     contains, which makes the replay of a stream's batch harmless. With ``mark``, they keep that column's high-water
-    mark in the version record.
+    mark in the version record. With ``widen``, the rows may bring further columns and wider types; otherwise their
+    columns must be the table's.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -87,9 +87,10 @@ class StoredTable:
         current = self.version()
         return self._scan(current, [name for name, write in current.partitions.items() if write > changed_after])
 
-    def read_partitions_of(self, rows: DataFrame, partition: Column) -> DataFrame:
+    def read_partitions_of(self, rows: DataFrame, partition: Partitioning) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong in."""
-        return self._scan(self.version(), _partitions_of(rows, partition))
+        current = self.version()
+        return self._scan(current, _touched(current, partition, _rows_per_partition(rows, partition, current)))
 
     def high_water_mark(self, column: str) -> Any:
         """The greatest value of a column, from the version record if it is kept there; None while there is none."""
@@ -105,11 +106,13 @@ class StoredTable:
         write = self._write(current, rows)
         self._commit(Version(current.number, rows.schema.jsonValue(), write, [[write, write]]))
 
-    def append(self, rows: DataFrame, delivery: int | None = None, mark: str | None = None) -> None:
+    def append(
+        self, rows: DataFrame, delivery: int | None = None, mark: str | None = None, *, widen: bool = False
+    ) -> None:
         current = self.version()
         if current.contains(delivery):
             return
-        rows = self._conform(rows, current)
+        rows = self._conform(rows, current, widen)
         write = self._write(current, rows)
         continues = current.writes and current.writes[-1][1] == write - 1
         writes = [*current.writes[:-1], [current.writes[-1][0], write]] if continues else [*current.writes, [write] * 2]
@@ -119,7 +122,7 @@ class StoredTable:
         self,
         rows: DataFrame,
         keys: Sequence[str],
-        partition: Column,
+        partition: Partitioning,
         merge: Merge = incoming_wins,
         delivery: int | None = None,
         *,
@@ -128,30 +131,34 @@ class StoredTable:
     ) -> None:
         """Add ``rows`` in place of the stored rows with equal ``keys``, or ``merge`` them in another way.
 
-        ``partition`` is a whole number that follows from the keys, the same in every upsert of a table. Only the
-        partitions that the rows belong in are read and written. With ``widen``, the rows may bring further columns
-        and wider types; otherwise their columns must be the table's.
+        ``partition`` follows from the keys and is the same in every upsert of a table: a whole number, or ranges of
+        one. Only the partitions that the rows belong in are read and written.
         """
-        current = self.version()
+        current, is_ranged = self.version(), isinstance(partition, KeyRanges)
         if current.contains(delivery):
             return
-        rows = self._conform(rows, current, widen)
-        touched: set[str] = set()
-        if current.partitions or current.writes:
+        rows, has_rows = self._conform(rows, current, widen), bool(current.partitions or current.writes)
+        if has_rows:
             rows = materialize(rows, "incoming")
-            touched = _partitions_of(rows, partition) & set(current.partitions)
-            if touched or current.writes:
-                stored = self._scan(replace(current, schema=rows.schema.jsonValue()), touched)
-                rows = merge(stored, rows, keys).to(rows.schema)
-        placed = rows.withColumn(PARTITION, _partition_name(partition)).hint("rebalance", PARTITION)
+        arriving = _rows_per_partition(rows, partition, current) if has_rows or is_ranged else Counter()
+        if (touched := _touched(current, partition, arriving)) or current.writes:
+            stored = self._scan(replace(current, schema=rows.schema.jsonValue()), touched)
+            rows = merge(stored, rows, keys).to(rows.schema)
+
+        ranges = dict(arriving + Counter(current.ranges)) if is_ranged else {}
+        is_unmeasured = has_rows and not current.ranges
+        if is_ranged and (is_unmeasured or any(ranges[name] > partition.max_rows for name in arriving)):
+            ranges |= partition.split(rows, ranges, table_rows=sum(ranges.values()))
+        placed = rows.withColumn(PARTITION, _partition_name(partition, ranges)).hint("rebalance", PARTITION)
         write = self._write(current, placed, PARTITION)
 
         folders = Folder(self.spark, self._data.join(str(write))).names()
         written = {name.partition("=")[2]: write for name in folders if name.startswith(PARTITION)}
         kept = {name: older for name, older in current.partitions.items() if name not in touched}
-        self._commit(replace(self._after(current, write, rows, delivery, mark), writes=[], partitions=kept | written))
+        changed = self._after(current, write, rows, delivery, mark)
+        self._commit(replace(changed, writes=[], partitions=kept | written, ranges=ranges))
 
-    def _conform(self, rows: DataFrame, current: Version, widen: bool = False) -> DataFrame:
+    def _conform(self, rows: DataFrame, current: Version, widen: bool) -> DataFrame:
         if current.schema is None:
             return rows
         stored = StructType.fromJson(current.schema)
@@ -178,10 +185,11 @@ class StoredTable:
     def _after(self, current: Version, write: int, rows: DataFrame, delivery: int | None, mark: str | None) -> Version:
         """What every incremental write changes in the version."""
         marks = {}
-        if dict(rows.dtypes).get(mark) in MARK_PARSERS:
+        if parse := MARK_PARSERS.get(dict(rows.dtypes).get(mark)):
             written = self.spark.read.schema(rows.schema).parquet(self._data.join(str(write)))
             values = {self.high_water_mark(mark), written.agg(F.max(mark)).first()[0]} - {None}
-            marks = {mark: str(max(values))} if values else {}
+            # The old mark may be of a narrower type.
+            marks = {mark: str(max(parse(str(value)) for value in values))} if values else {}
         delivery = current.delivery if delivery is None else delivery
         return replace(current, schema=rows.schema.jsonValue(), last_write=write, delivery=delivery, marks=marks)
 
@@ -189,9 +197,16 @@ class StoredTable:
         self._journal.add(asdict(replace(changed, number=changed.number + 1)), changed.number + 1)
 
 
-def _partition_name(partition: Column) -> Column:
-    return F.coalesce(partition.cast("bigint").cast("string"), F.lit("none"))
+def _partition_name(partition: Partitioning, ranges: Iterable[str]) -> Column:
+    number = partition.start_of_range(ranges) if isinstance(partition, KeyRanges) else partition.cast("bigint")
+    return F.coalesce(number.cast("string"), F.lit("none"))
+
+
+def _rows_per_partition(rows: DataFrame, partition: Partitioning, version: Version) -> Counter[str]:
+    return Counter(dict(rows.groupBy(_partition_name(partition, version.ranges)).count().collect()))
 
 
-def _partitions_of(rows: DataFrame, partition: Column) -> set[str]:
-    return {name for (name,) in rows.select(_partition_name(partition)).distinct().collect()}
+def _touched(version: Version, partition: Partitioning, names: Iterable[str]) -> set[str]:
+    """Those of the named partitions that are stored; all, if the table is changing to or from ranges."""
+    is_unchanged = bool(version.ranges) == isinstance(partition, KeyRanges)
+    return set(version.partitions).intersection(names) if is_unchanged else set(version.partitions)

@@ -1,30 +1,51 @@
-"""Widening a stored table's schema in the ways that Spark's Parquet reader can follow without a rewrite."""
+"""Widening a schema in the ways that Spark's Parquet reader can follow without a rewrite, and without any loss."""
 
-from pyspark.sql.types import DataType, DecimalType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, MapType, NullType, StructField, StructType
 
 # Each type can be read as those after it in its row.
-EVER_WIDER = (("tinyint", "smallint", "int", "bigint"), ("float", "double"), ("date", "timestamp_ntz"))
+EVER_WIDER = (("tinyint", "smallint", "int", "bigint"), ("date", "timestamp_ntz"))
+EXACT_AS_DOUBLE = {"tinyint", "smallint", "int", "float", "double"}
+# The least decimal as which the reader gives a whole number; it goes by the width that the number is stored in.
+AS_DECIMAL = {**dict.fromkeys(["tinyint", "smallint", "int"], DecimalType(10, 0)), "bigint": DecimalType(20, 0)}
 MAX_DECIMAL_DIGITS = 38
 
 
-def widened(stored: StructType, incoming: StructType) -> StructType:
-    """The stored columns, each in a type that holds the incoming values too, and then the new ones."""
-    types = {column.name: column.dataType for column in stored.toNullable()}
-    for column in incoming.toNullable():
-        types[column.name] = _wider(column.name, types.get(column.name, column.dataType), column.dataType)
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+def widened(stored: StructType, incoming: StructType, prefix: str = "") -> StructType:
+    """The stored columns, each in a type that holds the incoming values too, and then the new ones.
+
+    The same holds for the fields inside structs, lists and maps. Names compare without regard to case.
+    """
+    fields: dict[str, StructField] = {}
+    for field in (*stored.toNullable(), *incoming.toNullable()):
+        known = fields.get(field.name.lower(), field)
+        wider = _wider(prefix + known.name, known.dataType, field.dataType)
+        fields[field.name.lower()] = StructField(known.name, wider)
+    return StructType(list(fields.values()))
 
 
 def _wider(name: str, stored: DataType, incoming: DataType) -> DataType:
+    match stored, incoming:
+        case StructType(), StructType():
+            return widened(stored, incoming, f"{name}.")
+        case ArrayType(), ArrayType():
+            return ArrayType(_wider(name, stored.elementType, incoming.elementType))
+        case MapType(), MapType() if stored.keyType == incoming.keyType:
+            return MapType(stored.keyType, _wider(name, stored.valueType, incoming.valueType))
+        case (NullType(), other) | (other, NullType()):
+            return other
+
     names = stored.simpleString(), incoming.simpleString()
     if names[0] == names[1]:
         return stored
     for row in EVER_WIDER:
         if set(names) <= set(row):
             return stored if row.index(names[0]) > row.index(names[1]) else incoming
-    if isinstance(stored, DecimalType) and isinstance(incoming, DecimalType):
-        scale = max(stored.scale, incoming.scale)
-        digits = scale + max(stored.precision - stored.scale, incoming.precision - incoming.scale)
+    if set(names) <= EXACT_AS_DOUBLE:
+        return DoubleType()
+    decimals = [AS_DECIMAL.get(each.simpleString(), each) for each in (stored, incoming)]
+    if all(isinstance(each, DecimalType) for each in decimals):
+        scale = max(each.scale for each in decimals)
+        digits = scale + max(each.precision - each.scale for each in decimals)
         if digits <= MAX_DECIMAL_DIGITS:
             return DecimalType(digits, scale)
-    raise ValueError(f"The stored column {name} cannot be widened from {names[0]} to hold {names[1]}")
+    raise ValueError(f"The column {name} cannot be widened from {names[0]} to hold {names[1]}")

@@ -8,8 +8,9 @@ from crewledger.operators.dedupe import keep_first
 from crewledger.operators.joins import enrich
 from crewledger.operators.merges import add_up, newest_wins
 from crewledger.plans.run import Run
+from crewledger.sources.ranges import KeyRanges
 from crewledger.sources.scratch import materialize
-from crewledger.sources.stored import StoredTable, key_range
+from crewledger.sources.stored import StoredTable
 from crewledger.streaming.sink import stream_into
 from crewledger.vocabulary import LOG_ORDER, USER_PROJECT, WORKING
 
@@ -44,15 +45,15 @@ def apply_status_changes(counts: StoredTable, status_changes: DataFrame, number:
     known = status_changes.where(F.col("new_status").isNotNull()).select(*USER_PROJECT, "new_status", *LOG_ORDER)
     arrived = materialize(_latest(known), "arrived_statuses")
     if statuses.exists():
-        nearby = statuses.read_partitions_of(arrived, key_range("user_id"))
+        nearby = statuses.read_partitions_of(arrived, KeyRanges("user_id"))
         touched = enrich(nearby, arrived.select("user_id").distinct(), "user_id", "left_semi")
         before = materialize(touched, "touched_statuses")
         changes = _contributions(_latest(before.unionByName(arrived)), 1).unionByName(_contributions(before, -1))
     else:
         changes = _contributions(arrived, 1)
     totals = changes.groupBy("project_id").agg(*(F.sum(name).alias(name) for name in COUNTS))
-    counts.upsert(totals, ["project_id"], key_range("project_id"), add_up, number)
-    statuses.upsert(arrived, USER_PROJECT, key_range("user_id"), newest_wins(*LOG_ORDER), number)
+    counts.upsert(totals, ["project_id"], KeyRanges("project_id"), add_up, number)
+    statuses.upsert(arrived, USER_PROJECT, KeyRanges("user_id"), newest_wins(*LOG_ORDER), number)
 
 
 def stream_ready_headcount(

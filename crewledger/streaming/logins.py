@@ -7,7 +7,7 @@ from crewledger.functions.dates import hour_start, period_number, wall_time
 from crewledger.functions.numbers import holds
 from crewledger.plans.run import Run
 from crewledger.sources.scratch import materialize
-from crewledger.sources.stored import StoredTable, key_range
+from crewledger.sources.stored import StoredTable
 from crewledger.streaming.sink import stream_into
 from crewledger.vocabulary import BUSINESS_ZONE
 
@@ -18,17 +18,17 @@ def recount_hours(counts: StoredTable, logins: DataFrame, number: int | None) ->
     """Remember a batch of sign-ins, and count the hours that it touches afresh from all that are remembered.
 
     A row must count however late it is and once however often it comes, so no watermark could bound a stream's
-    state. The sign-ins are kept in a table instead, of which a batch rewrites only its own ranges of ids.
+    state. The sign-ins are kept in a table instead. A row's repeats carry its time, so that table is laid out by day,
+    and a batch reads and rewrites only the days of its own rows.
     """
     seen, arrived = counts.companion(SEEN_LOGINS), materialize(logins.distinct(), "arrived_logins")
-    seen.upsert(arrived, ["log_id"], key_range("log_id"), delivery=number)
+    day = period_number("day", "hour_start")
+    seen.upsert(arrived, ["log_id"], day, delivery=number)
 
-    # The bound lets Spark skip the older files by their statistics.
-    (first_hour,) = arrived.agg(F.min("hour_no")).first()
-    recent = seen.read().where(F.col("hour_no") >= first_hour)
     business_date = F.to_date(wall_time("hour_start", BUSINESS_ZONE)).alias("business_date")
     hours = (
-        recent.join(arrived.select("hour_no").distinct(), "hour_no", "left_semi")
+        seen.read_partitions_of(arrived, day)
+        .join(arrived.select("hour_start").distinct(), "hour_start", "left_semi")
         .groupBy("hour_start", business_date)
         .agg(
             F.count("*").alias("logins"),
@@ -36,7 +36,7 @@ def recount_hours(counts: StoredTable, logins: DataFrame, number: int | None) ->
             F.count_distinct("user_id").alias("user_count"),
         )
     )
-    counts.upsert(hours, ["hour_start"], F.year("hour_start"), delivery=number)
+    counts.upsert(hours, ["hour_start"], period_number("month", "hour_start"), delivery=number)
 
 
 def stream_hourly_logins(
@@ -49,7 +49,6 @@ def stream_hourly_logins(
         "log_id",
         "user_id",
         hour_start("date_created").alias("hour_start"),
-        period_number("hour", "date_created").alias("hour_no"),
         holds(F.col("login_result") == "FAILURE").alias("failed"),
     )
     return stream_into(run.table("stream_hourly_logins"), logins, recount_hours, interval)

@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -77,3 +78,11 @@ def source_dir(request) -> str:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def remote_dir(spark, tmp_path) -> str:
+    """The test's own folder, under a scheme that only Hadoop can open."""
+    mount = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./raw", tmp_path.as_uri())
+    return f"viewfs://{mount}/raw"

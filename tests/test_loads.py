@@ -1,9 +1,11 @@
 """What the incremental loads do across several runs and stops. All addresses and emails are made up."""
 
+import os
 from collections import Counter
 from datetime import date, datetime
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,9 +14,10 @@ from crewledger.loads.copies import source_snapshot_copy, status_backfill_by_per
 from crewledger.loads.headcount import active_headcount_hourly
 from crewledger.loads.ip_feeds import REJECTED, ip_check_load, ip_quality_load
 from crewledger.loads.landing import check_landing_row_counts, landing_master_load
-from crewledger.loads.modes import PERIOD_REPORT, insert_by_period
+from crewledger.loads.periods import PERIOD_REPORT, Periods, insert_by_period
 from crewledger.marts.dimensions.contributors import employee_dim_load
 from crewledger.plans.run import CHECK_REPORT
+from crewledger.sources.raw import Sources
 from crewledger.sources.stored import StoredTable
 from crewledger.specs import spec
 from tests.support import add_file, assert_matches_sql, rows_of, stopping_at, stored, unreadable, write_sources
@@ -67,6 +70,33 @@ def test_a_late_file_of_a_loaded_delivery_counts(
         assert_matches_sql(stored(output_dir, "ip_quality_load", REJECTED).select("arrival_id"), rejects, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("load", "source"),
+    [(ip_quality_load, "ip_feed"), (ip_check_load, "ip_feed"), (landing_master_load, "exam_batches")],
+)
+def test_a_run_without_new_files_reads_no_rows_and_writes_none(spark, odd_records, tmp_path, output_dir, load, source):
+    source_dir = write_sources(tmp_path, **{source: odd_records[source][:20]})
+    files = load(spark, source_dir, output_dir).inputFiles()
+    with unreadable([*files, *Sources(spark, source_dir).read(source).inputFiles()]):
+        assert set(load(spark, source_dir, output_dir).inputFiles()) == set(files)
+
+
+def test_only_new_and_changed_files_are_read_whatever_their_times(spark, tmp_path, output_dir):
+    def isps() -> set[str]:
+        return {row.isp for row in ip_quality_load(spark, source_dir, output_dir).collect()}
+
+    source_dir = write_sources(tmp_path, ip_feed=[feed_row(1, 1, "quality", 9, quality_id=1, isp="first")])
+    assert isps() == {"first"}
+    with unreadable(Sources(spark, source_dir).read("ip_feed").inputFiles()):
+        add_file(tmp_path, "ip_feed", [feed_row(2, 1, "quality", 9, quality_id=2, isp="late")])
+        late = max((tmp_path / "ip_feed.parquet").iterdir())
+        os.utime(late, (1, 1))
+        assert isps() == {"first", "late"}
+        resent = [feed_row(3, 2, "quality", 9, quality_id=2, isp="corrected")]
+        pq.write_table(pa.Table.from_pylist(resent, pq.read_schema(late)), late)
+        assert isps() == {"first", "corrected"}
+
+
 def test_the_row_count_check_notices_a_short_master(spark, tmp_path, output_dir):
     source_dir = write_sources(tmp_path, exam_batches=[{"exam_id": 1, "load_no": 1}])
     assert check_landing_row_counts(spark, source_dir, output_dir).where("NOT passed").isEmpty()
@@ -149,15 +179,15 @@ def test_periods_exclude_their_start_and_include_their_end(spark, output_dir):
     times = [day(1), day(8), day(8), day(8, 0, 0, 1), day(19, 23, 59, 59, 998_999), day(19, 23, 59, 59, 999_000)]
     rows, table = spark.createDataFrame([(time,) for time in times], "at timestamp_ntz"), StoredTable(spark, output_dir)
 
-    report = insert_by_period(table, rows, "at", day(1), day(20), periods_per_write=1)
+    report = insert_by_period(table, rows, Periods("at", day(1), day(20), per_write=1))
     assert rows_of(table.read()) == Counter((time,) for time in times[1:-1])
     assert rows_of(report, "period_start", "rows_appended") == Counter([(day(1), 2), (day(8), 1), (day(15), 1)])
 
-    assert insert_by_period(table, rows, "at", day(1), day(20)).isEmpty()
-    assert insert_by_period(table, rows, "at", day(1), day(2)).isEmpty()
+    assert insert_by_period(table, rows, Periods("at", day(1), day(20))).isEmpty()
+    assert insert_by_period(table, rows, Periods("at", day(1), day(2))).isEmpty()
     assert table.read().count() == 4
 
-    insert_by_period(table, rows, "at", day(8), day(9), "hour", full_refresh=True)
+    insert_by_period(table, rows, Periods("at", day(8), day(9), "hour"), full_refresh=True)
     assert rows_of(table.read()) == {(day(8, 0, 0, 1),): 1}
 
 

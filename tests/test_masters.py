@@ -1,7 +1,7 @@
 """The general master load over several runs."""
 
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from hashlib import md5
 
@@ -10,7 +10,7 @@ import pytest
 from crewledger.loads.masters import SourceTable, load_masters, master_table_load
 from crewledger.plans.run import Run
 from crewledger.specs import spec
-from tests.support import assert_matches_sql, rows_of, stopping_at, stored
+from tests.support import add_file, assert_matches_sql, rows_of, stopping_at, stored
 
 
 @pytest.fixture
@@ -46,6 +46,21 @@ def test_wider_and_further_columns_keep_the_stored_rows(load, output_dir):
         load(prices, 4, "id int, units string", (1, "many"))
 
 
+def test_a_wider_file_widens_the_master_and_its_change_column(spark, tmp_path, output_dir):
+    def land(schema: str, *records: tuple) -> Counter:
+        add_file(tmp_path, "steps", [dict(zip(("id", "place", "at"), each, strict=True)) for each in records], schema)
+        master_table_load(spark, str(tmp_path), output_dir, tables=[SourceTable("steps", ("id",), "at")])
+        return rows_of(stored(output_dir, "steps_master"), "id", "place", "at")
+
+    land("id int, place int, at date", (1, 1, date(2024, 1, 1)), (2, 2, date(2024, 3, 1)))
+    changed, too_late = (2, 2**40, datetime(2024, 3, 1, 0, 0, 1)), (3, 3, datetime(2024, 2, 19, 23, 59))
+    expected = Counter([(1, 1, datetime(2024, 1, 1)), changed])
+    assert land("id bigint, place bigint, at timestamp_ntz", changed, too_late) == expected
+    assert land("id int, place int, at date", (4, 4, date(2024, 2, 20))) == expected
+    with pytest.raises(ValueError, match="key id of steps"):
+        land("id decimal(4,1), place int, at date")
+
+
 def test_a_stop_between_tables_is_made_good(spark, odd_dir, output_dir):
     with stopping_at("process_steps_master"):
         master_table_load(spark, odd_dir, output_dir)

@@ -1,4 +1,5 @@
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from crewledger.operators.merges import add_up, incoming_wins, newest_wins
 from crewledger.plans.model import upserted_by
 from crewledger.sources.files import Journal
+from crewledger.sources.ranges import KeyRanges
 from crewledger.sources.raw import MissingColumnsError, Sources
 from crewledger.sources.scratch import materialize, shared_folder
-from crewledger.sources.stored import KEYS_PER_RANGE, MAX_KEY_RANGES, StoredTable, key_range
+from crewledger.sources.stored import StoredTable
 from tests.support import add_file, add_file_without, rows_of, unreadable
 
 
@@ -49,18 +51,52 @@ def test_a_column_that_any_one_file_lacks_stops_the_read(spark, tmp_path, faulty
     assert "work_end" not in Sources(spark, str(folder)).read_intact_columns("invoice_lines").columns
 
 
-def test_files_in_a_store_that_only_spark_reaches_are_checked_too(spark, tmp_path):
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./raw", tmp_path.as_uri())
-    add_file(tmp_path, "invoices", [{"invoice_id": 1}])
+def test_files_in_a_store_that_only_spark_reaches_are_checked_by_one_query(spark, tmp_path, remote_dir):
+    for number in range(30):
+        add_file(tmp_path, "invoices", [{"invoice_id": number}])
     add_file_without(tmp_path, "invoices", "end_date")
+    spark.sparkContext.addJobTag("footers")
     with pytest.raises(MissingColumnsError, match="lacks end_date"):
-        Sources(spark, "viewfs://remote/raw").read("invoices")
+        Sources(spark, remote_dir).read("invoices")
+    spark.sparkContext.removeJobTag("footers")
+    assert 1 <= len(spark.sparkContext._jsc.sc().statusTracker().getJobIdsForTag("footers")) <= 2
+
+
+@pytest.mark.parametrize(
+    ("narrow", "wide", "both", "values"),
+    [
+        ("int", "bigint", "bigint", [-1, 2**40]),
+        ("smallint", "float", "double", [7, 0.5]),
+        ("int", "decimal(4,2)", "decimal(12,2)", [2**31 - 1, Decimal("0.25")]),
+        ("decimal(6,1)", "decimal(4,3)", "decimal(8,3)", [Decimal("99999.9"), Decimal("0.001")]),
+        ("array<int>", "array<bigint>", "array<bigint>", [[1, None], [2**40]]),
+    ],
+)
+def test_files_of_differing_types_are_read_in_one_that_holds_both(spark, tmp_path, narrow, wide, both, values):
+    add_file(tmp_path, "notes", [{"id": 0, "value": values[0]}], f"id int, value {narrow}")
+    add_file(tmp_path, "notes", [{"id": 1, "VALUE": values[1], "extra": "x"}], f"extra string, VALUE {wide}, id int")
+    notes = Sources(spark, str(tmp_path)).read_as_found("notes")
+    assert notes.dtypes == [("id", "int"), ("value", both), ("extra", "string")]
+    assert sorted(notes.collect()) == [(0, values[0], None), (1, values[1], "x")]
+    with pytest.raises(MissingColumnsError, match="lacks extra"):
+        Sources(spark, str(tmp_path)).read_as_found("notes", ["id", "extra"])
+
+
+def test_fields_inside_lists_widen_too_but_never_with_a_loss(spark, tmp_path):
+    add_file(tmp_path, "notes", [{"parts": [{"n": 1}]}], "parts array<struct<n int>>")
+    add_file(tmp_path, "notes", [{"parts": [{"n": 2**60, "by": "a"}]}], "parts array<struct<by string, n bigint>>")
+    parts = Sources(spark, str(tmp_path)).read_as_found("notes").select(F.inline("parts"))
+    assert rows_of(parts) == Counter([(1, None), (2**60, "a")])
+    add_file(tmp_path, "notes", [{"parts": [{"n": 0.5}]}], "parts array<struct<n double>>")
+    with pytest.raises(ValueError, match="parts.n cannot be widened from bigint to hold double"):
+        Sources(spark, str(tmp_path)).read_as_found("notes")
 
 
 def test_a_column_may_stand_in_the_folder_names(spark, sample_dir, tmp_path):
     feed = Sources(spark, sample_dir).read("ip_feed")
     feed.write.parquet(str(tmp_path / "ip_feed.parquet"), partitionBy="batch_no")
-    assert rows_of(Sources(spark, str(tmp_path)).read("ip_feed"), "batch_no") == rows_of(feed, "batch_no")
+    for read in (Sources.read, Sources.read_as_found):
+        assert rows_of(read(Sources(spark, str(tmp_path)), "ip_feed"), "batch_no") == rows_of(feed, "batch_no")
 
 
 def test_tables_are_found_by_pattern(spark, tmp_path):
@@ -104,18 +140,50 @@ def test_a_write_that_fails_halfway_changes_nothing(spark, table, rows, write):
     assert rows_of(table.read()) == Counter([(1, 1)])
 
 
-def test_an_upsert_neither_reads_nor_rewrites_other_key_ranges(table, rows):
-    far = KEYS_PER_RANGE
-    table.upsert(rows((1, 1), (2, 1)), ["key"], key_range("key"))
-    with unreadable(table.read().inputFiles()):
-        table.upsert(rows((far, 1), (far + 1, 1), (None, 1)), ["key"], key_range("key"))
-        table.upsert(rows((far, 2), (far + 2, 2), (None, 2)), ["key"], key_range("key"))
-    assert rows_of(table.read()) == Counter([(1, 1), (2, 1), (far, 2), (far + 1, 1), (far + 2, 2), (None, 2)])
+def numbered(spark, first: int, last: int, key: str = "id"):
+    return spark.range(first, last + 1).selectExpr(f"{key} AS key", f"{last} AS version")
+
+
+def partition_sizes(table: StoredTable) -> list[int]:
+    folder = F.regexp_extract("_metadata.file_path", "partition_no=([^/]+)", 1)
+    return sorted(rows_of(table.read(), folder).values())
+
+
+def test_an_upsert_neither_reads_nor_rewrites_other_key_ranges(spark, table):
+    ranges = KeyRanges("key", max_rows=200)
+    table.upsert(numbered(spark, 0, 999, "nullif(id, 0)"), ["key"], ranges)
+    middle = table.read().where("key BETWEEN 150 AND 850").select("_metadata.file_path")
+    with unreadable(file for (file,) in rows_of(middle)):
+        table.upsert(numbered(spark, 990, 1499), ["key"], ranges)
+        table.upsert(numbered(spark, -5, 5, "nullif(id, 0)"), ["key"], ranges)
+    assert rows_of(table.read()) == Counter(
+        (key or None, 5 if key <= 5 else 999 if key < 990 else 1499) for key in range(-5, 1500)
+    )
+
+
+@pytest.mark.parametrize("key", ["id", "xxhash64(id)", "if(id % 3 = 0, id, id * id * id * id)"])
+def test_dense_and_sparse_keys_give_ranges_of_one_size(spark, table, key):
+    for first, last in ((0, 299), (200, 4999), (5000, 5199), (4000, 11_999)):
+        table.upsert(numbered(spark, first, last, key), ["key"], KeyRanges("key", max_rows=1000))
+    sizes = partition_sizes(table)
+    assert (sum(sizes), table.read().select("key").distinct().count()) == (12_000, 12_000)
+    assert 300 <= sizes[0] <= sizes[-1] <= 1000
+
+
+def test_a_hot_key_gets_one_range_and_the_others_are_still_cut(spark, table):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 1500, id) AS key", "id")
+    for _ in range(2):
+        table.upsert(rows, ["key", "id"], KeyRanges("key", max_rows=400))
+    *others, hot = partition_sizes(table)
+    assert rows_of(table.read()) == rows_of(rows)
+    assert max(others) <= 400 and hot <= 1400
 
 
-def test_sparse_ids_fall_into_a_bounded_number_of_ranges(spark):
-    ids = spark.range(100_000).select(F.xxhash64("id").alias("id"))
-    assert ids.select(key_range("id")).distinct().count() == MAX_KEY_RANGES
+def test_a_table_may_change_to_ranges_and_back(spark, table):
+    for last, partition in ((99, F.col("key") % 3), (9, KeyRanges("key", max_rows=40)), (0, F.col("key") % 2)):
+        table.upsert(numbered(spark, 0, last), ["key"], partition)
+        assert partition_sizes(table)[-1] <= 50
+    assert rows_of(table.read(), "version") == {(99,): 90, (9,): 9, (0,): 1}
 
 
 @pytest.mark.parametrize(
@@ -131,9 +199,9 @@ def test_a_replayed_delivery_is_ignored(table, rows):
     table.append(rows((1, 1)), delivery=0)
     table.append(rows((2, 1)), delivery=1)
     table.append(rows((2, 1)), delivery=1)
-    table.upsert(rows((1, 9)), ["key"], key_range("key"), delivery=0)
+    table.upsert(rows((1, 9)), ["key"], KeyRanges("key"), delivery=0)
     assert rows_of(table.read()) == Counter([(1, 1), (2, 1)])
-    table.upsert(rows((1, 9)), ["key"], key_range("key"), delivery=2)
+    table.upsert(rows((1, 9)), ["key"], KeyRanges("key"), delivery=2)
     assert rows_of(table.read()) == Counter([(1, 9), (2, 1)])
 
 

@@ -1,5 +1,7 @@
 """A stream's table must not depend on how its input is cut, on the order of arrival, or on stops."""
 
+from datetime import datetime
+
 import pytest
 
 from crewledger.loads.ip_feeds import REJECTED
@@ -8,9 +10,18 @@ from crewledger.sources.stored import StoredTable
 from crewledger.specs import spec
 from crewledger.streaming.headcount import CURRENT_STATUSES, stream_ready_headcount
 from crewledger.streaming.ip_feeds import stream_ip_check_append, stream_ip_quality_upsert
-from crewledger.streaming.logins import stream_hourly_logins
+from crewledger.streaming.logins import SEEN_LOGINS, stream_hourly_logins
 from crewledger.streaming.sink import stream_into
-from tests.support import add_file, add_file_without, assert_matches_sql, rows_of, stopping_at, stored, write_sources
+from tests.support import (
+    add_file,
+    add_file_without,
+    assert_matches_sql,
+    rows_of,
+    stopping_at,
+    stored,
+    unreadable,
+    write_sources,
+)
 
 
 @pytest.mark.parametrize(
@@ -41,8 +52,10 @@ def test_cut_shuffled_and_stopped(spark, odd_records, tmp_path, output_dir, stre
         assert set(rows_of(stored(output_dir, stream.__name__, REJECTED), "arrival_id").values()) == {1}
 
 
-def test_a_file_that_arrives_without_a_column_stops_the_stream(spark, tmp_path, output_dir):
-    source_dir = write_sources(tmp_path, status_changes=[{"change_id": 1}])
+@pytest.mark.parametrize("is_remote", [False, True])
+def test_a_file_that_arrives_without_a_column_stops_the_stream(spark, tmp_path, remote_dir, output_dir, is_remote):
+    write_sources(tmp_path, status_changes=[{"change_id": 1}])
+    source_dir = remote_dir if is_remote else str(tmp_path)
     changes, table = Sources(spark, source_dir).stream("status_changes"), StoredTable(spark, output_dir)
     known = changes.where("new_status IS NOT NULL")
     stream_into(table, known, StoredTable.append)
@@ -50,3 +63,16 @@ def test_a_file_that_arrives_without_a_column_stops_the_stream(spark, tmp_path,
     with pytest.raises(Exception, match="lacks new_status"):
         stream_into(table, known, StoredTable.append)
     assert table.version().number == 1
+
+
+def test_a_late_login_reads_and_rewrites_only_its_own_day(spark, tmp_path, output_dir):
+    def login(log_id: int, day: int) -> dict:
+        return {"log_id": log_id, "user_id": 1, "activity_type": "LOGIN", "date_created": datetime(2024, 5, day, 9)}
+
+    source_dir = write_sources(tmp_path, activity_log=[login(day, day) for day in range(1, 8)])
+    stream_hourly_logins(spark, source_dir, output_dir)
+    other_days = stored(output_dir, "stream_hourly_logins", SEEN_LOGINS).where("day(hour_start) != 2")
+    add_file(tmp_path, "activity_log", [login(2, 2), login(0, 2)])
+    with unreadable(file for (file,) in rows_of(other_days, "_metadata.file_path")):
+        hours = stream_hourly_logins(spark, source_dir, output_dir)
+    assert {row.hour_start.day: row.logins for row in hours.collect()} == {**dict.fromkeys(range(1, 8), 1), 2: 2}
