@@ -110,10 +110,15 @@ def country_labels(rules: CountryRules = DEFAULT_COUNTRY_RULES) -> list[Column]:
     ]
 
 
-@model(rate_logins, "contributors", "lookups", RUN_TIME, table="ip_risk_profile", checks=[not_null("user_id")])
+@model("contributors")
+def claimed_countries(contributors: DataFrame) -> DataFrame:
+    return contributors.select("user_id", "country")
+
+
+@model(rate_logins, claimed_countries, "lookups", RUN_TIME, table="ip_risk_profile", checks=[not_null("user_id")])
 def profile_addresses(
     logins: DataFrame,
-    contributors: DataFrame,
+    homes: DataFrame,
     lookups: DataFrame,
     run_time: datetime,
     rules: CountryRules = DEFAULT_COUNTRY_RULES,
@@ -121,7 +126,7 @@ def profile_addresses(
     """Count the uses of each address and label it against the country that the contributor claims."""
     uses, is_recent = count_address_uses(logins), F.col("last_seen") >= day_ago(run_time, RECENT_DAYS, "day")
     return (
-        uses.join(contributors.select("user_id", "country"), "user_id", "left")
+        uses.join(homes, "user_id", "left")
         .join(hourly_pay_rates(lookups, "ip_country", "ip_pay_rate"), "ip_country", "left")
         .select(
             *uses.columns,
