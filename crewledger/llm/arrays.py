@@ -47,14 +47,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces.flatten().filter(is_word), pieces.value_parent_indices().filter(is_word).to_numpy()
 
 
-def letters_of(texts: pa.Array, gap: int) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-case code points of all texts, 0 for what is no letter, and where each text starts.
-
-    Every text is followed by ``gap`` zeros.
-    """
-    padded = [text + " " * gap for text in pc.utf8_lower(texts).to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    return points * np.strings.isalpha(points.view("<U1")), bounds_of([len(text) for text in padded])[:-1]
+def joined_lower(texts: pa.Array, gap: int) -> tuple[str, np.ndarray]:
+    """All texts in lower case, each followed by ``gap`` spaces, and where each starts."""
+    lowered = pc.utf8_lower(texts).to_pylist()
+    return (" " * gap).join([*lowered, ""]), bounds_of([len(text) + gap for text in lowered])[:-1]
+
+
+def letters_of(text: str) -> np.ndarray:
+    """The code points of a text, with 0 for what is no letter."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return points * np.strings.isalpha(points.view("<U1"))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -1,12 +1,14 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
-Training counts the n-grams of all labelled texts in one pass. The model is a matrix of languages by a fixed number
-of buckets, whatever the size of the corpus, so it is broadcast, and prediction needs no shuffle.
+Training counts the n-grams of all labelled texts in one pass. The model is a sparse matrix of languages by a fixed
+number of buckets, whatever the size of the corpus, so it is broadcast, and prediction needs no shuffle. Texts are
+worked on in stretches of a fixed size, whose sums are carried on.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,53 +16,70 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.arrays import letters_of, slices
+from crewledger.llm.arrays import SLICE_BYTES, joined_lower, letters_of, slices
 from crewledger.llm.columns import whole_text
 
 UNDETERMINED = "und"
-# Each language adds half a megabyte to the model.
-MAX_LANGUAGES = 400
+# A task holds full rows of buckets for this many languages. Those of any others are filled in whenever they are used.
+DENSE_LANGUAGES = 64
 BUCKET_BITS = 17
 BUCKETS = 2**BUCKET_BITS
 # Odd multipliers for hashing: one for each n-gram length from 1, and one that rolls a character into the hash.
 ORDER_MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)
 ROLLING_MULTIPLIER = 0x2C1B3C6D
+# The characters before its last one that an n-gram can reach.
+CONTEXT = len(ORDER_MULTIPLIERS) - 1
 # N-grams without a letter hash to this bucket, which says nothing about the language. Training counts texts in it.
 BLANK = 0
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """The learned languages in alphabetical order, each with its prior and its row of bucket probabilities."""
+    """The learned languages in alphabetical order, with their priors and their probabilities of buckets.
+
+    Attributes:
+        buckets: for each language, the buckets that it has shown, and in ``log_probabilities`` their values.
+        log_unseen: for each language, the value of any other bucket.
+        is_known: whether any language has shown a bucket. The others would speak for the one with the least text.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    buckets: list[np.ndarray]
+    log_probabilities: list[np.ndarray]
+    log_unseen: np.ndarray
+    is_known: np.ndarray
 
 
 def fit_language_model(labelled: DataFrame, smoothing: float = 0.1) -> LanguageModel:
-    """Learn from ``text`` and ``lang``. Rows without a language or a letter are skipped; repeated rows count again."""
-    if (distinct := labelled.agg(F.count_distinct("lang")).first()[0]) > MAX_LANGUAGES:
-        raise ValueError(f"lang has {distinct} values, but a model holds at most {MAX_LANGUAGES} languages")
+    """Learn from the whole ``text`` and ``lang``, which may have any number of values.
+
+    Rows without a language or a letter are skipped, and repeated rows count again. No rows give an empty model.
+    """
     counts = (
         labelled.where(F.col("lang").isNotNull())
         .select(F.col("lang").cast("string"), whole_text())
         .mapInArrow(_count_ngrams, "lang string, bucket long, count long")
         .groupBy("lang", "bucket")
         .agg(F.sum("count").alias("count"))
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct(F.col("bucket").cast("int"), "count"))).alias("seen"))
         .toArrow()
+        .sort_by("lang")
+    )
+    texts, buckets, log_probabilities, log_unseen, is_known = [], [], [], [], np.zeros(BUCKETS, bool)
+    for seen in counts["seen"]:
+        own, times = map(np.asarray, seen.values.flatten())
+        total = times[1:].sum() + smoothing * (BUCKETS - 1)
+        texts.append(times[BLANK])
+        buckets.append(own[1:])
+        log_probabilities.append(np.log((times[1:] + smoothing) / total).astype(np.float32))
+        log_unseen.append(np.log(smoothing / total))
+        is_known[own[1:]] = True
+    log_priors = np.log(np.divide(texts, sum(texts)))
+    return LanguageModel(
+        counts["lang"].to_pylist(), log_priors, buckets, log_probabilities, np.array(log_unseen, np.float32), is_known
     )
-    languages = sorted(counts["lang"].unique().to_pylist())
-    matrix = np.zeros((len(languages), BUCKETS))
-    rows = pc.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
-    matrix[rows, counts["bucket"].to_numpy()] = counts["count"].to_numpy()
-
-    texts, ngrams = matrix[:, BLANK], matrix[:, BLANK + 1 :] + smoothing
-    log_probabilities = np.zeros(matrix.shape, np.float32)
-    log_probabilities[:, BLANK + 1 :] = np.log(ngrams / ngrams.sum(axis=1, keepdims=True))
-    # An n-gram that no language has shown would otherwise speak for the one with the least text.
-    log_probabilities[:, ~matrix.any(axis=0)] = 0
-    return LanguageModel(languages, np.log(texts / texts.sum()), log_probabilities)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -86,48 +105,85 @@ def keep_identified(
 def _guess(documents: DataFrame, model: LanguageModel) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-    shared = documents.sparkSession.sparkContext.broadcast((model.log_priors, model.log_probabilities))
+    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
     names = pa.array([*model.languages, UNDETERMINED])
 
     @F.arrow_udf("language string, score double")
     def guess(texts: pa.Array) -> pa.Array:
         best, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        for rows in slices(texts):
-            best[rows], scores[rows] = _classify(texts[rows], *shared.value)
+        matrix = _Matrix(LanguageModel(**shared.value))
+        for rows in slices(texts, SLICE_BYTES * DENSE_LANGUAGES // max(len(names), DENSE_LANGUAGES)):
+            best[rows], scores[rows] = _classify(texts[rows], matrix.model.log_priors, matrix)
         return pa.StructArray.from_arrays([names.take(best), scores], ["language", "score"])
 
     return guess(whole_text())
 
 
-def _classify(texts: pa.Array, log_priors: np.ndarray, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class _Matrix:
+    """The full rows of a model's log-probabilities, one language after the other."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self._held = list(map(self._row, range(len(model.languages))[:DENSE_LANGUAGES]))
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return chain(self._held, map(self._row, range(len(self._held), len(self.model.languages))))
+
+    def _row(self, language: int) -> np.ndarray:
+        row = self.model.is_known * self.model.log_unseen[language]
+        row[self.model.buckets[language]] = self.model.log_probabilities[language]
+        return row
+
+
+def _classify(texts: pa.Array, log_priors: np.ndarray, matrix: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Multiply the sparse text-by-bucket matrix, given by its row starts and column numbers, with the model."""
-    letters, starts = letters_of(texts, gap=len(ORDER_MULTIPLIERS))
-    joint = np.tile(log_priors[:, None], len(texts))
-    for buckets in _ngram_buckets(letters):
-        joint += [np.add.reduceat(row.take(buckets), starts, dtype=np.float64) for row in log_probabilities]
-    ngrams = np.add.reduceat(letters > 0, starts, dtype=np.int64) * len(ORDER_MULTIPLIERS)
+    joint, ngrams = np.tile(log_priors[:, None], len(texts)), np.zeros(len(texts), np.int64)
+    for rows, starts, letters, buckets in _stretches(texts):
+        for totals, row in zip(joint, matrix, strict=True):
+            totals[rows] += sum(np.add.reduceat(row.take(each), starts, dtype=np.float64) for each in buckets)
+        ngrams[rows] += np.add.reduceat(letters > 0, starts, dtype=np.int64) * len(ORDER_MULTIPLIERS)
     scores = 1 / np.exp((joint - joint.max(axis=0)) / np.sqrt(ngrams.clip(1))).sum(axis=0)
     return np.where(ngrams > 0, joint.argmax(axis=0), len(log_priors)), np.where(ngrams > 0, scores, 0)
 
 
+def _stretches(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """The rows in each stretch of the joined texts, where they start in it, its letters, and their n-grams' buckets."""
+    joined, starts = joined_lower(texts, gap=CONTEXT + 1)
+    for start in range(0, len(joined), SLICE_BYTES):
+        end = start + SLICE_BYTES
+        letters = letters_of(joined[max(start - CONTEXT, 0) : start].rjust(CONTEXT) + joined[start:end])
+        rows = slice(starts.searchsorted(start, side="right") - 1, starts.searchsorted(end))
+        yield rows, (starts[rows] - start).clip(0), letters[CONTEXT:], list(_ngram_buckets(letters))
+
+
 def _ngram_buckets(letters: np.ndarray) -> Iterator[np.ndarray]:
-    """For each n-gram length, the bucket of the n-gram that ends at each position."""
+    """For each n-gram length, the bucket of the n-gram that ends at each position after the ``CONTEXT``."""
     hashes = np.zeros_like(letters)
     for multiplier in ORDER_MULTIPLIERS:
         hashes = np.roll(hashes, 1) * np.uint32(ROLLING_MULTIPLIER) + letters
-        yield (hashes * np.uint32(multiplier) >> (32 - BUCKET_BITS)).astype(np.intp)
+        yield (hashes[CONTEXT:] * np.uint32(multiplier) >> (32 - BUCKET_BITS)).astype(np.intp)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hand_on(language: str) -> pa.RecordBatch:
+        buckets = np.flatnonzero(counts := totals.pop(language))
+        return pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "count": counts[buckets]})
+
     totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
-            texts, counts = batch["text"].filter(pc.equal(batch["lang"], language)), totals[language]
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for rows in slices(texts):
-                letters, starts = letters_of(texts[rows], gap=len(ORDER_MULTIPLIERS))
-                counts[BLANK] += np.count_nonzero(np.maximum.reduceat(letters, starts))
-                for buckets in _ngram_buckets(letters):
-                    counts[BLANK + 1 :] += np.bincount(buckets, minlength=BUCKETS)[BLANK + 1 :]
-    for language, counts in totals.items():
-        buckets = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "count": counts[buckets]})
+                _add_ngrams(texts[rows], totals[language])
+            if len(totals) > DENSE_LANGUAGES:
+                yield hand_on(language)
+    yield from map(hand_on, list(totals))
+
+
+def _add_ngrams(texts: pa.Array, counts: np.ndarray) -> None:
+    has_letter = np.zeros(len(texts), bool)
+    for rows, starts, letters, buckets in _stretches(texts):
+        has_letter[rows] |= np.maximum.reduceat(letters, starts) > 0
+        for each in buckets:
+            counts[BLANK + 1 :] += np.bincount(each, minlength=BUCKETS)[BLANK + 1 :]
+    counts[BLANK] += has_letter.sum()

@@ -1,15 +1,17 @@
 """Toxic passages as maximal-scoring segments (Ruzzo and Tompa, 1999).
 
 A token scores the log-odds of its word, or else of its stem, between toxic and clean texts, with a Dirichlet prior
-that favours neither. All tokens without significant odds share one slightly negative score. A linear scan finds every
-maximal segment. In clean text the best score follows an extreme-value law (Karlin and Altschul, 1990), which is
-fitted to the clean examples and gives each segment a p-value that allows for the length of its text.
+that favours neither. Significant odds count in both directions, and all other tokens share one slightly negative score.
+A linear scan finds every maximal segment. In clean text the best score follows an extreme-value law (Karlin and
+Altschul, 1990), which is fitted to the clean examples and gives each segment a p-value that allows for the length of
+its text.
 """
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.arrays import letters_of, scramble, slices, small_batches
+from crewledger.llm.arrays import SLICE_BYTES, joined_lower, letters_of, scramble, slices, small_batches
 from crewledger.llm.columns import long_id, whole_text
 from crewledger.llm.sampling import bounded_sample
 from crewledger.operators.joins import enrich
@@ -29,9 +31,11 @@ HASH_BASE = 0x9E3779B97F4A7C15
 # Examples that agree on one of this many min-hashes of their token trigrams count as copies of each other.
 COPY_HASHES = 4
 COUNT_BATCH_BYTES = 2**21
+NO_LETTER = re.compile(r"[\W\d_]")
 
-COUNTS = ["feature", "toxic", "clean"]
+COUNTS = ["feature", "stem", "toxic", "clean"]
 PASSAGE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("log_odds", pa.float64()), ("p_value", pa.float64())])
+FEATURES = "array<struct<feature long, log_odds double>>"
 SCAN = "tokens long, segments array<struct<start int, end int, log_odds double, p_value double>>"
 
 
@@ -40,6 +44,7 @@ class ToxicityModel:
     """Sorted hashes of words and stems with their log-odds, the score of all other tokens, and the extreme-value law.
 
     A clean text of ``n`` tokens is expected to hold ``rate * n * exp(-decay * s)`` segments that score ``s`` or more.
+    Features that are too many to broadcast stay in the table ``further``.
     """
 
     features: np.ndarray
@@ -47,13 +52,14 @@ class ToxicityModel:
     background: float
     rate: float = 1.0
     decay: float = 1.0
+    further: DataFrame | None = None
 
 
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 200_000,
-    max_features: int = 100_000,
+    broadcast_features: int = 1_000_000,
     prior: float = 2.0,
     min_log_odds: float = 1.5,
 ) -> ToxicityModel:
@@ -61,12 +67,13 @@ def fit_toxicity_model(
 
     Null labels and ids are skipped, and an id with several labels is toxic if one says so. Copies and near copies
     share the weight of one example, and a word counts once per text, so repetition makes no word toxic. A stem pools
-    the counts of its words, so rare forms are learned together. Without examples of both classes the model is empty
-    and finds nothing.
+    the counts of its words, so rare forms are learned together, but a word that is significantly cleaner than its stem
+    goes by its own counts. Without examples of both classes the model is empty and finds nothing.
 
     Args:
         max_examples: the most labels that are used; beyond it, a sample by a hash of the id.
-        max_features: the most words and stems that are kept, the most significant first.
+        broadcast_features: the most words and stems that are looked up inside the tasks, the commonest first. Any
+            others are joined to the texts; the scores are the same.
         prior: the Dirichlet pseudo-count of each feature, shared between the classes by their sizes.
         min_log_odds: weaker features are left out, however significant.
     """
@@ -77,8 +84,8 @@ def fit_toxicity_model(
     weights = materialize(_weights(texts.join(F.broadcast(sample), "doc_id")), "toxicity_weights")
     examples = texts.join(F.broadcast(weights), "doc_id")
 
-    model = _lexicon(examples, max_features, prior, min_log_odds)
-    clean = examples.where("NOT toxic").withColumn("scan", _scan(documents, model)).select("weight", "scan.*")
+    model = _lexicon(examples, broadcast_features, prior, min_log_odds)
+    clean = _scanned(examples.where("NOT toxic"), model, "scan").select("weight", "scan.*")
     total_score = F.aggregate("segments.log_odds", F.lit(0.0), lambda total, score: total + score)
     measures = (F.sum(F.col("weight") * measure) for measure in (F.col("tokens"), F.size("segments"), total_score))
     # One imagined segment keeps the fit defined, and leans it to a decay of 1, which holds for true log-odds.
@@ -93,10 +100,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, significance: flo
     ``significance``. Their p-values are multiplied into ``score``, which lies between 0 and 1 and reaches 0.5
     exactly if there is such a passage; below that, the best segment ranks the texts. A null or empty text has the
     lowest score. Of tied segments the shortest is taken. Equal texts get equal results, and no rows give no rows.
+    A long text is read in stretches, and passages run across their ends.
     """
-    scanned = documents.withColumn("passages", _scan(documents, model).segments)
+    scanned = _scanned(documents, model, "passages").withColumn("passages", F.col("passages.segments"))
     passages = F.filter("passages", lambda segment: segment.p_value <= significance)
-    combined = F.aggregate(passages, F.lit(1.0), lambda product, passage: product * passage.p_value)
+    combined = F.aggregate(passages, F.lit(1.0), lambda so_far, passage: so_far * passage.p_value)
     p_value = F.least(combined, F.array_min("passages.p_value"))
     return scanned.withColumns({"passages": passages, "score": significance / (significance + p_value)})
 
@@ -111,6 +119,8 @@ def maximal_segments(positions: list[int], scores: list[float], background: floa
     for position, score in zip(positions, scores, strict=True):
         first, low = position, total + (position - previous - 1) * background
         total, previous, lower = low + score, position, len(stack) - 1
+        if score <= 0:
+            continue
         while True:
             while lower >= 0 and stack[lower][2] >= low:
                 lower = stack[lower][4]
@@ -133,7 +143,18 @@ class _Tokens(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Tokens":
-        letters, text_starts = letters_of(texts, gap=1)
+        return cls(*map(np.concatenate, zip(*cls.by_stretch(texts), strict=True)))
+
+    @classmethod
+    def by_stretch(cls, texts: pa.Array) -> Iterator["_Tokens"]:
+        (joined, text_starts), start = joined_lower(texts, gap=1), 0
+        while start < len(joined):
+            end = NO_LETTER.search(joined, min(start + SLICE_BYTES, len(joined) - 1)).end()
+            yield cls._among(letters_of(joined[start:end]), text_starts - start)
+            start = end
+
+    @classmethod
+    def _among(cls, letters: np.ndarray, text_starts: np.ndarray) -> "_Tokens":
         starts, ends = np.flatnonzero(np.diff(letters > 0, prepend=False)).reshape(-1, 2).T
         # A token's hash is a difference of running sums, scaled to what it would be at the end of the array.
         powers = np.cumprod(np.full(len(letters), HASH_BASE, np.uint64))
@@ -142,7 +163,7 @@ class _Tokens(NamedTuple):
         words, stems = (
             scramble((sums[stop] - sums[starts]) * scale) for stop in (ends, np.minimum(ends, starts + STEM_LETTERS))
         )
-        rows = np.repeat(np.arange(len(texts)), np.diff(starts.searchsorted(text_starts), append=len(starts)))
+        rows = np.repeat(np.arange(len(text_starts)), np.diff(starts.searchsorted(text_starts), append=len(starts)))
         offsets = text_starts[rows]
         return cls(rows, starts - offsets, ends - offsets, words.view(np.int64) & ~1, stems.view(np.int64) | 1)
 
@@ -178,62 +199,90 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         pairs = np.sort(codes * len(batch) + tokens.rows)
         codes, rows = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(batch))
         counts = [np.bincount(codes, (weights * member)[rows]).astype(np.float64) for member in (toxic, ~toxic)]
-        yield pa.record_batch([words.dictionary, *counts], COUNTS)
+        yield pa.record_batch([words.dictionary, stems, *counts], COUNTS)
         stems, stem_of_word = np.unique(stems, return_inverse=True)
-        yield pa.record_batch([stems, *(np.bincount(stem_of_word, each).astype(np.float64) for each in counts)], COUNTS)
+        pooled = (np.bincount(stem_of_word, each).astype(np.float64) for each in counts)
+        yield pa.record_batch([stems, stems, *pooled], COUNTS)
 
 
-def _lexicon(examples: DataFrame, max_features: int, prior: float, min_log_odds: float) -> ToxicityModel:
-    counts = examples.mapInArrow(_count_features, "feature long, toxic double, clean double")
-    counts = materialize(counts.groupBy("feature").sum("toxic", "clean").toDF(*counts.columns), "toxicity_counts")
+def _lexicon(examples: DataFrame, broadcast_features: int, prior: float, min_log_odds: float) -> ToxicityModel:
+    counts = examples.mapInArrow(_count_features, "feature long, stem long, toxic double, clean double")
+    counts = counts.groupBy("feature", "stem").sum("toxic", "clean").toDF(*COUNTS)
+    counts = materialize(counts, "toxicity_counts")
     all_toxic, all_clean, tested = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     if not all_toxic or not all_clean:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
-
     share, toxic, clean = all_toxic / (all_toxic + all_clean), F.col("toxic"), F.col("clean")
-    log_odds = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
-    surprise = sum(
-        F.when(count > 0, count * F.log(count / (expected * (toxic + clean)))).otherwise(0)
-        for count, expected in ((toxic, share), (clean, 1 - share))
-    )
-    # By Chernoff's bound, chance alone gives less than one of all the tested features this much surprise.
-    chosen = (
-        counts.withColumns({"log_odds": log_odds, "surprise": F.round(surprise, 6)})
-        .where((F.col("log_odds") >= min_log_odds) & (F.col("surprise") >= math.log(tested)))
-        .orderBy(F.desc("surprise"), "feature")
-        .limit(max_features)
-        .toArrow()
-        .sort_by("feature")
-    )
-    other_toxic = (all_toxic - chosen["toxic"].to_numpy().sum()) / share
-    other_clean = (all_clean - chosen["clean"].to_numpy().sum()) / (1 - share)
-    background = math.log((other_toxic + prior) / (other_clean + prior))
-    return ToxicityModel(chosen["feature"].to_numpy(), chosen["log_odds"].to_numpy(), background)
-
-
-def _scan(documents: DataFrame, model: ToxicityModel) -> Column:
-    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
-    @F.arrow_udf(SCAN)
-    def scan(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_segments(texts[rows], ToxicityModel(**shared.value)) for rows in slices(texts)])
+    def departs_from(toxic_share: Column | float) -> Column:
+        """By Chernoff's bound, chance alone gives less than one of all the tested features this much surprise."""
+        surprise = sum(
+            F.when(count > 0, count * F.log(F.try_divide(count, expected * (toxic + clean)))).otherwise(0)
+            for count, expected in ((toxic, toxic_share), (clean, 1 - toxic_share))
+        )
+        return F.round(surprise, 6) >= math.log(tested)
 
-    return scan(whole_text())
+    log_odds = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
+    is_strong = (F.abs(log_odds) >= min_log_odds) & departs_from(share)
+    offensive = counts.where(is_strong & (log_odds > 0))
+    in_toxic, in_clean = (total or 0 for total in offensive.agg(F.sum("toxic"), F.sum("clean")).first())
+    background = math.log(((all_toxic - in_toxic) / share + prior) / ((all_clean - in_clean) / (1 - share) + prior))
 
+    stems = offensive.select(F.col("feature").alias("stem"), (toxic / (toxic + clean)).alias("stem_share"))
+    is_cleared = (log_odds < 0) & departs_from(F.col("stem_share"))
+    lexicon = enrich(counts, stems, "stem").where(is_strong | is_cleared)
+    lexicon = materialize(lexicon.withColumns({"log_odds": log_odds, "texts": toxic + clean}), "lexicon")
+    commonest = lexicon.orderBy(F.desc("texts"), "feature").limit(broadcast_features)
+    held = commonest.toArrow().sort_by("feature")
+    further = lexicon.join(commonest, "feature", "left_anti") if held.num_rows == broadcast_features else None
+    return ToxicityModel(held["feature"].to_numpy(), held["log_odds"].to_numpy(), background, further=further)
 
-def _segments(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
-    tokens = _Tokens.of(texts)
-    lengths, scores = np.bincount(tokens.rows, minlength=len(texts)), np.zeros(len(tokens.rows))
-    for features in (tokens.stems, tokens.words) if len(model.features) else ():
-        entries = model.features.searchsorted(features).clip(max=len(model.features) - 1)
-        scores = np.where(model.features[entries] == features, model.log_odds[entries], scores)
 
-    hits = np.flatnonzero(scores)
+def _scanned(documents: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
+    """Add, or replace, the ``SCAN`` of each text as a column of this name."""
+    shared = documents.sparkSession.sparkContext.broadcast(vars(replace(model, further=None)))
+
+    @F.arrow_udf(SCAN)
+    def scan(texts: pa.Array, further: pa.Array) -> pa.Array:
+        held = ToxicityModel(**shared.value)
+        return pa.concat_arrays([_segments(texts[rows], held, further[rows].flatten()) for rows in slices(texts)])
+
+    if model.further is None:
+        return documents.withColumn(name, scan(whole_text(), F.array().cast(FEATURES)))
+    keyed = documents.select(F.struct("*").alias("row"), whole_text(), F.xxhash64("text").alias("key"))
+    used = keyed.drop("row").mapInArrow(_list_features, "key long, feature long")
+    used = enrich(used, model.further, "feature", "inner").groupBy("key")
+    keyed = enrich(keyed, used.agg(F.collect_set(F.struct("feature", "log_odds")).alias("further")), "key")
+    return keyed.select(F.col("row").withField(name, scan("text", "further")).alias("row")).select("row.*")
+
+
+def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        for tokens in _Tokens.by_stretch(batch["text"]):
+            keys, features = batch["key"].take(np.tile(tokens.rows, 2)), np.concatenate([tokens.words, tokens.stems])
+            used = pa.table({"key": keys, "feature": features})
+            yield from used.group_by(used.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _segments(texts: pa.Array, model: ToxicityModel, further: pa.StructArray) -> pa.StructArray:
+    tables = [(model.features, model.log_odds), tuple(map(np.asarray, further.sort(by="feature").flatten()))]
+    tables, lengths, hits = [table for table in tables if len(table[0])], np.zeros(len(texts), np.int64), []
+    for tokens in _Tokens.by_stretch(texts):
+        scores = np.zeros(len(tokens.rows))
+        for features, (known, log_odds) in product((tokens.stems, tokens.words), tables):
+            entries = known.searchsorted(features).clip(max=len(known) - 1)
+            scores = np.where(known[entries] == features, log_odds[entries], scores)
+        hit = np.flatnonzero(scores)
+        hits.append([hit + lengths.sum(), scores[hit], tokens.rows[hit], tokens.starts[hit], tokens.ends[hit]])
+        lengths += np.bincount(tokens.rows, minlength=len(texts))
+
+    places, scores, rows, starts, ends = map(np.concatenate, zip(*hits, strict=True))
     segments: list[list[tuple]] = [[] for _ in range(len(texts))]
-    rows, firsts = np.unique(tokens.rows[hits], return_index=True)
-    for row, (start, end) in zip(rows, pairwise([*firsts, len(hits)]), strict=True):
-        own = hits[start:end]
-        for first, last, score in maximal_segments((own - own[0]).tolist(), scores[own].tolist(), model.background):
+    for row in np.unique(rows[scores > 0]):
+        own = slice(*rows.searchsorted([row, row + 1]))
+        origin = places[own.start]
+        for *edges, score in maximal_segments((places[own] - origin).tolist(), scores[own].tolist(), model.background):
+            first, last = places.searchsorted(origin + edges)
             p_value = -math.expm1(-model.rate * lengths[row] * math.exp(-model.decay * score))
-            segments[row].append((tokens.starts[own[0] + first], tokens.ends[own[0] + last], score, p_value))
+            segments[row].append((starts[first], ends[last], score, p_value))
     return pa.StructArray.from_arrays([lengths, pa.array(segments, pa.list_(PASSAGE))], ["tokens", "segments"])

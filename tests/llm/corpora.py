@@ -3,8 +3,9 @@
 import random
 import re
 import string
+import tracemalloc
 from collections import namedtuple
-from collections.abc import Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,3 +62,13 @@ def smallest_connected(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dic
             merged = groups[left] | groups[right]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def peak_memory(work: Callable[[], object]) -> int:
+    """The most bytes that Python and numpy hold at once for some work."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crewledger.llm.arrays import letters_of, local_components, slices, split_words
+from crewledger.llm.arrays import joined_lower, letters_of, local_components, slices, split_words
 from crewledger.llm.spans import redact
 from crewledger.operators.tiles import compare_in_tiles
 from tests.llm.corpora import smallest_connected, words_of
@@ -24,7 +24,8 @@ def test_words_and_letters_of_a_slice_keep_their_rows(texts):
     words, rows = split_words(array)
     expected = [(row, word) for row, text in enumerate(texts) for word in words_of(text)]
     assert list(zip(rows, words.to_pylist(), strict=True)) == expected
-    letters, starts = letters_of(array, gap=1)
+    joined, starts = joined_lower(array, gap=1)
+    letters = letters_of(joined)
     assert np.diff(starts, append=len(letters)).tolist() == [len(text) + 1 for text in texts]
 
 

@@ -1,14 +1,17 @@
 import math
 import re
+import string
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from crewledger.llm import language
 from crewledger.llm.language import BUCKETS, fit_language_model, identify_languages, keep_identified
 from crewledger.llm.queries import document_languages, read_table
-from tests.llm.corpora import DOCUMENTS, ODD_DOCUMENTS, Document, documents_of
+from tests.llm.corpora import DOCUMENTS, ODD_DOCUMENTS, Document, documents_of, peak_memory, prose
 from tests.support import rows_of
 
 
@@ -74,6 +77,23 @@ def test_without_training_rows_everything_is_undetermined(odd_documents, no_docu
     assert identify_languages(no_documents, fit_language_model(odd_documents)).isEmpty()
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark):
-    with pytest.raises(ValueError, match="at most 400 languages"):
-        fit_language_model(spark.range(401).selectExpr("id AS lang", "'a' AS text"))
+def test_five_hundred_languages_are_told_apart(spark):
+    rows = [Document(n, prose(n, 12, string.ascii_lowercase), str(n)) for n in range(500)]
+    documents = spark.createDataFrame(rows * 2, DOCUMENTS).coalesce(2)
+    predicted = identify_languages(documents, fit_language_model(documents))
+    assert rows_of(predicted, F.col("lang_pred") == F.col("lang")) == {(True,): 1000}
+
+
+def test_stretches_change_no_score(spark, monkeypatch):
+    short = [row for row in ODD_DOCUMENTS if len(row.text or "") < 1000]
+    documents = spark.createDataFrame(short, DOCUMENTS).coalesce(1)
+    whole = identify_languages(documents, fit_language_model(documents)).collect()
+    monkeypatch.setattr(language, "SLICE_BYTES", 7)
+    cut = identify_languages(documents, fit_language_model(documents)).collect()
+    assert [(row.lang_pred, row.score) for row in cut] == [(row.lang_pred, pytest.approx(row.score)) for row in whole]
+
+
+def test_a_very_long_text_takes_a_few_times_its_size(odd_documents):
+    model, text = fit_language_model(odd_documents), prose(1, 1000) * 4000
+    texts = pa.array([text])
+    assert peak_memory(lambda: language._classify(texts, model.log_priors, language._Matrix(model))) < 3 * len(text)

@@ -1,20 +1,23 @@
 """The insults are nonsense words, made up for the tests."""
 
+import math
 import random
 import zlib
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.llm import toxicity
 from crewledger.llm.columns import in_fold
 from crewledger.llm.queries import read_table, toxicity_scores
 from crewledger.llm.toxicity import ToxicityModel, fit_toxicity_model, maximal_segments, score_toxicity
-from tests.llm.corpora import ODD_DOCUMENTS, documents_of, prose
+from tests.llm.corpora import ODD_DOCUMENTS, documents_of, peak_memory, prose
 from tests.support import rows_of
 
 INSULTS = ("grobnik", "zlurpa", "zlurpo")
@@ -52,9 +55,9 @@ def by_definition(scores: list[int], offset: int = 0) -> list[tuple]:
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([-1, -1, -1, -1, 1, 2, 5]), max_size=40))
+@given(st.lists(st.sampled_from([-1, -1, -1, -1, -3, 1, 2, 5]), max_size=40))
 def test_the_scan_finds_all_maximal_segments(scores):
-    positions = [position for position, score in enumerate(scores) if score > 0]
+    positions = [position for position, score in enumerate(scores) if score != -1]
     assert maximal_segments(positions, [scores[position] for position in positions], -1) == by_definition(scores)
 
 
@@ -81,6 +84,63 @@ def test_a_few_texts_with_many_forms_of_an_insult_teach_its_stem():
     assert score_toxicity(documents_of([f"grobnum {harmless(chance, 20)} grobnuz"]), model).first().score > 0.5
 
 
+def plain_scores(texts: list[str], labels: list[int]) -> list[float]:
+    """The whole method on texts of lower-case words, of which the first have labels and none are copies."""
+    counts = Counter()
+    for text, label in zip(texts, labels, strict=False):
+        counts.update((feature, label) for word in set(text.split()) for feature in (word, f"{word[:5]}-"))
+    features, totals = {feature for feature, _ in counts}, Counter(label for _, label in counts.elements())
+    shares = [totals[label] / totals.total() for label in (0, 1)]
+
+    def odds(clean: float, toxic: float) -> float:
+        return math.log((toxic / shares[1] + 2) / (clean / shares[0] + 2))
+
+    def departs(own: list[int], expected: list[float]) -> bool:
+        terms = (n * math.log(n / sum(own) * sum(expected) / part) for n, part in zip(own, expected, strict=True) if n)
+        return sum(terms) >= math.log(len(features))
+
+    seen = {feature: [counts[feature, 0], counts[feature, 1]] for feature in features}
+    known = {feature: odds(*own) for feature, own in seen.items() if abs(odds(*own)) >= 1.5 and departs(own, shares)}
+    offensive = {feature for feature in known if known[feature] > 0}
+    background = odds(*(totals[label] - sum(counts[feature, label] for feature in offensive) for label in (0, 1)))
+    suspects = (word for word in features if f"{word[:5]}-" in offensive and odds(*seen[word]) < 0)
+    known |= {word: odds(*seen[word]) for word in suspects if departs(seen[word], seen[f"{word[:5]}-"])}
+
+    tokens = [[known.get(word, known.get(f"{word[:5]}-", background)) for word in text.split()] for text in texts]
+    found = [[score for *_, score in by_definition(scores)] for scores in tokens]
+    clean = [number for number, label in enumerate(labels) if not label]
+    segments = 1 + sum(len(found[number]) for number in clean)
+    rate = segments / (1 + sum(len(tokens[number]) for number in clean))
+    decay = segments / (1 + sum(sum(found[number]) for number in clean))
+    results = []
+    for scores, own in zip(tokens, found, strict=True):
+        p_values = [-math.expm1(-rate * len(scores) * math.exp(-decay * score)) for score in own]
+        results.append(0.01 / (0.01 + min([math.prod(p for p in p_values if p <= 0.01), *p_values])))
+    return results
+
+
+@pytest.mark.parametrize(("broadcast_features", "stretch"), [(1000, 2**18), (2, 50)])
+def test_scores_equal_the_plain_method_however_features_and_texts_are_cut(monkeypatch, broadcast_features, stretch):
+    monkeypatch.setattr(toxicity, "SLICE_BYTES", stretch)
+    chance = random.Random(6)
+    clean = [f"{harmless(chance, 30)} {word}" for word in ["zlurpo"] * 2 + ["grobnale"] * 12 + ["kindly"] * 286]
+    toxic = [f"grobnik {harmless(chance, 9)} {chance.choice(INSULTS)} {harmless(chance, 20)}" for _ in range(40)]
+    texts = [f"{prose(n, 3, 'bcdfjmqvwx').replace(' ', '')} {text}" for n, text in enumerate(clean + toxic)]
+    texts += ["grobnale grobnale", "grobnish grobnish", "grobnish kindly grobnish"]
+    documents, labels = documents_of(texts), [0] * len(clean) + [1] * len(toxic)
+    model = fit_toxicity_model(documents, labels_of([*enumerate(labels)]), broadcast_features=broadcast_features)
+    rows = sorted(score_toxicity(documents, model).collect())
+    assert [row.score for row in rows] == pytest.approx(plain_scores(texts, labels))
+    # A clean word does not inherit its stem's odds, an unknown one does, and a very clean one parts two passages.
+    assert [len(row.passages) for row in rows[-3:]] == [0, 1, 2]
+
+
+def test_a_very_long_text_takes_a_few_times_its_size(model):
+    text = f"{harmless(random.Random(7), 1000)} grobnik " * 4000
+    texts, nothing = pa.array([text]), pa.array([], pa.struct({"feature": pa.int64(), "log_odds": pa.float64()}))
+    assert peak_memory(lambda: toxicity._segments(texts, model, nothing)) < 3 * len(text)
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     rows = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").collect()
