@@ -3,6 +3,7 @@
 Some secrets are plain from their own shape or from the name they are assigned to. Other strings mean nothing alone:
 a random-looking token, a user name, a URL. Such a weak part is reported only if a complementary one stands near it in
 the same scope, which ends at an empty line or a ``[section]`` header. Secrets complement identifiers and endpoints.
+A URL with a user and a password in it counts as three parts.
 """
 
 from itertools import starmap
@@ -15,33 +16,43 @@ from crewledger.llm.spans import redact
 from crewledger.operators.joins import enrich
 from crewledger.sources.scratch import materialize
 
-# What stands between a name and the value that is assigned to it.
-IS = r"""["']?\x20*[:=]\x20*["']?"""
+# What stands between a name and the value that is assigned to it, without and with an opening quote.
+EQUALS = r"""["']?\x20*[:=]\x20*"""
+IS = rf"""{EQUALS}["']?"""
+SECRET_NAME = "(?i:password|passwd|secret|token|api_?key)"
+PLAIN = "[A-Za-z0-9+/_.=-]"
 # The secrets that are reported wherever they stand.
-STRONG = {
-    "assign": rf"(?i:password|passwd|secret|token|api_?key){IS}([A-Za-z0-9+/_.=-]+)",
-    "access": r"AKIA[A-Z0-9]{16,}",
-    "hex": r"[0-9a-f]{24,}",
-}
+BASE = {"assign": f"{SECRET_NAME}{IS}({PLAIN}+)", "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
 MIN_ASSIGNED_LENGTH = 6
+# An assigned secret that has other characters too, up to its closing quote or else up to white space.
+QUOTED = "|".join(rf"{quote}(?=[^{quote}\n]{{6}}){PLAIN}*+[^{quote}\n]++(?={quote})" for quote in "\"'")
+UNQUOTED = rf"""["']?+(?=[^\s"']{{5}}[^\s"',;]){PLAIN}*+[^\s"']*[^\s"',;]"""
+STRONG = {**BASE, "value": f"{SECRET_NAME}{EQUALS}(?:{QUOTED}|{UNQUOTED})"}
+# The user and the password in a URL. Digits before a query or a fragment are a port.
+URL_USER = r"""[^\s"'/:@]{0,128}"""
+URL_PASSWORD = r"""(?![0-9]+[?#])[^\s"'/]+(?=@)"""
+URL_REST = r"""[^\s"'<>,;)]*[A-Za-z0-9/]"""
 # The parts that need a complement: URLs and hosts, names of users and clients, and vaguely named or random values.
 WEAK = {
     "endpoint": (
-        r"""(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]{1,20}+://[^\s"'<>,;)]*[A-Za-z0-9/]"""
+        rf"(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]{{1,20}}+://(?!{URL_USER}:{URL_PASSWORD}){URL_REST}"
+        rf"|(?<=@)(?<=://{URL_USER}:[^\s/]{{1,256}}@)(?![^\s/]*@){URL_REST}"
         rf"|(?<![A-Za-z])(?i:host(?:name)?|server|endpoint){IS}[A-Za-z0-9-]++[.:][A-Za-z0-9.:-]*[A-Za-z0-9]"
     ),
     "identifier": (
         r"(?<![A-Za-z])(?i:(?:client|app|account|key)[_-]?s?id|user(?:[_-]?name)?|login|uid)"
-        rf"{IS}[A-Za-z0-9_.@-]{{3,}}"
+        rf"{IS}(?<!://{URL_USER}:)[A-Za-z0-9_.@-]{{3,}}"
+        rf"|(?<=://)(?!:){URL_USER}(?=:{URL_PASSWORD})"
     ),
     "secret": (
-        rf"""(?<![A-Za-z])(?i:pwd|pass|passphrase|key|auth|credential){IS}[^\s"',;]{{6,}}"""
-        r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})"
+        rf"(?<=:)(?<=://{URL_USER}:){URL_PASSWORD}"
+        rf"""|(?<![A-Za-z])(?i:pwd|pass|passphrase|key|auth|credential){EQUALS}(?:{QUOTED}|["']?[^\s"',;]{{6,}})"""
+        r"|(?<![A-Za-z0-9+/_-])(?!//)(?=[A-Za-z0-9+/_-]{20})"
         r"(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]++={0,2}"
     ),
 }
 KINDS = (*STRONG, *WEAK)
-SECRET_KINDS = ("assign", "hex", "secret")
+SECRET_KINDS = ("assign", "hex", "value", "secret")
 SCOPE_END = r"\n[\x20\t\r]*+(?:\n[\x20\t\r\n]*+|(?=\[[\w .-]{1,80}\][\x20\t\r]*+\n))"
 
 
@@ -64,6 +75,7 @@ def redact_secrets(
     """All rows with the same columns, and a placeholder in ``text`` for whatever ``find_secrets`` reports.
 
     A ``length_column`` is corrected where the text changes. Only the few texts that may hold a secret are shuffled.
+    They pass through the shared folder unredacted, so it must be as private as the corpus.
     """
     suspects = materialize(documents.where(_may_hold_secret()), "suspect_texts")
     row, spans = F.col("row"), F.col("spans")
@@ -78,7 +90,7 @@ def redact_secrets(
 def _may_hold_secret() -> Column:
     """Every report needs a strong part, or a weak secret beside a part with a colon or an equals sign in it."""
     text = F.col("text")
-    is_assigned = (text.contains(":") | text.contains("=")) & text.rlike(f"{STRONG['assign']}|{WEAK['secret']}")
+    is_assigned = (text.contains(":") | text.contains("=")) & text.rlike(f"{SECRET_NAME}{EQUALS}|{WEAK['secret']}")
     return F.coalesce(is_assigned | text.contains("AKIA") | text.rlike(STRONG["hex"]), F.lit(False))
 
 

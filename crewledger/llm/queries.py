@@ -74,7 +74,7 @@ def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def secrets_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's plain secrets, counted by kind, and its spans including the linked parts of credentials."""
-    return _span_report(credentials.find_secrets(read_table(spark, source_dir)), credentials.STRONG)
+    return _span_report(credentials.find_secrets(read_table(spark, source_dir)), credentials.BASE)
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:

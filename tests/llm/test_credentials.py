@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter
 
-from crewledger.llm.credentials import find_secrets, redact_secrets
+import regex
+
+from crewledger.llm.credentials import SCOPE_END, SECRET_KINDS, STRONG, WEAK, find_secrets, redact_secrets
 from crewledger.llm.queries import secrets_report
 from tests.llm.corpora import ODD_DOCUMENTS, documents_of
 from tests.support import rows_of
@@ -71,6 +73,42 @@ def test_weak_parts_need_a_complement_in_their_scope():
     assert reported(list(cases)) == list(cases.values())
 
 
+def test_secrets_in_urls_and_with_any_characters_are_redacted_whole():
+    cases = {
+        "postgres://admin:swordfish9@db.example.org:5432/main": "postgres://_:_@_",
+        "amqp://user:p@ss#1@example.org, redis://:abc@10.0.0.1": "amqp://_:_@_, redis://:_@_",
+        "password=abcdef!rest#99, and so on": "_, and so on",
+        'password="made up pass!phrase" here': '_" here',
+        "uid=alice pwd='made up phrase'": "_ _'",
+        "https://example.org:8080?to=ann@example.org": "https://example.org:8080?to=ann@example.org",
+        "ssh://git@example.org:22/repo, token: (no)": "ssh://git@example.org:22/repo, token: (no)",
+    }
+    assert [row.text for row in sorted(redact_secrets(documents_of(cases), "_").collect())] == list(cases.values())
+
+
+def test_linking_equals_a_comparison_of_all_parts():
+    def linked(text: str) -> set[tuple]:
+        ends = [match.start() for match in regex.finditer(SCOPE_END, text)]
+        parts, reported = strong_spans_of(text), set()
+        for kind, rule in {"value": STRONG["value"], **WEAK}.items():
+            parts += [(kind, *match.span()) for match in regex.finditer(rule, text)]
+        for kind, start, end in parts:
+            scope = (part for part in parts if not any(min(start, part[1]) < at <= max(start, part[1]) for at in ends))
+            gaps = [(other, max(first - end, start - last)) for other, first, last in scope]
+            near = {other in SECRET_KINDS for other, gap in gaps if 0 <= gap <= 25}
+            is_repeat = kind == "secret" and any(other in STRONG and gap < 0 for other, gap in gaps)
+            if kind in STRONG or ((kind not in SECRET_KINDS) in near and not is_repeat):
+                reported.add((kind, start, end))
+        return reported
+
+    fragments = ["uid=alice", "pwd=swordfish", "token=ab#cdef", "ftp://a:b@c.test", "é" * 20, "\n\n"]
+    fragments += [URL, RANDOM, ACCESS]
+    chance = random.Random(2)
+    texts = [" ".join(chance.choices(fragments, k=chance.randrange(9))) for _ in range(500)]
+    rows = sorted(find_secrets(documents_of(texts), reach=25).collect())
+    assert [set(row.spans) for row in rows] == list(map(linked, texts))
+
+
 def test_reach_is_exact_wherever_the_cells_fall():
     placements = [(lead, gap) for lead in range(12) for gap in (1, 9, 10, 11, 30)]
     orders = ([URL, RANDOM], [RANDOM, URL])
