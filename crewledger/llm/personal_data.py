@@ -2,14 +2,16 @@
 
 Validated emails, IP addresses, card numbers and phone numbers are the seeds. Every other string that is shaped like
 an identifier is a candidate. The words around a mention make its patterns, and patterns and values form a graph that
-Spark scores in turns: a pattern is trusted if most of the distinct values in it are known to be personal, and the
-candidates in trusted patterns become known in their turn, wherever they occur.
+Spark scores in turns: a pattern is trusted if most of the distinct values in it are known to be personal, and clearly
+more than elsewhere. The candidates in trusted patterns become known in their turn, wherever they occur. A value that
+looks like a seed but fails its test is known not to be personal, and only ever counts against a pattern.
 
 The texts are read once. Only positions and hashes are written to the shared folder, never the values.
 """
 
 import re
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,11 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crewledger.functions.numbers import or_zero
 from crewledger.llm.arrays import small_batches
 from crewledger.llm.columns import long_id, whole_text
 from crewledger.operators.joins import enrich
 from crewledger.sources.scratch import materialize
 
+CARD_DIGITS = range(13, 20)
+
 
 def _digits(value: str) -> str:
     return re.sub("[^0-9]+", "", value)
@@ -36,7 +41,7 @@ def _is_ip(value: str) -> bool:
 def _is_card(value: str) -> bool:
     digits = _digits(value)
     luhn_terms = (sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits)))
-    return 13 <= len(digits) <= 19 and sum(luhn_terms) % 10 == 0
+    return len(digits) in CARD_DIGITS and sum(luhn_terms) % 10 == 0
 
 
 # What a seed of each kind looks like, and the test that a match must pass. The second alternative of the first two
@@ -47,7 +52,7 @@ SEEDS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
     "card": (re.compile(r"([0-9](?:[\x20-]?[0-9])++)"), _is_card),
     "phone": (re.compile(r"(\+[0-9][\x20().0-9-]+[0-9])"), lambda value: 9 <= len(_digits(value)) <= 15),
 }
-DISCOVERED = "identifier"
+DISCOVERED, REJECTED = "identifier", "rejected"
 KINDS = (*SEEDS, DISCOVERED)
 
 # A candidate: groups of digits, or one token with a digit or an at sign in it.
@@ -59,8 +64,15 @@ CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 CONTEXT_CHARACTERS = 60
 # The bootstrap ends with a turn that adds less than this to the confidence of all values together.
 MIN_GAIN = 0.01
-
-MENTIONS = "doc_id long, mentions array<struct<kind string, start int, end int, value long, patterns array<long>>>"
+# A pattern must hold this many standard deviations more known values than chance would put there.
+MIN_DEVIATIONS = 3
+ANY_SHAPE = "any"
+
+MENTIONS = """
+    doc_id long,
+    mentions array<struct<
+        kind string, start int, end int, value long, patterns array<struct<pattern long, fits string>>>>
+"""
 
 
 def find_personal_data(
@@ -86,7 +98,7 @@ def find_personal_data(
 
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
     found = (
-        enrich(mentions, known, "value", "inner")
+        enrich(mentions.where(F.col("kind") != REJECTED), known, "value", "inner")
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct(rank, "kind", "start", "end", "confidence"))).alias("spans"))
     )
@@ -98,17 +110,15 @@ def _bootstrap(
     mentions: DataFrame, min_confidence: float, min_support: int, iterations: int, damping: float
 ) -> DataFrame:
     """Each personal ``value`` with its ``confidence``."""
-    edges = materialize(mentions.select("value", F.explode("patterns").alias("pattern")).distinct(), "pattern_graph")
-    known = mentions.where(F.col("kind") != DISCOVERED).select("value", F.lit(1.0).alias("confidence")).distinct()
+    edges = mentions.select("value", (F.col("kind") == DISCOVERED).alias("is_open"), F.inline("patterns"))
+    edges = edges.groupBy("value", "pattern", "fits").agg(F.bool_or("is_open").alias("is_open"))
+    edges = materialize(edges, "pattern_graph")
+    known = mentions.where(F.col("kind").isin(*SEEDS)).select("value", F.lit(1.0).alias("confidence")).distinct()
     total = known.count()
     for _ in range(iterations):
-        trusted = (
-            enrich(edges, known, "value")
-            .groupBy("pattern")
-            .agg((F.sum("confidence") / (F.count("*") + 1)).alias("trust"), F.count("confidence").alias("support"))
-            .where((F.round("trust", 9) >= min_confidence) & (F.col("support") >= min_support))
-        )
-        promoted = enrich(edges, trusted, "pattern", "inner").groupBy("value").agg(damping * _any_holds("trust"))
+        trusted = _trusted(enrich(edges, known, "value"), min_confidence, min_support)
+        promoted = enrich(edges.where("is_open"), trusted, "pattern", "inner")
+        promoted = promoted.groupBy("value").agg(damping * _any_holds("trust"))
         known = known.union(promoted).groupBy("value").agg(F.max("confidence").alias("confidence"))
         known, total_before = materialize(known, "personal_values"), total
         if (total := known.agg(F.sum("confidence")).first()[0] or 0) < total_before + MIN_GAIN:
@@ -116,6 +126,18 @@ def _bootstrap(
     return known
 
 
+def _trusted(edges: DataFrame, min_confidence: float, min_support: int) -> DataFrame:
+    """The patterns that earn ``trust``. Each is held against the values outside it that would have fitted it."""
+    tally = F.struct(or_zero(F.sum("confidence")).alias("known"), F.count("*").alias("values"))
+    everywhere = edges.select("fits", "value", "confidence").distinct().groupBy("fits").agg(tally.alias("all"))
+    patterns = edges.groupBy("pattern", "fits").agg(tally.alias("own"), F.count("confidence").alias("support"))
+    known, values = F.col("own.known"), F.col("own.values")
+    usual = (F.col("all.known") - known + 1) / (F.col("all.values") - values + 2)
+    stands_out = known - values * usual >= MIN_DEVIATIONS * F.sqrt(values * usual * (1 - usual))
+    scored = patterns.join(F.broadcast(everywhere), "fits").withColumn("trust", known / (values + 1))
+    return scored.where((F.round("trust", 9) >= min_confidence) & (F.col("support") >= min_support) & stands_out)
+
+
 def _any_holds(probability: str) -> Column:
     return 1 - F.product(1 - F.col(probability))
 
@@ -128,18 +150,24 @@ def _scan(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.R
 
 
 def _mentions(text: str) -> Iterator[tuple]:
-    seeds = [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in SEEDS.items()
-        for match in pattern.finditer(text)
-        if match[1] and is_valid(match[1])
-    ]
-    rest = _blank_out(text, [(start, end) for _, start, end in seeds])
-    shaped = (match for match in CANDIDATE.finditer(rest) if len(match[0]) >= MIN_CANDIDATE_LENGTH)
-    for kind, start, end in [*seeds, *((DISCOVERED, *match.span()) for match in shaped)]:
+    seeds, failed = [], []
+    for kind, (pattern, is_valid) in SEEDS.items():
+        for match in filter(itemgetter(1), pattern.finditer(text)):
+            if is_valid(match[1]):
+                seeds.append((kind, *match.span()))
+            elif kind != "card" or len(_digits(match[1])) in CARD_DIGITS:
+                failed.append(match.span())
+    rest, untested = _blank_out(text, [(start, end) for _, start, end in seeds]), _blank_out(text, failed)
+    others = (
+        (REJECTED if "\0" in untested[match.start() : match.end()] else DISCOVERED, *match.span())
+        for match in CANDIDATE.finditer(rest)
+        if len(match[0]) >= MIN_CANDIDATE_LENGTH
+    )
+    for kind, start, end in [*seeds, *others]:
         value = text[start:end].lower()
         before, after = rest[max(start - CONTEXT_CHARACTERS, 0) : start], rest[end : end + CONTEXT_CHARACTERS]
-        yield kind, start, end, _hash(value), [_hash(pattern) for pattern in _patterns(before, value, after)]
+        patterns = [(_hash(pattern), fits) for pattern, fits in _patterns(before, value, after)]
+        yield kind, start, end, _hash(value), patterns
 
 
 def _blank_out(text: str, spans: list[tuple[int, int]]) -> str:
@@ -150,16 +178,16 @@ def _blank_out(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join(pieces) + text[done:]
 
 
-def _patterns(before: str, value: str, after: str) -> Iterator[str]:
+def _patterns(before: str, value: str, after: str) -> Iterator[tuple[str, str]]:
     """Two words of context fit any value. One word says less, so it fits only values of the same shape."""
     left, right = CONTEXT_WORD.findall(before.lower())[-2:], CONTEXT_WORD.findall(after.lower())[:1]
     if left:
         shape = "address" if "@" in value else "code" if CONTEXT_WORD.search(value) else "number"
-        yield f"{left[-1]} <{shape}>"
+        yield f"{left[-1]} <{shape}>", shape
     if len(left) == 2:
-        yield f"{left[0]} {left[1]} _"
+        yield f"{left[0]} {left[1]} _", ANY_SHAPE
     if left and right:
-        yield f"{left[-1]} _ {right[0]}"
+        yield f"{left[-1]} _ {right[0]}", ANY_SHAPE
 
 
 def _hash(text: str) -> int:

@@ -1,9 +1,12 @@
 """All emails, addresses, card numbers, phone numbers and handles are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pytest
 
 from crewledger.llm.personal_data import find_personal_data
 from crewledger.llm.queries import personal_data_report, read_table
@@ -81,6 +84,44 @@ def test_neither_copies_nor_vague_contexts_make_a_pattern():
     assert discovered(copies + vague) == set()
 
 
+def cards(valid: bool, count: int) -> list[str]:
+    numbers = map(str, range(4111 * 10**12, 4111 * 10**12 + 20 * count))
+    return [number for number in numbers if passes_luhn(number) == valid][:count]
+
+
+def test_a_number_that_failed_its_test_is_never_discovered():
+    texts = [f"pay by card {number}" for number in [*cards(True, 40), *cards(False, 3), "77123456"]]
+    assert discovered([*texts, *(f"page {100_000 + n}" for n in range(40))]) == {"77123456"}
+
+
+def test_a_context_that_is_no_better_than_any_other_makes_no_pattern():
+    chance, numbers = random.Random(3), [*cards(True, 200), *(str(77_000_000 + n) for n in range(20))]
+    assert discovered([f"{chance.choice(['of', 'in', 'the', 'was'])} {number}" for number in numbers]) == set()
+
+
+def test_confidences_equal_a_plain_bootstrap():
+    chance, contexts = random.Random(4), defaultdict(set)
+    for word, seeds, others in (("card", 40, 8), ("pay", 25, 9), ("of", 10, 40), ("page", 0, 90), ("ref", 9, 2)):
+        contexts[word] |= {*chance.sample(cards(True, 60), seeds), *map(str, range(10**7, 10**7 + others))}
+    values, known = set().union(*contexts.values()), {}
+    known |= dict.fromkeys(values & set(cards(True, 60)), 1.0)
+    for _ in range(2):
+        trusts = {}
+        for word, own in contexts.items():
+            inside = sum(known.get(value, 0) for value in own)
+            usual = (sum(known.values()) - inside + 1) / (len(values - own) + 2)
+            if inside >= max(0.6 * (len(own) + 1), len(own) * usual + 3 * math.sqrt(len(own) * usual * (1 - usual))):
+                trusts[word] = inside / (len(own) + 1)
+        doubts = {value: math.prod(1 - trusts[word] for word in trusts if value in contexts[word]) for value in values}
+        known |= {value: max(known.get(value, 0), 0.9 * (1 - doubt)) for value, doubt in doubts.items() if doubt < 1}
+
+    texts = [f"{word} {value}" for word, own in contexts.items() for value in own]
+    rows = find_personal_data(documents_of(texts), iterations=2).collect()
+    found = {texts[row.doc_id][span.start :]: span.confidence for row in rows for span in row.spans}
+    assert found == pytest.approx(known)
+    assert 0 < min(known.values()) < 1 and len(known) < len(values)
+
+
 def test_odd_rows_and_long_runs(odd_documents, no_documents):
     rows = find_personal_data(odd_documents).collect()
     assert Counter(row.doc_id for row in rows) == Counter(row.doc_id for row in ODD_DOCUMENTS)
