@@ -1,28 +1,38 @@
 """Approximate search for the largest inner products by stable projections (after Sun et al., 2014).
 
-One extra coordinate puts the vectors of a shard on a sphere, where a larger inner product is a smaller distance. A
+One extra coordinate puts the vectors of the table on a sphere, where a larger inner product is a smaller distance. A
 Gaussian projection to a few dimensions multiplies each squared distance by a chi-square variable, and a kd-tree
 indexes the projections. A query takes its projected neighbours in shells of growing radius and verifies them on the
 original vectors. It stops once anything better than its worst result would very probably have turned up.
 
-Every block of queries meets every shard, and only the best rows per query and shard are shuffled.
+The top of the tree cuts the table into cells, and the rest of it is built inside each cell. A query first visits the
+cells that its innermost shell touches. It takes the score to beat only to the cells within its stopping radius.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Accumulator, Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewledger.llm.arrays import as_lists
 from crewledger.llm.columns import long_id
+from crewledger.llm.directions import row_blocks
+from crewledger.llm.sampling import bounded_sample
 from crewledger.llm.vectors import as_matrix, is_usable, squared_distances, unit_rows
 from crewledger.operators.tiles import compare_in_tiles
+from crewledger.sources.scratch import materialize
 
 PROJECTED_DIMENSIONS = 8
 LEAF_SIZE = 128
+MIN_SAMPLES_PER_CELL = 16
+# A query's innermost shell should hold this many times the rows that it is looking for.
+FIRST_SHELL = 3
 QUERIES_AT_A_TIME = 512
 # Each shell reaches this many times as far as the one before, in squared distance.
 SHELL_GROWTH = 2.5
@@ -31,6 +41,7 @@ TOLERANCE = 1e-9
 # Bounds on the components and on the results that are held at once while verifying.
 MAX_COMPONENTS = 2**21
 MAX_PENDING = 2**17
+FOUND = "query_id long, vec_id long, score double"
 
 
 def nearest_neighbours(
@@ -39,7 +50,9 @@ def nearest_neighbours(
     k: int = 20,
     confidence: float = 0.98,
     shard_rows: int = 8192,
+    sample_size: int = 2**18,
     seed: int = 0,
+    verified_pairs: Accumulator | None = None,
 ) -> DataFrame:
     """For each query its ``k`` candidates of largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -50,17 +63,149 @@ def nearest_neighbours(
 
     Args:
         confidence: the least probability with which each true neighbour is found.
-        shard_rows: about how many candidates one tree holds, and how many queries search it in one task.
+        shard_rows: about the most candidates that a cell holds, and the most queries that search it in one task.
+        sample_size: the most projections that the top of the tree is fitted on. All candidates are indexed.
+        verified_pairs: raised by the number of pairs that are verified.
     """
-    search = partial(_search_shard, k=k, stop_ratio=chi_square_quantile(confidence, PROJECTED_DIMENSIONS), seed=seed)
-    left, right = (
+    queries, candidates = (
         side.where(is_usable()).select(long_id("vec_id"), "embedding", F.size("embedding").alias("dimension"))
         for side in (queries, candidates)
     )
-    schema = "query_id long, vec_id long, score double"
-    found = compare_in_tiles(left, right, ["dimension"], search, schema, row_id="vec_id", block_size=shard_rows)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    stop_ratio = chi_square_quantile(confidence, PROJECTED_DIMENSIONS)
+    if (index := _Index.build(candidates, shard_rows, sample_size, seed)) is None:
+        return _ranked(queries.sparkSession.createDataFrame([], FOUND), k)
+    sphere = index.sphere
+
+    def search_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        found, verified = _search_shard(visitors, residents, sphere, k, stop_ratio)
+        if verified_pairs is not None:
+            verified_pairs.add(verified)
+        return found
+
+    def search(routed: DataFrame) -> DataFrame:
+        visitors, keys = routed.withColumn("cell", F.explode("cells")).drop("cells"), ["dimension", "cell"]
+        size = 2 * shard_rows
+        return compare_in_tiles(visitors, index.rows, keys, search_cell, FOUND, row_id="vec_id", block_size=size)
+
+    queries = queries.where(F.col("dimension") <= sphere.width)
+    unbounded = {"done": F.lit(-1.0), "limit": F.lit(math.inf), "floor": F.lit(-math.inf)}
+    inner = index.route(queries.withColumns(unbounded), most_rows=FIRST_SHELL * k)
+    nearby = materialize(_ranked(search(inner), k), "nearby_vectors")
+
+    floors = nearby.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+    outer = inner.drop("floor", "cells").join(floors, "vec_id", "left").fillna({"floor": -math.inf})
+    stopping_radius = stop_ratio * (2 - 2 * F.col("floor") / _norm() / sphere.radius) + TOLERANCE
+    outer = outer.withColumns({"done": F.col("limit"), "limit": stopping_radius}).where("done < limit")
+    return _ranked(nearby.drop("rank").union(search(index.route(outer))), k)
+
+
+def _norm() -> Column:
+    return F.aggregate("embedding", F.lit(0.0), lambda norm, value: F.hypot(norm, value))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    def first_k(rows: DataFrame, ranking: Column) -> DataFrame:
+        rank = ranking.over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return rows.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    once = first_k(found, F.dense_rank()).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return first_k(once, F.row_number())
+
+
+class _Sphere(NamedTuple):
+    """The one mapping of all vectors, which are no longer than ``radius``, to the points that the tree holds."""
+
+    radius: float
+    projection: np.ndarray
+
+    @property
+    def width(self) -> int:
+        return len(self.projection) - 1
+
+    def points(self, candidates: np.ndarray) -> np.ndarray:
+        inside = candidates / self.radius
+        height = np.sqrt((1 - (inside**2).sum(axis=1)).clip(0))
+        return inside @ self.projection[: inside.shape[1]] + np.outer(height, self.projection[-1])
+
+    def centres(self, queries: np.ndarray) -> np.ndarray:
+        return unit_rows(queries) @ self.projection[: queries.shape[1]]
+
+
+@dataclass(frozen=True)
+class _Index:
+    """The candidates with their ``cell``, which is a leaf of the tree over a ``sample`` of this ``share`` of them."""
+
+    rows: DataFrame
+    sphere: _Sphere
+    sample: Broadcast
+    share: float
+    leaf_size: float
+    corners: Broadcast
+
+    @classmethod
+    def build(cls, candidates: DataFrame, shard_rows: int, sample_size: int, seed: int) -> "_Index | None":
+        count, width, radius = candidates.agg(F.count("*"), F.max("dimension"), F.max(_norm())).first()
+        if not count:
+            return None
+        projection = np.random.default_rng(seed).standard_normal((width + 1, PROJECTED_DIMENSIONS))
+        sphere, context = _Sphere(radius * (1 + TOLERANCE), projection), candidates.sparkSession.sparkContext
+
+        @F.arrow_udf("array<double>")
+        def project(embeddings: pa.Array) -> pa.Array:
+            return as_lists(sphere.points(as_matrix(embeddings)).ravel(), [PROJECTED_DIMENSIONS] * len(embeddings))
+
+        chosen = bounded_sample(candidates.select("vec_id", project("embedding").alias("point")), "vec_id", sample_size)
+        sample = context.broadcast(as_matrix(chosen.toArrow()["point"], PROJECTED_DIMENSIONS))
+        share = len(sample.value) / count
+        leaf_size = max(shard_rows * share, MIN_SAMPLES_PER_CELL)
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            top = _top_of_tree(sample.value, leaf_size)
+            for batch in batches:
+                points, cells = sphere.points(as_matrix(batch["embedding"])), np.zeros(len(batch), np.int32)
+                for placed, rows in top.home_leaves(points, np.arange(len(batch))):
+                    cells[placed] = rows[0]
+                listed = as_lists(points.ravel(), [PROJECTED_DIMENSIONS] * len(batch))
+                yield batch.append_column("cell", cells).append_column("point", listed)
+
+        placed = candidates.mapInArrow(place, f"{candidates.schema.toDDL()}, cell int, point array<double>")
+        placed, axes = materialize(placed, "placed_vectors"), [F.col("point")[n] for n in range(PROJECTED_DIMENSIONS)]
+        boxes = placed.groupBy("cell").agg(F.array(*map(F.min, axes)), F.array(*map(F.max, axes))).collect()
+        corners = context.broadcast({cell: np.array(box) for cell, *box in boxes})
+        return cls(placed.drop("point"), sphere, sample, share, leaf_size, corners)
+
+    def route(self, queries: DataFrame, most_rows: int | None = None) -> DataFrame:
+        """Add the ``cells`` within each query's squared ``limit``, or set it to one that about ``most_rows`` are in."""
+        sphere, sample, share, leaf_size, corners = self.sphere, self.sample, self.share, self.leaf_size, self.corners
+
+        def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            fitted, top = (_top_of_tree(sample.value, leaf_size) for _ in range(2))
+            top.enclose(corners.value)
+            for batch in (batch[rows] for batch in batches for rows in row_blocks(len(batch))):
+                centres, everyone = sphere.centres(as_matrix(batch["embedding"])), np.arange(len(batch))
+                limits = batch["limit"].to_numpy().copy()
+                for asking, rows in fitted.home_leaves(centres, everyone) if most_rows and share else ():
+                    limits[asking] = _radius_around(centres[asking], sample.value[rows], math.ceil(most_rows * share))
+                cells: list[list[int]] = [[] for _ in everyone]
+                for asking, rows in top.leaves_within(centres, limits + TOLERANCE, everyone):
+                    for query in asking:
+                        cells[query].append(rows[0])
+                routed = batch.drop_columns("limit").append_column("limit", limits)
+                yield routed.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
+
+        schema = f"{queries.drop('limit').schema.toDDL()}, limit double, cells array<int>"
+        return materialize(queries.mapInArrow(add_cells, schema), "routes")
+
+
+def _top_of_tree(sample: np.ndarray, leaf_size: float) -> "KdTree":
+    points = sample if len(sample) else np.zeros((1, PROJECTED_DIMENSIONS))
+    return KdTree(points, np.arange(len(points)), leaf_size)
+
+
+def _radius_around(centres: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
+    """The squared radius within which each centre has so many of the points besides itself, or all of them."""
+    place = min(count, len(points) - 1)
+    return np.partition(squared_distances(centres, points), place)[:, place] + TOLERANCE
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -76,12 +221,20 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 class KdTree:
     """Some rows of a matrix of points, halved again and again along the widest side of their bounding box."""
 
-    def __init__(self, points: np.ndarray, rows: np.ndarray):
+    def __init__(self, points: np.ndarray, rows: np.ndarray, leaf_size: float = LEAF_SIZE):
         self.rows, self.low, self.high = rows, points[rows].min(axis=0), points[rows].max(axis=0)
         self.children: list[KdTree] = []
-        if len(rows) > LEAF_SIZE:
+        if len(rows) > leaf_size:
             in_order = rows[points[rows, (self.high - self.low).argmax()].argsort(kind="stable")]
-            self.children = [KdTree(points, half) for half in np.array_split(in_order, 2)]
+            self.children = [KdTree(points, half, leaf_size) for half in np.array_split(in_order, 2)]
+
+    def enclose(self, corners: Mapping[int, np.ndarray]) -> None:
+        """Widen the boxes to hold further points, which are given for each leaf by its first row."""
+        for child in self.children:
+            child.enclose(corners)
+        inner = [corner for child in self.children for corner in (child.low, child.high)]
+        points = np.vstack([self.low, self.high, *(inner or corners.get(self.rows[0], ()))])
+        self.low, self.high = points.min(axis=0), points.max(axis=0)
 
     def nearest_corner(self, centres: np.ndarray) -> np.ndarray:
         """The squared distance from each centre to the box."""
@@ -106,35 +259,33 @@ class KdTree:
             yield asking, self.rows
             return
         nearer = np.argmin([child.nearest_corner(centres[asking]) for child in self.children], axis=0)
-        for number, child in enumerate(self.children):
-            yield from child.home_leaves(centres, asking[nearer == number])
+        for number in np.unique(nearer):
+            yield from self.children[number].home_leaves(centres, asking[nearer == number])
 
 
 class _Shard:
     """Candidates in the order of their ids, with a tree over their projections."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int):
-        self.ids, self.vectors = ids, vectors
-        norms = np.linalg.norm(vectors, axis=1)
-        self.largest_norm = norms.max()
-        lifted = np.column_stack([vectors / self.largest_norm, np.sqrt(1 - (norms / self.largest_norm) ** 2)])
-        self.projection = np.random.default_rng(seed).standard_normal((lifted.shape[1], PROJECTED_DIMENSIONS))
-        self.points = lifted @ self.projection
-        self.tree = KdTree(self.points, np.arange(len(ids)))
-
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, stop_ratio: float) -> pa.Table:
-        centres, active = unit_rows(queries) @ self.projection[:-1], np.arange(len(ids))
-        best = _Best(self, ids, queries, k)
-        everything = self.tree.farthest_corner(centres) + TOLERANCE
-        done, reach = np.full(len(ids), -1.0), np.zeros(len(ids))
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, sphere: _Sphere):
+        self.ids, self.vectors, self.sphere, self.points = ids, vectors, sphere, sphere.points(vectors)
+        self.tree, self.verified = KdTree(self.points, np.arange(len(ids))), 0
+
+    def search(self, visitors: pa.RecordBatch, k: int, stop_ratio: float) -> pa.Table:
+        """Each query's best rows that reach its ``floor``, between the squared radii ``done`` and ``limit``."""
+        ids, done, limits, floors = (visitors[name].to_numpy() for name in ("vec_id", "done", "limit", "floor"))
+        best = _Best(self, ids, as_matrix(visitors["embedding"]), k, floors)
+        centres, active, reach = self.sphere.centres(best.queries), np.arange(len(ids)), np.zeros(len(ids))
+        everything = np.minimum(self.tree.farthest_corner(centres) + TOLERANCE, limits)
         for asking, rows in self.tree.home_leaves(centres, active):
-            gaps = np.sort(squared_distances(centres[asking], self.points[rows]))
-            reach[asking] = gaps[:, min(k, len(rows) - 1)] + TOLERANCE
+            reach[asking] = _radius_around(centres[asking], self.points[rows], k)
+        reach = np.minimum(np.maximum(reach, done * SHELL_GROWTH), everything)
 
         while len(active):
             for asking, rows in self.tree.leaves_within(centres, reach, active):
                 gaps = squared_distances(centres[asking], self.points[rows])
-                best.verify(asking, rows, (gaps > done[asking, None] - TOLERANCE) & (gaps <= reach[asking, None]))
+                in_shell = (gaps > done[asking, None] - TOLERANCE) & (gaps <= reach[asking, None])
+                best.verify(asking, rows, in_shell)
+                self.verified += int(np.count_nonzero(in_shell))
             best.settle()
             # The chi-square test: a point nearer than the worst result is projected further than this only rarely.
             enough = np.minimum(stop_ratio * (2 - 2 * best.worst / best.scale), everything)
@@ -147,10 +298,9 @@ class _Shard:
 class _Best:
     """The ``k`` best verified rows of a shard for each of some queries."""
 
-    def __init__(self, shard: _Shard, ids: np.ndarray, queries: np.ndarray, k: int):
+    def __init__(self, shard: _Shard, ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray):
         self.shard, self.ids, self.queries, self.k = shard, ids, queries, k
-        self.scale = np.linalg.norm(queries, axis=1) * shard.largest_norm
-        self.worst = np.full(len(ids), -np.inf)
+        self.scale, self.worst = np.linalg.norm(queries, axis=1) * shard.sphere.radius, floors.copy()
         self.results = (np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))
         self._pending: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
@@ -177,12 +327,14 @@ class _Best:
         self.results, self._pending = (query[kept], row[kept], score[kept]), []
 
 
-def _search_shard(queries: pa.Table, candidates: pa.Table, k: int, stop_ratio: float, seed: int) -> pa.Table:
-    shard, (ids, vectors) = _Shard(*_distinct_rows(candidates), seed), _distinct_rows(queries)
-    blocks = (slice(start, start + QUERIES_AT_A_TIME) for start in range(0, len(ids), QUERIES_AT_A_TIME))
-    found = pa.concat_tables(shard.search(ids[block], vectors[block], k, stop_ratio) for block in blocks)
+def _search_shard(
+    visitors: pa.Table, residents: pa.Table, sphere: _Sphere, k: int, stop_ratio: float
+) -> tuple[pa.Table, int]:
+    """What some queries find among some candidates, and the number of pairs that were verified."""
+    shard, blocks = _Shard(*_distinct_rows(residents), sphere), visitors.combine_chunks().to_batches(QUERIES_AT_A_TIME)
+    found = pa.concat_tables(shard.search(block, k, stop_ratio) for block in blocks)
     once = found.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
-    return once.rename_columns({"score_max": "score"})
+    return once.rename_columns({"score_max": "score"}), shard.verified
 
 
 def _distinct_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

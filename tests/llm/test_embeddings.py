@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.llm import embedding_dedup, neighbours
+from crewledger.llm import embedding_dedup
 from crewledger.llm.embedding_dedup import Quantiser, find_duplicate_vectors
 from crewledger.llm.neighbours import chi_square_quantile, nearest_neighbours
 from crewledger.llm.queries import duplicate_embeddings, embedding_neighbours, read_table
 from crewledger.llm.vectors import unit_rows
+from crewledger.sources.scratch import materialize
 from tests.llm.corpora import CLASHING_COLUMNS, EMBEDDINGS, smallest_connected
 from tests.support import rows_of
 
@@ -103,14 +104,17 @@ def test_recall_with_clusters_copies_and_unequal_lengths(clustered, shard_rows):
     assert recall_of(found, clustered.astype(np.float64)) >= 0.95
 
 
-def test_the_stopping_test_spares_most_of_a_clustered_shard(monkeypatch):
-    chance, verified, verify = np.random.default_rng(3), [], neighbours._Best.verify
-    vectors = unit_rows(np.repeat(chance.normal(size=(100, 32)), 40, axis=0) + 0.1 * chance.normal(size=(4000, 32)))
-    monkeypatch.setattr(neighbours._Best, "verify", lambda *args: verified.append(args[-1].sum()) or verify(*args))
-    shard, queries = neighbours._Shard(np.arange(4000), vectors, seed=0), np.arange(0, 4000, 40)
-    found = shard.search(queries, vectors[queries], 20, chi_square_quantile(0.98, 8))
-    assert (found["query_id"].to_numpy() // 40 == found["vec_id"].to_numpy() // 40).all() and found.num_rows == 2000
-    assert sum(verified) < 0.05 * 4000 * len(queries)
+@pytest.mark.parametrize("shard_rows", [8192, 512])
+def test_the_stopping_test_spares_most_of_a_clustered_table(spark, shard_rows):
+    chance, verified = np.random.default_rng(3), spark.sparkContext.accumulator(0)
+    vectors = unit_rows(np.repeat(chance.normal(size=(200, 32)), 40, axis=0) + 0.1 * chance.normal(size=(8000, 32)))
+    embeddings = materialize(numbered(vectors).select("vec_id", "embedding"), "embeddings")
+    queries = embeddings.where("vec_id % 20 = 0")
+    found = nearest_neighbours(queries, embeddings, shard_rows=shard_rows, verified_pairs=verified)
+    found = materialize(found, "found")
+    assert recall_of(found, vectors.astype(np.float32).astype(np.float64)) >= 0.95
+    assert rows_of(found, F.expr("query_id DIV 40 = vec_id DIV 40")) == {(True,): 8000}
+    assert verified.value < 0.05 * 8000 * 400
     assert chi_square_quantile(0.95, 8) == pytest.approx(15.507, abs=1e-3)
 
 
