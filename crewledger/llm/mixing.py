@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from crewledger.functions.numbers import whole_divide
 from crewledger.llm.columns import WORD, let
 from crewledger.operators.dedupe import keep_first
 from crewledger.operators.hot_keys import shuffle_partitions
@@ -57,15 +58,17 @@ class Mix:
         taken, shards = F.coalesce("taken", F.lit(0)), F.coalesce(F.sort_array("shards"), F.array())
         return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), shards.alias("shards"))
 
-    def mixed(self) -> DataFrame:
-        """The documents' own columns, once per draw. Each partition is one shard, in shuffled order."""
+    def mixed(self, max_partitions: int = 50_000) -> DataFrame:
+        """The documents' own columns, once per draw. A partition holds whole shards in turn, each in shuffled order."""
         contents = keep_first(self.documents.select(_key(self.documents), F.struct("*").alias("doc")), ["key"], ["key"])
         head = F.array_join(F.slice(F.split("doc.text", WORD_END), 1, F.col("words").cast("int")), "")
         text = F.when(F.col("words") < F.col("size"), head).otherwise(F.col("doc.text"))
         # A plain join on a plain key finds the texts where the step before has left them.
         drawn = self.draws.join(contents, "key").withColumn("doc", F.col("doc").withField("text", text))
-        shards = drawn.select("shard", "position", "doc").repartitionById(self.shards, F.col("shard").cast("int"))
-        return shards.sortWithinPartitions("position").select("doc.*")
+        partitions = min(self.shards, max_partitions)
+        partition = whole_divide(F.col("shard") * partitions, self.shards).cast("int")
+        shards = drawn.select("shard", "position", "doc").repartitionById(partitions, partition)
+        return shards.sortWithinPartitions("shard", "position").select("doc.*")
 
 
 def plan_mix(

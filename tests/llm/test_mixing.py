@@ -61,6 +61,9 @@ def test_shards_are_even_mixed_and_shuffled(spark):
         assert statistics.mean(row.source == "b" for row in shard) == pytest.approx(0.75, abs=0.12)
         assert {row.source for row in shard[:50]} == {row.source for row in shard} == {"a", "b"}
 
+    fewer = mix.mixed(max_partitions=3).select("doc_id", F.spark_partition_id()).collect()
+    assert fewer == [(row.doc_id, number * 3 // 7) for number in range(7) for row in shards[number]]
+
 
 def test_the_tree_deals_each_block_once_like_a_perfect_shuffle(spark):
     quotas = {0: 6000, 5: 2999, 7: 1}
