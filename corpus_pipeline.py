@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept, and its result is written to the shared folder before the next one
-starts. All but the last return the columns that they were given. An empty table passes through every stage.
+starts. All but the last return the columns that they were given. An empty table passes through every stage. Texts are
+read whole however long they are, and further columns of any name are carried along untouched.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +19,20 @@ from crewledger.llm.queries import SOURCE_WEIGHTS, read_table, with_checksums
 from crewledger.session import build_session, tune
 from crewledger.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that ``lang`` teaches.
 
     Null texts and texts without a letter go. A null ``lang`` only means that a row teaches nothing; if no row does,
-    no language can be identified and none is kept. Repeated rows are treated alike.
+    there is nothing to judge by, and all rows stay with a warning. Repeated rows are treated alike.
     """
     tune(spark)
-    return keep_identified(docs, fit_language_model(docs))
+    if (model := fit_language_model(docs)).languages:
+        return keep_identified(docs, model)
+    log.warning("No document has both a language and a letter, so none is filtered by language")
+    return docs
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
