@@ -35,6 +35,24 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert Counter(n for piece in docs.collect() for n in np.frombuffer(piece.ids, "<u4").tolist()) == expected
 
 
+def test_what_each_stage_does_with_odd_rows_and_clashing_columns(spark, odd_documents, tmp_path):
+    given = rows_of(odd_documents)
+    *kept, packed = (stage(spark, odd_documents, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
+    assert all(docs.dtypes == odd_documents.dtypes for docs in kept)
+    identified, unique, scanned, mixed = map(rows_of, kept)
+    assert identified <= given and not any(any(map(str.isalpha, row[1] or "")) for row in given - identified)
+    assert unique <= given and sorted(row[0] for row in (given - unique).elements()) == [5, 6, 12]
+    assert scanned.total() == given.total() and {row[0] for row in scanned - given} == {10, 2**63 - 1}
+    assert mixed <= given + given and not {row[0] for row in mixed} & {1, 2, 3}
+    assert rows_of(packed.where("start = 0"), "doc_id") == rows_of(odd_documents, "doc_id")
+
+
+def test_a_corpus_without_labels_is_not_lost(spark, tmp_path):
+    unlabelled = [Document(n, prose(n, 20), lang=None) for n in range(5)]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(unlabelled, DOCUMENTS), str(tmp_path))
+    assert rows_of(kept) == Counter(unlabelled)
+
+
 def test_odd_and_empty_tables_pass_through(spark, odd_documents, no_documents, tmp_path):
     odd_documents.write.parquet(str(tmp_path / "odd" / "documents.parquet"))
     packed = {doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, str(tmp_path / "odd")), "doc_id")}
