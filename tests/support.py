@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 from typing import Any
@@ -24,9 +25,15 @@ from crewledger.sources.stored import StoredTable
 
 Record = Mapping[str, Any]
 
+TICK = timedelta(microseconds=1)
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
 
 
+def table(columns: str, *rows: tuple) -> list[dict]:
+    """Rows may end early; the remaining columns are null."""
+    return [dict(zip(columns.split(), row, strict=False)) for row in rows]
+
+
 def add_file(source_dir: Path, table: str, records: Iterable[Record], schema: str | None = None) -> None:
     """Land one more file of a raw table. Columns that a record leaves out are null."""
     folder = source_dir / f"{table}.parquet"

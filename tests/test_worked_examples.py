@@ -24,9 +24,8 @@ from crewledger.quality.audits import check_sequential_values
 from crewledger.reports.invoices import monthly_invoicer_overlap
 from crewledger.reports.statuses import status_paths
 from crewledger.reports.traffic import deduplicate_web_events
-from tests.support import rows_of, write_sources
+from tests.support import TICK, rows_of, table, write_sources
 
-TICK = timedelta(microseconds=1)
 STAGES = ("registered", "applied", "screened", "qualified", "ready")
 
 
@@ -34,11 +33,6 @@ def day(number: int | None, seconds: float = 0) -> datetime | None:
     return number and datetime(2024, 6, number) + timedelta(seconds=seconds)
 
 
-def table(columns: str, *rows: tuple) -> list[dict]:
-    """Rows may end early; the remaining columns are null."""
-    return [dict(zip(columns.split(), row, strict=False)) for row in rows]
-
-
 def status_log(*changes: tuple) -> list[dict]:
     """Every change arrives twice."""
     return table("change_id user_id project_id new_status date_created", *changes, *changes)
