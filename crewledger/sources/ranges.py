@@ -45,7 +45,7 @@ class KeyRanges:
     def split(self, rows: DataFrame, starts: Iterable[str], table_rows: int) -> dict[str, int]:
         """Given all rows of some ranges, the starts and sizes of the ranges that should take their place."""
         limit = max(self.max_rows, table_rows * LEAST_SHARE)
-        keys = rows.select(self._number().alias("key"), self.start_of_range(starts).alias("start"))
+        keys = rows.select(self._number(), self.start_of_range(starts)).toDF("key", "start")
         measured = keys.groupBy("start").agg(F.count("*"), F.max("key")).collect()
         sizes, lasts = Counter({start: size for start, size, _ in measured}), {row[0]: row[2] for row in measured}
         oversized, cuts, rows_before = sorted(start for start in sizes if sizes[start] > limit), [], 0

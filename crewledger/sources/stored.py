@@ -36,6 +36,7 @@ class Version:
     Attributes:
         writes: the folders of a table that is replaced or appended to, as runs of a first and a last number.
         partitions: for a table that is upserted, the number of the folder that holds each partition.
+        layout: a description of what decides the partition of a row.
         ranges: if its partitions are ranges of a key, where each starts and about the most rows that it can hold.
         delivery: the last numbered delivery that the table contains.
         marks: the greatest value that was ever written to a column, as text, where a load asked to keep it.
@@ -46,6 +47,7 @@ class Version:
     last_write: int = 0
     writes: list[list[int]] = field(default_factory=list)
     partitions: dict[str, int] = field(default_factory=dict)
+    layout: str | None = None
     ranges: dict[str, int] = field(default_factory=dict)
     delivery: int | None = None
     marks: dict[str, str] = field(default_factory=dict)
@@ -131,8 +133,8 @@ class StoredTable:
     ) -> None:
         """Add ``rows`` in place of the stored rows with equal ``keys``, or ``merge`` them in another way.
 
-        ``partition`` follows from the keys and is the same in every upsert of a table: a whole number, or ranges of
-        one. Only the partitions that the rows belong in are read and written.
+        ``partition`` follows from the keys: a whole number, or ranges of one. Only the partitions that the rows belong
+        in are read and written, unless it differs from that of the last upsert; then the table is laid out anew.
         """
         current, is_ranged = self.version(), isinstance(partition, KeyRanges)
         if current.contains(delivery):
@@ -140,6 +142,8 @@ class StoredTable:
         rows, has_rows = self._conform(rows, current, widen), bool(current.partitions or current.writes)
         if has_rows:
             rows = materialize(rows, "incoming")
+        if current.layout != _layout(partition):
+            current = replace(current, ranges={})
         arriving = _rows_per_partition(rows, partition, current) if has_rows or is_ranged else Counter()
         if (touched := _touched(current, partition, arriving)) or current.writes:
             stored = self._scan(replace(current, schema=rows.schema.jsonValue()), touched)
@@ -156,7 +160,7 @@ class StoredTable:
         written = {name.partition("=")[2]: write for name in folders if name.startswith(PARTITION)}
         kept = {name: older for name, older in current.partitions.items() if name not in touched}
         changed = self._after(current, write, rows, delivery, mark)
-        self._commit(replace(changed, writes=[], partitions=kept | written, ranges=ranges))
+        self._commit(replace(changed, writes=[], partitions=kept | written, layout=_layout(partition), ranges=ranges))
 
     def _conform(self, rows: DataFrame, current: Version, widen: bool) -> DataFrame:
         if current.schema is None:
@@ -206,7 +210,11 @@ def _rows_per_partition(rows: DataFrame, partition: Partitioning, version: Versi
     return Counter(dict(rows.groupBy(_partition_name(partition, version.ranges)).count().collect()))
 
 
+def _layout(partition: Partitioning) -> str:
+    return f"ranges of {partition.key}" if isinstance(partition, KeyRanges) else str(partition)
+
+
 def _touched(version: Version, partition: Partitioning, names: Iterable[str]) -> set[str]:
-    """Those of the named partitions that are stored; all, if the table is changing to or from ranges."""
-    is_unchanged = bool(version.ranges) == isinstance(partition, KeyRanges)
-    return set(version.partitions).intersection(names) if is_unchanged else set(version.partitions)
+    """Those of the named partitions that are stored; all, if the table was laid out in another way."""
+    stored = set(version.partitions)
+    return stored.intersection(names) if version.layout == _layout(partition) else stored

@@ -170,6 +170,13 @@ def test_dense_and_sparse_keys_give_ranges_of_one_size(spark, table, key):
     assert 300 <= sizes[0] <= sizes[-1] <= 1000
 
 
+def test_ranges_of_an_expression_are_cut_again_as_they_grow(spark, table):
+    for last in (299, 999, 999):
+        table.upsert(numbered(spark, 0, last), ["key"], KeyRanges(F.xxhash64("key"), max_rows=100))
+    sizes = partition_sizes(table)
+    assert sum(sizes) == 1000 and sizes[-1] <= 100
+
+
 def test_a_hot_key_gets_one_range_and_the_others_are_still_cut(spark, table):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 1500, id) AS key", "id")
     for _ in range(2):
@@ -179,11 +186,13 @@ def test_a_hot_key_gets_one_range_and_the_others_are_still_cut(spark, table):
     assert max(others) <= 400 and hot <= 1400
 
 
-def test_a_table_may_change_to_ranges_and_back(spark, table):
-    for last, partition in ((99, F.col("key") % 3), (9, KeyRanges("key", max_rows=40)), (0, F.col("key") % 2)):
+def test_a_table_is_laid_out_anew_when_its_partitioning_changes(spark, table):
+    key = F.col("key")
+    layouts = {99: key % 3, 9: KeyRanges("key", max_rows=40), 4: KeyRanges(-key, max_rows=40), 2: key % 2, 1: -key % 5}
+    for last, partition in layouts.items():
         table.upsert(numbered(spark, 0, last), ["key"], partition)
         assert partition_sizes(table)[-1] <= 50
-    assert rows_of(table.read(), "version") == {(99,): 90, (9,): 9, (0,): 1}
+    assert rows_of(table.read(), "version") == {(99,): 90, (9,): 5, (4,): 2, (2,): 1, (1,): 2}
 
 
 @pytest.mark.parametrize(
