@@ -2,12 +2,14 @@
 
 Every distinct vector is scaled to length 1, where a cosine threshold is a radius. It joins the inverted list of its
 nearest centroid, with one code per subspace for the residual, and probes the lists whose border it is close to.
-Distances to a list's members are looked up in tables, and the pairs that could be within the radius are ranked again
-by their exact cosine. No pair leaves a task: only counts of links and a spanning forest do.
+Distances to a list's members are looked up in tables. For that, members travel as their codes and probers with one
+byte per component. Only the vectors that could have a partner within the radius are fetched in full and ranked again
+by their exact cosine. No pair leaves a task: only the shortlisted ids, counts of links and a spanning forest do.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from crewledger.llm.columns import long_id
 from crewledger.llm.sampling import bounded_sample
 from crewledger.llm.vectors import as_matrix, is_usable, squared_distances, unit_rows
 from crewledger.operators.graph import connected_components
-from crewledger.operators.joins import enrich
+from crewledger.operators.joins import broadcast_if_few, enrich
 from crewledger.operators.tiles import compare_in_tiles
 from crewledger.sources.scratch import materialize
 
@@ -29,16 +31,19 @@ CODEWORDS = 256
 KMEANS_STEPS = 6
 SAMPLES_PER_CENTROID = 16
 BLOCK_ROWS = 1024
+# The most distances between vectors and centres that are held at once.
+BLOCK_DISTANCES = 2**21
 # Distances are compared with this much room for rounding.
 TOLERANCE = 1e-6
 
 CELL = ["label", "dimension", "list"]
-ENTRIES = "list int, probes array<int>, is_core boolean, codes binary, error double"
+ENTRIES = "list int, probes array<int>, is_core boolean, codes binary, error double, rounded binary, slack double"
+SHORTLIST = "node long, list int, is_prober boolean"
 LINKS = "node long, root long, links long"
 
 
 def find_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = 0.93, sample_size: int = 16_384, probe_sigmas: float = 5.0
+    embeddings: DataFrame, min_cosine: float = 0.93, sample_size: int = 2**18, probe_sigmas: float = 5.0
 ) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links``, the smallest id it is connected to and whether that is its own.
 
@@ -48,7 +53,8 @@ def find_duplicate_vectors(
     An empty table gives an empty result.
 
     Args:
-        sample_size: the most vectors that the quantisers are fitted on. All vectors are indexed.
+        sample_size: the most vectors that the quantisers are fitted on; sixteen are drawn for each list, and the
+            lists grow with the square root of the largest label. All vectors are indexed.
         probe_sigmas: a pair is missed only if its difference is this many standard deviations more aligned with
             the border between its lists than a random direction is. With ``math.inf`` no link is missed.
     """
@@ -106,17 +112,20 @@ class Quantiser:
         residuals = vectors - self.centroids[home]
         codes = [_nearest(part, book) for part, book in zip(_subspaces(residuals), self.codebooks, strict=True)]
         decoded = np.hstack([book[code] for book, code in zip(self.codebooks, codes, strict=True)])
+        rounded = np.rint(vectors / np.abs(vectors).max(axis=1, keepdims=True) * np.iinfo(np.int8).max)
         fields = {
             "list": home.astype(np.int32),
             "probes": as_lists(np.nonzero(probed)[1].astype(np.int32), probed.sum(axis=1)),
             "is_core": is_core,
             "codes": [row.tobytes() for row in np.stack(codes, axis=1).astype(np.uint8)],
             "error": np.linalg.norm(residuals - decoded, axis=1),
+            "rounded": [row.tobytes() for row in rounded.astype(np.int8)],
+            "slack": np.linalg.norm(vectors - unit_rows(rounded), axis=1),
         }
         return pa.record_batch(fields).to_struct_array()
 
     def asymmetric_distances(self, codes: np.ndarray, vectors: np.ndarray, list_number: int) -> np.ndarray:
-        """From each coded member of a list to each exact vector."""
+        """From each coded member of a list to each uncoded vector."""
         residuals = _subspaces(vectors - self.centroids[list_number])
         tables = (squared_distances(book, part) for book, part in zip(self.codebooks, residuals, strict=True))
         return np.sqrt(sum(table[code] for table, code in zip(tables, codes.T, strict=True)))
@@ -130,7 +139,8 @@ def _link(distinct: DataFrame, min_cosine: float, sample_size: int, probe_sigmas
     if not largest:
         return spark.createDataFrame([], LINKS)
 
-    sample = bounded_sample(distinct.select("node", "embedding"), "node", sample_size)
+    wanted = SAMPLES_PER_CENTROID * max(math.isqrt(largest), CODEWORDS)
+    sample = bounded_sample(distinct.select("node", "embedding"), "node", min(sample_size, wanted))
     width = math.ceil(dimension / SUBSPACE_WIDTH) * SUBSPACE_WIDTH
     vectors = unit_rows(as_matrix(sample.toArrow()["embedding"], width))
     lists = max(1, min(math.isqrt(largest), len(vectors) // SAMPLES_PER_CENTROID))
@@ -140,33 +150,49 @@ def _link(distinct: DataFrame, min_cosine: float, sample_size: int, probe_sigmas
     @F.arrow_udf(ENTRIES)
     def encode(batch: pa.Array) -> pa.Array:
         quantiser = Quantiser(**shared.value)
-        blocks = (batch[start : start + BLOCK_ROWS] for start in range(0, len(batch), BLOCK_ROWS))
+        blocks = (batch[rows] for rows in _blocks(len(batch), len(quantiser.centroids)))
         return pa.concat_arrays([quantiser.encode(quantiser.unit_vectors(block)) for block in blocks])
 
-    def search(probers: pa.Table, members: pa.Table) -> pa.Table:
-        return _search_list(probers, members, Quantiser(**shared.value), min_cosine)
+    def look_up(probers: pa.Table, members: pa.Table) -> pa.Table:
+        return _shortlist(probers, members, Quantiser(**shared.value))
 
     entries = distinct.withColumn("entry", encode("embedding")).select(*distinct.columns, "entry.*")
     index = materialize(entries, "inverted_lists")
-    probers = index.select(*distinct.columns, F.col("list").alias("home"), F.explode("probes").alias("list"))
-    searched = compare_in_tiles(probers, index, CELL, search, LINKS, row_id="node", block_size=BLOCK_ROWS)
+    probers = index.select("label", "dimension", F.explode("probes").alias("list"), "node", "rounded", "slack")
+    members = index.select(*CELL, "node", "codes", "error")
+    listed = compare_in_tiles(probers, members, CELL, look_up, SHORTLIST, row_id="node", block_size=BLOCK_ROWS)
+    listed = broadcast_if_few(materialize(listed.distinct(), "shortlist"))
+
+    fetched = index.select(*distinct.columns, "probes", F.col("list").alias("home")).join(listed, "node")
+    probers, members = fetched.where("is_prober").drop("probes"), fetched.where("NOT is_prober")
+    rerank = partial(_exact_links, min_cosine=min_cosine)
+    searched = compare_in_tiles(probers, members, CELL, rerank, LINKS, row_id="node", block_size=BLOCK_ROWS)
 
     core = index.where("is_core")
     cores = core.groupBy(*CELL).agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
     return searched.union(enrich(core, cores, CELL, "inner").select("node", "root", F.col("size") - F.col("copies")))
 
 
-def _search_list(probers: pa.Table, members: pa.Table, quantiser: Quantiser, min_cosine: float) -> pa.Table:
-    queries = quantiser.unit_vectors(probers["embedding"])
-    codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8).reshape(members.num_rows, -1)
-    distances = quantiser.asymmetric_distances(codes, queries, members["list"][0].as_py())
-    # By the triangle inequality, allowing for a member's own coding error loses no neighbour.
-    is_near = distances <= quantiser.radius + TOLERANCE + members["error"].to_numpy()[:, None]
-    shortlist = is_near & _is_counted_here(probers, members)
+def _shortlist(probers: pa.Table, members: pa.Table, quantiser: Quantiser) -> pa.Table:
+    """The probers and the members of a list that may have a partner on the other side."""
+    queries, number = unit_rows(_unpacked(probers["rounded"], np.int8).astype(np.float64)), members["list"][0]
+    distances = quantiser.asymmetric_distances(_unpacked(members["codes"], np.uint8), queries, number.as_py())
+    # By the triangle inequality, allowing for the errors of both sides loses no neighbour.
+    errors = members["error"].to_numpy()[:, None] + probers["slack"].to_numpy()
+    nodes, others = members["node"].to_numpy(), probers["node"].to_numpy()
+    is_near = (distances <= quantiser.radius + TOLERANCE + errors) & (nodes[:, None] != others)
+    listed = nodes[is_near.any(axis=1)], others[is_near.any(axis=0)]
+    is_prober = np.repeat([False, True], list(map(len, listed)))
+    return pa.table({"node": np.concatenate(listed), "list": pa.repeat(number, len(is_prober)), "is_prober": is_prober})
+
+
+def _unpacked(rows: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), dtype).reshape(len(rows), -1)
+
 
-    listed = np.flatnonzero(shortlist.any(axis=1))
-    shortlist[listed] &= quantiser.unit_vectors(members["embedding"].take(listed)) @ queries.T >= min_cosine
-    member, prober = np.nonzero(shortlist)
+def _exact_links(probers: pa.Table, members: pa.Table, min_cosine: float) -> pa.Table:
+    vectors, queries = (unit_rows(as_matrix(side["embedding"])) for side in (members, probers))
+    member, prober = np.nonzero((vectors @ queries.T >= min_cosine) & _is_counted_here(probers, members))
     ends = members["node"].to_numpy()[member], probers["node"].to_numpy()[prober]
     gained = probers["copies"].to_numpy()[prober], members["copies"].to_numpy()[member]
     nodes, roots = local_components(*ends)
@@ -188,9 +214,14 @@ def _subspaces(vectors: np.ndarray) -> list[np.ndarray]:
     return np.hsplit(vectors, vectors.shape[1] // SUBSPACE_WIDTH)
 
 
+def _blocks(rows: int, centres: int) -> list[slice]:
+    step = max(BLOCK_DISTANCES // centres, 1)
+    return [slice(start, start + step) for start in range(0, rows, step)]
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     half_norms = (centres**2).sum(axis=1) / 2
-    blocks = np.array_split(points, math.ceil(len(points) / BLOCK_ROWS))
+    blocks = (points[rows] for rows in _blocks(len(points), len(centres)))
     return np.concatenate([(block @ centres.T - half_norms).argmax(axis=1) for block in blocks])
 
 
@@ -210,5 +241,12 @@ def _refine(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _spaced(centres: np.ndarray, radius: float) -> np.ndarray:
-    """Drop centres close to an earlier one, so that a crowd of near copies gathers in the core of a single list."""
-    return centres[~np.tril(squared_distances(centres, centres) < radius**2, -1).any(axis=1)]
+    """Keep one centre in each crowd of near copies, so that it gathers in the core of a single list.
+
+    Only a centre close to the sphere can have a core. Those of scattered vectors lie far inside, and all stay.
+    """
+    kept, crowded = np.ones(len(centres), bool), np.flatnonzero(np.linalg.norm(centres, axis=1) > 1 - radius / 2)
+    for rows in _blocks(len(crowded), len(centres)):
+        is_close = squared_distances(centres[crowded[rows]], centres[crowded]) < radius**2
+        kept[crowded[rows]] = ~(is_close & (crowded < crowded[rows, None])).any(axis=1)
+    return centres[kept]

@@ -66,6 +66,29 @@ def test_the_index_probes_few_lists_and_its_tables_rule_out_most_members():
     assert np.mean(estimated - errors <= 0.37) < 0.01
 
 
+def test_the_query_equals_a_comparison_of_all_pairs_and_fetches_few_vectors(spark, sample_dir, tmp_path, monkeypatch):
+    rows = read_table(spark, sample_dir, "embeddings").orderBy("vec_id").collect()
+    vectors, labels = np.array([row.embedding for row in rows]), [row.label for row in rows]
+    noise = np.random.default_rng(4).normal(0, 0.3 * vectors.std(), (20, vectors.shape[1]))
+    vectors, labels = np.vstack([vectors, vectors[:20] + noise]).astype(np.float32), np.array(labels + labels[:20])
+    ids, units = np.arange(len(vectors)), unit_rows(vectors.astype(np.float64))
+    table = embeddings_of(list(zip(ids.tolist(), vectors.tolist(), labels.tolist(), strict=True)))
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+
+    shortlists = []
+    monkeypatch.setattr(embedding_dedup, "broadcast_if_few", lambda listed: shortlists.append(listed) or listed)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & (ids[:, None] != ids)
+    components = smallest_connected(ids, zip(*np.nonzero(linked), strict=True))
+    expected = Counter((n, linked[n].sum(), components[n], components[n] == n) for n in ids)
+    assert rows_of(duplicate_embeddings(spark, str(tmp_path))) == expected
+    assert 30 <= len(rows_of(shortlists[0], "node")) <= 50
+
+
+def test_scattered_vectors_keep_all_their_lists():
+    vectors = unit_rows(np.random.default_rng(5).normal(size=(2000, 64)))
+    assert len(Quantiser.fit(vectors, lists=14, radius=0.37, probe_sigmas=5).centroids) == 14
+
+
 def test_odd_vectors_link_with_nothing(spark, sample_dir):
     alone = [(100 + n, vector, 1) for n, vector in enumerate(UNUSABLE * 2)]
     alone += [(5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (7, [1.0, 0.0], 2), (8, [1.0, 0.0, 0.0], 1)]
