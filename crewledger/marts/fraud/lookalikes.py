@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.numbers import or_zero
 from crewledger.functions.text import ASCII_SEPARATORS, ascii_digits, ascii_lower, without_separators
-from crewledger.operators.edits import similar_strings
+from crewledger.operators.edits import count_similar_strings
 from crewledger.operators.joins import enrich
 from crewledger.operators.similarity import match_scores, match_sets
 from crewledger.plans.model import model
@@ -74,20 +74,15 @@ def match_addresses(details: DataFrame) -> DataFrame:
     addresses = materialize(addresses, "addresses")
     residents = materialize(enrich(homes, addresses, [*HOUSE, "text"]).select("user_id", "id", "users"), "residents")
 
-    sizes = addresses.select("id", "users").toDF("other_id", "users")
-    nearby = (
-        enrich(similar_strings(addresses, HOUSE, MAX_STREET_EDITS), sizes, "other_id", "inner")
-        .groupBy("id")
-        .agg(F.sum("users").alias("nearby_users"), F.min(F.struct("edits", "other_id")).alias("nearest"))
-    )
+    nearby = count_similar_strings(addresses.withColumnRenamed("users", "weight"), HOUSE, MAX_STREET_EDITS)
     seconds = residents.where("user_id != id").groupBy("id").agg(F.min("user_id").alias("second"))
     housemate = F.when(F.col("user_id") == F.col("id"), F.col("second")).otherwise(F.col("id"))
     return enrich(residents, nearby.join(seconds, "id", "full"), "id", "inner").select(
         "user_id",
-        (F.col("users") - 1 + or_zero("nearby_users")).alias("other_users"),
+        (F.col("users") - 1 + or_zero("others")).alias("other_users"),
         (F.col("users") - 1).alias("same_street_users"),
-        F.coalesce(housemate, "nearest.other_id").alias("closest_user_id"),
-        F.when(F.col("users") > 1, 0).otherwise(F.col("nearest.edits")).alias("fewest_edits"),
+        F.coalesce(housemate, "closest").alias("closest_user_id"),
+        F.when(F.col("users") > 1, 0).otherwise(F.col("edits")).alias("fewest_edits"),
     )
 
 

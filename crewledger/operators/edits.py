@@ -1,56 +1,186 @@
-"""An exact self-join on edit distance. Equal texts should be merged beforehand, because every match is listed.
+"""Exact self-joins on edit distance: one counts each text's matches, the other lists them.
 
 Cut into one more part than there may be edits, a text keeps one part intact, and the other text has that part at
 nearly the same place (Li, Deng, Wang and Feng, 2011). These few keys do for most texts. Where many texts share a part,
 they are told apart by what differs between them: two such rests are close only if deleting a few characters from each
 makes them equal (Bocek, Hunt and Stiller, 2007).
+
+A key that is crowded even then has texts that really are alike. The counting join compares these in tiles, which give
+out only totals, so it writes a bounded number of rows per text however many matches there are.
 """
 
 import math
+import sys
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.numbers import whole_divide
+from crewledger.functions.numbers import holds, whole_divide
 from crewledger.operators.joins import enrich, spread_join
+from crewledger.operators.matching import Comparison, count_matches, overlaps
 from crewledger.sources.scratch import materialize
 
-# A part is crowded if it brings together more than this many pairs for each text that has or seeks it.
+# Task code travels with the job, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A key is crowded if it brings together more than this many pairs for each text that has or seeks it.
 PAIRS_PER_TEXT = 8
 # Confirming a pair costs about as much as this many keys do.
 KEYS_PER_PAIR = 8
+# This many characters or keys weigh on a tile as much as one more text does.
+VALUES_PER_LOAD = 64
+# The pairs of a tile whose distances are worked out side by side.
+PAIRS_AT_ONCE = 2**16
+
+
+def count_similar_strings(strings: DataFrame, within: Sequence[str], max_edits: int) -> DataFrame:
+    """Total, for each text, the others that agree with it ``within`` some columns and are few edits away.
+
+    A row of ``strings`` has a unique whole-numbered ``id``, a ``text`` and a ``weight``, such as its number of copies.
+    Returns each ``id`` with a match, the weight of the ``others``, the fewest ``edits``, and the smallest id that is
+    ``closest`` by them. A null text matches nothing.
+    """
+    keyed, crowded = _selective_keys(strings.where(F.col("text").isNotNull()), within, max_edits)
+    texts = strings.select(*(F.col(name).cast("bigint") for name in ("id", "weight")), "text")
+    finding = ("this.id", "other.weight AS others", "edits", "other.id AS closest")
+    if crowded is None:
+        found = _confirmed(_paired(keyed), texts, max_edits).selectExpr(*finding)
+    else:
+        crowds = enrich(keyed, crowded, "key", "left_semi").groupBy("id").agg(F.collect_set("key").alias("crowds"))
+        texts = materialize(texts.join(crowds, "id", "left"), "texts_with_crowds")
+        listed = _confirmed(_paired(enrich(keyed, crowded, "key", "left_anti")), texts, max_edits)
+        strangers = listed.where(~holds(F.arrays_overlap("this.crowds", "other.crowds"))).selectExpr(*finding)
+        found = strangers.unionByName(_count_crowds(texts.where(F.col("crowds").isNotNull()), max_edits))
+    totals = found.groupBy("id").agg(F.sum("others").alias("others"), F.min(F.struct("edits", "closest")).alias("best"))
+    return totals.select("id", "others", "best.*")
 
 
 def similar_strings(strings: DataFrame, within: Sequence[str], max_edits: int) -> DataFrame:
     """Of a table of ``id`` and ``text``, the pairs that agree ``within`` some columns and are few ``edits`` apart.
 
-    The result has each pair of ``id`` and ``other_id`` in both directions.
+    The result has each pair of ``id`` and ``other_id`` in both directions, so equal texts should be merged beforehand.
     """
-    texts = strings.select("id", "text")
-    pairs = enrich(candidate_pairs(strings, within, max_edits).distinct(), texts, "id", "inner")
-    pairs = enrich(pairs, texts.toDF("other_id", "other_text"), "other_id", "inner")
-    matches = pairs.withColumn("edits", F.levenshtein("text", "other_text")).where(F.col("edits") <= max_edits)
-    ends = F.array(F.struct("id", "other_id"), F.struct(F.col("other_id").alias("id"), F.col("id").alias("other_id")))
-    return matches.select(F.inline(ends), "edits")
+    matches = _confirmed(candidate_pairs(strings, within, max_edits), strings.select("id", "text"), max_edits)
+    return matches.select("this.id", F.col("other.id").alias("other_id"), "edits")
 
 
 def candidate_pairs(strings: DataFrame, within: Sequence[str], max_edits: int) -> DataFrame:
     """An ``id`` and a greater ``other_id`` for every key that two texts have in common. No match is missing."""
+    return _paired(_selective_keys(strings, within, max_edits)[0])
+
+
+def _selective_keys(strings: DataFrame, within: Sequence[str], max_edits: int) -> tuple[DataFrame, DataFrame | None]:
+    """Each ``id`` with every ``key`` that it has or ``seeks``, and the keys that remain crowded, if there are any."""
     keyed = _keyed_by_parts(strings, within, max_edits)
-    having, seeking = F.count_if(~F.col("seeks")).cast("double"), F.count_if("seeks")
-    sizes = keyed.groupBy("key").agg((having * seeking).alias("pairs"), F.count("*").alias("texts"))
-    crowded = materialize(sizes.where(F.col("pairs") > PAIRS_PER_TEXT * F.col("texts")), "crowded_parts")
-    if crowded.isEmpty():
-        return _paired(keyed)
+    if (crowded := _crowded(keyed)) is None:
+        return keyed, None
 
     members = enrich(keyed, crowded, "key", "inner").select("key", "pairs", "id", "text").distinct()
     rests = materialize(_differing_rests(materialize(members, "crowded_texts"), max_edits), "rests")
     others = enrich(keyed, rests.select("key").distinct(), "key", "left_anti")
     variants = _keyed_by_deletions(rests, max_edits)
-    shared = variants.groupBy("key").count().where("count > 1").select("key")
-    variants = materialize(enrich(variants, shared, "key", "left_semi"), "shared_variants")
-    return _paired(others).union(_paired(variants.withColumn("seeks", F.explode(F.lit([False, True])))))
+    shared = variants.groupBy("key").agg((F.min("id") != F.max("id")).alias("is_shared")).where("is_shared")
+    variants = materialize(enrich(variants, shared, "key", "left_semi").distinct(), "shared_variants")
+    keyed = others.drop("text").unionByName(variants.withColumn("seeks", F.explode(F.lit([False, True]))))
+    return keyed, _crowded(keyed)
+
+
+def _crowded(keyed: DataFrame) -> DataFrame | None:
+    having, seeking = F.count_if(~F.col("seeks")).cast("double"), F.count_if("seeks")
+    sizes = keyed.groupBy("key").agg((having * seeking).alias("pairs"), F.count("*").alias("texts"))
+    crowded = materialize(sizes.where(F.col("pairs") > PAIRS_PER_TEXT * F.col("texts")), "crowded_keys")
+    return None if crowded.isEmpty() else crowded
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """The rows of the pairs that are few enough ``edits`` apart, as ``this`` and ``other``, in both directions."""
+    rows = texts.select("id", F.struct("*"))
+    pairs = enrich(pairs.distinct(), rows.toDF("id", "this"), "id", "inner")
+    pairs = enrich(pairs, rows.toDF("other_id", "other"), "other_id", "inner")
+    matches = pairs.withColumn("edits", F.levenshtein("this.text", "other.text")).where(F.col("edits") <= max_edits)
+    ends = F.array(F.struct("this", "other"), F.struct(F.col("other").alias("this"), F.col("this").alias("other")))
+    return matches.select(F.inline(ends), "edits")
+
+
+def _count_crowds(texts: DataFrame, max_edits: int) -> DataFrame:
+    """The totals over the pairs that are in a crowd together."""
+    profiles = texts.select(
+        "id",
+        "weight",
+        (1 + whole_divide(F.length("text") + F.size("crowds"), VALUES_PER_LOAD)).alias("load"),
+        F.col("crowds").alias("keys"),
+        F.array(F.struct("id", "text", "crowds")).alias("elements"),
+        F.lit(False).alias("is_part"),
+        F.array().cast("array<bigint>").alias("part_keys"),
+    )
+    members = texts.select("id", F.col("id").alias("owner"))
+    totals = count_matches(profiles, members, partial(_compare_texts, max_edits=max_edits)).totals
+    edits = (max_edits + 1 - F.col("score")).cast("int").alias("edits")
+    return totals.select(F.col("owner").alias("id"), "others", edits, "closest")
+
+
+def _compare_texts(left: pa.ListArray, right: pa.ListArray, is_open: np.ndarray, max_edits: int) -> Comparison:
+    (ids, texts, crowds), (other_ids, others, other_crowds) = left.flatten().flatten(), right.flatten().flatten()
+    is_other = ids.to_numpy()[:, None] != other_ids.to_numpy()
+    is_wanted = is_open & is_other & (overlaps(crowds, other_crowds) > 0)
+    scores = max_edits + 1 - edit_distances(texts.to_pylist(), others.to_pylist(), is_wanted, max_edits)
+    return Comparison(scores, scores > 0, np.zeros(len(ids), bool))
+
+
+def edit_distances(texts: list[str], others: list[str], is_wanted: np.ndarray, max_edits: int) -> np.ndarray:
+    """The matrix of distances in code points, with ``max_edits + 1`` for greater ones and for those not wanted."""
+    left, right = _Spelled.of(texts, end_mark=-1), _Spelled.of(others, end_mark=-2)
+    pairs = np.argwhere(is_wanted & (abs(left.lengths[:, None] - right.lengths) <= max_edits))
+    distances = np.full(is_wanted.shape, max_edits + 1, np.int32)
+    for first in range(0, len(pairs), PAIRS_AT_ONCE):
+        rows, columns = pairs[first : first + PAIRS_AT_ONCE].T
+        distances[rows, columns] = left.take(rows).distances(right.take(columns), max_edits)
+    return distances
+
+
+class _Spelled(NamedTuple):
+    """Some texts as code points, each followed by a mark that equals no character and no mark of the other side."""
+
+    points: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str], end_mark: int) -> "_Spelled":
+        lengths = np.array([len(text) for text in texts], np.int32)
+        points = np.insert(np.frombuffer("".join(texts).encode("utf-32-le"), "<i4"), lengths.cumsum(), end_mark)
+        return cls(points, (lengths + 1).cumsum() - lengths - 1, lengths)
+
+    def take(self, rows: np.ndarray) -> "_Spelled":
+        return _Spelled(self.points, self.starts[rows], self.lengths[rows])
+
+    def distances(self, other: "_Spelled", max_edits: int) -> np.ndarray:
+        """Pair by pair. Each further edit lets every diagonal of the table reach a little further (Ukkonen, 1985)."""
+        distances, reach = np.full(len(self.starts), max_edits + 1), {0: np.full(len(self.starts), -1)}
+        for edits in range(max_edits + 1):
+            before, reach = reach, {}
+            for shift in range(-edits, edits + 1):
+                ways = [before[near] + (near >= shift) for near in (shift - 1, shift, shift + 1) if near in before]
+                read = np.minimum(np.maximum.reduce(ways), np.minimum(self.lengths, other.lengths - shift))
+                reach[shift] = read + self._agreement(other, read, (read + shift).clip(0))
+                is_done = (reach[shift] == self.lengths) & (other.lengths == self.lengths + shift)
+                distances[is_done & (distances > edits)] = edits
+        return distances
+
+    def _agreement(self, other: "_Spelled", offsets: np.ndarray, other_offsets: np.ndarray) -> np.ndarray:
+        """For how many characters the texts of each pair are equal from these offsets on."""
+        here, there = self.starts + offsets.clip(0), other.starts + other_offsets
+        lengths, running, step = np.zeros(len(here), np.int64), np.arange(len(here)), 0
+        while len(running):
+            running = running[self.points[here[running] + step] == other.points[there[running] + step]]
+            lengths[running] = step = step + 1
+        return lengths
 
 
 def _paired(keyed: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crewledger.marts.fraud.lookalikes import similar_quiz_histories, similar_tickets
-from crewledger.operators import matching, similarity
-from crewledger.operators.edits import candidate_pairs, similar_strings
+from crewledger.marts.fraud.lookalikes import similar_postal_addresses, similar_quiz_histories, similar_tickets
+from crewledger.operators import edits, matching, similarity
+from crewledger.operators.edits import candidate_pairs, count_similar_strings, edit_distances, similar_strings
 from crewledger.operators.similarity import match_scores, match_sets
 from crewledger.sources.scratch import materialize
 from crewledger.specs import spec
@@ -162,3 +162,42 @@ def test_streets_that_only_start_alike_are_not_paired(spark, start):
     candidates = rows_of(candidate_pairs(strings, [], 2))
     assert (7, 1500) in candidates
     assert candidates.total() < len(streets)
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(*[st.lists(st.text("a\0😀", max_size=7), min_size=1, max_size=6)] * 2, st.integers(0, 4))
+def test_distances_up_to_a_bound_equal_the_definition(texts, others, max_edits):
+    found = edit_distances(texts, others, np.ones((len(texts), len(others)), bool), max_edits)
+    assert found.tolist() == [[min(edits_between(text, other), max_edits + 1) for other in others] for text in texts]
+
+
+@pytest.mark.parametrize(("max_edits", "keys_per_pair"), [(1, 8), (2, 8), (2, 0)])
+def test_counted_strings_equal_a_comparison_of_all_pairs(spark, monkeypatch, max_edits, keys_per_pair):
+    """Two of the sides are crowded and the others are not. Where pairs cost nothing, no key is made by deletions."""
+    monkeypatch.setattr(matching, "TILE_LOAD", 96)
+    monkeypatch.setattr(edits, "KEYS_PER_PAIR", keys_per_pair)
+    chance = random.Random(6)
+    texts = ["".join(chance.choices("aé😀", k=chance.randrange(10))) for _ in range(500)]
+    rows = [(n, chance.choice([0, 0, 1, n % 20]), text, chance.randint(1, 3)) for n, text in enumerate(texts)]
+
+    reached = defaultdict(list)
+    for (n, side, text, _), (other, other_side, other_text, weight) in permutations(rows, 2):
+        if side == other_side and (distance := edits_between(text, other_text)) <= max_edits:
+            reached[n].append((distance, other, weight))
+    expected = Counter((n, sum(match[2] for match in matches), *min(matches)[:2]) for n, matches in reached.items())
+
+    rows += [(-n, 0, None, 1) for n in range(1, 40)]
+    strings = materialize(spark.createDataFrame(rows, "id int, side int, text string, weight int").coalesce(1), "texts")
+    assert rows_of(count_similar_strings(strings, ["side"], max_edits)) == expected
+
+
+def test_spellings_of_one_street_that_all_match_are_counted_in_tiles(spark, tmp_path):
+    users, place = 3000, {"postal_code": "Z1", "postal_country": "XA"}
+    homes = [{"user_id": user, "street": f"12 Long Acre {chr(0x4E00 + user)} Lane", **place} for user in range(users)]
+    source_dir = write_sources(tmp_path, account_details=homes)
+    with pytest.MonkeyPatch.context() as patch:
+        # Every pair that is listed then counts as a row written.
+        patch.setattr(edits, "_paired", lambda keyed, paired=edits._paired: materialize(paired(keyed), "pairs"))
+        found, written = with_rows_written(lambda: rows_of(similar_postal_addresses(spark, source_dir)))
+    assert found == Counter((user, users - 1, 0, int(user == 0), 1) for user in range(users))
+    assert written < 30 * users
