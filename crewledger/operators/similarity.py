@@ -36,7 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ITEMS_PER_LOAD = 64
 # Sets meet only those of a similar size. Each band of sizes ends at this multiple of its start.
 BAND_RATIO = 4.0
-# A key is crowded if more sets than this have it.
+# A key is crowded, and an item belongs to the cores of its sets, if more sets than this have it.
 CROWD = 512
 HOLDING = ["owner", "element"]
 
@@ -49,8 +49,11 @@ def match_sets(records: DataFrame, min_similarity: Fraction) -> DataFrame:
     ``matched`` records, the number of ``others``, the best ``similarity`` and the smallest owner that is ``closest``.
 
     An item that nobody else has only adds to the size of its set. Sets are therefore reduced to their size and their
-    other items, which makes one class of all copies of a template that differ in a private number or name. Sets with
-    a crowded key are matched first and on their own, so that their owners are alike whatever else they have.
+    other items, which makes one class of all copies of a template that differ in a private number or name.
+
+    Sets with a crowded key are reduced further, to their size and their *core* of very common items. The cores give a
+    lower bound on the similarity, so whole classes are proved alike, and counted, without a look at their details. The
+    bound is exact unless two sets share a rarer item, and a second search goes through just those few.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("The least similarity must be above 0 and at most 1")
@@ -62,7 +65,7 @@ def match_sets(records: DataFrame, min_similarity: Fraction) -> DataFrame:
         matches = _match_holdings(_unmatched(holdings), min_similarity)
     else:
         crowds, rest = _crowds_apart(holdings, enrich(keyed, crowded, "key", "left_semi"))
-        matches = _match_holdings(crowds, min_similarity) + _match_holdings(rest, min_similarity)
+        matches = _match_cores(crowds, min_similarity) + _match_holdings(rest, min_similarity)
     matched = holdings.join(matches.evidence, HOLDING).groupBy("owner").agg(F.sum("count").alias("matched"))
     return matched.join(matches.totals, "owner").withColumnRenamed("score", "similarity")
 
@@ -75,7 +78,7 @@ def _set_keys(min_similarity: Fraction) -> Column:
 
 
 def _unmatched(holdings: DataFrame) -> DataFrame:
-    return holdings.withColumns({"was_matched": F.lit(False), "part_keys": F.array().cast("array<bigint>")})
+    return holdings.withColumns({"core_size": F.lit(0), "part_keys": F.array().cast("array<bigint>")})
 
 
 def _crowds_apart(holdings: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -91,18 +94,28 @@ def _crowds_apart(holdings: DataFrame, crowded: DataFrame) -> tuple[DataFrame, D
     )
     marked = holdings.join(materialize(own, "crowds"), HOLDING, "left").fillna({"was_matched": False})
     rest = marked.withColumn("keys", F.coalesce(F.array_except("keys", "crowded_keys"), "keys"))
+    rest = rest.withColumn("core_size", F.when(F.col("was_matched"), F.col("core_size")).otherwise(0))
     unsettled = rest.where((F.size("keys") > 0) | (F.size("part_keys") > 0)).select("owner").distinct()
-    return _unmatched(marked.where("was_matched")), enrich(rest, unsettled, "owner", "left_semi")
+    return marked.where("was_matched"), enrich(rest, unsettled, "owner", "left_semi")
 
 
 def _parts() -> Column:
     return F.ceil(F.sum("load") / POOL_LOAD).alias("parts")
 
 
+def _match_cores(crowds: DataFrame, min_similarity: Fraction) -> Matches:
+    """The matches that the cores of the sets prove, with the similarities that they prove."""
+    core = F.slice("items", -F.col("core_size"), F.col("core_size")).alias("items")
+    cores = _as_elements(crowds.select("owner", "size", core, F.col("element").alias("whole")))
+    distinct = cores.drop("whole").distinct().withColumn("keys", _set_keys(min_similarity))
+    matches = _match_holdings(_unmatched(distinct), min_similarity)
+    return Matches(matches.totals, cores.join(matches.evidence, HOLDING).select("owner", "whole").toDF(*HOLDING))
+
+
 def _match_holdings(holdings: DataFrame, min_similarity: Fraction) -> Matches:
-    """Two owners are not counted again if they match by sets that were both matched before."""
+    """Two owners are not counted again if the cores of two of their sets have proved the match before."""
     members = merge_alike(holdings.groupBy("owner").agg(digest_of("size", "items").alias("digest"), _parts()))
-    element = F.struct(F.col("element").alias("id"), "size", "items", "was_matched")
+    element = F.struct(F.col("element").alias("id"), "size", "items", "core_size")
     profiles = (
         enrich(holdings, members.where("owner = id"), "owner", "inner")
         .groupBy("id", "weight", (F.col("parts") > 1).alias("is_part"), F.pmod("element", "parts").alias("part"))
@@ -123,18 +136,24 @@ def _shared_parts(records: DataFrame, min_similarity: Fraction) -> DataFrame:
     items = sets.select("record", "owner", F.size("items").alias("size"), F.explode("items").alias("item"))
     is_shared = F.min("owner") != F.max("owner")
     counts = items.groupBy("item").agg(F.count("*").alias("sets"), is_shared.alias("is_shared"))
-    return (
+    return _as_elements(
         enrich(items, counts.where("is_shared"), "item", "inner")
         .groupBy("record", "owner", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("sets", "item"))).item.alias("items"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("sets", "item"))).item.alias("items"),
+            F.count_if(F.col("sets") > CROWD).cast("int").alias("core_size"),
+        )
         .where(F.size("items") >= _least_common(F.col("size"), min_similarity))
-        .groupBy("owner", "size", "items")
+        .groupBy("owner", "size", "items", "core_size")
         .count()
-        .withColumn("element", F.xxhash64("size", "items"))
-        .withColumn("load", 1 + whole_divide(F.size("items"), ITEMS_PER_LOAD))
     )
 
 
+def _as_elements(sets: DataFrame) -> DataFrame:
+    load = 1 + whole_divide(F.size("items"), ITEMS_PER_LOAD)
+    return sets.withColumns({"element": F.xxhash64("size", "items"), "load": load})
+
+
 def _compare_sets(left: pa.ListArray, right: pa.ListArray, is_open: np.ndarray, min_similarity: Fraction) -> Comparison:
     def by_profile(by_set: np.ndarray) -> np.ndarray:
         for axis, side in enumerate((left, right)):
@@ -142,19 +161,25 @@ def _compare_sets(left: pa.ListArray, right: pa.ListArray, is_open: np.ndarray,
                 by_set = np.maximum.reduceat(by_set, rows_of_values(side).searchsorted(np.arange(len(side))), axis)
         return by_set
 
-    def of_both(field: str) -> tuple[np.ndarray, np.ndarray]:
-        rows, columns = (side.flatten().field(field).to_numpy(zero_copy_only=False) for side in (left, right))
-        return rows[:, None], columns
+    def jaccard(common: np.ndarray) -> np.ndarray:
+        return common / (sets.field("size").to_numpy()[:, None] + others.field("size").to_numpy() - common)
 
-    common = overlaps(left.flatten().field("items"), right.flatten().field("items"))
-    similarities = common / (np.add(*of_both("size")) - common)
+    sets, others = left.flatten(), right.flatten()
+    similarities = jaccard(overlaps(sets.field("items"), others.field("items")))
     # Division rounds equal fractions alike, and unequal ones of these sizes lie too far apart to meet.
     is_match = (similarities >= float(min_similarity)) & is_open[rows_of_values(left)][:, rows_of_values(right)]
     scores = by_profile(similarities * is_match)
-    was_counted = by_profile(is_match & np.logical_and(*of_both("was_matched")))
+    was_counted = by_profile(jaccard(overlaps(_cores(sets), _cores(others))) >= float(min_similarity))
     return Comparison(scores, (scores > 0) & ~was_counted, is_match.any(axis=1))
 
 
+def _cores(sets: pa.StructArray) -> pa.ListArray:
+    items, sizes = sets.field("items"), sets.field("core_size").to_numpy()
+    firsts, rows = items.value_lengths().to_numpy().cumsum() - sizes, rows_of_values(items)
+    in_cores = items.flatten().filter(np.arange(len(rows)) >= firsts[rows])
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), in_cores)
+
+
 def match_scores(histories: DataFrame, tolerance: int, min_shared: int, min_share: Fraction) -> DataFrame:
     """Count who has nearly the same scores as each owner on most of the same items.
 

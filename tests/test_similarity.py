@@ -112,6 +112,32 @@ def test_near_copies_that_all_differ_are_counted_in_tiles(spark, tmp_path):
     assert written < 20 * users
 
 
+def test_copies_whose_details_a_few_others_share_are_proved_alike(spark, tmp_path, monkeypatch):
+    def measured(profiles, *arguments):
+        meetings.append(profiles.selectExpr("explode(keys)").groupBy("col").count().agg({"count": "max"}).first()[0])
+        return matching.count_matches(profiles, *arguments)
+
+    meetings, side, phrases = [], 142, len(TEMPLATE.split()) - 2
+    monkeypatch.setattr(similarity, "count_matches", measured)
+    users = side * side
+    source_dir = tickets_of(tmp_path, [TEMPLATE.format(*divmod(user, side)) for user in range(users)])
+    closest = [1, *[0] * (side - 1), *(user % side for user in range(side, users))]
+    expected = Counter((user, 1, users - 1, (phrases - 3) / (phrases + 3), closest[user]) for user in range(users))
+    assert rows_of(similar_tickets(spark, source_dir)) == expected
+    assert max(meetings) == side
+
+
+def test_copies_that_match_only_through_a_shared_detail(spark, tmp_path, monkeypatch):
+    """The cores prove the long tickets alike, but not the short ones. Most users have written several."""
+    monkeypatch.setattr(similarity, "CROWD", 60)
+    chance = random.Random(7)
+    bodies = [TEMPLATE.format(*chance.choices(range(30), k=2)).split()[:length] for length in [26, 26, 38, 41] * 150]
+    chance.shuffle(bodies)
+    tickets = [{"ticket_id": n, "user_id": n % 250, "body": " ".join(words)} for n, words in enumerate(bodies)]
+    source_dir = write_sources(tmp_path, support_tickets=tickets)
+    assert_matches_sql(similar_tickets(spark, source_dir), spec("similar_tickets"), source_dir)
+
+
 def test_a_user_with_a_third_of_the_tickets(spark, tmp_path):
     chance = random.Random(3)
     tickets = [
