@@ -41,7 +41,8 @@ def address_users(activity_log: DataFrame, lookups: DataFrame) -> DataFrame:
 @model(address_users, "contributors")
 def find_rings(uses: DataFrame, contributors: DataFrame) -> DataFrame:
     malicious = contributors.where(is_malicious()).select("user_id", F.lit(True).alias("malicious"))
-    members = materialize(connected_members(uses, "user_id", "ip_address").toDF("user_id", "ring_id"), "ring_members")
+    members = connected_members(uses, "user_id", "ip_address", shorten_first=True)
+    members = materialize(members.toDF("user_id", "ring_id"), "ring_members")
     rings = (
         members.join(malicious, "user_id", "left")
         .groupBy("ring_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName, as_column
 from crewledger.operators.joins import enrich
+from crewledger.operators.stars import as_stars
 from crewledger.operators.union import stack
 from crewledger.sources.scratch import materialize
 
@@ -49,10 +50,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return _merged_further(first, _merged_further(labels, smallest))
 
 
-def connected_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
-    """Each linked member with the smallest member that it is connected to as its ``component``."""
+def connected_members(memberships: DataFrame, member: str, group: str, *, shorten_first: bool = False) -> DataFrame:
+    """Each linked member with the smallest member that it is connected to as its ``component``.
+
+    Members that are whole numbers allow ``shorten_first``: each task joins up the links that it has, which saves steps.
+    """
     spokes = _shared(memberships, member, group).select(member, "_hub")
-    return connected_components(spokes).withColumnRenamed("node", member)
+    return connected_components(as_stars(spokes) if shorten_first else spokes).withColumnRenamed("node", member)
 
 
 def nearest_sources(memberships: DataFrame, member: str, group: str, sources: DataFrame) -> DataFrame:

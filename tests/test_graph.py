@@ -7,7 +7,7 @@ from collections.abc import Iterable
 import pytest
 
 from crewledger.marts.fraud.sharing import hops_to_malicious, shared_ip_rings
-from crewledger.operators import graph
+from crewledger.operators import graph, stars
 from crewledger.specs import spec
 from tests.support import rows_of, run_sql
 
@@ -58,8 +58,10 @@ def memberships() -> list[tuple]:
     return [*rows, *rows[:20], (7, "alone"), (7, "alone"), (8, None), (9, None), (None, "alone")]
 
 
-def test_components_are_complete(spark, memberships):
-    labelled = graph.connected_members(spark.createDataFrame(memberships, "who bigint, place string"), "who", "place")
+@pytest.mark.parametrize("shorten_first", [False, True])
+def test_components_are_complete(spark, memberships, shorten_first):
+    rows = spark.createDataFrame(memberships, "who bigint, place string")
+    labelled = graph.connected_members(rows, "who", "place", shorten_first=shorten_first)
     found = defaultdict(list)
     for member, component in labelled.collect():
         found[component].append(member)
@@ -67,6 +69,19 @@ def test_components_are_complete(spark, memberships):
     assert all(component == min(members) for component, members in found.items())
 
 
+def test_stars_keep_the_components_however_the_links_are_cut(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(stars, "LINKS_AT_ONCE", 20)
+    chance = random.Random(8)
+    links = [(chance.randrange(-150, 150), chance.randrange(-150, 150)) for _ in range(200)]
+    shortened = stars.as_stars(spark.createDataFrame([*links, (None, 1)], "a int, b int").coalesce(2)).collect()
+
+    def components(pairs: list[tuple]) -> set[frozenset[int]]:
+        return components_of(neighbours_of((end, number) for number, pair in enumerate(pairs) for end in pair))
+
+    assert components(shortened) == components(links)
+
+
 def test_a_long_chain_takes_far_fewer_steps_than_hops(spark, memberships, monkeypatch):
     labels, write = [], graph.materialize
     monkeypatch.setattr(graph, "materialize", lambda rows, label: labels.append(label) or write(rows, label))
