@@ -102,11 +102,13 @@ class _Neighbours:
         unresolved = F.col(self.name).isNull()
         local = rows.withColumns({self.name: self._neighbour.over(inside), "_at_cut": is_far_end})
         local = local.withColumn("_at_cut", unresolved | F.col("_at_cut")).where(F.col("_at_cut") | self.wanted)
-        # Both parts below must see the same cuts, which another sampling would not give.
-        local = materialize(local, "segments")
 
-        across = Window.partitionBy(*self.keys, "_at_cut").orderBy(
+        # The ends of a series meet in one lane. All other rows keep to theirs, so the cuts are sampled only once.
+        lanes = shuffle_partitions(rows)
+        lane = F.when(F.col("_at_cut"), F.hash("_at_cut", *self.keys)).otherwise(F.spark_partition_id())
+        laid = local.withColumn("_lane", F.pmod(lane, F.lit(lanes))).repartitionById(lanes, "_lane")
+        across = Window.partitionBy("_lane", "_at_cut", *self.keys).orderBy(
             *self.order, "_segment", unresolved.desc() if self.offset > 0 else unresolved.asc()
         )
-        ends = local.where("_at_cut").withColumn(self.name, F.coalesce(self.name, self._neighbour.over(across)))
-        return local.where("NOT _at_cut").unionByName(ends.where(self.wanted)).drop("_segment", "_at_cut")
+        resolved = laid.withColumn(self.name, F.coalesce(self.name, self._neighbour.over(across)))
+        return resolved.where(self.wanted).drop("_segment", "_at_cut", "_lane")
