@@ -14,6 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import compress, pairwise
 
 import numpy as np
@@ -23,7 +24,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.llm.arrays import as_lists, bounds_of, slices, small_batches, split_words
+from crewledger.llm.arrays import SLICE_BYTES, as_lists, bounds_of, slices, small_batches, split_words
 from crewledger.llm.columns import long_id, whole_text
 from crewledger.operators.joins import enrich
 from crewledger.sources.scratch import materialize
@@ -39,6 +40,9 @@ WORD_BATCH_BYTES = 2**23
 MAX_BROADCAST_WORD_BYTES = 64
 # Longer words are cut into runs of about this length wherever that changes no probability.
 RUN_BYTES = 256
+# A run that has no such place for this many blocks is worked out block by block, so many of them side by side.
+LONG_RUN_BLOCKS, BLOCK_BYTES, BLOCKS_AT_ONCE = 16, 512, 128
+NO_PIECE, FILLER = -1, -2
 LOG10_E = math.log10(math.e)
 
 
@@ -69,10 +73,13 @@ def score_documents(
     """One row per input row with the log10 probability of its whole text under two models.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token. ``score`` is the
-    subword model's marginal probability. ``base_score`` is that of a word model with add-one smoothing, for
-    comparison. ``n_tokens`` counts the tokens, ``n_known`` those seen in training, and ``train_tokens`` all training
-    tokens. A null or empty text is just its end token. Rows with null or repeated ids are scored like any other, and
-    every row counts in training. Without training rows the vocabulary's weights stand. No rows give no rows.
+    subword model's marginal probability, and ``vocabulary_score`` the same under the weights as they were given.
+    ``base_score`` is that of a word model with add-one smoothing, for comparison. ``n_tokens`` counts the tokens,
+    ``n_known`` those seen in training, and ``train_tokens`` all training tokens.
+
+    A null or empty text is just its end token. A word of any length is scored whole, in stretches. Rows with null or
+    repeated ids are scored like any other, and every row counts in training. Without training rows the vocabulary's
+    weights stand. Other columns are not looked at, and no rows give no rows.
 
     Args:
         piece_weights: see ``read_piece_weights``. Single bytes that it lacks get its smallest weight.
@@ -88,13 +95,14 @@ def score_documents(
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     train_tokens, train_types = total + ends, distinct + (ends > 0)
 
-    lattice_score, end_score = _fit(words, ends, piece_weights, em_steps)
+    trie, prior = _prior(piece_weights)
+    models = {"score": _fit(words, ends, trie, prior, em_steps), "vocabulary_score": np.log(prior)}
     terms = words.select(
         "text",
         "count",
         (F.col("count") > 0).cast("double").alias("known"),
         F.log10(F.col("count") + 1).alias("log_count"),
-        lattice_score.alias("log_probability"),
+        *(_lattice_score(trie, log_weights).alias(name) for name, log_weights in models.items()),
     )
     sums = _sum_per_row(rows.drop("is_training"), materialize(terms, "word_scores"), broadcast_words)
     tokens = F.col("words") + 1
@@ -105,7 +113,7 @@ def score_documents(
         (F.col("known").cast("long") + int(ends > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         base_score.alias("base_score"),
-        (F.col("log_probability") + end_score).alias("score"),
+        *((F.col(name) + float(log_weights[-1] * LOG10_E)).alias(name) for name, log_weights in models.items()),
     )
 
 
@@ -115,6 +123,7 @@ class PieceTrie:
 
     keys: np.ndarray
     piece_of_edge: np.ndarray
+    longest: int
 
     @classmethod
     def of(cls, pieces: list[bytes]) -> "PieceTrie":
@@ -122,7 +131,7 @@ class PieceTrie:
         nodes = {prefix: n for n, prefix in enumerate(sorted(prefixes, key=lambda prefix: (len(prefix), prefix)))}
         numbers = {piece: n for n, piece in enumerate(pieces)}
         edges = [(256 * nodes[prefix[:-1]] + prefix[-1], numbers.get(prefix, -1)) for prefix in nodes if prefix]
-        return cls(*np.array(edges).T.copy())
+        return cls(*np.array(edges).T.copy(), max(map(len, pieces)))
 
     def matches(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length from 1, the last byte and the number of every piece of that length in ``data``."""
@@ -138,13 +147,19 @@ class PieceTrie:
 
     def independent_runs(self, word: bytes) -> list[bytes]:
         """Cut a word at places that no piece spans. Every segmentation has them, so probabilities multiply."""
-        is_free = np.ones(len(word), bool)
-        for length, (ends, _) in enumerate(self.matches(np.frombuffer(word + b"\n", np.uint8)), 1):
+        margin, cuts_in = b"\n" * self.longest, lru_cache(maxsize=32)(self._cuts)
+        padded, width = margin + word + margin, SLICE_BYTES + 2 * self.longest
+        cuts = [at + cut for at in range(0, len(word), SLICE_BYTES) for cut in cuts_in(padded[at : at + width])]
+        return [word[start:end] for start, end in pairwise([*cuts, len(word)])]
+
+    def _cuts(self, window: bytes) -> list[int]:
+        """Where to cut a stretch that is given with a margin of the longest piece on either side."""
+        is_free = np.ones(len(window), bool)
+        for length, (ends, _) in enumerate(self.matches(np.frombuffer(window + b"\n", np.uint8)), 1):
             for inside in range(length - 1):
                 is_free[ends - inside] = False
-        free = np.flatnonzero(is_free)
-        cuts = free[np.diff(free // RUN_BYTES, prepend=-1) > 0]
-        return [word[start:end] for start, end in pairwise([*cuts.tolist(), len(word)])]
+        free = np.flatnonzero(is_free[self.longest : -self.longest])
+        return free[np.diff(free // RUN_BYTES, prepend=-1) > 0].tolist()
 
 
 class Lattices:
@@ -188,6 +203,72 @@ class Lattices:
             yield origins[finished:] + direction * step
 
 
+class BlockedLattice:
+    """The lattice of one long run that pieces span everywhere, such as a ruled line or a gene sequence.
+
+    The forward values at the end of a block are a linear function of the last few before its start. The matrices of
+    these functions are worked out side by side, once for equal blocks, and the recursion then takes one step per block.
+    Line breaks, which count as pieces of probability 1 here, fill up the last block.
+    """
+
+    def __init__(self, run: bytes, trie: PieceTrie, log_weights: np.ndarray):
+        padded, width = b"\n" * trie.longest + run + b"\n" * BLOCK_BYTES, trie.longest + BLOCK_BYTES
+        kinds: dict[bytes, int] = {}
+        self._blocks = [kinds.setdefault(padded[at : at + width], len(kinds)) for at in range(0, len(run), BLOCK_BYTES)]
+        windows, self._trie = list(kinds), trie
+        self._groups = [windows[first : first + BLOCKS_AT_ONCE] for first in range(0, len(windows), BLOCKS_AT_ONCE)]
+        self._piece_count, self._log_weights = len(log_weights), np.append(log_weights, [0, -np.inf])
+        self._reach = max(self._pieces(group).shape[1] for group in self._groups)
+        lasts = [self._forward(self._pieces(group))[-self._reach :].copy() for group in self._groups]
+        self._transfers = np.concatenate([last.transpose(2, 0, 1) for last in lasts])
+
+        self._states = np.full((len(self._blocks) + 1, self._reach), -np.inf)
+        self._states[0, -1] = 0
+        for number, kind in enumerate(self._blocks):
+            self._states[number + 1] = np.logaddexp.reduce(self._transfers[kind] + self._states[number], axis=1)
+        self.log_probabilities = self._states[-1, -1:]
+
+    def expected_pieces(self, counts: np.ndarray) -> np.ndarray:
+        """How often each piece is used if the run occurs ``counts`` times."""
+        outside, expected = self._outside() + np.log(counts) - self.log_probabilities, np.zeros(self._piece_count)
+        for number, pieces in enumerate(map(self._pieces, self._groups)):
+            forward, uses = self._forward(pieces), np.zeros(pieces.shape)
+            backward = np.full_like(forward, -np.inf)
+            backward[-self._reach :] = outside[number * BLOCKS_AT_ONCE :][:BLOCKS_AT_ONCE].transpose(1, 2, 0)
+            for at, ending in reversed(list(enumerate(pieces, self._reach))):
+                starts, onward = slice(at - len(ending), at), self._log_weights[ending][:, None] + backward[at]
+                uses[at - self._reach] = np.exp(forward[starts] + onward).sum(axis=1)
+                backward[starts] = np.logaddexp(backward[starts], onward)
+            expected += np.bincount(pieces[pieces >= 0], uses[pieces >= 0], len(expected))
+        return expected
+
+    def _outside(self) -> np.ndarray:
+        """For each kind of block and each way out of it and into it, the weight of all the rest of the run."""
+        outside, after = np.full_like(self._transfers, -np.inf), self._states[0]
+        for kind, before in zip(reversed(self._blocks), self._states[-2::-1], strict=True):
+            outside[kind] = np.logaddexp(outside[kind], after[:, None] + before)
+            after = np.logaddexp.reduce(self._transfers[kind] + after[:, None])
+        return outside
+
+    def _pieces(self, windows: list[bytes]) -> np.ndarray:
+        """The pieces in some blocks, by their last byte, by their length from the longest down, and by block."""
+        data = np.frombuffer(b"\n".join([*windows, b""]), np.uint8)
+        arcs = {length: found for length, found in enumerate(self._trie.matches(data), 1) if len(found[0])}
+        table = np.full((max(arcs), len(data)), NO_PIECE, np.int32)
+        for length, (ends, pieces) in arcs.items():
+            table[-length, ends] = pieces
+        table[-1, data == ord("\n")] = FILLER
+        return table.reshape(len(table), len(windows), -1)[:, :, self._trie.longest : -1].transpose(2, 0, 1).copy()
+
+    def _forward(self, pieces: np.ndarray) -> np.ndarray:
+        """The forward values by place, by the place before the block that the paths come from, and by block."""
+        forward = np.full((self._reach + len(pieces), self._reach, pieces.shape[2]), -np.inf)
+        forward[np.diag_indices(self._reach)] = 0
+        for at, ending in enumerate(pieces, self._reach):
+            forward[at] = np.logaddexp.reduce(forward[at - len(ending) : at] + self._log_weights[ending][:, None])
+        return forward
+
+
 def word_log_probabilities(words: pa.Array, trie: PieceTrie, log_weights: np.ndarray) -> np.ndarray:
     """The natural logarithm of each word's probability, summed over its segmentations."""
     totals = np.zeros(len(words))
@@ -202,7 +283,9 @@ def piece_uses(words: pa.Array, counts: np.ndarray, trie: PieceTrie, log_weights
     return sum(lattices.expected_pieces(counts[owners]) for owners, lattices in sliced)
 
 
-def _word_lattices(words: pa.Array, trie: PieceTrie, log_weights: np.ndarray) -> Iterator[tuple[np.ndarray, Lattices]]:
+def _word_lattices(
+    words: pa.Array, trie: PieceTrie, log_weights: np.ndarray
+) -> Iterator[tuple[np.ndarray, Lattices | BlockedLattice]]:
     """The words' runs in slices, with the word that each belongs to. Text without spaces thus takes few steps."""
     spaced = [b" " + word for word in words.cast(pa.binary()).to_pylist()]
     is_long = pc.binary_length(words).to_numpy() > RUN_BYTES
@@ -210,27 +293,39 @@ def _word_lattices(words: pa.Array, trie: PieceTrie, log_weights: np.ndarray) ->
     for number in np.flatnonzero(is_long).tolist():
         runs += trie.independent_runs(spaced[number])
         owners += [number] * (len(runs) - len(owners))
-    all_runs = pa.array(runs, pa.binary())
-    return ((np.array(owners[rows]), Lattices(all_runs[rows], trie, log_weights)) for rows in slices(all_runs))
+    is_short, owners = np.fromiter(map(len, runs), np.int64) <= LONG_RUN_BLOCKS * BLOCK_BYTES, np.array(owners)
+    short_runs, their_owners = pa.array(compress(runs, is_short.tolist()), pa.binary()), owners[is_short]
+    for rows in slices(short_runs):
+        yield their_owners[rows], Lattices(short_runs[rows], trie, log_weights)
+    for number in np.flatnonzero(~is_short):
+        yield owners[[number]], BlockedLattice(runs[number], trie, log_weights)
 
 
-def _fit(words: DataFrame, ends: int, piece_weights: Mapping[bytes, float], em_steps: int) -> tuple[Column, float]:
-    """The log10 probability of the word in ``text``, and that of the end, which is one more piece after the others."""
+def _prior(piece_weights: Mapping[bytes, float]) -> tuple[PieceTrie, np.ndarray]:
+    """The pieces that words can hold, and their probabilities. The end of a text is one more piece after the others."""
     fallback = {bytes([byte]): min(piece_weights.values()) for byte in range(256)}
     usable = {piece: w for piece, w in {**fallback, **piece_weights}.items() if PIECE_OF_A_WORD.fullmatch(piece)}
     prior = np.array([*usable.values(), np.mean(list(usable.values()))])
-    prior /= prior.sum()
-    trie, log_weights = PieceTrie.of(list(usable)), np.log(prior)
+    return PieceTrie.of(list(usable)), prior / prior.sum()
+
+
+def _fit(words: DataFrame, ends: int, trie: PieceTrie, prior: np.ndarray, em_steps: int) -> np.ndarray:
+    log_weights = np.log(prior)
     for _ in range(em_steps):
         counts = _expected_pieces(words.where("count > 0"), trie, log_weights) + PRIOR_PIECES * prior
         counts[-1] += ends
         log_weights = np.log(counts / counts.sum())
+    return log_weights
+
+
+def _lattice_score(trie: PieceTrie, log_weights: np.ndarray) -> Column:
+    """The log10 probability of the word in ``text``."""
 
     @F.arrow_udf("double")
     def lattice_score(texts: pa.Array) -> pa.Array:
         return pa.array(word_log_probabilities(texts, trie, log_weights) * LOG10_E)
 
-    return lattice_score("text"), float(log_weights[-1] * LOG10_E)
+    return lattice_score("text")
 
 
 def _expected_pieces(words: DataFrame, trie: PieceTrie, log_weights: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from crewledger.llm import lattice
 from crewledger.llm.columns import in_fold
 from crewledger.llm.lattice import PieceTrie, piece_uses, read_piece_weights, score_documents, word_log_probabilities
 from crewledger.llm.queries import document_likelihoods, read_table
-from tests.llm.corpora import ODD_DOCUMENTS, documents_of, words_of
+from tests.llm.corpora import ODD_DOCUMENTS, documents_of, peak_memory, words_of
 
 WEIGHTS = {b" ": 0.1, b"a": 0.2, b"b": 0.1, b" a": 0.15, b"ab": 0.2, b"aba": 0.1, b" abab": 0.05, "é".encode(): 0.1}
 
@@ -27,10 +27,19 @@ def segmentations(word: bytes, pieces: dict) -> Iterator[list[bytes]]:
             yield from ([piece, *rest] for rest in segmentations(word[len(piece) :], pieces))
 
 
-@pytest.mark.parametrize("run_bytes", [1, 3, 256])
-def test_the_recursions_equal_a_sum_over_all_segmentations(run_bytes, monkeypatch):
-    monkeypatch.setattr(lattice, "RUN_BYTES", run_bytes)
-    words, counts = ["abab", "a", "babaababa", "éab", "bb", "ababbéabaaéébab"], np.array([3, 1, 2, 5, 1, 4])
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        *({"RUN_BYTES": run_bytes} for run_bytes in (1, 3, 256)),
+        {"RUN_BYTES": 2, "SLICE_BYTES": 3},
+        *({"LONG_RUN_BLOCKS": 0, "BLOCK_BYTES": block_bytes, "BLOCKS_AT_ONCE": 2} for block_bytes in (1, 3, 7, 64)),
+        {"RUN_BYTES": 4, "LONG_RUN_BLOCKS": 2, "BLOCK_BYTES": 2},
+    ],
+)
+def test_the_recursions_equal_a_sum_over_all_segmentations(sizes, monkeypatch):
+    for name, size in sizes.items():
+        monkeypatch.setattr(lattice, name, size)
+    words, counts = ["abab", "a", "babaababa", "éab", "bb", "ababbéabaaéébab", "ab" * 9], np.array([3, 1, 2, 5, 1, 4, 2])
     probabilities, uses = [], Counter()
     for word, count in zip(words, counts, strict=True):
         ways = [(math.prod(map(WEIGHTS.get, way)), way) for way in segmentations(f" {word}".encode(), WEIGHTS)]
@@ -51,6 +60,28 @@ def test_text_without_spaces_falls_into_short_runs():
         assert b"".join(runs) == word and max(map(len, runs)) < 2 * lattice.RUN_BYTES
 
 
+@pytest.fixture(scope="module")
+def real_model() -> tuple[PieceTrie, np.ndarray]:
+    trie, prior = lattice._prior(read_piece_weights())
+    return trie, np.log(prior)
+
+
+def test_blocks_give_what_the_plain_recursion_does(real_model, monkeypatch):
+    words = pa.array(["=" * 12_345, "".join(random.Random(1).choices("acgt", k=20_000)), "short", "abc" * 4000])
+
+    def worked_out() -> np.ndarray:
+        return np.append(word_log_probabilities(words, *real_model), piece_uses(words, np.arange(1, 5), *real_model))
+
+    in_blocks = worked_out()
+    monkeypatch.setattr(lattice, "LONG_RUN_BLOCKS", 1000)
+    np.testing.assert_allclose(in_blocks, worked_out(), rtol=1e-6)
+
+
+def test_a_very_long_ruled_line_takes_a_few_times_its_size(real_model):
+    line = "=" * 10_000_000
+    assert peak_memory(lambda: piece_uses(pa.array([line]), np.ones(1), *real_model)) < 6 * len(line)
+
+
 def test_a_text_is_as_likely_as_its_words_and_its_end():
     pieces = {bytes([byte]): 0.05 for byte in range(256) if not bytes([byte]).isspace()} | WEIGHTS
     end = sum(pieces.values()) / len(pieces)
@@ -87,6 +118,8 @@ def test_learning_makes_held_out_documents_more_likely(spark, sample_dir):
     assert {row.train_tokens for row in learned} == {sum(row.n_tokens for row in learned if not row.held_out)}
     unlearned = score_documents(read_table(spark, sample_dir).where(in_fold(7, 2)), read_piece_weights(), em_steps=0)
     assert 0.7 * unlearned.agg(F.sum("score")).first()[0] < sum(row.score for row in learned if row.held_out) < 0
+    as_given = {row.doc_id: row.vocabulary_score for row in learned if row.held_out}
+    assert as_given == pytest.approx(dict(unlearned.select("doc_id", "score").collect()))
 
 
 def test_no_rows_and_no_training_rows(no_documents):
