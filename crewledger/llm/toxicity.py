@@ -142,8 +142,13 @@ class _Tokens(NamedTuple):
     stems: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "_Tokens":
-        return cls(*map(np.concatenate, zip(*cls.by_stretch(texts), strict=True)))
+    def once_per_stretch(cls, texts: pa.Array) -> "_Tokens":
+        """Every word of every text, but without its repeats within a stretch."""
+        kept = []
+        for tokens in cls.by_stretch(texts):
+            firsts = np.unique(tokens.words + tokens.rows, return_index=True)[1]
+            kept.append([column[firsts] for column in tokens])
+        return cls(*map(np.concatenate, zip(*kept, strict=True)))
 
     @classmethod
     def by_stretch(cls, texts: pa.Array) -> Iterator["_Tokens"]:
@@ -170,28 +175,32 @@ class _Tokens(NamedTuple):
 
 def _weights(examples: DataFrame) -> DataFrame:
     """Each example's ``doc_id`` and label, with one over its number of copies as ``weight``."""
-
-    def min_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            tokens = _Tokens.of(batch["text"])
-            hashes = words = tokens.words.view(np.uint64)
-            for step in (1, 2):
-                hashes = scramble(hashes) + np.roll(words, step) * (np.roll(tokens.rows, step) == tokens.rows)
-            rows, starts = np.unique(tokens.rows, return_index=True)
-            for _ in range(COPY_HASHES):
-                hashes = scramble(hashes)
-                minima = np.minimum.reduceat(hashes, starts).view(np.int64)
-                yield batch.select(["doc_id", "toxic"]).take(rows).append_column("hash", minima)
-
-    hashed = materialize(examples.mapInArrow(min_hashes, "doc_id long, toxic boolean, hash long"), "example_hashes")
+    hashed = materialize(examples.mapInArrow(_min_hashes, "doc_id long, toxic boolean, hash long"), "example_hashes")
     counted = enrich(hashed, hashed.groupBy("hash", "toxic").count(), ["hash", "toxic"], "inner")
     return counted.groupBy("doc_id", "toxic").agg((1 / F.max("count")).alias("weight"))
 
 
+def _min_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The least hashes of each text's trigrams. The last two tokens of a stretch are carried into the next."""
+    for batch in small_batches(batches):
+        minima, has_token = np.full((COPY_HASHES, len(batch)), 2**64 - 1, np.uint64), np.zeros(len(batch), bool)
+        words, rows = np.zeros(2, np.uint64), np.full(2, -1)
+        for tokens in _Tokens.by_stretch(batch["text"]):
+            words, rows = np.append(words[-2:], tokens.words.view(np.uint64)), np.append(rows[-2:], tokens.rows)
+            hashes = words[2:]
+            for earlier in (slice(1, -1), slice(0, -2)):
+                hashes = scramble(hashes) + words[earlier] * (rows[earlier] == tokens.rows)
+            has_token[tokens.rows] = True
+            for least in minima:
+                np.minimum.at(least, tokens.rows, hashes := scramble(hashes))
+        for least in minima.view(np.int64):
+            yield batch.select(["doc_id", "toxic"]).append_column("hash", least).filter(has_token)
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The weight of the toxic and of the clean texts that hold each word. A stem gets the sum of its words'."""
     for batch in small_batches(batches, COUNT_BATCH_BYTES):
-        tokens, weights = _Tokens.of(batch["text"]), batch["weight"].to_numpy()
+        tokens, weights = _Tokens.once_per_stretch(batch["text"]), batch["weight"].to_numpy()
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         words = pa.array(tokens.words).dictionary_encode()
         codes, stems = words.indices.to_numpy().astype(np.int64), np.empty(len(words.dictionary), np.int64)

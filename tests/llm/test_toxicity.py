@@ -141,6 +141,28 @@ def test_a_very_long_text_takes_a_few_times_its_size(model):
     assert peak_memory(lambda: toxicity._segments(texts, model, nothing)) < 3 * len(text)
 
 
+def examples_of(texts: list[str]) -> list[pa.RecordBatch]:
+    rows = [{"doc_id": n, "text": text, "toxic": n % 2 == 0, "weight": 1.0} for n, text in enumerate(texts)]
+    return [pa.RecordBatch.from_pylist(rows)]
+
+
+@pytest.mark.parametrize("step", [toxicity._min_hashes, toxicity._count_features])
+def test_learning_from_a_very_long_text_takes_a_few_times_its_size(step):
+    text = f"{harmless(random.Random(7), 1000)} grobnik " * 4000
+    examples = examples_of([text])
+    assert peak_memory(lambda: list(step(examples))) < 3 * len(text)
+
+
+def test_a_copy_is_recognised_whatever_stands_beside_it_and_wherever_it_is_cut(monkeypatch):
+    def hashes_of_last(texts: list[str]) -> list[int]:
+        return [batch["hash"][-1].as_py() for batch in toxicity._min_hashes(examples_of(texts))]
+
+    text = harmless(random.Random(8), 5)
+    alone = hashes_of_last([text])
+    monkeypatch.setattr(toxicity, "SLICE_BYTES", 4)
+    assert hashes_of_last(["other words", "", "1 + 2 + 3", text]) == alone
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     rows = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").collect()
