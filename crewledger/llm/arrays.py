@@ -64,16 +64,3 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
-
-
-def local_components(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct nodes of some links in ascending order, and the smallest node that each is connected to."""
-    nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        ends = roots[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return nodes, nodes[roots]

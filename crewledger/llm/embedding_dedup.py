@@ -17,12 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.arrays import as_lists, local_components
+from crewledger.llm.arrays import as_lists
 from crewledger.llm.columns import long_id
 from crewledger.llm.sampling import bounded_sample
 from crewledger.llm.vectors import as_matrix, is_usable, squared_distances, unit_rows
 from crewledger.operators.graph import connected_components
 from crewledger.operators.joins import broadcast_if_few, enrich
+from crewledger.operators.stars import local_components
 from crewledger.operators.tiles import compare_in_tiles
 from crewledger.sources.scratch import materialize
 

@@ -27,11 +27,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.arrays import as_lists, bounds_of, local_components, ranges, scramble, small_batches, split_words
+from crewledger.llm.arrays import as_lists, bounds_of, ranges, scramble, small_batches, split_words
 from crewledger.llm.columns import long_id, whole_text
 from crewledger.operators.dedupe import keep_first
 from crewledger.operators.graph import connected_components, connected_members
 from crewledger.operators.joins import broadcast_if_few, enrich
+from crewledger.operators.stars import local_components
 from crewledger.operators.tiles import compare_in_tiles
 from crewledger.sources.scratch import materialize
 

@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crewledger.llm.arrays import joined_lower, letters_of, local_components, slices, split_words
+from crewledger.llm.arrays import joined_lower, letters_of, slices, split_words
 from crewledger.llm.spans import redact
+from crewledger.operators.stars import local_components
 from crewledger.operators.tiles import compare_in_tiles
 from tests.llm.corpora import smallest_connected, words_of
 from tests.support import rows_of
