@@ -22,19 +22,18 @@ def recount_hours(counts: StoredTable, logins: DataFrame, number: int | None) ->
     and a batch reads and rewrites only the days of its own rows.
     """
     seen, arrived = counts.companion(SEEN_LOGINS), materialize(logins.distinct(), "arrived_logins")
-    day = period_number("day", "hour_start")
+    day, known = period_number("day", "hour_start"), arrived
+    if seen.exists():
+        touched = arrived.select("hour_start").distinct()
+        known = seen.read_partitions_of(arrived, day).join(touched, "hour_start", "left_semi")
+        known = known.unionByName(arrived).distinct()
     seen.upsert(arrived, ["log_id"], day, delivery=number)
 
     business_date = F.to_date(wall_time("hour_start", BUSINESS_ZONE)).alias("business_date")
-    hours = (
-        seen.read_partitions_of(arrived, day)
-        .join(arrived.select("hour_start").distinct(), "hour_start", "left_semi")
-        .groupBy("hour_start", business_date)
-        .agg(
-            F.count("*").alias("logins"),
-            F.count_if("failed").alias("failed_logins"),
-            F.count_distinct("user_id").alias("user_count"),
-        )
+    hours = known.groupBy("hour_start", business_date).agg(
+        F.count("*").alias("logins"),
+        F.count_if("failed").alias("failed_logins"),
+        F.count_distinct("user_id").alias("user_count"),
     )
     counts.upsert(hours, ["hour_start"], period_number("month", "hour_start"), delivery=number)
 
