@@ -6,6 +6,7 @@ and each member walks the list until the bound proves that nothing later can ent
 
 The candidates lie in cells of similar direction, and each cell holds its own part of every list. An anchor walks the
 part in its home cell first. It takes the scores that are then to be beaten only to the cells whose bound reaches them.
+No bound can tell copies of a vector apart, so the lists hold only as many of them as a result has room for.
 """
 
 import math
@@ -88,7 +89,7 @@ def mine_hard_negatives(
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     rows = embeddings.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite)
     rows = rows.select(long_id("vec_id"), "label", "embedding", holds(is_anchor).alias("is_anchor"))
-    index = _Index.build(rows, scale, layout, scored_pairs)
+    index = _Index.build(rows, scale, max(positives + 1, negatives), layout, scored_pairs)
 
     any_score = index.anchors.select(F.col("vec_id").alias("anchor_id"), F.col("vec_id").alias("wish"))
     any_score = any_score.withColumns({"low": F.lit(LOWEST), "high": F.lit(HIGHEST)})
@@ -149,7 +150,7 @@ class _Cells(NamedTuple):
 
 @dataclass(frozen=True)
 class _Index:
-    """All rows with their ``cell``, and the anchors with their home ``cell`` and their ``cluster``."""
+    """The candidate rows with their ``cell``, and the anchors with their home ``cell`` and their ``cluster``."""
 
     rows: DataFrame
     anchors: DataFrame
@@ -159,7 +160,9 @@ class _Index:
     scored_pairs: Accumulator | None
 
     @classmethod
-    def build(cls, rows: DataFrame, scale: int, layout: Layout, scored_pairs: Accumulator | None) -> "_Index":
+    def build(
+        cls, rows: DataFrame, scale: int, useful_copies: int, layout: Layout, scored_pairs: Accumulator | None
+    ) -> "_Index":
         largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
         sizes = rows.agg(F.count("*"), F.count_if("is_anchor"), F.max(F.size("embedding")), F.max(largest))
         row_count, anchor_count, width, largest = sizes.first()
@@ -187,8 +190,9 @@ class _Index:
         lot = F.xxhash64("cluster", F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("count") / PARTY)))
         anchors = anchors.join(F.broadcast(anchors.groupBy("cluster").count()), "cluster").withColumn("lot", lot)
         shared = ["vec_id", "label", "codes", "cell"]
-        rows, anchors = placed.select(*shared, F.col("vec_id").alias("lot")), anchors.select(*shared, "lot", "cluster")
-        return cls(rows, materialize(anchors, "anchors"), codes, cells, cluster_centres, scored_pairs)
+        rows = _first_copies(placed.select(*shared), useful_copies).withColumn("lot", F.col("vec_id"))
+        anchors = materialize(anchors.select(*shared, "lot", "cluster"), "anchors")
+        return cls(rows, anchors, codes, cells, cluster_centres, scored_pairs)
 
     def search(self, wishes: DataFrame, count: int, same_label: bool) -> DataFrame:
         """For each ``WISH``, the best rows with a score from ``low`` to ``high``, as ``HITS`` with their ``rank``."""
@@ -253,6 +257,14 @@ def _place(rows: DataFrame, codes: _Codes, cell_centres: Broadcast, cluster_cent
     return rows.withColumn("label", F.col("label").cast("string")).mapInArrow(place, schema)
 
 
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Rows with one label and equal codes tie for every anchor, so only those with the smallest ids can be chosen."""
+    if rows.groupBy(F.xxhash64("label", "codes")).count().where(F.col("count") > count).isEmpty():
+        return rows
+    copy = F.row_number().over(Window.partitionBy("label", "codes").orderBy("vec_id"))
+    return materialize(rows.withColumn("copy", copy).where(F.col("copy") <= count).drop("copy"), "first_copies")
+
+
 def _ranked(hits: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*WISH).orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= count)

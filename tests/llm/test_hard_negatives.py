@@ -79,6 +79,21 @@ def test_clustered_vectors_are_mostly_never_scored(spark):
     assert scored.value < 0.1 * 2 * 120 * 6000
 
 
+def test_the_work_on_groups_of_copies_does_not_grow_with_their_size(spark):
+    originals = [[1.0, 0.0], [0.8, 0.3], [0.5, 0.5], [0.5, 0.5]]
+    embeddings = frame_of(spark, originals * 1000, [0, 1, 2, 0] * 1000)
+    scored = spark.sparkContext.accumulator(0)
+    assert assert_exact(embeddings, 33, scored_pairs=scored)
+    searches, anchors, useful_copies = 2, len(range(0, 4000, 33)), 10
+    assert scored.value <= searches * anchors * useful_copies * len(originals)
+
+
+def test_an_anchor_does_not_use_up_one_of_its_own_copies(spark):
+    embeddings = frame_of(spark, [[1.0]] * 9 + [[0.5]] * 9, [0] * 9 + [1] * 9)
+    mined = mine_hard_negatives(embeddings, F.col("vec_id") == 0, positives=2, negatives=1)
+    assert sorted(mined.select("positive_id", "negative_id").collect()) == [(1, 9), (2, 9)]
+
+
 def test_odd_rows(spark):
     rows = [
         (0, [0.5, 0.5], 0), (0, [0.5, 0.5], 0), (1, [0.5, 0.4, 0.3], 0), (1, [9.0], 1), (2, [0.0, 0.0], 1), (3, [], 1),
