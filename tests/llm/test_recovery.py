@@ -8,7 +8,16 @@ from crewledger.llm import queries
 from tests.support import lose_every_other_shuffle_file
 
 
-@pytest.mark.parametrize("query", [queries.embedding_neighbours, queries.packed_pieces, queries.source_mix])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.embedding_neighbours,
+        queries.packed_pieces,
+        queries.source_mix,
+        queries.document_shards,
+        queries.token_alignment_report,
+    ],
+)
 def test_results_survive_the_loss_of_shuffle_files(spark, sample_dir, tmp_path, configure, query):
     for table in ("documents", "embeddings"):
         queries.read_table(spark, sample_dir, table).repartition(4).write.parquet(str(tmp_path / f"{table}.parquet"))
