@@ -77,28 +77,21 @@ class ShardTree:
 
     def shard_of(self, key: ColumnOrName) -> Column:
         """The shard of a key, which counts by its text, so ids of any width agree. Null is a key like any other."""
+        root = self._root()
 
         @F.arrow_udf("int")
         def place(hashes: pa.Array) -> pa.Array:
-            return pa.array(self.place(hashes.to_numpy().view(np.uint64)))
+            return pa.array(root.place(hashes.to_numpy().view(np.uint64)))
 
         # Unless the shard is known to be filled, a join on it tests it for null in a second Python worker per task.
         return F.coalesce(place(_hash_of(key)), F.lit(REFUSED))
 
     def place(self, hashes: np.ndarray) -> np.ndarray:
         """The shards of some unsigned 64-bit hashes."""
-        root = _Node.over([shard for shard in self.shards if shard.weight])
-        tickets = np.repeat(hashes[:, None], len(root.children), axis=1)
-        times, placed = _wait(tickets, root.seeds) / root.weights, np.full(len(hashes), REFUSED, np.int32)
-        pending = np.arange(len(hashes))
-        while len(pending):
-            regions = times[pending].argmin(axis=1)
-            placed[pending] = root.hand_down(tickets[pending, regions], regions)
-            refused = placed[pending] == REFUSED
-            pending, regions = pending[refused], regions[refused]
-            tickets[pending, regions] = scramble(tickets[pending, regions] + np.uint64(1))
-            times[pending, regions] += _wait(tickets[pending, regions], root.seeds[regions]) / root.weights[regions]
-        return placed
+        return self._root().place(hashes)
+
+    def _root(self) -> "_Node":
+        return _Node.over([shard for shard in self.shards if shard.weight])
 
 
 class _Node(NamedTuple):
@@ -120,6 +113,20 @@ class _Node(NamedTuple):
             [cls.over(group, child) for child, group in below.items()],
         )
 
+    def place(self, hashes: np.ndarray) -> np.ndarray:
+        """Descend from the root until every key has reached a shard that takes it."""
+        tickets = np.repeat(hashes[:, None], len(self.children), axis=1)
+        times, placed = _wait(tickets, self.seeds) / self.weights, np.full(len(hashes), REFUSED, np.int32)
+        pending = np.arange(len(hashes))
+        while len(pending):
+            regions = times[pending].argmin(axis=1)
+            placed[pending] = self.hand_down(tickets[pending, regions], regions)
+            refused = placed[pending] == REFUSED
+            pending, regions = pending[refused], regions[refused]
+            tickets[pending, regions] = scramble(tickets[pending, regions] + np.uint64(1))
+            times[pending, regions] += _wait(tickets[pending, regions], self.seeds[regions]) / self.weights[regions]
+        return placed
+
     def descend(self, tickets: np.ndarray) -> np.ndarray:
         return self.hand_down(tickets, (_wait(tickets[:, None], self.seeds) / self.weights).argmin(axis=1))
 

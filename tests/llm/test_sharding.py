@@ -1,10 +1,13 @@
 import math
 import zlib
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from crewledger.llm.arrays import scramble
@@ -134,3 +137,11 @@ def test_equal_texts_stay_together_when_the_text_is_the_key(spark):
 
 def test_no_rows_give_empty_shards(no_documents, output_dir):
     assert set(rows_of(write_shards(no_documents, UNEVEN, output_dir), "rows")) == {(0,)}
+
+
+def test_placing_needs_no_copy_of_the_library_on_the_executors(monkeypatch):
+    shipped = []
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda function: shipped.append(function) or F.abs)
+    ShardTree.regular(3).shard_of("doc_id")
+    program = "import pickle, sys; sys.modules['crewledger'] = None; (place,) = pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(shipped), check=True)
