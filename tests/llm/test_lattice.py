@@ -39,7 +39,8 @@ def segmentations(word: bytes, pieces: dict) -> Iterator[list[bytes]]:
 def test_the_recursions_equal_a_sum_over_all_segmentations(sizes, monkeypatch):
     for name, size in sizes.items():
         monkeypatch.setattr(lattice, name, size)
-    words, counts = ["abab", "a", "babaababa", "éab", "bb", "ababbéabaaéébab", "ab" * 9], np.array([3, 1, 2, 5, 1, 4, 2])
+    words = ["abab", "a", "babaababa", "éab", "bb", "ababbéabaaéébab", "ab" * 9]
+    counts = np.array([3, 1, 2, 5, 1, 4, 2])
     probabilities, uses = [], Counter()
     for word, count in zip(words, counts, strict=True):
         ways = [(math.prod(map(WEIGHTS.get, way)), way) for way in segmentations(f" {word}".encode(), WEIGHTS)]
