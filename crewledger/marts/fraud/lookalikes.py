@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.numbers import or_zero
 from crewledger.functions.text import ASCII_SEPARATORS, ascii_digits, ascii_lower, without_separators
-from crewledger.operators.edits import count_similar_strings
+from crewledger.marts.fraud.sharing import describe_rings
+from crewledger.operators.edits import count_similar_strings, link_similar_strings
+from crewledger.operators.graph import connected_components
 from crewledger.operators.joins import enrich
-from crewledger.operators.similarity import match_scores, match_sets
+from crewledger.operators.similarity import link_scores, link_sets, match_scores, match_sets
+from crewledger.operators.stars import as_stars
+from crewledger.operators.union import union_tables
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
 from crewledger.sources.scratch import materialize
@@ -28,15 +32,23 @@ MAX_STREET_EDITS = 2
 HOUSE = ("postal_country", "postal_code", "house_digits")
 
 
-@model("support_tickets", table="similar_tickets")
-def match_tickets(tickets: DataFrame) -> DataFrame:
-    """Two users' tickets match if they have most of their three-word phrases in common."""
+def _ticket_phrases(tickets: DataFrame) -> DataFrame:
     words = F.array_remove(F.split(ascii_lower("body"), ASCII_SEPARATORS), "").alias("words")
     worded = tickets.select("ticket_id", "user_id", words).where(F.size("words") >= MIN_TICKET_WORDS)
     starts = F.sequence(F.lit(1), F.size("words") - PHRASE_WORDS + 1)
     phrases = F.transform(starts, lambda start: F.array_join(F.slice("words", start, PHRASE_WORDS), " "))
-    records = worded.select("ticket_id", "user_id", phrases).toDF("record", "owner", "items")
-    return match_sets(records, MIN_TICKET_SIMILARITY).select(
+    return worded.select("ticket_id", "user_id", phrases).toDF("record", "owner", "items")
+
+
+def _quiz_results(contributors: DataFrame) -> DataFrame:
+    attempts = contributors.select("user_id", F.inline("quiz_attempts"))
+    return attempts.select("user_id", "quiz_id", "score").toDF("owner", "item", "score")
+
+
+@model("support_tickets", table="similar_tickets")
+def match_tickets(tickets: DataFrame) -> DataFrame:
+    """Two users' tickets match if they have most of their three-word phrases in common."""
+    return match_sets(_ticket_phrases(tickets), MIN_TICKET_SIMILARITY).select(
         F.col("owner").alias("user_id"),
         F.col("matched").alias("matched_tickets"),
         F.col("others").alias("other_users"),
@@ -48,9 +60,7 @@ def match_tickets(tickets: DataFrame) -> DataFrame:
 @model("contributors", table="similar_quiz_histories")
 def match_quiz_histories(contributors: DataFrame) -> DataFrame:
     """Two users match if they once scored nearly alike on half of the quizzes that either took, and on two at least."""
-    attempts = contributors.select("user_id", F.inline("quiz_attempts"))
-    results = attempts.select("user_id", "quiz_id", "score").toDF("owner", "item", "score")
-    return match_scores(results, MAX_SCORE_GAP, MIN_SHARED_QUIZZES, MIN_QUIZ_SHARE).select(
+    return match_scores(_quiz_results(contributors), MAX_SCORE_GAP, MIN_SHARED_QUIZZES, MIN_QUIZ_SHARE).select(
         F.col("owner").alias("user_id"),
         F.col("others").alias("other_users"),
         F.col("items").alias("shared_quizzes"),
@@ -65,16 +75,21 @@ def cleaned_address() -> dict[str, Column]:
     return {**cleaned, "house_digits": ascii_digits("street")}
 
 
-@model("account_details", table="similar_postal_addresses")
-def match_addresses(details: DataFrame) -> DataFrame:
-    """Two users match if their streets differ by a typo or two within one postal code, and not in their numbers."""
+def _addresses_and_residents(details: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct addresses and who gives them. An address has its smallest user as its ``id``."""
     filled = "postal_country != '' AND postal_code != '' AND street != ''"
     homes = details.withColumns(cleaned_address()).where(filled).withColumnRenamed("street", "text")
     addresses = homes.groupBy(*HOUSE, "text").agg(F.min("user_id").alias("id"), F.count("*").alias("users"))
     addresses = materialize(addresses, "addresses")
     residents = materialize(enrich(homes, addresses, [*HOUSE, "text"]).select("user_id", "id", "users"), "residents")
+    return addresses.withColumnRenamed("users", "weight"), residents
 
-    nearby = count_similar_strings(addresses.withColumnRenamed("users", "weight"), HOUSE, MAX_STREET_EDITS)
+
+@model("account_details", table="similar_postal_addresses")
+def match_addresses(details: DataFrame) -> DataFrame:
+    """Two users match if their streets differ by a typo or two within one postal code, and not in their numbers."""
+    addresses, residents = _addresses_and_residents(details)
+    nearby = count_similar_strings(addresses, HOUSE, MAX_STREET_EDITS)
     seconds = residents.where("user_id != id").groupBy("id").agg(F.min("user_id").alias("second"))
     housemate = F.when(F.col("user_id") == F.col("id"), F.col("second")).otherwise(F.col("id"))
     return enrich(residents, nearby.join(seconds, "id", "full"), "id", "inner").select(
@@ -86,6 +101,40 @@ def match_addresses(details: DataFrame) -> DataFrame:
     )
 
 
+@model("support_tickets")
+def link_by_tickets(tickets: DataFrame) -> DataFrame:
+    return link_sets(_ticket_phrases(tickets), MIN_TICKET_SIMILARITY)
+
+
+@model("contributors")
+def link_by_quizzes(contributors: DataFrame) -> DataFrame:
+    return link_scores(_quiz_results(contributors), MAX_SCORE_GAP, MIN_SHARED_QUIZZES, MIN_QUIZ_SHARE)
+
+
+@model("account_details")
+def link_by_addresses(details: DataFrame) -> DataFrame:
+    addresses, residents = _addresses_and_residents(details)
+    housemates = residents.where("user_id != id").select("user_id", "id")
+    return link_similar_strings(addresses, HOUSE, MAX_STREET_EDITS).union(housemates)
+
+
+@model(link_by_tickets, link_by_quizzes, link_by_addresses, "contributors")
+def find_lookalike_rings(
+    by_ticket: DataFrame, by_quiz: DataFrame, by_address: DataFrame, contributors: DataFrame
+) -> DataFrame:
+    """A ring is all accounts that chains of matches of any kind connect, and is named after its smallest user.
+
+    Someone who runs many accounts seldom repeats one thing on all of them, so a ring reaches further than the matches
+    of any one account. The ``by_`` columns say which kinds of match the account itself has.
+    """
+    kinds = {"by_ticket": by_ticket, "by_quiz": by_quiz, "by_address": by_address}
+    links = materialize(union_tables(kinds, source_column="kind"), "lookalike_links")
+    ends = links.select(F.explode(F.array("node", "other")).alias("user_id"), "kind")
+    evidence = ends.groupBy("user_id").agg(*(F.bool_or(F.col("kind") == kind).alias(kind) for kind in kinds))
+    members = connected_components(as_stars(links.select("node", "other")))
+    return describe_rings(members, contributors).join(evidence, "user_id")
+
+
 def similar_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     """The accounts whose support tickets nearly repeat those of other accounts, and how many others these are."""
     return Run(spark, source_dir).compute(match_tickets)
@@ -99,3 +148,8 @@ def similar_quiz_histories(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_postal_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The accounts that give nearly the same postal address as others, despite typos, case and punctuation."""
     return Run(spark, source_dir).compute(match_addresses)
+
+
+def lookalike_rings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The groups of accounts connected by similar tickets, quiz results or addresses, with their malicious members."""
+    return Run(spark, source_dir).compute(find_lookalike_rings)

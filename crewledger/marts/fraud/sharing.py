@@ -40,8 +40,12 @@ def address_users(activity_log: DataFrame, lookups: DataFrame) -> DataFrame:
 
 @model(address_users, "contributors")
 def find_rings(uses: DataFrame, contributors: DataFrame) -> DataFrame:
+    return describe_rings(connected_members(uses, "user_id", "ip_address", shorten_first=True), contributors)
+
+
+def describe_rings(members: DataFrame, contributors: DataFrame) -> DataFrame:
+    """Given two columns of users and their rings, add each ring's size and its number of known malicious members."""
     malicious = contributors.where(is_malicious()).select("user_id", F.lit(True).alias("malicious"))
-    members = connected_members(uses, "user_id", "ip_address", shorten_first=True)
     members = materialize(members.toDF("user_id", "ring_id"), "ring_members")
     rings = (
         members.join(malicious, "user_id", "left")

@@ -1,4 +1,4 @@
-"""Exact self-joins on edit distance: one counts each text's matches, the other lists them.
+"""Exact self-joins on edit distance: one counts each text's matches, one links them up, and one lists them.
 
 Cut into one more part than there may be edits, a text keeps one part intact, and the other text has that part at
 nearly the same place (Li, Deng, Wang and Feng, 2011). These few keys do for most texts. Where many texts share a part,
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.numbers import holds, whole_divide
 from crewledger.operators.joins import enrich, spread_join
-from crewledger.operators.matching import Comparison, count_matches, overlaps
+from crewledger.operators.matching import Comparison, Search, count_matches, link_matches, overlaps
 from crewledger.sources.scratch import materialize
 
 # Task code travels with the job, so executors do not need this package.
@@ -46,21 +46,22 @@ def count_similar_strings(strings: DataFrame, within: Sequence[str], max_edits:
     Returns each ``id`` with a match, the weight of the ``others``, the fewest ``edits``, and the smallest id that is
     ``closest`` by them. A null text matches nothing.
     """
-    keyed, crowded = _selective_keys(strings.where(F.col("text").isNotNull()), within, max_edits)
-    texts = strings.select(*(F.col(name).cast("bigint") for name in ("id", "weight")), "text")
-    finding = ("this.id", "other.weight AS others", "edits", "other.id AS closest")
-    if crowded is None:
-        found = _confirmed(_paired(keyed), texts, max_edits).selectExpr(*finding)
-    else:
-        crowds = enrich(keyed, crowded, "key", "left_semi").groupBy("id").agg(F.collect_set("key").alias("crowds"))
-        texts = materialize(texts.join(crowds, "id", "left"), "texts_with_crowds")
-        listed = _confirmed(_paired(enrich(keyed, crowded, "key", "left_anti")), texts, max_edits)
-        strangers = listed.where(~holds(F.arrays_overlap("this.crowds", "other.crowds"))).selectExpr(*finding)
-        found = strangers.unionByName(_count_crowds(texts.where(F.col("crowds").isNotNull()), max_edits))
+    listed, crowds = _listed_and_crowded(strings, within, max_edits)
+    found = listed.selectExpr("this.id", "other.weight AS others", "edits", "other.id AS closest")
+    if crowds is not None:
+        edits = (max_edits + 1 - F.col("score")).cast("int")
+        found = found.union(count_matches(*crowds).totals.select("owner", "others", edits, "closest"))
     totals = found.groupBy("id").agg(F.sum("others").alias("others"), F.min(F.struct("edits", "closest")).alias("best"))
     return totals.select("id", "others", "best.*")
 
 
+def link_similar_strings(strings: DataFrame, within: Sequence[str], max_edits: int) -> DataFrame:
+    """A few links per id, of a ``node`` and an ``other``, that connect what ``count_similar_strings`` matches."""
+    listed, crowds = _listed_and_crowded(strings, within, max_edits)
+    links = listed.where("this.id > other.id").select("this.id", "other.id").toDF("node", "other")
+    return links if crowds is None else links.union(link_matches(*crowds))
+
+
 def similar_strings(strings: DataFrame, within: Sequence[str], max_edits: int) -> DataFrame:
     """Of a table of ``id`` and ``text``, the pairs that agree ``within`` some columns and are few ``edits`` apart.
 
@@ -75,6 +76,19 @@ def candidate_pairs(strings: DataFrame, within: Sequence[str], max_edits: int) -
     return _paired(_selective_keys(strings, within, max_edits)[0])
 
 
+def _listed_and_crowded(strings: DataFrame, within: Sequence[str], max_edits: int) -> tuple[DataFrame, Search | None]:
+    """The matching pairs that are in no crowd together, and the search for the others, if there are crowds."""
+    keyed, crowded = _selective_keys(strings.where(F.col("text").isNotNull()), within, max_edits)
+    texts = strings.select(*(F.col(name).cast("bigint") for name in ("id", "weight")), "text")
+    if crowded is None:
+        return _confirmed(_paired(keyed), texts, max_edits), None
+    crowds = enrich(keyed, crowded, "key", "left_semi").groupBy("id").agg(F.collect_set("key").alias("crowds"))
+    texts = materialize(texts.join(crowds, "id", "left"), "texts_with_crowds")
+    listed = _confirmed(_paired(enrich(keyed, crowded, "key", "left_anti")), texts, max_edits)
+    strangers = listed.where(~holds(F.arrays_overlap("this.crowds", "other.crowds")))
+    return strangers, _crowd_search(texts.where(F.col("crowds").isNotNull()), max_edits)
+
+
 def _selective_keys(strings: DataFrame, within: Sequence[str], max_edits: int) -> tuple[DataFrame, DataFrame | None]:
     """Each ``id`` with every ``key`` that it has or ``seeks``, and the keys that remain crowded, if there are any."""
     keyed = _keyed_by_parts(strings, within, max_edits)
@@ -108,8 +122,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     return matches.select(F.inline(ends), "edits")
 
 
-def _count_crowds(texts: DataFrame, max_edits: int) -> DataFrame:
-    """The totals over the pairs that are in a crowd together."""
+def _crowd_search(texts: DataFrame, max_edits: int) -> Search:
     profiles = texts.select(
         "id",
         "weight",
@@ -119,10 +132,7 @@ def _count_crowds(texts: DataFrame, max_edits: int) -> DataFrame:
         F.lit(False).alias("is_part"),
         F.array().cast("array<bigint>").alias("part_keys"),
     )
-    members = texts.select("id", F.col("id").alias("owner"))
-    totals = count_matches(profiles, members, partial(_compare_texts, max_edits=max_edits)).totals
-    edits = (max_edits + 1 - F.col("score")).cast("int").alias("edits")
-    return totals.select(F.col("owner").alias("id"), "others", edits, "closest")
+    return profiles, texts.select("id", F.col("id").alias("owner")), partial(_compare_texts, max_edits=max_edits)
 
 
 def _compare_texts(left: pa.ListArray, right: pa.ListArray, is_open: np.ndarray, max_edits: int) -> Comparison:

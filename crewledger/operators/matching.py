@@ -3,6 +3,8 @@
 Owners that no comparison could tell apart share one weighted *profile*. Each profile has keys, of which two that match
 must have one in common. The profiles of a key meet in a *pool*, and a pool is compared in tiles of bounded size that
 give out only totals. A pair that meets in several pools counts in the first of them, so the totals just add up.
+
+Asked who belongs together, a tile gives out one link per profile instead, to the smallest that it connects it with.
 """
 
 import sys
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName
 from crewledger.operators.joins import enrich
+from crewledger.operators.stars import local_components
 from crewledger.operators.tiles import compare_in_tiles
 from crewledger.operators.union import stack
 from crewledger.sources.scratch import materialize
@@ -53,6 +56,10 @@ class Comparison(NamedTuple):
 
 # Takes the elements of the left and of the right profiles, and a matrix that says which pairs of them to look at.
 Compare = Callable[[pa.ListArray, pa.ListArray, np.ndarray], Comparison]
+# The profiles, their members and their comparison, as ``count_matches`` and ``link_matches`` take them.
+Search = tuple[DataFrame, DataFrame, Compare]
+# Takes the left and the right profiles of a tile and the outcome of their comparison.
+Summarise = Callable[[pa.Table, pa.Table, Comparison], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -100,6 +107,25 @@ def count_matches(profiles: DataFrame, members: DataFrame, compare: Compare) ->
     whatever one of its parts does. Only the partners of such a profile are listed, so that each counts once. The
     further ``part_keys`` of a row bring it together with another only if one of the two is a part.
     """
+    found = _summarise_tiles(profiles, compare, _findings, FINDINGS)
+    others = F.when(F.col("partner").isNull(), F.sum("others")).otherwise(F.max("others"))
+    found = materialize(_combined(found, ["id", "partner", "element"], others), "findings")
+    totals = _combined(found.where(F.col("element").isNull()), ["id"], F.sum("others"))
+    evidence, owners = found.select("id", "element").dropna(), members.select("owner", "id")
+    return Matches(*(enrich(owners, facts, "id", "inner").drop("id") for facts in (totals, evidence)))
+
+
+def link_matches(profiles: DataFrame, members: DataFrame, compare: Compare) -> DataFrame:
+    """Links of a ``node`` and an ``other`` that connect the same owners as the pairs that ``count_matches`` counts.
+
+    A link need not be a match itself. There is at most one per owner, and one per profile and tile.
+    """
+    stars = materialize(_summarise_tiles(profiles, compare, _stars, "id long, other long").distinct(), "stars")
+    alike = enrich(members.select("owner", "id"), stars.select("id").distinct(), "id", "left_semi")
+    return stars.union(alike.select("owner", "id")).toDF("node", "other").where("node != other")
+
+
+def _summarise_tiles(profiles: DataFrame, compare: Compare, summarise: Summarise, schema: str) -> DataFrame:
     profiles = materialize(profiles.withColumn("row", F.xxhash64("id", F.col("elements")[0].id)), "profiles")
     pooled = profiles.drop("keys", "part_keys").join(materialize(_pools(profiles), "pools"), ["id", "row"])
 
@@ -107,15 +133,10 @@ def count_matches(profiles: DataFrame, members: DataFrame, compare: Compare) ->
         earlier = F.filter(pools, lambda pool: pool < F.col("pool"))
         return pooled.withColumn("pool", F.explode(pools)).withColumn("earlier", earlier).drop(*SIDES)
 
-    tile_findings, load = partial(_findings, compare=compare), F.col("load")
-    found = compare_in_tiles(
-        *map(in_each, SIDES), ["pool"], tile_findings, FINDINGS, row_id="row", block_size=TILE_LOAD, row_size=load
+    summary, load = partial(_compare_tile, compare=compare, summarise=summarise), F.col("load")
+    return compare_in_tiles(
+        *map(in_each, SIDES), ["pool"], summary, schema, row_id="row", block_size=TILE_LOAD, row_size=load
     )
-    others = F.when(F.col("partner").isNull(), F.sum("others")).otherwise(F.max("others"))
-    found = materialize(_combined(found, ["id", "partner", "element"], others), "findings")
-    totals = _combined(found.where(F.col("element").isNull()), ["id"], F.sum("others"))
-    evidence, owners = found.select("id", "element").dropna(), members.select("owner", "id")
-    return Matches(*(enrich(owners, facts, "id", "inner").drop("id") for facts in (totals, evidence)))
 
 
 def _combined(findings: DataFrame, keys: list[str], others: Column) -> DataFrame:
@@ -152,8 +173,8 @@ def _pools(profiles: DataFrame) -> DataFrame:
     return placed.groupBy("id", "row").agg(*(pools.alias(side) for pools, side in zip(sides, SIDES, strict=True)))
 
 
-def _findings(left: pa.Table, right: pa.Table, compare: Compare) -> pa.Table | None:
-    """The ``FINDINGS`` of a tile: a row of totals per left profile, and one per listed partner and matched element."""
+def _compare_tile(left: pa.Table, right: pa.Table, compare: Compare, summarise: Summarise) -> pa.Table | None:
+    """Compare the pairs of different owners that have met in no earlier pool."""
     right = right.sort_by("id")
     is_other = (left["id"].to_numpy()[:, None] != right["id"].to_numpy()) | (right["weight"].to_numpy() > 1)
     is_open = is_other & (overlaps(left["earlier"].combine_chunks(), right["earlier"].combine_chunks()) == 0)
@@ -161,9 +182,14 @@ def _findings(left: pa.Table, right: pa.Table, compare: Compare) -> pa.Table | N
     if not open_rows.any():
         return None
     left, right, is_open = left.filter(open_rows), right.filter(open_columns), is_open[open_rows][:, open_columns]
+    elements, others = left["elements"].combine_chunks(), right["elements"].combine_chunks()
+    return summarise(left, right, compare(elements, others, is_open))
+
+
+def _findings(left: pa.Table, right: pa.Table, comparison: Comparison) -> pa.Table:
+    """The ``FINDINGS`` of a tile: a row of totals per left profile, and one per listed partner and matched element."""
     ids, other_ids, weights = left["id"].to_numpy(), right["id"].to_numpy(), right["weight"].to_numpy()
-    elements = left["elements"].combine_chunks()
-    scores, is_counted, has_share = compare(elements, right["elements"].combine_chunks(), is_open)
+    elements, (scores, is_counted, has_share) = left["elements"].combine_chunks(), comparison
 
     is_listed = left["is_part"].to_numpy()[:, None] | right["is_part"].to_numpy()
     is_summed = is_counted & ~is_listed
@@ -178,6 +204,24 @@ def _findings(left: pa.Table, right: pa.Table, compare: Compare) -> pa.Table | N
     return pa.concat_tables([totals.filter(best > 0), partners, evidence.filter(has_share)], promote_options="default")
 
 
+def _stars(left: pa.Table, right: pa.Table, comparison: Comparison) -> pa.Table:
+    components = matrix_components(left["id"].to_numpy(), right["id"].to_numpy(), comparison.scores > 0)
+    return pa.table(list(components), ["id", "other"])
+
+
+def matrix_components(ids: np.ndarray, other_ids: np.ndarray, is_linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that a matrix links, in ascending order, and the smallest id that each is connected to.
+
+    The rows with the same first link are merged beforehand, so a full matrix leaves about one link per id.
+    """
+    rows = np.flatnonzero(is_linked.any(axis=1))
+    firsts = is_linked.argmax(axis=1)[rows]
+    order = np.argsort(firsts)
+    hubs, starts = np.unique(firsts[order], return_index=True)
+    merged, columns = np.nonzero(np.logical_or.reduceat(is_linked[rows[order]], starts))
+    return local_components(np.append(ids[rows], other_ids[columns]), other_ids[np.append(firsts, hubs[merged])])
+
+
 def rows_of_values(lists: pa.ListArray) -> np.ndarray:
     """For each value of some lists, the number of the list that holds it."""
     return lists.value_parent_indices().to_numpy()

@@ -1,4 +1,4 @@
-"""Exact counts of the owners of similar sets, and of similar lists of scores.
+"""The owners of similar sets, and of similar lists of scores: exact counts of them, and links that connect them.
 
 Both joins order everybody's items from the rarest to the most common. Two that have enough items in common then share
 one of their first few (Chaudhuri, Ganti and Kaushik, 2006), so an item that everyone has brings nobody together.
@@ -20,13 +20,16 @@ from crewledger.operators.matching import (
     POOL_LOAD,
     Comparison,
     Matches,
+    Search,
     count_matches,
     digest_of,
+    link_matches,
     merge_alike,
     overlaps,
     places_between,
     rows_of_values,
 )
+from crewledger.operators.union import stack
 from crewledger.sources.scratch import materialize
 
 # Task code travels with the job, so executors do not need this package.
@@ -55,6 +58,25 @@ def match_sets(records: DataFrame, min_similarity: Fraction) -> DataFrame:
     lower bound on the similarity, so whole classes are proved alike, and counted, without a look at their details. The
     bound is exact unless two sets share a rarer item, and a second search goes through just those few.
     """
+    holdings, crowds, rest = _keyed_holdings(records, min_similarity)
+    matches = count_matches(*_set_search(rest, min_similarity))
+    if crowds is not None:
+        matches += _match_cores(_reduced_to_cores(crowds), min_similarity)
+    matched = holdings.join(matches.evidence, HOLDING).groupBy("owner").agg(F.sum("count").alias("matched"))
+    return matched.join(matches.totals, "owner").withColumnRenamed("score", "similarity")
+
+
+def link_sets(records: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """A few links per owner, of a ``node`` and an ``other``, that connect whom the matches of ``match_sets`` do."""
+    _, crowds, rest = _keyed_holdings(records, min_similarity)
+    searches = [_set_search(rest, min_similarity)]
+    if crowds is not None:
+        searches.append(_core_search(_reduced_to_cores(crowds), min_similarity))
+    return stack(link_matches(*search) for search in searches)
+
+
+def _keyed_holdings(records: DataFrame, min_similarity: Fraction) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+    """All sets that may match; those to compare by their cores, if there are any; and those to compare in full."""
     if not 0 < min_similarity <= 1:
         raise ValueError("The least similarity must be above 0 and at most 1")
     holdings = _shared_parts(records, min_similarity).withColumn("keys", _set_keys(min_similarity))
@@ -62,12 +84,8 @@ def match_sets(records: DataFrame, min_similarity: Fraction) -> DataFrame:
     keyed = holdings.select(*HOLDING, F.explode("keys").alias("key"))
     crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > CROWD), "crowded_keys")
     if crowded.isEmpty():
-        matches = _match_holdings(_unmatched(holdings), min_similarity)
-    else:
-        crowds, rest = _crowds_apart(holdings, enrich(keyed, crowded, "key", "left_semi"))
-        matches = _match_cores(crowds, min_similarity) + _match_holdings(rest, min_similarity)
-    matched = holdings.join(matches.evidence, HOLDING).groupBy("owner").agg(F.sum("count").alias("matched"))
-    return matched.join(matches.totals, "owner").withColumnRenamed("score", "similarity")
+        return holdings, None, _unmatched(holdings)
+    return holdings, *_crowds_apart(holdings, enrich(keyed, crowded, "key", "left_semi"))
 
 
 def _set_keys(min_similarity: Fraction) -> Column:
@@ -103,16 +121,23 @@ def _parts() -> Column:
     return F.ceil(F.sum("load") / POOL_LOAD).alias("parts")
 
 
-def _match_cores(crowds: DataFrame, min_similarity: Fraction) -> Matches:
-    """The matches that the cores of the sets prove, with the similarities that they prove."""
+def _reduced_to_cores(crowds: DataFrame) -> DataFrame:
     core = F.slice("items", -F.col("core_size"), F.col("core_size")).alias("items")
-    cores = _as_elements(crowds.select("owner", "size", core, F.col("element").alias("whole")))
-    distinct = cores.drop("whole").distinct().withColumn("keys", _set_keys(min_similarity))
-    matches = _match_holdings(_unmatched(distinct), min_similarity)
+    return _as_elements(crowds.select("owner", "size", core, F.col("element").alias("whole")))
+
+
+def _match_cores(cores: DataFrame, min_similarity: Fraction) -> Matches:
+    """The matches that the cores of the sets prove, with the similarities that they prove."""
+    matches = count_matches(*_core_search(cores, min_similarity))
     return Matches(matches.totals, cores.join(matches.evidence, HOLDING).select("owner", "whole").toDF(*HOLDING))
 
 
-def _match_holdings(holdings: DataFrame, min_similarity: Fraction) -> Matches:
+def _core_search(cores: DataFrame, min_similarity: Fraction) -> Search:
+    distinct = cores.drop("whole").distinct().withColumn("keys", _set_keys(min_similarity))
+    return _set_search(_unmatched(distinct), min_similarity)
+
+
+def _set_search(holdings: DataFrame, min_similarity: Fraction) -> Search:
     """Two owners are not counted again if the cores of two of their sets have proved the match before."""
     members = merge_alike(holdings.groupBy("owner").agg(digest_of("size", "items").alias("digest"), _parts()))
     element = F.struct(F.col("element").alias("id"), "size", "items", "core_size")
@@ -125,7 +150,7 @@ def _match_holdings(holdings: DataFrame, min_similarity: Fraction) -> Matches:
             F.sort_array(F.collect_list(element)).alias("elements"),
         )
     )
-    return count_matches(profiles.drop("part"), members, partial(_compare_sets, min_similarity=min_similarity))
+    return profiles.drop("part"), members, partial(_compare_sets, min_similarity=min_similarity)
 
 
 def _shared_parts(records: DataFrame, min_similarity: Fraction) -> DataFrame:
@@ -189,6 +214,18 @@ def match_scores(histories: DataFrame, tolerance: int, min_shared: int, min_shar
     number of ``others``, the ``items`` shared with any of them, and the smallest owner that is ``closest`` by
     ``most_shared``. One owner's history must fit into a row.
     """
+    matches = count_matches(*_score_search(histories, tolerance, min_shared, min_share))
+    shared = matches.evidence.groupBy("owner").agg(F.count("*").alias("items"))
+    most_shared = F.col("score").cast("bigint").alias("most_shared")
+    return matches.totals.join(shared, "owner").select("owner", "others", "items", "closest", most_shared)
+
+
+def link_scores(histories: DataFrame, tolerance: int, min_shared: int, min_share: Fraction) -> DataFrame:
+    """A few links per owner, of a ``node`` and an ``other``, that connect whom the matches of ``match_scores`` do."""
+    return link_matches(*_score_search(histories, tolerance, min_shared, min_share))
+
+
+def _score_search(histories: DataFrame, tolerance: int, min_shared: int, min_share: Fraction) -> Search:
     if min_shared < 1:
         raise ValueError("A match takes at least one shared item")
     results = histories.select(*(F.col(name).cast("bigint") for name in ("owner", "item", "score"))).dropna().distinct()
@@ -213,11 +250,7 @@ def match_scores(histories: DataFrame, tolerance: int, min_shared: int, min_shar
             F.sort_array(F.collect_list(F.struct(F.col("item").alias("id"), "score"))).alias("elements"),
         )
     )
-    compare = partial(_compare_scores, tolerance=tolerance, min_shared=min_shared, min_share=min_share)
-    matches = count_matches(profiles, members, compare)
-    shared = matches.evidence.groupBy("owner").agg(F.count("*").alias("items"))
-    most_shared = F.col("score").cast("bigint").alias("most_shared")
-    return matches.totals.join(shared, "owner").select("owner", "others", "items", "closest", most_shared)
+    return profiles, members, partial(_compare_scores, tolerance=tolerance, min_shared=min_shared, min_share=min_share)
 
 
 def _compare_scores(

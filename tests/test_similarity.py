@@ -13,10 +13,21 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crewledger.marts.fraud.lookalikes import similar_postal_addresses, similar_quiz_histories, similar_tickets
+from crewledger.marts.fraud.lookalikes import (
+    lookalike_rings,
+    similar_postal_addresses,
+    similar_quiz_histories,
+    similar_tickets,
+)
 from crewledger.operators import edits, matching, similarity
-from crewledger.operators.edits import candidate_pairs, count_similar_strings, edit_distances, similar_strings
-from crewledger.operators.similarity import match_scores, match_sets
+from crewledger.operators.edits import (
+    candidate_pairs,
+    count_similar_strings,
+    edit_distances,
+    link_similar_strings,
+    similar_strings,
+)
+from crewledger.operators.similarity import link_scores, link_sets, match_scores, match_sets
 from crewledger.sources.scratch import materialize
 from crewledger.specs import spec
 from tests.support import assert_matches_sql, rows_of, with_rows_written, write_sources
@@ -227,3 +238,96 @@ def test_spellings_of_one_street_that_all_match_are_counted_in_tiles(spark, tmp_
         found, written = with_rows_written(lambda: rows_of(similar_postal_addresses(spark, source_dir)))
     assert found == Counter((user, users - 1, 0, int(user == 0), 1) for user in range(users))
     assert written < 30 * users
+
+
+def components_of(links) -> dict[int, int]:
+    groups: dict[int, set[int]] = {}
+    for one, other in links:
+        if other not in groups.get(one, ()):
+            merged = groups.get(one, {one}) | groups.get(other, {other})
+            groups |= dict.fromkeys(merged, merged)
+    return {node: min(group) for node, group in groups.items()}
+
+
+def assert_connects_alike(links, pairs) -> None:
+    expected = components_of(pairs)
+    assert len(set(expected.values())) > 3 and max(Counter(expected.values()).values()) > 5
+    assert components_of(links.collect()) == expected
+
+
+@given(st.sets(st.tuples(st.integers(0, 7), st.integers(0, 7))), st.integers(-8, 8))
+def test_components_of_a_matrix_equal_those_of_its_pairs(cells, offset):
+    ids, other_ids = np.arange(8)[::-1], np.arange(8) + offset
+    is_linked = np.array([[(row, column) in cells for column in range(8)] for row in range(8)])
+    nodes, roots = matching.matrix_components(ids, other_ids, is_linked)
+    assert dict(zip(nodes, roots, strict=True)) == components_of((ids[row], other_ids[column]) for row, column in cells)
+
+
+def test_linked_sets_connect_what_all_pairs_do(spark, any_tiles):
+    """Windows on a line make chains. Of two templates, only the long one makes all its copies match."""
+    chance, least = random.Random(8), Fraction(7, 10)
+    starts = chance.choices(range(300), k=200)
+    held = [(n if n % 10 else 0, set(range(start, start + 12))) for n, start in enumerate(starts)]
+    held += [(1000 + n, {*range(1000, 1012), 2000 + n % 35}) for n in range(70)]
+    held += [(3000 + n, {*range(3000, 3008), 4000 + n % 50, 5000 + n % 50}) for n in range(70)]
+    pairs = [(a, b) for (a, x), (b, y) in permutations(held, 2) if a != b and len(x & y) >= least * len(x | y)]
+    rows = [(record, owner, list(items)) for record, (owner, items) in enumerate(held)]
+    records = spark.createDataFrame(rows, "record int, owner int, items array<int>")
+    assert_connects_alike(link_sets(records, least), pairs)
+
+
+def test_linked_scores_connect_what_all_pairs_do(spark, monkeypatch):
+    monkeypatch.setattr(matching, "TILE_LOAD", 48)
+    scores = np.random.default_rng(9).integers(50, size=(150, 2))[np.arange(200) % 150]
+    pairs = [(a, b) for a, b in permutations(range(200), 2) if abs(scores[a] - scores[b]).max() <= 3]
+    rows = [(owner, *result) for owner, own in enumerate(scores.tolist()) for result in enumerate(own)]
+    results = spark.createDataFrame(rows, "owner int, item int, score int")
+    assert_connects_alike(link_scores(results, 3, 2, Fraction(1, 2)), pairs)
+
+
+def test_linked_strings_connect_what_all_pairs_do(spark, monkeypatch):
+    monkeypatch.setattr(matching, "TILE_LOAD", 96)
+    chance = random.Random(10)
+    rows = [(n, n % 9, "".join(chance.choices("aé😀", k=chance.randint(4, 7))), 1) for n in range(200)]
+    rows += [(n, 0, f"aé{chr(0x4E00 + n)}aa", 1) for n in range(200, 400)]
+    pairs = [(a[0], b[0]) for a, b in permutations(rows, 2) if a[1] == b[1] and edits_between(a[2], b[2]) <= 2]
+    strings = materialize(spark.createDataFrame(rows, "id int, side int, text string, weight int").coalesce(1), "texts")
+    links = materialize(link_similar_strings(strings, ["side"], 2), "links")
+    assert_connects_alike(links, pairs)
+    assert links.count() < 5 * len(rows) < len(pairs) / 10
+
+
+def test_a_ring_runs_through_all_kinds_of_evidence(spark, tmp_path):
+    """1 and 2 write alike, 2 and 3 score alike, and 3, 4 and 5 live alike. 6 only repeats their own ticket."""
+
+    def person(user: int, *scores: int, **columns) -> dict:
+        attempts = [{"quiz_id": quiz, "score": score} for quiz, score in enumerate(scores)]
+        return {"user_id": user, "quiz_attempts": attempts, **columns}
+
+    bodies = [(1, TEMPLATE.format(1, 5)), (2, TEMPLATE.format(2, 5)), *[(6, " ".join(string.ascii_lowercase))] * 2]
+    streets = {3: "1 Long Acre", 4: "1 Lonk Acre", 5: "1 LONK ACRE", 6: "2 Long Acre", 7: "9 Elm Row", 8: "9 Elm Row"}
+    place = {"postal_code": "Z1", "postal_country": "XA"}
+    malicious = person(3, 83, 60, user_status="TERMINATED", termination_reason="MALICIOUSNESS")
+    source_dir = write_sources(
+        tmp_path,
+        support_tickets=[{"ticket_id": n, "user_id": user, "body": body} for n, (user, body) in enumerate(bodies)],
+        contributors=[person(2, 80, 60), malicious, person(6, 87, 60)],
+        account_details=[{"user_id": user, "street": street, **place} for user, street in streets.items()],
+    )
+    assert sorted(lookalike_rings(spark, source_dir).collect()) == [
+        (1, 1, 5, 1, True, False, False),
+        (2, 1, 5, 1, True, True, False),
+        (3, 1, 5, 1, False, True, True),
+        (4, 1, 5, 1, False, False, True),
+        (5, 1, 5, 1, False, False, True),
+        (7, 7, 2, 0, False, False, True),
+        (8, 7, 2, 0, False, False, True),
+    ]
+
+
+def test_twenty_thousand_copies_of_a_template_are_one_ring(spark, tmp_path):
+    users = 20_000
+    source_dir = tickets_of(tmp_path, [TEMPLATE.format(user, user % 150) for user in range(users)])
+    found, written = with_rows_written(lambda: rows_of(lookalike_rings(spark, source_dir), "ring_id", "ring_size"))
+    assert found == {(0, users): users}
+    assert written < 15 * users
