@@ -1,8 +1,9 @@
 """Finding the input that a load has not seen yet by the paths, sizes and times of its files."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.sources.footers import file_metadata
@@ -10,6 +11,8 @@ from crewledger.sources.scratch import materialize
 from crewledger.sources.stored import StoredTable
 
 LOADED_FILES = "loaded_files"
+# Files are dealt into this many buckets, which bounds what the driver learns about the new ones.
+BUCKETS = 2**16
 
 
 @dataclass(frozen=True)
@@ -22,20 +25,27 @@ class Inbox:
     def new_for(self, table: StoredTable) -> DataFrame | None:
         """The rows of the files that have landed or changed since the table was last loaded; None if there are none.
 
-        Files that are older or newer than all of these are not opened.
+        Spark plans the scan only for the files in the buckets of these, and between the oldest and the newest of them.
+        The rows of the few other files that this lets through are removed by a join.
         """
         loaded = table.companion(LOADED_FILES)
         if not loaded.exists():
             return self.rows
         new_files = materialize(self.files.subtract(loaded.read()), "new_files")
-        landed_at = F.unix_millis("file_modification_time")
-        first, last = new_files.agg(F.min(landed_at), F.max(landed_at)).first()
-        if first is None:
+        landed_at, bucket = _time_and_bucket(F.col)
+        first, last, buckets = new_files.agg(F.min(landed_at), F.max(landed_at), F.collect_set(bucket)).first()
+        if not buckets:
             return None
-        recent = self.rows.where(F.unix_millis("_metadata.file_modification_time").between(first, last))
+        landed_at, bucket = _time_and_bucket(F.col("_metadata").getField)
+        recent = self.rows.where(landed_at.between(first, last) & bucket.isin(buckets))
         wanted = new_files.select(F.xxhash64(*new_files.columns).alias("_file"))
         return recent.withColumn("_file", F.xxhash64(*file_metadata())).join(wanted, "_file", "left_semi").drop("_file")
 
     def mark_loaded(self, table: StoredTable) -> None:
         """Call this once the rows are stored. After a stop in between they come again, which must be harmless."""
         table.companion(LOADED_FILES).replace(self.files.hint("rebalance"))
+
+
+def _time_and_bucket(metadata: Callable[[str], Column]) -> tuple[Column, Column]:
+    landed_at = F.unix_millis(metadata("file_modification_time"))
+    return landed_at, F.pmod(F.xxhash64(landed_at, metadata("file_size")), BUCKETS)

@@ -97,6 +97,19 @@ def test_only_new_and_changed_files_are_read_whatever_their_times(spark, tmp_pat
         assert isps() == {"first", "corrected"}
 
 
+def test_a_backdated_and_a_fresh_file_do_not_open_the_files_between_them(spark, tmp_path, output_dir):
+    def land(number: int, modified_at: int) -> None:
+        add_file(tmp_path, "ip_feed", [feed_row(number, 1, "quality", 9, quality_id=number)])
+        os.utime(max((tmp_path / "ip_feed.parquet").iterdir()), (modified_at, modified_at))
+
+    land(1, 2000)
+    ip_quality_load(spark, str(tmp_path), output_dir)
+    with unreadable(Sources(spark, str(tmp_path)).read("ip_feed").inputFiles()):
+        land(2, 1000)
+        land(3, 3000)
+        assert rows_of(ip_quality_load(spark, str(tmp_path), output_dir), "quality_id") == Counter([(1,), (2,), (3,)])
+
+
 def test_the_row_count_check_notices_a_short_master(spark, tmp_path, output_dir):
     source_dir = write_sources(tmp_path, exam_batches=[{"exam_id": 1, "load_no": 1}])
     assert check_landing_row_counts(spark, source_dir, output_dir).where("NOT passed").isEmpty()
