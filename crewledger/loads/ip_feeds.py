@@ -44,7 +44,7 @@ def _rejected(screened: DataFrame) -> DataFrame:
 
 def set_aside_rejects(table: StoredTable, screened: DataFrame) -> None:
     """Keep the rejected rows as they landed, with their reason, and each of them once."""
-    table.companion(REJECTED).upsert(_rejected(screened), ["arrival_id"], KeyRanges("arrival_id"))
+    table.companion(REJECTED).upsert(_rejected(screened), ["arrival_id"], KeyRanges("arrival_id"), widen=True)
 
 
 def _load_deliveries(table: StoredTable, screened: DataFrame, store: Store) -> None:
@@ -75,7 +75,8 @@ def latest_ratings(screened: DataFrame) -> DataFrame:
 
 def store_ratings(table: StoredTable, screened: DataFrame) -> None:
     """The order in which rows are stored does not matter, and neither does storing them twice."""
-    table.upsert(latest_ratings(screened), ["quality_id"], KeyRanges("quality_id"), newest_wins(*LANDING_ORDER))
+    ratings = latest_ratings(screened)
+    table.upsert(ratings, ["quality_id"], KeyRanges("quality_id"), newest_wins(*LANDING_ORDER), widen=True)
 
 
 @model(

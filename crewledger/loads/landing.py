@@ -64,7 +64,7 @@ def flatten(level: Level, documents: DataFrame, run_time: datetime) -> DataFrame
 
 def _load_master(table: StoredTable, rows: DataFrame) -> None:
     for load in deliveries(materialize(rows, "master_rows"), "load_no"):
-        table.upsert(load, ["unique_key"], KeyRanges("exam_id"), newest_wins("load_no", "stamped_at"))
+        table.upsert(load, ["unique_key"], KeyRanges("exam_id"), newest_wins("load_no", "stamped_at"), widen=True)
 
 
 _master = partial(model, "exam_batches", RUN_TIME, store=_load_master, follows="exam_batches")

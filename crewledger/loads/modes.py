@@ -1,4 +1,4 @@
-"""Ways to bring new rows into a stored table. Each can be run again after a stop."""
+"""Ways to bring new rows into a stored table. Each widens it with its source, and can be run again after a stop."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -19,7 +19,7 @@ def deliveries(feed: DataFrame, column: str) -> list[DataFrame]:
 def append_above_mark(table: StoredTable, rows: DataFrame, column: str) -> None:
     """Append the rows that are strictly later than the latest stored one. An empty table takes all."""
     mark = _high_water_mark(table, column)
-    table.append(rows if mark is None else rows.where(F.col(column) > mark), mark=column)
+    table.append(rows if mark is None else rows.where(F.col(column) > mark), mark=column, widen=True)
 
 
 def upsert_from_mark(
@@ -27,7 +27,7 @@ def upsert_from_mark(
 ) -> None:
     """Upsert the rows that are not older than the latest stored one, so only the newest period is rewritten."""
     mark = _high_water_mark(table, column)
-    table.upsert(rows if mark is None else rows.where(F.col(column) >= mark), keys, partition, mark=column)
+    table.upsert(rows if mark is None else rows.where(F.col(column) >= mark), keys, partition, mark=column, widen=True)
 
 
 def _high_water_mark(table: StoredTable, column: str) -> Column | None:

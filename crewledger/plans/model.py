@@ -71,4 +71,4 @@ def sorted_by(*columns: str) -> Store:
 
 def upserted_by(*keys: str) -> Store:
     """Upsert by these keys, in partitions that are ranges of the first."""
-    return lambda table, rows: table.upsert(rows, keys, KeyRanges(keys[0]))
+    return lambda table, rows: table.upsert(rows, keys, KeyRanges(keys[0]), widen=True)

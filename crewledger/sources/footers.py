@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
 from threading import Lock
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import SparkContext, cloudpickle
@@ -33,6 +33,18 @@ _COMPILING = Lock()
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class FileKind(NamedTuple):
+    """The ``files`` of a table that have one schema and the same columns in their folders' names, and the ``first``."""
+
+    schema: StructType
+    in_folders: list[str]
+    files: int
+    first: str
+
+    def __str__(self) -> str:
+        return self.first if self.files == 1 else f"{self.first} (the first of {self.files} such files)"
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_path``, ``file_size`` and ``file_modification_time`` of the files that a table has now."""
     return spark.read.format("binaryFile").load(path).select(*file_metadata())
@@ -42,12 +54,12 @@ def file_metadata() -> list[Column]:
     return [F.col(f"_metadata.{name}") for name in ("file_path", "file_size", "file_modification_time")]
 
 
-def distinct_schemas(spark: SparkSession, path: str) -> list[tuple[StructType, list[str]]]:
-    """Each schema that some files of a table have, with the columns in their folders' names, in the order of paths."""
-    in_folders = F.regexp_extract_all(F.lower("file_path"), F.lit(PARTITION_FOLDER)).alias("in_folders")
-    kinds = list_files(spark, path).groupBy(_schema_of_file(spark), in_folders).agg(F.min("file_path").alias("first"))
-    ordered = sorted(kinds.collect(), key=lambda kind: kind.first)
-    return [(StructType.fromJson(json.loads(kind.file_schema)), kind.in_folders) for kind in ordered]
+def file_kinds(spark: SparkSession, path: str) -> list[FileKind]:
+    """The kinds of file in a table's folder, in the order of their paths."""
+    in_folders = F.regexp_extract_all(F.lower("file_path"), F.lit(PARTITION_FOLDER))
+    kinds = list_files(spark, path).groupBy(_schema_of_file(spark), in_folders).agg(F.count("*"), F.min("file_path"))
+    found = (FileKind(StructType.fromJson(json.loads(schema)), *rest) for schema, *rest in kinds.collect())
+    return sorted(found, key=lambda kind: kind.first)
 
 
 def missing_fields(declared: StructType, found: StructType, in_folders: list[str]) -> set[str]:

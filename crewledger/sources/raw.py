@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,10 @@ from pyspark.sql.types import NullType, StructField, StructType
 
 from crewledger.session import tune
 from crewledger.sources.files import Folder
-from crewledger.sources.footers import distinct_schemas, guarded, list_files, missing_fields
+from crewledger.sources.footers import FileKind, file_kinds, guarded, list_files, missing_fields
 from crewledger.sources.inbox import Inbox
 from crewledger.sources.schemas import SCHEMAS
-from crewledger.sources.widening import widened
+from crewledger.sources.widening import promoted, widened
 
 SUFFIX = ".parquet"
 MAX_BYTES_PER_TRIGGER = 64 * 1024**3
@@ -22,6 +23,10 @@ class MissingColumnsError(ValueError):
     """A file of a raw table lacks columns that a job needs."""
 
 
+class ColumnTypeError(ValueError):
+    """A file of a raw table has a column that no type can hold together with the declared one."""
+
+
 class Sources:
     """The raw tables in one folder."""
 
@@ -30,32 +35,39 @@ class Sources:
         self._folder = Folder(spark, source_dir)
 
     def read(self, table: str) -> DataFrame:
-        """A table with its declared schema. Stops if any of its files lacks a column."""
-        self._require(table, declared_schema(table))
-        return self._scan(table, declared_schema(table))
+        """A table with its declared columns, each widened as far as its files need.
+
+        Stops, and names the file, if one lacks a column or has it in a type that does not go with the declared one.
+        """
+        return self._scan(table, _fitted(declared_schema(table), self._kinds(table)))
 
     def read_intact_columns(self, table: str) -> DataFrame:
-        """A table with those of its declared columns that all of its files have in full."""
-        declared = declared_schema(table)
-        broken = {path.partition(".")[0] for path in self._missing(table, declared)}
-        return self._scan(table, StructType([field for field in declared if field.name not in broken]))
+        """A table with those of its declared columns that ``read`` would not stop at."""
+        kinds, intact = self._kinds(table), []
+        for field in declared_schema(table):
+            with suppress(MissingColumnsError, ColumnTypeError):
+                intact += _fitted(StructType([field]), kinds)
+        return self._scan(table, StructType(intact))
 
     def read_as_found(self, table: str, columns: Sequence[str] = ()) -> DataFrame:
         """A table with every column that any of its files has, each in a type that holds the values of all.
 
         If ``columns`` are named, only these are read, and every file must have them.
         """
-        self._require(table, StructType([StructField(name, NullType()) for name in columns]))
-        schema = reduce(widened, (schema for schema, _ in self._schemas(table)), StructType())
+        kinds = self._kinds(table)
+        _require(StructType([StructField(name, NullType()) for name in columns]), kinds)
+        schema = reduce(widened, (kind.schema for kind in kinds), StructType())
         return self._scan(table, schema).select(*columns or "*")
 
     def inbox(self, table: str) -> Inbox:
         """A table's files and rows. The files are listed first, so none can count as loaded without being read."""
-        self._require(table, declared_schema(table))
-        return Inbox(list_files(self.spark, self._folder.join(table + SUFFIX)), self.read(table))
+        return Inbox(list_files(self.spark, self._existing_path(table)), self.read(table))
 
     def stream(self, table: str, max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
-        """A table's files as they arrive, with its declared schema. A file that lacks a column stops the stream."""
+        """A table's files as they arrive, with the columns and types that ``read`` gives when the stream starts.
+
+        A file that lacks a column stops the stream. So does a wider one, which the next start then takes in.
+        """
         reader = self.spark.readStream.schema(self.read(table).schema)
         # A plain path must be a folder; a glob may match a folder or a single file.
         path = self._folder.join("{" + table + SUFFIX + "}")
@@ -74,19 +86,38 @@ class Sources:
     def _scan(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._folder.join(table + SUFFIX))
 
-    def _require(self, table: str, fields: StructType) -> None:
-        if missing := self._missing(table, fields):
-            raise MissingColumnsError(f"{self._folder.join(table + SUFFIX)} lacks {', '.join(sorted(missing))}")
+    def _existing_path(self, table: str) -> str:
+        if not self._folder.has(table + SUFFIX):
+            raise FileNotFoundError(self._folder.join(table + SUFFIX))
+        return self._folder.join(table + SUFFIX)
 
-    def _missing(self, table: str, fields: StructType) -> set[str]:
-        return set().union(*(missing_fields(fields, *found) for found in self._schemas(table)))
+    def _kinds(self, table: str) -> list[FileKind]:
+        name, path = table + SUFFIX, self._existing_path(table)
+        listing = None if self._folder.is_file(name) else self._listing(table)
+        return _kinds_at(self.spark, path, listing, self._folder.modified_at(name))
 
-    def _schemas(self, table: str) -> list[tuple[StructType, list[str]]]:
-        name, path = table + SUFFIX, self._folder.join(table + SUFFIX)
-        if not self._folder.has(name):
-            raise FileNotFoundError(path)
-        files = None if self._folder.is_file(name) else len(self._scan(table, StructType())._jdf.inputFiles())
-        return _schemas_at(self.spark, path, files, self._folder.modified_at(name))
+    def _listing(self, table: str) -> tuple[int, int]:
+        """A hash of the paths of a folder's files, and their total size. The paths themselves stay in the JVM."""
+        scan, java = self._scan(table, StructType())._jdf, self.spark._jvm.java.util
+        size = scan.queryExecution().analyzed().stats().sizeInBytes()
+        return java.Arrays.deepHashCode(java.ArrayList([scan.inputFiles()]).toArray()), int(str(size))
+
+
+def _require(fields: StructType, kinds: list[FileKind]) -> None:
+    gaps = ((kind, missing_fields(fields, kind.schema, kind.in_folders)) for kind in kinds)
+    if faults := [f"{kind} lacks {', '.join(sorted(missing))}" for kind, missing in gaps if missing]:
+        raise MissingColumnsError("; ".join(faults))
+
+
+def _fitted(fields: StructType, kinds: list[FileKind]) -> StructType:
+    """The fields in the types that files of all these kinds can be read as."""
+    _require(fields, kinds)
+    for kind in kinds:
+        try:
+            fields = promoted(fields, kind.schema)
+        except ValueError as error:
+            raise ColumnTypeError(f"{error}, as in {kind}") from None
+    return fields
 
 
 @lru_cache
@@ -95,9 +126,12 @@ def declared_schema(table: str) -> StructType:
 
 
 @lru_cache(maxsize=256)
-def _schemas_at(spark: SparkSession, path: str, files: int | None, modified_at: int) -> list[tuple[StructType, list]]:
-    """Looked up again only when a folder's number of ``files`` or the path's ``modified_at`` changes."""
-    return [(spark.read.parquet(path).schema, [])] if files is None else distinct_schemas(spark, path)
+def _kinds_at(spark: SparkSession, path: str, listing: tuple[int, int] | None, modified_at: int) -> list[FileKind]:
+    """Looked up again only when a folder's ``listing`` or the path's ``modified_at`` changes.
+
+    The time alone would not do: a folder keeps it when a file is overwritten, and in an object store it has none.
+    """
+    return [FileKind(spark.read.parquet(path).schema, [], 1, path)] if listing is None else file_kinds(spark, path)
 
 
 def _like(name: str, pattern: str) -> bool:

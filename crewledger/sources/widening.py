@@ -8,6 +8,8 @@ EXACT_AS_DOUBLE = {"tinyint", "smallint", "int", "float", "double"}
 # The least decimal as which the reader gives a whole number; it goes by the width that the number is stored in.
 AS_DECIMAL = {**dict.fromkeys(["tinyint", "smallint", "int"], DecimalType(10, 0)), "bigint": DecimalType(20, 0)}
 MAX_DECIMAL_DIGITS = 38
+# A declared type and another that some writers store the same values as. The reader takes the second for the first.
+SAME_VALUES = {("timestamp_ntz", "timestamp"), ("string", "binary")}
 
 
 def widened(stored: StructType, incoming: StructType, prefix: str = "") -> StructType:
@@ -23,6 +25,22 @@ def widened(stored: StructType, incoming: StructType, prefix: str = "") -> Struc
     return StructType(list(fields.values()))
 
 
+def promoted(declared: StructType, found: StructType) -> StructType:
+    """The declared fields and no others, also inside lists, each in a type that holds the values found too."""
+    return widened(declared, _declared_part(declared, found))
+
+
+def _declared_part(declared: DataType, found: DataType) -> DataType:
+    match declared, found:
+        case StructType(), StructType():
+            types = {field.name.lower(): field.dataType for field in declared}
+            known = ((field, types[field.name.lower()]) for field in found if field.name.lower() in types)
+            return StructType([StructField(field.name, _declared_part(own, field.dataType)) for field, own in known])
+        case ArrayType(), ArrayType():
+            return ArrayType(_declared_part(declared.elementType, found.elementType))
+    return declared if (declared.simpleString(), found.simpleString()) in SAME_VALUES else found
+
+
 def _wider(name: str, stored: DataType, incoming: DataType) -> DataType:
     match stored, incoming:
         case StructType(), StructType():
