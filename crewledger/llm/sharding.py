@@ -20,7 +20,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName, as_column, column_named
@@ -90,6 +90,11 @@ class ShardTree:
         """The shards of some unsigned 64-bit hashes."""
         return self._root().place(hashes)
 
+    def as_frame(self, spark: SparkSession) -> DataFrame:
+        """Every ``shard`` in service with its ``region``, ``rack`` and ``weight``."""
+        serving = [(each.number, each.region, each.rack, float(each.weight)) for each in self.shards if each.in_service]
+        return spark.createDataFrame(serving, "shard int, region string, rack string, weight double")
+
     def _root(self) -> "_Node":
         return _Node.over([shard for shard in self.shards if shard.weight])
 
@@ -180,6 +185,22 @@ def plan_moves(documents: DataFrame, before: ShardTree, after: ShardTree, key: C
     return routes.where("from_shard != to_shard")
 
 
+def moved_traffic(documents: DataFrame, before: ShardTree, after: ShardTree, key: ColumnOrName = "doc_id") -> DataFrame:
+    """What a change of the tree would cost, for each ``from_shard`` and ``to_shard`` between which something moves.
+
+    Returns the ``rows``, the UTF-8 ``bytes`` of their ``text``, and the widest border that the route ``crosses``:
+    ``region``, ``rack`` or ``shard``. A null text has no bytes, repeated rows all count, and no rows give no rows.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    routes = plan_moves(documents, before, after, key).groupBy("from_shard", "to_shard")
+    routes = routes.agg(F.count("*").alias("rows"), F.sum(size).alias("bytes"))
+    for side, tree in (("from", before), ("to", after)):
+        shards = tree.as_frame(documents.sparkSession)
+        routes = routes.join(shards.toDF(*(f"{side}_{name}" for name in shards.columns)), f"{side}_shard")
+    borders = (F.when(F.col(f"from_{level}") != F.col(f"to_{level}"), level) for level in ("region", "rack", "shard"))
+    return routes.select("from_shard", "to_shard", F.coalesce(*borders).alias("crosses"), "rows", "bytes")
+
+
 def write_shards(documents: DataFrame, tree: ShardTree, path: str, key: ColumnOrName = "doc_id") -> DataFrame:
     """Write the result of ``assign_shards`` to a new folder, with a subfolder ``shard=<number>`` of Parquet files each.
 
@@ -188,6 +209,4 @@ def write_shards(documents: DataFrame, tree: ShardTree, path: str, key: ColumnOr
     spark, placed = documents.sparkSession, assign_shards(documents, tree, key)
     placed.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
     sizes = spark.read.schema(placed.schema).parquet(path).groupBy("shard").agg(F.count("*").alias("rows"))
-    serving = [(each.number, each.region, each.rack, float(each.weight)) for each in tree.shards if each.in_service]
-    manifest = spark.createDataFrame(serving, "shard int, region string, rack string, weight double")
-    return manifest.join(sizes, "shard", "left").fillna({"rows": 0})
+    return tree.as_frame(spark).join(sizes, "shard", "left").fillna({"rows": 0})

@@ -1,7 +1,7 @@
 import math
-import zlib
 import subprocess
 import sys
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crewledger.llm.arrays import scramble
 from crewledger.llm.queries import document_shards, read_table
-from crewledger.llm.sharding import Shard, ShardTree, assign_shards, plan_moves, write_shards
+from crewledger.llm.sharding import Shard, ShardTree, assign_shards, moved_traffic, plan_moves, write_shards
 from tests.llm.corpora import ODD_DOCUMENTS, Document
 from tests.support import rows_of
 
@@ -135,6 +135,27 @@ def test_equal_texts_stay_together_when_the_text_is_the_key(spark):
     assert set(rows_of(moves, "to_shard")) == {(5,)}
 
 
+def test_shifting_weight_inside_a_rack_sends_nothing_out_of_it(spark):
+    documents = spark.range(5000).selectExpr("id AS doc_id", "'é' AS text")
+    before = ShardTree.regular(32)
+    after = before.changed(4, weight=0.5).changed(5, weight=1.5)
+    routes = moved_traffic(documents, before, after).collect()
+    assert {(route.crosses, route.from_shard // 4, route.bytes / route.rows) for route in routes} == {("shard", 1, 2)}
+
+
+def test_the_traffic_of_odd_rows_equals_a_plain_count(odd_documents, no_documents):
+    before, after, rows, sizes = ShardTree.regular(1), ShardTree.regular(24), Counter(), Counter()
+    for document in ODD_DOCUMENTS:
+        key_hash = 42 if document.doc_id is None else xxhash.xxh64_intdigest(str(document.doc_id).encode(), seed=42)
+        if shard := int(after.place(np.array([key_hash], np.uint64))[0]):
+            route = 0, shard, "shard" if shard < 4 else "rack" if shard < 16 else "region"
+            rows[route] += 1
+            sizes[route] += len((document.text or "").encode())
+    expected = Counter((*route, rows[route], sizes[route]) for route in rows)
+    assert rows_of(moved_traffic(odd_documents, before, after)) == expected
+    assert moved_traffic(no_documents, before, after).isEmpty()
+
+
 def test_no_rows_give_empty_shards(no_documents, output_dir):
     assert set(rows_of(write_shards(no_documents, UNEVEN, output_dir), "rows")) == {(0,)}
 
