@@ -24,12 +24,13 @@ from tokenizers import Tokenizer
 from crewledger.functions.numbers import or_zero
 from crewledger.llm.arrays import as_lists, bounds_of, ranges, small_batches
 from crewledger.llm.columns import long_id, whole_text
-from crewledger.llm.tokenizing import PieceEncoder, TextEncoder, cut_between_words, read_piece_model, read_tokenizer
+from crewledger.llm.tokenizing import PieceEncoder, TextEncoder, cut_between_tokens, read_piece_model, read_tokenizer
 from crewledger.operators.joins import enrich
 from crewledger.sources.scratch import materialize
 
-# Texts are encoded in batches of about this size, and a longer text in stretches of it.
+# Texts are encoded in batches of about this size, and a longer text in stretches that fit into one.
 BATCH_BYTES = 2**21
+MAX_CHARACTER_BYTES = 4
 # A group with more links than this is expanded by its distinct ids, each pair with its number of links.
 MAX_LISTED_LINKS = 1024
 # A task hands its counts on whenever it holds this many pairs.
@@ -92,7 +93,7 @@ class Aligner:
         is_long = may_cut & (pc.binary_length(spaced).to_numpy() > BATCH_BYTES)
         short = self._groups(spaced.filter(~is_long))
         for row, is_cut in enumerate(is_long):
-            stretches = self._groups_by_stretch(spaced[row].as_buffer().to_pybytes()) if is_cut else [next(short)]
+            stretches = self._groups_by_stretch(spaced[row].as_py()) if is_cut else [next(short)]
             yield stretches if all(stretches) and texts[row].as_buffer().size else []
 
     def written(self, groups: Groups) -> memoryview:
@@ -105,8 +106,9 @@ class Aligner:
         entries[lasts[1::2]] += 2 * self._id_count
         return _spelled(self._numerals, entries)[0][:-1]
 
-    def _groups_by_stretch(self, text: bytes) -> list[Groups | None]:
-        return [next(self._groups(pa.array([part], pa.string()))) for part in cut_between_words(text, BATCH_BYTES)]
+    def _groups_by_stretch(self, text: str) -> list[Groups | None]:
+        stretches = cut_between_tokens(text, BATCH_BYTES // MAX_CHARACTER_BYTES, self._encoders)
+        return [next(self._groups(pa.array([stretch]))) for stretch in stretches]
 
     def _groups(self, texts: pa.Array) -> Iterator[Groups | None]:
         for text, ids_a, ids_b in zip(texts, *(encoder.encode(texts) for encoder in self._encoders), strict=True):
@@ -127,7 +129,9 @@ def align_tokens(documents: DataFrame, tokenizer_path: str | None = None, model_
 
     A space is put before the whole text, as SentencePiece does itself, and special tokens are plain text. A text that
     is null or empty, or that either tokenizer does not spell back exactly, has no groups. Long texts are worked on in
-    stretches that end between words. Null and repeated ids keep their rows, and no rows give no rows.
+    stretches that end where no token of either tokenizer can span, which needs no spaces; only an unbroken run of
+    letters, digits, signs or white space is encoded whole. Null and repeated ids keep their rows, and no rows give
+    no rows.
     """
     definitions = read_tokenizer(tokenizer_path), read_piece_model(model_path)
 

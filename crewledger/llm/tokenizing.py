@@ -3,7 +3,8 @@
 import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +19,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 # How SentencePiece writes a space.
 SPACE_MARK = "\u2581"
+# No character, so it is in no piece and merges with nothing.
+NONCHARACTER = "\U0010ffff"
 TOKEN_ID = np.dtype("<u4")
 # The tokenizer has a fixed cost per text, so distinct words are handed to it in runs of this many.
 WORDS_PER_RUN = 64
@@ -58,6 +61,10 @@ class WordwiseEncoder(ABC):
     def spellings(self) -> list[bytes]:
         """The bytes that each id stands for."""
 
+    @abstractmethod
+    def separates(self, pair: str) -> bool:
+        """Whether an encoder that ``cuts_at_words`` gives the same ids if a text is cut between these characters."""
+
     @abstractmethod
     def _encode_whole(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ask the tokenizer itself."""
@@ -118,6 +125,13 @@ class TextEncoder(WordwiseEncoder):
             for number in range(max(entries) + 1)
         ]
 
+    def separates(self, pair: str) -> bool:
+        """What the splitter does after white space or an apostrophe depends on more than the next character."""
+        if pair[0].isspace() or pair[0] == "'":
+            return False
+        is_in_token = any(pair in token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        return not is_in_token and len(self._tokenizer.pre_tokenizer.pre_tokenize_str(pair)) == 2
+
     def _encode_whole(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for rows in slices(texts, CALL_BYTES):
             encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
@@ -125,13 +139,17 @@ class TextEncoder(WordwiseEncoder):
 
 
 class PieceEncoder(WordwiseEncoder):
-    """For a space and a filled text, gives the ids of SentencePiece's ``encode(text)``, which adds that space."""
+    """For a space and a filled text, gives the ids of SentencePiece's ``encode(text)``, which adds that space.
+
+    A text that starts with anything else is taken as the continuation of one.
+    """
 
     def __init__(self, model: bytes):
         self._processor = SentencePieceProcessor(model_proto=model)
         spellings = self.spellings()
         is_plain = _keeps_every_character(self._processor) and not any(map(re.compile(rb"[^ ] ").search, spellings))
         super().__init__(np.array(list(map(len, spellings))) if is_plain else None)
+        self._neighbours = {pair for piece in spellings for pair in pairwise(piece.decode(errors="ignore"))}
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         # A mark in the text is read as a space, so that the lengths of the tokens no longer tell the words apart.
@@ -147,22 +165,32 @@ class PieceEncoder(WordwiseEncoder):
             for piece, is_byte in pieces
         ]
 
+    def separates(self, pair: str) -> bool:
+        return tuple(pair.replace(SPACE_MARK, " ")) not in self._neighbours
+
     def _encode_whole(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        return (np.array(self._ids_of(text), TOKEN_ID) for text in texts.to_pylist())
+
+    def _ids_of(self, text: str) -> list[int]:
+        encode = self._processor.encode
+        if not text.startswith(" "):
+            return encode(NONCHARACTER + text)[len(encode(NONCHARACTER)) :]
         # A text may end in a lone space, but the model adds none to the empty rest.
-        lone_space = [self._processor.piece_to_id(SPACE_MARK)]
-        return (np.array(self._processor.encode(text[1:]) or lone_space, TOKEN_ID) for text in texts.to_pylist())
+        return encode(text[1:]) or [self._processor.piece_to_id(SPACE_MARK)]
+
+
+def cut_between_tokens(text: str, size: int, encoders: Sequence[WordwiseEncoder]) -> Iterator[str]:
+    """Stretches that all the encoders may take one by one. Each ends as soon after ``size`` characters as it can."""
 
+    @lru_cache(maxsize=2**16)
+    def is_cut(pair: str) -> bool:
+        return all(encoder.separates(pair) for encoder in encoders)
 
-def cut_between_words(text: bytes, size: int) -> Iterator[bytes]:
-    """Stretches of about ``size`` bytes that an encoder which ``cuts_at_words`` may take one by one."""
     start = 0
-    for offset in range(size, len(text), size):
-        window = _word_starts(np.frombuffer(text[offset : offset + size], np.uint8))
-        if window.any():
-            end = offset + int(window.argmax())
-            yield text[start:end]
-            start = end
-    yield text[start:]
+    while start < len(text):
+        end = next((at for at in range(start + size, len(text)) if is_cut(text[at - 1 : at + 1])), len(text))
+        yield text[start:end]
+        start = end
 
 
 def _keeps_every_character(processor: SentencePieceProcessor) -> bool:

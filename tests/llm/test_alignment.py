@@ -126,6 +126,23 @@ def test_long_texts_are_taken_in_stretches(monkeypatch, tail):
     assert rows_of(link_tokens(documents).scores()) == brute_force(documents.collect())[0]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([*" \n'sa1.=é漢。😀\xa0", "'re", "<|endoftext|>"]) | st.characters(codec="utf-8")))
+def test_cutting_wherever_it_is_allowed_changes_no_group(parts):
+    text = "".join(parts)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(alignment, "BATCH_BYTES", alignment.MAX_CHARACTER_BYTES)
+        assert listed(*aligner().align(pa.array([text]))) == plain_groups(text)
+
+
+@pytest.mark.parametrize("unit", ["漢字の文。", "한국어 문장 ", "line\n", '{"id":12},', "aGVsbG8/d29y+bGQ1"])
+def test_long_texts_in_any_script_and_without_spaces_are_cut_too(monkeypatch, unit):
+    monkeypatch.setattr(alignment, "BATCH_BYTES", 200)
+    (stretches,) = aligner().align(pa.array([unit * 300]))
+    assert listed(stretches) == plain_groups(unit * 300)
+    assert max(len(groups.ids_a) for groups in stretches) <= 200
+
+
 def test_a_group_that_never_ends_is_not_expanded_link_by_link():
     ids, ends = np.arange(10**6, dtype=np.uint32) % 2, np.arange(1, 10**6 + 1) * 2
     groups = Groups.at_common_ends(ids, ends, ids + 7, np.append(ends[:-1] + 1, ends[-1]))
