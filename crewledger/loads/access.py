@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import moment
+from crewledger.operators.joins import shuffled
 from crewledger.plans.model import model, upserted_by
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null, unique
@@ -30,7 +31,7 @@ def find_last_access(activity_log: DataFrame, projects: DataFrame, contributors:
         .groupBy("project_id", "user_id")
         .agg(F.max("date_created").alias("last_access"))
         .join(projects.select("project_id", "project_name"), "project_id")
-        .join(contributors.select("user_id", "email"), "user_id", "left")
+        .join(shuffled(contributors.select("user_id", "email")), "user_id", "left")
         .select(
             "project_id",
             "user_id",

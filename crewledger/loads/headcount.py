@@ -10,6 +10,7 @@ from crewledger.functions.dates import hour_start, moment, shift
 from crewledger.functions.text import surrogate_key
 from crewledger.loads.modes import upsert_from_mark
 from crewledger.marts.lookups import locales, of_kind
+from crewledger.operators.joins import shuffled
 from crewledger.plans.model import RUN_TIME, Model, model
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null
@@ -75,7 +76,7 @@ def _stamp(counts: DataFrame, lookups: DataFrame, run_time: datetime) -> DataFra
 def count_active(assignments: DataFrame, workers: DataFrame, lookups: DataFrame, run_time: datetime) -> DataFrame:
     """One run's counts of active assignments."""
     active = assignments.where(assignment_is("ACTIVE") & (F.col("active_date") < hour_start(moment(run_time))))
-    counts = active.join(workers, "user_id").groupBy(*GROUP).agg(F.count("*").alias("headcount"))
+    counts = active.join(shuffled(workers), "user_id").groupBy(*GROUP).agg(F.count("*").alias("headcount"))
     return _stamp(counts, lookups, run_time)
 
 
@@ -97,7 +98,7 @@ def count_qualifying(
         assignments.where(assignment_is("QUALIFYING", "EXAM_SCHEDULED", "EXAM_FAILED"))
         .join(projects.select("project_id", in_progress.alias("in_progress")), "project_id")
         .where(assignment_is("EXAM_FAILED") | (F.col("assignment_status") == F.col("in_progress")))
-        .join(workers, "user_id")
+        .join(shuffled(workers), "user_id")
         .groupBy(*GROUP)
         .agg(F.count_distinct("user_id").alias("headcount"))
     )

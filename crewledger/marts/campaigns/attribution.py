@@ -9,7 +9,7 @@ from crewledger.functions.dates import SECONDS_IN, epoch_date, moment
 from crewledger.marts.funnel.stages import flag_stages
 from crewledger.marts.invoicing.lines import book_lines
 from crewledger.marts.lookups import of_kind
-from crewledger.operators.joins import enrich
+from crewledger.operators.joins import enrich, shuffled
 from crewledger.operators.series import repeat_rows
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
@@ -63,7 +63,7 @@ def _with_source(outcomes: DataFrame, signups: DataFrame) -> DataFrame:
     """
     source = F.when(F.col("campaign_source") == PAID, PAID).otherwise(NOT_PAID).alias("campaign_source")
     counted = signups.groupBy("user_id", source).agg(F.count("*").alias("signups"))
-    return enrich(outcomes, counted, "user_id").fillna({"campaign_source": NOT_PAID, "signups": 1})
+    return enrich(outcomes, shuffled(counted), "user_id").fillna({"campaign_source": NOT_PAID, "signups": 1})
 
 
 @model(flag_stages, attribute_signups, table="ready_by_campaign")
@@ -79,7 +79,7 @@ def attribute_invoices(lines: DataFrame, contributors: DataFrame, signups: DataF
         lines.where((F.col("requested_at") >= moment(INVOICES_SINCE)) & F.col("project_id").isNotNull())
         .select("invoice_id", *USER_PROJECT, F.col("start_date").alias("invoice_month"))
         .distinct()
-        .join(contributors.where(~account_is(*STAFF)), "user_id", "left_semi")
+        .join(shuffled(contributors.where(~account_is(*STAFF))), "user_id", "left_semi")
     )
     attributed = _with_source(billed, signups)
     return attributed.select("invoice_id", "project_id", "user_id", "campaign_source", "invoice_month")

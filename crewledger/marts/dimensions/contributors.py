@@ -13,6 +13,7 @@ from crewledger.loads.modes import upsert_from_mark
 from crewledger.marts.fraud.summary import RISK_COLUMNS, add_risk_indicators
 from crewledger.marts.lookups import hourly_pay_rates, locales
 from crewledger.operators.dedupe import keep_first
+from crewledger.operators.joins import shuffled
 from crewledger.plans.model import RUN_TIME, model, sorted_by
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null, unique
@@ -65,7 +66,7 @@ def _describe(contributors: DataFrame, opt_outs: DataFrame, lookups: DataFrame,
     primary_locale = F.coalesce("primary_locale", "locale_code")
     return (
         contributors.withColumns({"profile": latest_element("profiles", "date_created"), "language": language})
-        .join(opt_outs, "user_id", "left")
+        .join(shuffled(opt_outs), "user_id", "left")
         .join(locales(lookups), F.col("language.locale_code") == F.col("locale_code"), "left")
         .withColumns(
             {

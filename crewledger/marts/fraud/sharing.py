@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crewledger.marts.fraud.logins import recent_activity
 from crewledger.marts.lookups import from_unlisted_addresses
 from crewledger.operators.graph import connected_members, nearest_sources
-from crewledger.operators.joins import enrich, spread_join
+from crewledger.operators.joins import enrich, shuffled, spread_join
 from crewledger.operators.union import union_tables
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
@@ -24,7 +24,7 @@ def pair_by_address(recent: DataFrame, activity_log: DataFrame, contributors: Da
     Where counts are enough, ``contributor_fraud_flags`` and ``shared_ip_rings`` need no pairs at all.
     """
     users = materialize(recent.select("ip_address", "user_id").distinct(), "address_users")
-    live = users.join(contributors.where(account_is(*LIVE)), "user_id", "left_semi")
+    live = users.join(shuffled(contributors.where(account_is(*LIVE))), "user_id", "left_semi")
     malicious = activity_log.join(contributors.where(is_malicious()), "user_id", "left_semi").select(*users.columns)
     matches = union_tables({"NOT TERMINATED": live, "TERMINATED": malicious.distinct()}, source_column="matched_status")
     matches = matches.select("ip_address", F.col("user_id").alias("matched_user_id"), "matched_status")

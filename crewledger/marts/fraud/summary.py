@@ -11,6 +11,7 @@ from crewledger.functions.text import contains_any
 from crewledger.marts.fraud.logins import profile_addresses, review_start
 from crewledger.marts.lookups import listed_addresses
 from crewledger.marts.recruiting.candidates import is_recent_login
+from crewledger.operators.joins import shuffled
 from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
 from crewledger.vocabulary import DEFAULT_RUN_TIME, account_is, is_paid
@@ -45,7 +46,7 @@ def list_committed_amounts(invoices: DataFrame, contributors: DataFrame) -> Data
             F.when(is_approved, F.col("amount_authorized")).otherwise(F.col("amount_paid")).alias("amount"),
         )
         .distinct()
-        .join(contributors.select("user_id", "payee_code"), "user_id")
+        .join(shuffled(contributors.select("user_id", "payee_code")), "user_id")
     )
 
 
@@ -95,9 +96,9 @@ def add_risk_indicators(
     )
     noted = contributors.withColumns({"audit": _latest_note(AUDIT_KEYWORDS), "fraud": _latest_note(FRAUD_KEYWORDS)})
     return (
-        noted.join(visits, "user_id", "left")
-        .join(money, "user_id", "left")
-        .join(labels, "user_id", "left")
+        noted.join(shuffled(visits), "user_id", "left")
+        .join(shuffled(money), "user_id", "left")
+        .join(shuffled(labels), "user_id", "left")
         .withColumns(
             {
                 "audit_note": F.col("audit.note_text"),

@@ -17,7 +17,7 @@ from crewledger.marts.funnel.stages import (
     with_stage_flags,
 )
 from crewledger.marts.invoicing.lines import date_payments
-from crewledger.operators.joins import enrich
+from crewledger.operators.joins import enrich, shuffled
 from crewledger.plans.model import RUN_TIME, model, sorted_by
 from crewledger.plans.run import Run
 from crewledger.sources.scratch import materialize
@@ -48,9 +48,9 @@ def assemble_lifecycle(
 ) -> DataFrame:
     """Every side is reduced to its join key first, so several assignments of a user never multiply each other."""
     payments = materialize(payments, "payments")
-    seen = enrich(funnel, visits, "user_id")
+    seen = enrich(funnel, shuffled(visits), "user_id")
     staged = with_stage_flags(with_milestones(seen, status_dates), payments)
-    return enrich(staged, payments, USER_PROJECT_LOCALE).select(
+    return enrich(staged, shuffled(payments), USER_PROJECT_LOCALE).select(
         *FLAG_COLUMNS,
         *MILESTONES,
         "last_seen_at",
@@ -93,9 +93,9 @@ def place_in_stage(
         "qualified_at": F.when(account_is("CONTRACT_PENDING"), F.col("logged_active")),
         "ready_at": F.when(account_is(*WORKING) | F.col("was_activated"), ready_since),
     }
-    accounts = enrich(enrich(funnel, activated, "user_id"), visits, "user_id")
+    accounts = enrich(enrich(funnel, shuffled(activated), "user_id"), shuffled(visits), "user_id")
     return (
-        enrich(accounts, status_dates, USER_PROJECT)
+        enrich(accounts, shuffled(status_dates), USER_PROJECT)
         .select(
             *IDENTITY,
             *(flag(condition).alias(stage) for stage, condition in stands_in.items()),

@@ -7,7 +7,7 @@ from crewledger.functions.numbers import flag
 from crewledger.functions.text import ascii_upper
 from crewledger.marts.invoicing.lines import date_payments, ever_paid
 from crewledger.marts.lookups import of_kind
-from crewledger.operators.joins import enrich
+from crewledger.operators.joins import enrich, shuffled
 from crewledger.operators.union import stack
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
@@ -58,7 +58,7 @@ def enter_funnel(assignments: DataFrame, contributors: DataFrame, lookups: DataF
         "screened_date",
         "active_date",
         F.to_date("date_created").alias("registration_date"),
-    ).join(workers, "user_id")
+    ).join(shuffled(workers), "user_id")
 
 
 @model("status_changes", "assignments")
@@ -100,14 +100,14 @@ def with_stage_flags(funnel: DataFrame, payments: DataFrame) -> DataFrame:
         "ready": account_is(*HIRED) & passed,
         "invoiced": F.col("invoiced"),
     }
-    marked = enrich(funnel, ever_paid(payments), USER_PROJECT)
+    marked = enrich(funnel, shuffled(ever_paid(payments)), USER_PROJECT)
     return marked.withColumns({stage: flag(condition) for stage, condition in reached.items()})
 
 
 def with_milestones(funnel: DataFrame, status_dates: DataFrame) -> DataFrame:
     """Add the ``MILESTONES``. The log has gaps, so it and the assignment's own dates stand in for each other."""
     applicant, hired = account_is(*APPLICANT), account_is(*HIRED)
-    return enrich(funnel, status_dates, USER_PROJECT).withColumns(
+    return enrich(funnel, shuffled(status_dates), USER_PROJECT).withColumns(
         {
             "registered_at": F.col("date_created"),
             "applied_at": F.coalesce("application_date", "logged_application_received"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crewledger.marts.funnel.lifecycle import assemble_lifecycle, place_in_stage
 from crewledger.marts.funnel.stages import STAGES, flag_stages
 from crewledger.marts.invoicing.lines import book_lines
-from crewledger.operators.joins import enrich
+from crewledger.operators.joins import enrich, shuffled
 from crewledger.operators.union import stack
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
@@ -76,8 +76,9 @@ def compare_active_with_invoiced(assignments: DataFrame, contributors: DataFrame
         .agg(F.bool_or("active").alias("active"), F.bool_or("billed").alias("billed"))
         .where("active")
     )
+    accounts = contributors.where(account_is("ACTIVE")).select("user_id", "country")
     return (
-        enrich(workers, contributors.where(account_is("ACTIVE")).select("user_id", "country"), "user_id", "inner")
+        enrich(workers, shuffled(accounts), "user_id", "inner")
         .groupBy(*GRAIN, "country")
         .agg(F.count("*").alias("active_users"), F.count("billed").alias("invoiced_users"))
     )

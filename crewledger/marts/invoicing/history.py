@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.marts.invoicing.lines import book_lines
-from crewledger.operators.joins import enrich
+from crewledger.operators.joins import enrich, shuffled
 from crewledger.operators.ordered import with_previous
 from crewledger.operators.union import stack
 from crewledger.plans.model import model
@@ -27,7 +27,7 @@ def trace_assignments(assignments: DataFrame, lines: DataFrame, status_changes:
             F.max("date_created").alias("last_revoked_at"),
         )
     )
-    return enrich(assignments, history, USER_PROJECT).select(
+    return enrich(assignments, shuffled(history), USER_PROJECT).select(
         "assignment_id", *USER_PROJECT_LOCALE, "assignment_status", "first_invoice", "last_invoice", "last_revoked_at"
     )
 
@@ -53,7 +53,7 @@ def sequence_projects(lines: DataFrame) -> DataFrame:
     own = with_previous(pairs, ["user_id"], [by_period, "project_id"], carried, name="own")
     overall = with_previous(pairs, [], [by_period, *USER_PROJECT], carried, name="overall")
 
-    return by_locale.join(own, list(USER_PROJECT)).join(overall, list(USER_PROJECT)).select(
+    return by_locale.join(shuffled(own), list(USER_PROJECT)).join(shuffled(overall), list(USER_PROJECT)).select(
         *USER_PROJECT_LOCALE,
         "first_paid_at",
         "last_paid_at",

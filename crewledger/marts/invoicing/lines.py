@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crewledger.functions import ColumnOrName, as_column
 from crewledger.functions.dates import boundaries_crossed
 from crewledger.functions.numbers import or_zero, whole_divide
+from crewledger.operators.joins import shuffled
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null
@@ -44,7 +45,8 @@ def _attribute(lines: DataFrame, invoices: DataFrame, assignments: DataFrame, *i
         "user_id": _by_kind("assigned_user_id", "invoice_user_id"),
         "project_id": _by_kind("assigned_project_id", "project_id"),
     }
-    return lines.join(rates, "assignment_id", "left").join(headers, "invoice_id", "left").withColumns(owners)
+    rated = lines.join(shuffled(rates), "assignment_id", "left")
+    return rated.join(shuffled(headers), "invoice_id", "left").withColumns(owners)
 
 
 @model("invoice_lines", "invoices", "assignments", table="invoice_line_fact")
@@ -75,7 +77,7 @@ def price_lines(
     booked = _attribute(
         lines,
         invoices.withColumn("submitted_at", F.array_max(submissions.date_created)).join(
-            contributors.select("user_id", "country"), "user_id", "left"
+            shuffled(contributors.select("user_id", "country")), "user_id", "left"
         ),
         assignments,
         F.col("submitted_at"),

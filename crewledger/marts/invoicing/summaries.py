@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.dates import ago, day_ago, month_label, month_start
 from crewledger.functions.numbers import or_zero, whole_divide
 from crewledger.marts.invoicing.lines import price_lines
-from crewledger.operators.joins import expand
+from crewledger.operators.joins import expand, shuffled
 from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
 from crewledger.sources.scratch import materialize
@@ -69,7 +69,7 @@ def count_paid_requests(lines: DataFrame, contributors: DataFrame, run_time: dat
         .where(is_paid() & F.col("project_id").isNotNull())
         .groupBy(*USER_PROJECT_LOCALE)
         .agg(F.count_distinct(F.struct("requested_at", "rate_type")).alias("paid_count"))
-        .join(contributors.select("user_id", "country"), "user_id")
+        .join(shuffled(contributors.select("user_id", "country")), "user_id")
         .select(*USER_PROJECT_LOCALE, "country", "paid_count")
     )
 
@@ -81,7 +81,7 @@ def average_invoicers(lines: DataFrame, contributors: DataFrame, projects: DataF
     monthly = (
         lines.where(F.col("start_date") >= day_ago(run_time, RECENT_MONTHS, "month"))
         .join(projects.where(is_enabled()), "project_id", "left_semi")
-        .join(contributors.where(~account_is(*STAFF)), "user_id", "left_semi")
+        .join(shuffled(contributors.where(~account_is(*STAFF))), "user_id", "left_semi")
         .groupBy(*grain, month_start("start_date"))
         .agg(F.count_distinct("user_id").alias("invoicers"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.operators.joins import enrich, spread_join
+from crewledger.operators.joins import enrich, shuffled, spread_join
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
 from crewledger.vocabulary import USER_PROJECT
@@ -27,7 +27,7 @@ def number_attempts(contributors: DataFrame, projects: DataFrame, assignments: D
         .distinct()
     )
     first_locales = assignments.groupBy(*USER_PROJECT).agg(F.min_by("locale_id", "assignment_id").alias("locale_id"))
-    return enrich(spread_join(attempts, uses, "quiz_id"), first_locales, USER_PROJECT).select(
+    return enrich(spread_join(attempts, uses, "quiz_id"), shuffled(first_locales), USER_PROJECT).select(
         "user_id",
         "quiz_id",
         "project_id",

@@ -10,7 +10,7 @@ from crewledger.functions.numbers import holds, or_zero
 from crewledger.functions.parsing import digits, json_value
 from crewledger.marts.invoicing.lines import date_payments
 from crewledger.operators.dedupe import keep_first
-from crewledger.operators.joins import enrich
+from crewledger.operators.joins import enrich, shuffled
 from crewledger.operators.ordered import with_previous
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
@@ -35,7 +35,7 @@ def _timed_steps(steps: DataFrame, assignments: DataFrame, process_type: str, se
     )
     steps = steps.where(F.col("process_type") == process_type)
     ordered = with_previous(
-        enrich(steps, places, PROCESS, "inner"),
+        enrich(steps, shuffled(places), PROCESS, "inner"),
         series,
         ["date_created", "step_order", "step_id"],
         ["date_updated"],
@@ -59,7 +59,7 @@ def time_qualification(steps: DataFrame, assignments: DataFrame, contributors: D
     )
     signatures = or_zero("signatures")
     state = F.when(signatures == 0, "NOT_SIGNED").when(signatures == 1, "SIGNED").otherwise("COSIGNED")
-    return enrich(timed, signed, ["user_id", "document_code"]).select(
+    return enrich(timed, shuffled(signed), ["user_id", "document_code"]).select(
         *STEP_COLUMNS,
         "previous_updated_at",
         "duration_seconds",
@@ -81,7 +81,7 @@ def time_registration(steps: DataFrame, assignments: DataFrame, contributors: Da
         .groupBy("user_id", "attempt.quiz_id")
         .agg(F.count("*").cast("int").alias("attempt_count"), latest.alias("latest"))
     )
-    return enrich(timed, attempts, ["user_id", "quiz_id"]).select(
+    return enrich(timed, shuffled(attempts), ["user_id", "quiz_id"]).select(
         *STEP_COLUMNS,
         "duration_seconds",
         "quiz_id",
@@ -128,12 +128,13 @@ def summarise_registrations(
         )
     )
     applications = assignments.withColumnRenamed("registration_process_id", "process_id")
-    registered = enrich(applications, processes, PROCESS, "inner")
-    paid = enrich(enrich(registered, payments, USER_PROJECT_LOCALE), _two_last_payers(payments), "user_id")
+    registered = enrich(applications, shuffled(processes), PROCESS, "inner")
+    paid_here = enrich(registered, shuffled(payments), USER_PROJECT_LOCALE)
+    paid = enrich(paid_here, shuffled(_two_last_payers(payments)), "user_id")
     paid_here_last = F.col("last_payer") == F.col("project_id")
     elsewhere = F.when(paid_here_last, F.col("paid_by_another")).otherwise(F.col("paid_last"))
     seconds = F.when(F.col("is_complete"), boundaries_crossed("second", "started_at", "finished_at"))
-    return paid.join(contributors.select("user_id", "user_status"), "user_id", "left").select(
+    return paid.join(shuffled(contributors.select("user_id", "user_status")), "user_id", "left").select(
         "assignment_id",
         "process_id",
         *USER_PROJECT_LOCALE,

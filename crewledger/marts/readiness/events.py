@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import shift
 from crewledger.functions.numbers import holds
-from crewledger.operators.joins import enrich, null_safe_join, spread_join
+from crewledger.operators.joins import enrich, null_safe_join, shuffled, spread_join
 from crewledger.operators.ordered import with_previous
 from crewledger.operators.timeline import state_changes
 from crewledger.plans.model import model
@@ -65,7 +65,7 @@ def mark_series(switches: DataFrame) -> DataFrame:
         .agg(F.min(time).alias("first_off"), F.max(time).alias("last_off"))
     )
     return (
-        null_safe_join(switches.where(is_gain()), offs, USER_PROJECT, "left")
+        null_safe_join(switches.where(is_gain()), shuffled(offs), USER_PROJECT, "left")
         .groupBy(*USER_PROJECT, "last_off")
         .agg(
             F.min(time).alias("first_on"),
@@ -109,7 +109,7 @@ def reconcile_levels(switches: DataFrame, series: DataFrame) -> DataFrame:
     per_project = spread_join(switches.where(of_account).drop("project_id"), series.where(~of_account), "user_id")
     candidates = per_project.where(project_agrees).select(*columns).unionByName(switches.where(~of_account))
     accounts = series.where(of_account).drop("project_id")
-    return enrich(candidates, accounts, "user_id", "inner").where(account_agrees).select(*columns)
+    return enrich(candidates, shuffled(accounts), "user_id", "inner").where(account_agrees).select(*columns)
 
 
 @model(reconcile_levels, "assignments", table="readiness_events", checks=[not_null(*USER_PROJECT)])
@@ -121,7 +121,7 @@ def record_events(reconciled: DataFrame, assignments: DataFrame) -> DataFrame:
     events = with_previous(reconciled, USER_PROJECT, LOG_ORDER, ["action_type"], where=~lost_twice)
     is_rejection = (action == "project_off") & (F.col("new_status") != "REVOKED")
     labelled = events.withColumn("action_type", F.when(is_rejection, "project_rejected").otherwise(action))
-    return enrich(labelled, assignments.select(*USER_PROJECT_LOCALE).distinct(), USER_PROJECT).select(
+    return enrich(labelled, shuffled(assignments.select(*USER_PROJECT_LOCALE).distinct()), USER_PROJECT).select(
         "change_id", "project_id", "locale_id", "user_id", *DETAILS
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.marts.invoicing.lines import date_payments, ever_paid
-from crewledger.operators.joins import enrich, expand
+from crewledger.operators.joins import enrich, expand, shuffled
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
 from crewledger.vocabulary import USER_PROJECT
@@ -34,7 +34,7 @@ def find_removals(status_changes: DataFrame) -> DataFrame:
         .agg(F.max("date_created").alias("last_activated_at"))
     )
     removals = on_projects.where(F.col("new_status").isin(*REMOVED)).withColumnRenamed("date_created", "removed_at")
-    return enrich(removals.distinct(), activations, USER_PROJECT)
+    return enrich(removals.distinct(), shuffled(activations), USER_PROJECT)
 
 
 def _per_assignment(removals: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def _per_assignment(removals: DataFrame, assignments: DataFrame) -> DataFrame:
 def list_late_removals(removals: DataFrame, assignments: DataFrame, payments: DataFrame) -> DataFrame:
     """``invoiced`` is true or null, never false."""
     late = _per_assignment(removals.where(F.col("removed_at") > F.col("last_activated_at")), assignments)
-    return enrich(late, ever_paid(payments), USER_PROJECT).select(*COLUMNS, "invoiced")
+    return enrich(late, shuffled(ever_paid(payments)), USER_PROJECT).select(*COLUMNS, "invoiced")
 
 
 @model(find_removals, "assignments", table="removals_never_active")

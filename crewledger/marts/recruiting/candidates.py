@@ -10,7 +10,7 @@ from crewledger.functions.numbers import or_zero
 from crewledger.marts.invoicing.lines import price_lines
 from crewledger.marts.invoicing.summaries import recently_requested
 from crewledger.marts.lookups import locales
-from crewledger.operators.joins import enrich, expand
+from crewledger.operators.joins import enrich, expand, shuffled
 from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
 from crewledger.vocabulary import (
@@ -41,7 +41,7 @@ def date_recent_logins(activity_log: DataFrame, run_time: datetime) -> DataFrame
 
 @model("contributors", date_recent_logins)
 def find_reachable(contributors: DataFrame, logins: DataFrame) -> DataFrame:
-    accounts = contributors.where(account_is(*REACHABLE)).join(logins, "user_id")
+    accounts = contributors.where(account_is(*REACHABLE)).join(shuffled(logins), "user_id")
     return accounts.select("user_id", "email", "country", "user_status", "date_updated", "languages", "last_login")
 
 
@@ -80,7 +80,7 @@ def summarise_recent_earnings(lines: DataFrame, run_time: datetime) -> DataFrame
 @model(find_reachable, stage_enabled_assignments, summarise_recent_earnings, table="candidate_list")
 def list_candidates(reachable: DataFrame, assignments: DataFrame, earnings: DataFrame) -> DataFrame:
     places = assignments.select(*USER_PROJECT_LOCALE, "assignment_status", "project_name").distinct()
-    return enrich(expand(reachable, places, "user_id"), earnings, USER_PROJECT_LOCALE).select(
+    return enrich(expand(reachable, places, "user_id"), shuffled(earnings), USER_PROJECT_LOCALE).select(
         *USER_PROJECT_LOCALE,
         "assignment_status",
         "email",
@@ -96,7 +96,7 @@ def list_candidates(reachable: DataFrame, assignments: DataFrame, earnings: Data
 
 @model(stage_enabled_assignments, find_reachable, table="active_enabled_assignments")
 def list_reachable_assignments(assignments: DataFrame, reachable: DataFrame) -> DataFrame:
-    return enrich(assignments, reachable, "user_id", "inner").select(
+    return enrich(assignments, shuffled(reachable), "user_id", "inner").select(
         "assignment_id",
         *USER_PROJECT_LOCALE,
         "project_name",
@@ -116,7 +116,7 @@ def spell_out_attributes(assignments: DataFrame, reachable: DataFrame) -> DataFr
         "assignment_id", *USER_PROJECT, F.posexplode("custom_attributes").alias("attribute_no", "attribute")
     ).where(attribute.is_disabled == 0)
     boolean_text = F.when(attribute.boolean_value == 1, "True").when(attribute.boolean_value != 1, "False")
-    return enrich(in_use, reachable.select("user_id"), "user_id", "left_semi").select(
+    return enrich(in_use, shuffled(reachable.select("user_id")), "user_id", "left_semi").select(
         "assignment_id",
         "attribute_no",
         *USER_PROJECT,

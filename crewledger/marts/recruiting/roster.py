@@ -10,7 +10,7 @@ from crewledger.functions.dates import week_start
 from crewledger.marts.dimensions.projects import label_projects
 from crewledger.marts.invoicing.lines import MILLIS_PER_HOUR
 from crewledger.marts.lookups import locales
-from crewledger.operators.joins import enrich
+from crewledger.operators.joins import enrich, shuffled
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null
@@ -40,7 +40,7 @@ def total_hours(assignments: DataFrame) -> DataFrame:
         .where(F.col("week_start").isNotNull())
     )
     totals = weekly.groupBy(*USER_PROJECT, "external_user").agg(hours.alias("total_hours"))
-    return totals.join(latest_week, list(USER_PROJECT))
+    return totals.join(shuffled(latest_week), list(USER_PROJECT))
 
 
 @model(
@@ -56,8 +56,8 @@ def draw_up_roster(
     assignments: DataFrame, hours: DataFrame, contributors: DataFrame, project_labels: DataFrame, lookups: DataFrame
 ) -> DataFrame:
     return (
-        enrich(assignments.where(~assignment_is(*NOT_ON_ROSTER)), hours, USER_PROJECT, "inner")
-        .join(contributors.select("user_id", "email", "country"), "user_id")
+        enrich(assignments.where(~assignment_is(*NOT_ON_ROSTER)), shuffled(hours), USER_PROJECT, "inner")
+        .join(shuffled(contributors.select("user_id", "email", "country")), "user_id")
         .join(project_labels, "project_id")
         .join(locales(lookups), "locale_id", "left")
         .select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.text import full_name
 from crewledger.marts.lookups import locales
-from crewledger.operators.joins import enrich
+from crewledger.operators.joins import enrich, shuffled
 from crewledger.plans.model import model
 from crewledger.plans.run import Run
 from crewledger.vocabulary import is_enabled
@@ -27,7 +27,7 @@ def total_targets(targets: DataFrame, contributors: DataFrame, lookups: DataFram
         F.min_by(full_name(), "user_id").alias("owner_name")
     )
     return (
-        enrich(targets.where(is_enabled() & (F.col("headcount") > 0)), owners, "owner_email")
+        enrich(targets.where(is_enabled() & (F.col("headcount") > 0)), shuffled(owners), "owner_email")
         .groupBy(*GRAIN)
         .agg(F.sum("headcount").alias("headcount"))
         .join(locales(lookups), "locale_code", "left")

@@ -7,7 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.operators.hot_keys import KEY_HASH, ROWS_PER_TASK, only_hot, shuffle_partitions, with_key_hash
+from crewledger.operators.hot_keys import (
+    KEY_HASH,
+    ROWS_PER_TASK,
+    has_hot_key,
+    only_hot,
+    shuffle_partitions,
+    with_key_hash,
+)
 
 Keys = str | Sequence[str]
 
@@ -27,17 +34,19 @@ def enrich(rows: DataFrame, facts: DataFrame, keys: Keys, how: str = "left") ->
 
 
 def expand(rows: DataFrame, matches: DataFrame, keys: Keys) -> DataFrame:
-    """A left join for the case that the hot key may be in ``matches``, which is read twice.
+    """A shuffled left join for the case that the hot key may be in ``matches``, whose keys are counted at once.
 
-    Spark cannot split the right side of a left join, but it can split both sides of an inner join. The rows
-    without a match are therefore added separately. Null keys are dropped from ``matches`` rather than by the join
-    condition, so both joins see the same ``rows`` and share its shuffle.
+    Spark cannot split the right side of a left join, but it can split both sides of an inner join. If a key is hot,
+    the rows without a match are therefore added separately. Null keys are dropped from ``matches`` rather than by the
+    join condition, so both joins see the same ``rows`` and share its shuffle.
     """
     keys = _listed(keys)
     rows = _splittable(rows)
     matches = matches.where(reduce(operator.and_, (F.col(key).isNotNull() for key in keys)))
-    unmatched = lacking_keys(rows, matches.select(*keys).distinct(), keys)
-    return null_safe_join(rows, matches, keys, "inner").unionByName(unmatched, allowMissingColumns=True)
+    if has_hot_key(matches, keys) is None:
+        return enrich(rows, shuffled(matches), keys).select(*rows.columns, *matches.drop(*keys).columns)
+    unmatched = lacking_keys(rows, shuffled(matches.select(*keys).distinct()), keys)
+    return null_safe_join(rows, shuffled(matches), keys, "inner").unionByName(unmatched, allowMissingColumns=True)
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
@@ -69,7 +78,7 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
         return placed.drop(*hot.columns).repartition(partitions, *keys, "_slice")
 
     salt_left = F.col("_salt_left")
-    return sliced(left, salt_left).join(sliced(right, ~salt_left), [*keys, "_slice"]).drop("_slice")
+    return sliced(left, salt_left).join(shuffled(sliced(right, ~salt_left)), [*keys, "_slice"]).drop("_slice")
 
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
@@ -94,6 +103,15 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Mark a table that grows with the data, so that neither side of its next join is broadcast.
+
+    Spark estimates a few columns of a wide table as a share of its compressed files, which can be a small fraction of
+    their size in memory. It would then fetch all their rows to the driver, and do so anew for every join.
+    """
+    return side.hint("merge")
+
+
 def _splittable(side: DataFrame) -> DataFrame:
     return side.coalesce(ANY_NUMBER_OF_PARTITIONS)
 

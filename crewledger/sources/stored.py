@@ -140,7 +140,7 @@ class StoredTable:
         if current.contains(delivery):
             return
         rows, has_rows = self._conform(rows, current, widen), bool(current.partitions or current.writes)
-        if has_rows:
+        if has_rows or is_ranged:
             rows = materialize(rows, "incoming")
         if current.layout != _layout(partition):
             current = replace(current, ranges={})

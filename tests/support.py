@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -111,6 +111,20 @@ def with_rows_written(work: Callable[[], Any]) -> tuple[Any, int]:
     return result, sum(pq.read_metadata(file).num_rows for file in files)
 
 
+def plans_of_writes(work: Callable[[], Any]) -> dict[str, str]:
+    """The physical plan, as first chosen, behind each folder that some work writes."""
+    real_write, plans = DataFrameWriter.parquet, {}
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options: Any) -> None:
+        plans[path] = writer._df._jdf.queryExecution().sparkPlan().toString()
+        real_write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        work()
+    return plans
+
+
 def run_sql(statement: str, source_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a DuckDB statement over the raw tables."""
     with duckdb.connect() as database:

@@ -121,6 +121,17 @@ def test_expand_is_a_left_join_that_splits_its_right_side(spark, skewed):
     assert largest_task_share(expand(owners, skewed, "key")) < FAIR_SHARE
 
 
+def test_expand_takes_one_join_without_a_hot_key_and_never_broadcasts(spark, skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    owners = spark.createDataFrame([("a", 0), ("b", 1), ("b", 1), ("d", 2), ("e", None)], "name string, key bigint")
+    without_hot_key = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    for matches, joins in ((without_hot_key, 1), (skewed, 2)):
+        expanded = expand(owners, matches, "key")
+        plan = expanded._jdf.queryExecution().sparkPlan().toString()
+        assert re.findall(r"\w+Join\b", plan) == ["SortMergeJoin"] * joins
+        assert rows_of(expanded) == rows_of(owners.join(matches, "key", "left"), "name", "key", "id", "noise")
+
+
 @pytest.mark.parametrize(("hot_left", "hot_right"), [(500, 400), (2, 100_000), (100_000, 2)])
 def test_spread_join_shares_out_the_pairs_of_one_key(spark, hot_left, hot_right):
     key = F.nullif(F.greatest("id", F.lit(-1)), F.lit(7)).alias("key")
