@@ -15,6 +15,7 @@ from crewledger.plans.model import Store, model
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null, unique
 from crewledger.sources.ranges import KeyRanges
+from crewledger.sources.scratch import materialize
 from crewledger.sources.stored import StoredTable
 
 REJECTED = "rejected"
@@ -114,13 +115,12 @@ def _append_checks(table: StoredTable, screened: DataFrame) -> None:
     append_above_mark(table, typed_checks(screened), "created_at")
 
 
-@model(
-    "ip_feed",
-    "contributors",
-    table="ip_check_load",
-    store=partial(_load_deliveries, store=_append_checks),
-    follows="ip_feed",
-)
+def _load_checks(table: StoredTable, screened: DataFrame) -> None:
+    """The emails are matched once for all deliveries. The copy is sorted so that each can skip the others' rows."""
+    _load_deliveries(table, materialize(screened.sortWithinPartitions("batch_no"), "checks"), _append_checks)
+
+
+@model("ip_feed", "contributors", table="ip_check_load", store=_load_checks, follows="ip_feed")
 def screen_checks(feed: DataFrame, contributors: DataFrame) -> DataFrame:
     """The check feed on its way into the table. An accepted row appears once per account with exactly its email."""
     screened = _screen(feed, "check").select(

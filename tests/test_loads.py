@@ -1,6 +1,7 @@
 """What the incremental loads do across several runs and stops. All addresses and emails are made up."""
 
 import os
+import re
 from collections import Counter
 from datetime import date, datetime
 from urllib.parse import urlparse
@@ -20,7 +21,16 @@ from crewledger.plans.run import CHECK_REPORT
 from crewledger.sources.raw import Sources
 from crewledger.sources.stored import StoredTable
 from crewledger.specs import spec
-from tests.support import add_file, assert_matches_sql, rows_of, stopping_at, stored, unreadable, write_sources
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    plans_of_writes,
+    rows_of,
+    stopping_at,
+    stored,
+    unreadable,
+    write_sources,
+)
 
 
 def feed_row(arrival_id: int, batch_no: int, feed_name: str, day: int, **columns) -> dict:
@@ -132,6 +142,15 @@ def test_checks_at_or_below_the_mark_are_skipped(spark, tmp_path, output_dir):
     assert rows_of(stored(output_dir, "ip_check_load", REJECTED), "reject_reason") == {("ip_address is missing",): 1}
 
 
+def test_emails_are_matched_once_however_many_deliveries_there_are(spark, tmp_path, output_dir):
+    feed = [feed_row(n, n, "check", n, email=f"{n}@example.org") for n in (1, 2, 3)]
+    accounts = [{"user_id": n, "email": f"{n}@example.org"} for n in (1, 3)]
+    source_dir = write_sources(tmp_path, ip_feed=feed, contributors=accounts)
+    plans = plans_of_writes(lambda: ip_check_load(spark, source_dir, output_dir))
+    assert re.findall(r"\w+Join\b", "\n".join(plans.values())) == ["SortMergeJoin"]
+    assert rows_of(stored(output_dir, "ip_check_load"), "batch_no", "user_id") == Counter([(1, 1), (2, None), (3, 3)])
+
+
 @pytest.mark.parametrize(
     ("load", "table"),
     [
