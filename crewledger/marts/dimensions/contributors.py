@@ -13,11 +13,13 @@ from crewledger.loads.modes import upsert_from_mark
 from crewledger.marts.fraud.summary import RISK_COLUMNS, add_risk_indicators
 from crewledger.marts.lookups import hourly_pay_rates, locales
 from crewledger.operators.dedupe import keep_first
-from crewledger.operators.joins import shuffled
-from crewledger.plans.model import RUN_TIME, model, sorted_by
+from crewledger.operators.joins import looked_up
+from crewledger.operators.layout import sorted_layout
+from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
 from crewledger.quality.rules import not_null, unique
 from crewledger.sources.ranges import KeyRanges
+from crewledger.sources.scratch import materialize
 from crewledger.sources.stored import StoredTable
 from crewledger.vocabulary import DEFAULT_RUN_TIME, business_time
 
@@ -66,7 +68,7 @@ def _describe(contributors: DataFrame, opt_outs: DataFrame, lookups: DataFrame,
     primary_locale = F.coalesce("primary_locale", "locale_code")
     return (
         contributors.withColumns({"profile": latest_element("profiles", "date_created"), "language": language})
-        .join(shuffled(opt_outs), "user_id", "left")
+        .join(looked_up(opt_outs), "user_id", "left")
         .join(locales(lookups), F.col("language.locale_code") == F.col("locale_code"), "left")
         .withColumns(
             {
@@ -90,13 +92,18 @@ def describe_persons(contributors: DataFrame, opt_outs: DataFrame, lookups: Data
     return _describe(contributors, opt_outs, lookups, run_time).select(*ACCOUNT_COLUMNS, *PERSONAL_COLUMNS)
 
 
+def _replace_contributors(table: StoredTable, dimension: DataFrame) -> None:
+    """A sort samples its input first, so without the copy the joins behind the dimension would run twice."""
+    table.replace(sorted_layout(materialize(dimension, "unsorted"), ["date_created", "user_id"]))
+
+
 @model(
     add_risk_indicators,
     latest_recruitment_opt_outs,
     "lookups",
     RUN_TIME,
     table="contributor_dim",
-    store=sorted_by("date_created", "user_id"),
+    store=_replace_contributors,
     checks=[not_null("user_id"), unique("user_id")],
 )
 def describe_contributors(

@@ -11,7 +11,7 @@ from crewledger.functions.geo import UNITS_PER_MILE, great_circle_distance
 from crewledger.functions.numbers import holds
 from crewledger.loads.ip_feeds import current_ratings
 from crewledger.marts.lookups import from_unlisted_addresses, hourly_pay_rates
-from crewledger.operators.joins import expand, shuffled
+from crewledger.operators.joins import expand, looked_up
 from crewledger.operators.ordered import with_previous
 from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
@@ -66,7 +66,7 @@ def rate_logins(activity_log: DataFrame, lookups: DataFrame, ratings: DataFrame,
         "bot_status",
     )
     activity = recent_activity(activity_log, lookups, run_time).distinct()
-    return expand(activity, materialize(by_login, "ratings"), "log_id").select(
+    return expand(activity, by_login, "log_id").select(
         "log_id",
         "quality_id",
         "user_id",
@@ -126,7 +126,7 @@ def profile_addresses(
     """Count the uses of each address and label it against the country that the contributor claims."""
     uses, is_recent = count_address_uses(logins), F.col("last_seen") >= day_ago(run_time, RECENT_DAYS, "day")
     return (
-        uses.join(shuffled(homes), "user_id", "left")
+        uses.join(looked_up(homes), "user_id", "left")
         .join(hourly_pay_rates(lookups, "ip_country", "ip_pay_rate"), "ip_country", "left")
         .select(
             *uses.columns,

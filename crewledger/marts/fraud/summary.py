@@ -6,12 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.numbers import flag
 from crewledger.functions.text import contains_any
 from crewledger.marts.fraud.logins import profile_addresses, review_start
 from crewledger.marts.lookups import listed_addresses
 from crewledger.marts.recruiting.candidates import is_recent_login
-from crewledger.operators.joins import shuffled
+from crewledger.operators.joins import looked_up, shuffled
 from crewledger.plans.model import RUN_TIME, model
 from crewledger.plans.run import Run
 from crewledger.vocabulary import DEFAULT_RUN_TIME, account_is, is_paid
@@ -61,34 +60,36 @@ def is_suspicious() -> Column:
     return account_is("SUSPENDED") | _latest_note(FRAUD_KEYWORDS).isNotNull()
 
 
-@model("contributors", "activity_log", "lookups", list_committed_amounts, profile_addresses, RUN_TIME)
-def add_risk_indicators(
-    contributors: DataFrame,
-    activity_log: DataFrame,
-    lookups: DataFrame,
-    amounts: DataFrame,
-    profile: DataFrame,
-    run_time: datetime,
-) -> DataFrame:
-    """The contributors with ``last_login`` and the ``RISK_COLUMNS``. Each side is cut to one row per user first."""
-    since, address = review_start(run_time), F.col("ip_address")
-    is_unlisted = address.isNotNull() & F.col("is_listed").isNull()
-    visits = (
-        activity_log.groupBy("user_id", address)
+@model("activity_log", "lookups", RUN_TIME, table="contributor_visits")
+def summarise_visits(activity_log: DataFrame, lookups: DataFrame, run_time: datetime) -> DataFrame:
+    """Each user's ``ips_45d`` and ``last_login``. Only the addresses that count are told apart before the shuffle."""
+    listed = listed_addresses(lookups).distinct().withColumn("is_listed", F.lit(True))
+    is_unlisted = F.col("ip_address").isNotNull() & F.col("is_listed").isNull()
+    counted_address = F.when(is_unlisted & (F.col("date_created") >= review_start(run_time)), F.col("ip_address"))
+    return (
+        activity_log.join(listed, "ip_address", "left")
+        .groupBy("user_id", counted_address.alias("counted_address"))
         .agg(
-            F.max("date_created").alias("last_seen"),
+            F.bool_or(is_unlisted).alias("has_address"),
             F.max(F.when(is_recent_login(run_time), F.col("date_created"))).alias("last_login"),
         )
-        .join(listed_addresses(lookups).distinct().withColumn("is_listed", F.lit(True)), "ip_address", "left")
         .groupBy("user_id")
         .agg(
-            F.sum(F.when(is_unlisted, flag(F.col("last_seen") >= since))).alias("ips_45d"),
+            F.when(F.bool_or("has_address"), F.count("counted_address")).alias("ips_45d"),
             F.max("last_login").alias("last_login"),
         )
     )
+
+
+@model("contributors", summarise_visits, list_committed_amounts, profile_addresses, RUN_TIME)
+def add_risk_indicators(
+    contributors: DataFrame, visits: DataFrame, amounts: DataFrame, profile: DataFrame, run_time: datetime
+) -> DataFrame:
+    """The contributors with ``last_login`` and the ``RISK_COLUMNS``. Each side is cut to one row per user first."""
+    since = review_start(run_time)
     money = amounts.where(F.col("invoice_date") >= since).groupBy("user_id").agg(F.sum("amount").alias("amount_45d"))
     # A reason names two countries, so a user has no more reasons than there are countries.
-    reasons = F.array_sort(F.collect_set("review_reason"))
+    reasons = F.sort_array(F.collect_set("review_reason"))
     labels = profile.groupBy("user_id").agg(
         F.count_if("high_risk").alias("high_risk_rows"),
         F.count_if("needs_review").alias("review_rows"),
@@ -96,9 +97,9 @@ def add_risk_indicators(
     )
     noted = contributors.withColumns({"audit": _latest_note(AUDIT_KEYWORDS), "fraud": _latest_note(FRAUD_KEYWORDS)})
     return (
-        noted.join(shuffled(visits), "user_id", "left")
-        .join(shuffled(money), "user_id", "left")
-        .join(shuffled(labels), "user_id", "left")
+        noted.join(looked_up(visits), "user_id", "left")
+        .join(looked_up(money), "user_id", "left")
+        .join(looked_up(labels), "user_id", "left")
         .withColumns(
             {
                 "audit_note": F.col("audit.note_text"),

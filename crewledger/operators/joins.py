@@ -112,6 +112,11 @@ def shuffled(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
+def looked_up(side: DataFrame) -> DataFrame:
+    """Like ``shuffled``, for a narrow table with one row per key: a task hashes its share, and no side is sorted."""
+    return side.hint("shuffle_hash")
+
+
 def _splittable(side: DataFrame) -> DataFrame:
     return side.coalesce(ANY_NUMBER_OF_PARTITIONS)
 

@@ -16,6 +16,7 @@ from crewledger.functions.numbers import or_zero
 from crewledger.loads.ip_feeds import current_ratings, screen_ratings
 from crewledger.marts.dimensions.contributors import describe_contributors
 from crewledger.marts.fraud.logins import claimed_countries, profile_addresses, rate_logins
+from crewledger.marts.fraud.summary import summarise_visits
 from crewledger.plans.run import Run
 from crewledger.sources.files import Folder
 from crewledger.sources.stored import StoredTable
@@ -50,7 +51,8 @@ def risk_refresh(
 
     dated = Run(spark, source_dir, posixpath.join(run.output_dir, RISK_RUNS, str(run_date)), run_time)
     given = {**inputs, claimed_countries: homes, current_ratings: ratings}
-    dimension = dated.publish(describe_contributors, profile_addresses, rate_logins, given=given)
+    # The visits need no ratings, so as a table of their own they are built beside the logins instead of after them.
+    dimension = dated.publish(describe_contributors, profile_addresses, rate_logins, summarise_visits, given=given)
     recent = dated.table(profile_addresses.table).read().where("recency = 'Recent'").groupBy("user_id").count()
     return dimension.join(recent, "user_id", "left").select(
         F.lit(run_date).alias("run_date"), "user_id", *REPORTED, or_zero("count").alias("recent_rows")

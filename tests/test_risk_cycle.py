@@ -1,5 +1,6 @@
 """Successive runs of the risk refresh. All addresses are made up."""
 
+import re
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -9,7 +10,7 @@ import pytest
 from crewledger.plans.risk_cycle import RISK_RUNS, risk_refresh
 from crewledger.plans.run import CHECK_REPORT
 from crewledger.sources.raw import Sources
-from tests.support import add_file, rows_of, stopping_at, stored, unreadable, write_sources
+from tests.support import add_file, plans_of_writes, rows_of, stopping_at, stored, unreadable, write_sources
 
 
 def june(day: int) -> datetime:
@@ -71,3 +72,12 @@ def test_a_run_that_stops_again_and_again_ends_with_the_same_rows(refresh):
     with stopping_at("contributor_dim", just_after=True):
         refresh(8)
     assert refresh(8) == SECOND_RUN
+
+
+def test_the_dimension_is_joined_once_and_sorted_only_for_storage(refresh, output_dir):
+    plans = plans_of_writes(lambda: refresh(8))
+    sorting = plans[f"{output_dir}/{RISK_RUNS}/2024-06-08/contributor_dim/data/1"]
+    assert "Join" not in sorting
+    (joining,) = (plan for plan in plans.values() if "AS contributor_name" in plan)
+    assert "ip_address" not in joining
+    assert set(re.findall(r"(\w+Join) \[user_id.*LeftOuter", joining)) == {"ShuffledHashJoin"}
